@@ -1,0 +1,53 @@
+"""Folder trees of raw files, read into the same shape as the `landing_files` and `log_lines` tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+_LINE_BITS = 31
+
+
+def _read_tree(spark: SparkSession, root: str, *levels: str) -> DataFrame:
+    """One row per non-empty file, with its text as `body` and its last path parts under the names in `levels`.
+
+    One of the levels is `day`, written yyyyMMdd; files outside such a folder are not part of the tree.
+    """
+    parts = (f"split_part(path, '/', {depth}) AS {level}" for depth, level in enumerate(levels, -len(levels)))
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(root)
+        .selectExpr(*parts, "modificationTime", "make_valid_utf8(string(content)) AS body")
+        .selectExpr("*", "date(try_to_timestamp(day, 'yyyyMMdd')) AS folder_day")
+        .where("folder_day IS NOT NULL")
+    )
+
+
+def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Files laid out as `<collector>/<feed>/<yyyyMMdd>/<file name>`.
+
+    A file's id is a hash of that relative path, so it is the same in every run. Its modification time
+    is given as wall time in the session's time zone, which should be the collectors'.
+    """
+    return _read_tree(spark, root, "collector", "feed", "day", "file_name").selectExpr(
+        "xxhash64(collector, feed, day, file_name) AS file_id",
+        "collector",
+        "feed",
+        "folder_day AS feed_day",
+        "file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        "body",
+    )
+
+
+def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of files laid out as `<yyyyMMdd>/<stage>.log`. Line ids rise in file order within each file."""
+    return (
+        _read_tree(spark, root, "day", "file_name")
+        .where("endswith(file_name, '.log')")
+        .selectExpr("*", r"posexplode(split(regexp_replace(body, r'\r?\n\z', ''), r'\r?\n')) AS (line_no, line_text)")
+        .selectExpr(
+            f"shiftleft(xxhash64(day, file_name), {_LINE_BITS}) + line_no AS line_id",
+            "folder_day AS log_day",
+            "left(file_name, length(file_name) - length('.log')) AS log_stage",
+            "line_text",
+        )
+    )
