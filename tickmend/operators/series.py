@@ -47,6 +47,13 @@ def sum_before(value: str) -> Running:
     return Running(value, f"coalesce(sum({{value}}) {_EARLIER_ROWS}, 0)", "sum({value})", "{outside} + {inside}")
 
 
+def sum_strictly_before(value: str) -> Running:
+    """Like `sum_before` for a non-null `value`, but rows that tie in the order do not see each other."""
+    through = "sum({value}) OVER ({window} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    tied = "sum({value}) OVER ({window} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    return sum_before(value)._replace(windowed=f"({through} - {tied})")
+
+
 def max_before(value: str) -> Running:
     """The largest `value` of the earlier rows."""
     return Running(value, f"max({{value}}) {_EARLIER_ROWS}", "max({value})", "greatest({inside}, {outside})")
@@ -58,6 +65,18 @@ def last_before(value: str) -> Running:
     return Running(value, "lag({value}) IGNORE NULLS OVER ({window})", summary)
 
 
+def several_before(values: str, count: int) -> Running:
+    """The nearest `count` elements of the earlier rows' non-empty arrays `values`, nearest first."""
+    frame = f"OVER ({{window}} ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
+    newest_first = "sort_array(collect_list(struct({order} AS place, {value} AS items)), false).items"
+    return Running(
+        values,
+        f"slice(flatten(reverse(collect_list({{value}}) {frame})), 1, {count})",
+        f"slice(flatten({newest_first}), 1, {count})",
+        f"slice(concat({{inside}}, {{outside}}), 1, {count})",
+    )
+
+
 def first_after(value: str) -> Running:
     """The nearest later `value` that is not null."""
     summary = "min_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
@@ -131,6 +150,16 @@ class Lane:
         """Shrink a lookup table to the few long keys, so that joining it need not shuffle by them."""
         return lookup.join(self.long_keys, list(self.keys), "left_semi") if self.slices else lookup
 
+    def totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+        """Add SQL aggregates over the rows that share `keys`, which include the lane's and may be null."""
+        columns = ", ".join(keys)
+        if not self.slices:
+            windowed = (f"{value} OVER (PARTITION BY {columns}) AS {name}" for name, value in aggregates.items())
+            return rows.selectExpr("*", *windowed)
+        grouped = rows.selectExpr("*", f"struct({columns}) AS _group")
+        totals = grouped.groupBy("_group").agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+        return grouped.join(totals, "_group").drop("_group")
+
 
 def _key_row_limit(spark: SparkSession, total_rows: int) -> int:
     lowest, highest = _KEY_ROW_BOUNDS

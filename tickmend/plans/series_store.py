@@ -39,17 +39,20 @@ def unusable_ticks(amounts: DataFrame) -> DataFrame:
     return amounts.where(in_pools("B", "A")).selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
 
 
-def store_reconciled(feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+def store_reconciled(
+    feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS, days: DataFrame | None = None
+) -> DataFrame:
     """Reconcile the events of `feeds` in place of whatever is stored for them, and return their outcomes.
 
     An event gets both series and its report, or a row among the skipped events. The report is written
-    last, so an event that has one is complete.
+    last, so an event that has one is complete. With `days`, all else that is stored for those days goes too.
     """
     spark = warehouse.spark
     audited = stage(reconcile.audited_series(feeds, settings))
     figures = stage(quality.figures_by_event(reconcile.pool_figures(audited)))
     scheduled = feeds.schedule.select("feed_day", "event_id")
-    polled = feeds.amounts.select("feed_day", "event_id")
+    known = scheduled if days is None else days
+    polled = feeds.amounts.select("feed_day", "event_id") if days is None else days
     report, outcomes, _ = concurrently(
         spark,
         lambda: stage(quality.report(feeds, figures).join(scheduled, "event_id")),
@@ -59,11 +62,11 @@ def store_reconciled(feeds: Feeds, warehouse: Warehouse, settings: Settings = DE
     series = audited.where("kept").join(report.select("feed_day", "event_id"), "event_id")
     concurrently(
         spark,
-        lambda: warehouse.replace_rows(SERIES["B"], series.where("pool = 'B'"), scheduled),
-        lambda: warehouse.replace_rows(SERIES["A"], series.where("pool = 'A'"), scheduled),
+        lambda: warehouse.replace_rows(SERIES["B"], series.where("pool = 'B'"), known),
+        lambda: warehouse.replace_rows(SERIES["A"], series.where("pool = 'A'"), known),
         lambda: warehouse.replace_rows(SKIPPED, outcomes.where("outcome != 'reconciled'"), polled),
     )
-    warehouse.replace_rows(QUALITY, report, scheduled)
+    warehouse.replace_rows(QUALITY, report, known)
     return outcomes.drop("feed_day")
 
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folders that `stage` has made inside the current `short_lived_stages` block.
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def build_session(master: str | None = None, **conf: str) -> SparkSession:
     """Get or start a session. Without `master`, the one given to `spark-submit` applies."""
@@ -63,9 +68,24 @@ def stage(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
+    _staged_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this block stages as soon as it ends, so that a long-running stream leaves none."""
+    folders: list[str] = []
+    token = _staged_folders.set(folders)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(token)
+        for file_system, location in (_locate(spark, folder) for folder in folders):
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for costly parsing of a scan with few splits. Large scans are left as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -75,5 +95,5 @@ def spread(scan: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -48,6 +48,7 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"
@@ -56,11 +57,11 @@ class Inputs:
             return read(self.spark, f"{self.folder}/{subfolder}")
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up each file once, as it lands."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # As a pattern, the name matches a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
