@@ -49,3 +49,10 @@ def assert_matches_sql(frame, connection, sql):
     names = (str(data_type).lower() for data_type in expected.types)
     assert frame.dtypes == [(column, types.get(name, name)) for column, name in zip(expected.columns, names)]
     assert_rows(frame, expected.fetchall())
+
+
+def assert_scalable_plan(frame):
+    """The frame's plan pairs no rows blindly and runs no Python row by row."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan

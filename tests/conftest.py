@@ -3,21 +3,25 @@ from pathlib import Path
 
 import pytest
 
-from tickmend import build_session
+from tests.tables import roughen, write_tables
+from tickmend import Settings, build_session
 from tickmend.operators.series import MAX_KEY_ROWS
+from tickmend.sinks.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, so that any dependence on the zone shows."""
+    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-XX:+UseTransparentHugePages -Dderby.stream.error.file={derby_log}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", **conf)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("FATAL")
     return session
 
 
@@ -26,8 +30,48 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def rough_dir(spark, data_root, tmp_path_factory):
+    """The middle-sized tables with extra nulls, non-finite numbers and repeats, in shuffled order."""
+    return roughen(data_root / "sf0.01", tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture
+def tables(spark, tmp_path_factory):
+    """Call with lists of row dicts by table name to get a new data folder; the other tables are empty."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("input"), rows)
+
+
+@pytest.fixture
+def settings(tmp_path):
+    return Settings(output=str(tmp_path / "output"))
+
+
+@pytest.fixture
+def warehouse(spark, settings):
+    return Warehouse(spark, settings.output)
+
+
 @pytest.fixture
 def max_key_rows(spark):
     """Call with a small number to send longer keys through the sliced lane."""
     yield lambda rows: spark.conf.set(MAX_KEY_ROWS, str(rows))
     spark.conf.unset(MAX_KEY_ROWS)
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """Call with a table name to make the next write of that table succeed and then stop the job."""
+
+    def arm(table_name):
+        write, armed = Warehouse.replace_partitions, {table_name}
+
+        def write_then_stop(self, table, *args, **kwargs):
+            write(self, table, *args, **kwargs)
+            if table.name in armed:
+                armed.clear()
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Warehouse, "replace_partitions", write_then_stop)
+
+    return arm

@@ -32,8 +32,14 @@ def csv_cells(record: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """A cell's text, null if it is empty."""
-    inner = F.replace(F.regexp_replace(cell, f'^"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '"', '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
+    parts = f'^"({_QUOTED_TEXT})"?([^,]*+)'
+    unescaped = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
+    return (
+        F.when(cell.isin("", '"', '""'), None)
+        .when(~cell.startswith('"'), cell)
+        .when(F.locate('"', cell, 2) == F.length(cell), F.btrim(cell, F.lit('"')))
+        .otherwise(F.concat(unescaped, F.regexp_extract(cell, parts, 2)))
+    )
 
 
 def quote(text: Column) -> Column:

@@ -11,6 +11,7 @@ and runs the same job in up to two lanes:
 Both lanes give exactly the same results. Keys and order columns must not be null.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from tickmend.session import stage
 
+logger = logging.getLogger(__name__)
+
 SLICE = "_slice"
 
 # Session setting that fixes how many rows one key may hold before it is sliced.
@@ -183,5 +186,6 @@ def by_lane(rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Lane
     long_sizes = stage(sizes.where(F.col("count") > limit))
     (long_rows,) = long_sizes.selectExpr("sum(count)").first()
     long = Lane(keys, long_sizes.select(*keys), math.ceil(_SLICES_PER_LIMIT * long_rows / limit))
+    logger.info("Slicing %d rows whose %s holds over %d rows into %d slices", long_rows, keys, limit, long.slices)
     short_result = job(short.gather(rows.join(long.long_keys, keys, "left_anti")), short)
     return short_result.unionByName(job(long.narrow(rows), long))

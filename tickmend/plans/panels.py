@@ -12,7 +12,7 @@ from tickmend.functions.numbers import finite
 from tickmend.operators.frames import union_all
 from tickmend.operators.series import Lane, by_lane
 
-SNAPSHOT = ["event_id", "pool", "update_time"]
+SNAPSHOT = ["event_id", "update_time"]
 OVER_SNAPSHOT = f"OVER (PARTITION BY {', '.join(SNAPSHOT)})"
 HAS_ONE_MEMBER = "size(combinaison) = 1 AND get(combinaison, 0) IS NOT NULL"
 
@@ -20,26 +20,26 @@ HAS_ONE_MEMBER = "size(combinaison) = 1 AND get(combinaison, 0) IS NOT NULL"
 def member_amounts(amounts: DataFrame, *pools: str) -> DataFrame:
     """The amount ticks of `pools` that have a time and name a single member."""
     usable = amounts.where(in_pools(*pools)).where(f"update_time IS NOT NULL AND {HAS_ONE_MEMBER}")
-    return usable.withColumn("pool", pool()).selectExpr(
-        *SNAPSHOT, "get(combinaison, 0) AS num_service", "false AS is_rate", "collected_at", "pool_total", "amount"
+    return usable.withColumns({"pool": pool(), "num_service": F.expr("get(combinaison, 0)")}).selectExpr(
+        *SNAPSHOT, "pool", "num_service", "false AS is_rate", "collected_at", "pool_total", "amount"
     )
 
 
 def member_rates(rates: DataFrame) -> DataFrame:
     """The rate ticks that have a time and a member, as rows of pool B. A non-finite rate is null."""
     usable = rates.where("update_time IS NOT NULL AND num_service IS NOT NULL")
-    return usable.withColumns({"pool": F.lit("B"), "return_rate": finite(F.col("return_rate"))}).selectExpr(
-        *SNAPSHOT, "num_service", "true AS is_rate", "collected_at", "pool_total", "return_rate"
+    return usable.withColumn("return_rate", finite(F.col("return_rate"))).selectExpr(
+        *SNAPSHOT, "'B' AS pool", "num_service", "true AS is_rate", "collected_at", "pool_total", "return_rate"
     )
 
 
 def pool_ticks(amounts: DataFrame, rates: DataFrame, *pools: str) -> DataFrame:
-    """The usable amount ticks of `pools` and, with pool B, its rate ticks, in one frame."""
-    return union_all([member_amounts(amounts, *pools), member_rates(rates).where(F.lit("B" in pools))])
+    """The usable amount ticks of `pools` and the usable rate ticks, in one frame."""
+    return union_all([member_amounts(amounts, *pools), member_rates(rates)])
 
 
 def best_ticks(ticks: DataFrame) -> DataFrame:
-    """For each snapshot and member of `pool_ticks`, the best amount `tick` and the best rate `quote`.
+    """For each snapshot and member in one pool's `pool_ticks`, the best amount `tick` and the best rate `quote`.
 
     Aggregating the union aligns both feeds like a full outer join, and combines repeats before any shuffle.
     """
@@ -53,10 +53,12 @@ def clean_amounts(amounts: DataFrame) -> DataFrame:
     """The best tick per pool, snapshot and member, its share of the reported total, and how many competed."""
     return (
         member_amounts(amounts, "B", "A")
-        .groupBy(*SNAPSHOT, "num_service")
+        .groupBy("update_time", "event_id", "num_service", "pool")
         .agg(F.expr(f"max({tick_rank('amount')}) AS tick"), F.expr("count(*) AS n_ticks"))
         .selectExpr(
-            *SNAPSHOT,
+            "event_id",
+            "pool",
+            "update_time",
             "num_service",
             "tick.amount",
             "tick.pool_total",
@@ -94,8 +96,8 @@ def rate_shares(rates: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def panel(ticks: DataFrame, roster: DataFrame, lane: Lane) -> DataFrame:
-    """Lay a lane of `pool_ticks` out on the grid of snapshots by active members.
+def panel(ticks: DataFrame, pool_name: str, roster: DataFrame, lane: Lane) -> DataFrame:
+    """Lay one pool of a lane's `pool_ticks` out on the grid of snapshots by active members.
 
     Absent members appear and withdrawn or unknown ones vanish. A member without a total of its own takes
     that of the lowest member number that has one; totals never come from the rate feed. A snapshot is
@@ -108,7 +110,7 @@ def panel(ticks: DataFrame, roster: DataFrame, lane: Lane) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(num_service, entity_id))) AS members"))
     )
     snapshots = (
-        best_ticks(ticks)
+        best_ticks(ticks.where(f"pool = '{pool_name}'"))
         .withColumn("weight", rate_weight(F.col("quote.return_rate")))
         .selectExpr(*SNAPSHOT, "num_service", "struct(tick.amount, tick.pool_total, weight) AS cell")
         .groupBy(*SNAPSHOT)
@@ -137,6 +139,12 @@ def panel(ticks: DataFrame, roster: DataFrame, lane: Lane) -> DataFrame:
 
 def both_panels(amounts: DataFrame, rates: DataFrame, roster: DataFrame) -> DataFrame:
     """The panels of both pools. Rates add snapshots to pool B only in events that have amounts for it."""
+
+    def lay_out(ticks: DataFrame, lane: Lane) -> DataFrame:
+        cells = ["update_time", "num_service", "amount", "share", "implied_share", "pool_total"]
+        return union_all(
+            panel(ticks, name, roster, lane).selectExpr("event_id", f"'{name}' AS pool", *cells) for name in "BA"
+        )
+
     with_pool_b = member_amounts(amounts, "B").select("event_id").distinct()
-    ticks = pool_ticks(amounts, rates.join(with_pool_b, "event_id", "left_semi"), "B", "A")
-    return by_lane(ticks, ["event_id"], lambda rows, lane: panel(rows, roster, lane)).drop("entity_id")
+    return by_lane(pool_ticks(amounts, rates.join(with_pool_b, "event_id", "left_semi"), "B", "A"), ["event_id"], lay_out)

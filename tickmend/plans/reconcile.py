@@ -40,13 +40,13 @@ def _estimate(rows: DataFrame, share: str, lane: Lane) -> DataFrame:
     estimated = rows.withColumn("estimate", whole_units(F.expr(f"{share} * pool_total"))).selectExpr(
         *_IMPUTED, f"coalesce(sum(estimate) {OVER_SNAPSHOT}, 0) AS total"
     )
-    peaks = lane.series(POOL, "update_time").scan(estimated, {"peak": max_before("total")})
+    peaks = lane.series(["event_id"], "update_time").scan(estimated, {"peak": max_before("total")})
     return peaks.selectExpr(*_IMPUTED, "coalesce(total >= peak, true) AS kept")
 
 
-def _impute_b(panel_b: DataFrame, lane: Lane) -> DataFrame:
+def _impute_b(ticks: DataFrame, roster: DataFrame, lane: Lane) -> DataFrame:
     """Snapshots that hold only rates help to fill their neighbours before they are dropped."""
-    guessed = panel_b.withColumn("guess", F.expr("coalesce(share, implied_share)")).drop("implied_share")
+    guessed = panel(ticks, "B", roster, lane).withColumn("guess", F.expr("coalesce(share, implied_share)"))
     scale = f"if(abs(guessed - 1) <= {_WHOLE_POOL_SLACK}, guessed, try_divide(observed, guessed))"
     modelled = (
         fill_by_position(guessed, lane.series(MEMBER, "update_time"), "guess")
@@ -62,9 +62,10 @@ def _impute_b(panel_b: DataFrame, lane: Lane) -> DataFrame:
     return _estimate(modelled, "coalesce(share, model_share)", lane)
 
 
-def _impute_a(panel_a: DataFrame, imputed_b: DataFrame, lane: Lane, tolerance_s: int) -> DataFrame:
+def _impute_a(ticks: DataFrame, roster: DataFrame, pool_b: DataFrame, lane: Lane, settings: Settings) -> DataFrame:
     """If the listed members exceed the reported total, the missing ones are allotted negative amounts."""
-    borrowed = borrow_earliest(panel_a, imputed_b.where("kept"), lane, MEMBER, "update_time", "model_share", tolerance_s)
+    rows, lender = panel(ticks, "A", roster, lane), pool_b.where("kept")
+    borrowed = borrow_earliest(rows, lender, lane, MEMBER, "update_time", "model_share", settings.match_tolerance_s)
     balanced = fill_by_position(borrowed, lane.series(MEMBER, "update_time"), "model_share").selectExpr(
         "*",
         f"1 - coalesce(sum(share) {OVER_SNAPSHOT}, 0) AS unexplained",
@@ -73,54 +74,48 @@ def _impute_a(panel_a: DataFrame, imputed_b: DataFrame, lane: Lane, tolerance_s:
     return _estimate(balanced, "coalesce(share, try_divide(unexplained * model_share, missing))", lane)
 
 
-def _imputed(
-    feeds: Feeds, roster: DataFrame, pools: str, settings: Settings, then: Callable[[DataFrame, Lane], DataFrame]
-) -> DataFrame:
-    """Impute `pools` ('B', 'A' or 'BA') and go on with `then` in the same lane, while each event is still gathered."""
+def _impute(ticks: DataFrame, roster: DataFrame, pool: str, lane: Lane, settings: Settings) -> DataFrame:
+    pool_b = _impute_b(ticks, roster, lane)
+    return pool_b if pool == "B" else _impute_a(ticks, roster, pool_b, lane, settings)
 
-    def job(ticks: DataFrame, lane: Lane) -> DataFrame:
-        pool_b = _impute_b(panel(ticks.where("pool = 'B'"), roster, lane), lane)
-        if pools == "B":
-            return then(pool_b, lane)
-        panel_a = panel(ticks.where("pool = 'A'"), roster, lane).drop("amount", "implied_share")
-        if pools == "A":
-            return then(_impute_a(panel_a, pool_b, lane, settings.match_tolerance_s), lane)
-        pool_b = stage(pool_b)
-        pool_a = _impute_a(panel_a, pool_b, lane, settings.match_tolerance_s)
-        return then(lane.gather(pool_b.unionByName(pool_a)), lane)
 
-    return by_lane(pool_ticks(feeds.amounts, feeds.rates, *sorted({"B", *pools})), ["event_id"], job)
+def _by_event(feeds: Feeds, pool: str, job: Callable[[DataFrame, Lane], DataFrame]) -> DataFrame:
+    """Run `job` on the ticks that `pool` needs; pool A needs pool B's too."""
+    return by_lane(pool_ticks(feeds.amounts, feeds.rates, *sorted({"B", pool})), ["event_id"], job)
 
 
 def impute(feeds: Feeds, pool: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One pool's panel with `model_share`, `estimate` and `kept`. For pool A the model share is the borrowed one."""
-    return _imputed(feeds, feeds.roster, pool, settings, lambda rows, lane: rows)
+    return _by_event(feeds, pool, lambda ticks, lane: _impute(ticks, feeds.roster, pool, lane, settings))
 
 
 def _closed_roster(feeds: Feeds) -> DataFrame:
     """Panels exist only for events with a roster, so narrowing the roster selects events without joining ticks."""
-    closed = feeds.schedule.join(feeds.flags.where("NOT available_flag"), "event_id", "left_semi")
-    return feeds.roster.join(closed, "event_id", "left_semi")
+    closed = feeds.flags.where("NOT available_flag").select("event_id").distinct()
+    return feeds.roster.join(feeds.schedule, "event_id", "left_semi").join(closed, "event_id", "left_semi")
 
 
-def _with_final_shares(repaired: DataFrame) -> DataFrame:
-    return (
-        repaired.withColumn("estimate", F.expr("coalesce(repaired, 0)"))
-        .selectExpr("*", f"sum(estimate) {OVER_SNAPSHOT} AS total")
-        .selectExpr("*", "if(total = 0 OR estimate = 0, 0D, estimate / total) AS final_share")
-        .drop("repaired")
+def _lift(rows: DataFrame, lane: Lane, settings: Settings, *apart: str) -> DataFrame:
+    """Replace `estimate` by `repaired`. Rows that differ in the columns `apart` are separate series."""
+    members = lane.series([*MEMBER, *apart], "update_time")
+    return lift_small_dips(rows, members, "estimate", settings.dip_tolerance).drop("estimate", "after_one_pass")
+
+
+def _with_final_shares(repaired: DataFrame, *snapshot: str) -> DataFrame:
+    total = f"coalesce(sum(repaired) OVER (PARTITION BY {', '.join(snapshot)}), 0)"
+    return repaired.selectExpr("*", "coalesce(repaired, 0) AS estimate", f"{total} AS total").selectExpr(
+        "*", "if(total = 0 OR estimate = 0, 0D, estimate / total) AS final_share"
     )
 
 
 def completed_series(feeds: Feeds, pool: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One pool's repaired estimates and shares at the kept snapshots of known, closed events."""
 
-    def repair(imputed: DataFrame, lane: Lane) -> DataFrame:
-        kept = imputed.where("kept").selectExpr(*SNAPSHOT, "num_service", "entity_id", "estimate")
-        return lift_small_dips(kept, lane.series(MEMBER, "update_time"), "estimate", settings.dip_tolerance)
+    def repair(ticks: DataFrame, lane: Lane) -> DataFrame:
+        kept = _impute(ticks, _closed_roster(feeds), pool, lane, settings).where("kept")
+        return _lift(kept.selectExpr(*SNAPSHOT, "num_service", "entity_id", "estimate"), lane, settings)
 
-    repaired = _imputed(feeds, _closed_roster(feeds), pool, settings, repair)
-    return _with_final_shares(repaired).selectExpr(*SERIES_COLUMNS)
+    return _with_final_shares(_by_event(feeds, pool, repair), *SNAPSHOT).selectExpr(*SERIES_COLUMNS)
 
 
 def audited_series(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
@@ -130,21 +125,26 @@ def audited_series(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     counts the row's lifts after the first pass, and `removed_in` is set for the snapshots that would still
     have to go to make every member's series monotone.
     """
+    roster, panels = _closed_roster(feeds), [*POOL, "kept"]
+
+    def audit(ticks: DataFrame, lane: Lane) -> DataFrame:
+        def repair(imputed: DataFrame, pool: str) -> DataFrame:
+            rows = imputed.withColumn("estimate", F.expr("if(kept, estimate, NULL)"))
+            return _lift(rows, lane, settings, "kept").withColumn("pool", F.lit(pool))
 
-    def audit(imputed: DataFrame, lane: Lane) -> DataFrame:
-        rows = imputed.withColumn("estimate", F.expr("if(kept, estimate, NULL)")).drop("model_share")
-        members = lane.series([*POOL, "kept", "num_service"], "update_time")
-        lifted = lift_small_dips(rows, members, "estimate", settings.dip_tolerance).drop("estimate", "after_one_pass")
-        return peel_falls(lifted, lane.series([*POOL, "kept"], "update_time"), "num_service", "repaired")
+        pool_b = stage(repair(_impute_b(ticks, roster, lane), "B"))
+        pool_a = repair(_impute_a(ticks, roster, pool_b, lane, settings), "A")
+        both = _with_final_shares(lane.gather(pool_b.unionByName(pool_a).drop("model_share")), *panels, "update_time")
+        return peel_falls(both, lane.series(panels, "update_time"), "num_service", "repaired").drop("repaired")
 
-    return _with_final_shares(_imputed(feeds, _closed_roster(feeds), "BA", settings, audit))
+    return _by_event(feeds, "A", audit)
 
 
 def pool_figures(audited: DataFrame) -> DataFrame:
     """Per event and pool, how far `audited_series` lies from the reported totals and how much repair it took."""
     snapshots = (
         audited.withColumn("difference", F.col("total") - whole_units(F.col("pool_total")))
-        .groupBy(*SNAPSHOT, "kept", "total", "removed_in")
+        .groupBy(*SNAPSHOT, "pool", "kept", "total", "removed_in")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(difference) AS n_differences"),
@@ -170,8 +170,9 @@ def pool_figures(audited: DataFrame) -> DataFrame:
 def backward_repaired(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """Pool B's kept estimates with each fall taken off the member's earlier rows instead of being lifted."""
 
-    def repair(imputed: DataFrame, lane: Lane) -> DataFrame:
-        kept = imputed.where("kept AND estimate IS NOT NULL").selectExpr(*MEMBER, "update_time", "estimate")
-        return repay_dips_backward(kept, lane.series(MEMBER, "update_time"), "estimate", settings.repair_floor)
+    def repair(ticks: DataFrame, lane: Lane) -> DataFrame:
+        kept = _impute_b(ticks, feeds.roster, lane).where("kept AND estimate IS NOT NULL")
+        rows = kept.selectExpr(*MEMBER, "update_time", "estimate")
+        return repay_dips_backward(rows, lane.series(MEMBER, "update_time"), "estimate", settings.repair_floor)
 
-    return _imputed(feeds, feeds.roster, "B", settings, repair)
+    return _by_event(feeds, "B", repair)

@@ -24,6 +24,7 @@ def build_session(master: str | None = None, **conf: str) -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **conf,
         }

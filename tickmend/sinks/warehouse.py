@@ -117,7 +117,7 @@ class Warehouse:
 
         The values of the outer folder level (days or roles) are few, so they become a literal filter.
         """
-        stored, levels = self.read(table), list(table.partition_by)
+        stored, levels = self.read(table), [level for level in table.partition_by if level in scope.columns]
         if not levels or not self.holds(table):
             return stored
         outer = [value for (value,) in scope.select(levels[0]).distinct().collect()]
