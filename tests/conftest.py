@@ -10,14 +10,13 @@ from tickmend.sinks.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A session in a zone with daylight saving time, so that any dependence on the zone shows."""
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseTransparentHugePages -Dderby.stream.error.file={derby_log}",
+        "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", **conf)

@@ -31,9 +31,11 @@ _PROGRAMME = json.dumps(
 _AMOUNT_HEADER = "listeCombinaisons,updateTimeOffset,typeoperation,updateTime,numerosession,numeroCourse,collected_at"
 _AMOUNT_CELLS = ("[3, 'NP']: 500", "[]: None", "[2.0]: 7.0", "['others']: 1", "[2.5]: 1", "[99999999999]: 1", "[1: 5")
 _AMOUNTS = "".join(
-    f"\n\"{{'combinaison': {members}, 'totaltransaction_value': {amount}}}\",3600000,option_type_B,{_MS},1,1,1704888001.5"
+    f"\n\"{{'combinaison': {members}, 'totaltransaction_value': {amount}}}\","
+    f"3600000,option_type_B,{_MS},1,1,1704888001.5"
     for members, amount in (cell.split(": ") for cell in _AMOUNT_CELLS)
 )
+_RATE_HEADER = "return_rate,live_update_ts,dateMajDirect,collected_at,FEED,feed"
 _PAYOUTS = [
     {"typeoperation": "x", "return_rates": [{"combinaison": [" 1", None, "NP"], "rate": 2}, {"combinaison": []}]},
     {"return_rates": None},
@@ -44,7 +46,7 @@ _FILES = [
     ("programme", "20240110.json", _PROGRAMME),
     ("programme", "trailing.json", _PROGRAMME + "}"),
     ("programme", "list.json", f"[{_PROGRAMME}]"),
-    ("roster", "Z1F1.csv", '﻿subject,num_service,result_order\r\n" A, ""B""\r\nC",3.0,2.5\r\n\r\nD,3,1,extra\r\nE'),
+    ("roster", "Z1F1.csv", '\ufeffsubject,num_service,result_order\r\n" A, ""B""\r\nC",3.0,2.5\r\n\r\nD,3,1,x\r\nE'),
     ("roster", "R01C2.csv", "\n,num_service,num_service,metric_A_return_rate\n0,1,2,inf\n1,3000000000,2,1e1\n,,,\n"),
     ("roster", "Z9F9.csv", 'num_service,subject\n1,"never closed, so it runs\nto the end'),
     ("roster", "Z1C1.csv", "num_service\n1\n"),
@@ -54,7 +56,7 @@ _FILES = [
     ("payouts", "Z1F2.json", json.dumps(_PAYOUTS[0])),
     ("amounts", "Z1F1.csv", f"{_AMOUNT_HEADER}{_AMOUNTS}\n,3600000\n"),
     ("amounts", "Z1F2.csv", f"updateTime,updateTimeOffset\n{_MS - 1},7200000\n{_MS - 1},0\n{_MS - 2},\n"),
-    ("rates", "Z1F1.csv", f"return_rate,live_update_ts,dateMajDirect,collected_at,FEED,feed\nnan,,{_MS},1,a,b\n2,{_MS},5"),
+    ("rates", "Z1F1.csv", f"{_RATE_HEADER}\nnan,,{_MS},1,a,b\n2,{_MS},5"),
     ("rates", "Z1F2.csv", "<html><body>busy</body></html>"),
     ("rates", "Z1F3.csv", ',collected_at,"a,""b"""\n0,1," x\r\ny "\n'),
     ("flags", "Z1F1_1704888000.99.csv", "available_flag,other\n\nTRUE,1\nFalse,2\n"),

@@ -23,7 +23,9 @@ def integer(text, bits=64):
 
 
 def wall(epoch_ms, offset_ms):
-    return None if None in (epoch_ms, offset_ms) else datetime(1970, 1, 1) + timedelta(milliseconds=epoch_ms + offset_ms)
+    if None in (epoch_ms, offset_ms):
+        return None
+    return datetime(1970, 1, 1) + timedelta(milliseconds=epoch_ms + offset_ms)
 
 
 def whole_seconds(time):
@@ -32,7 +34,7 @@ def whole_seconds(time):
 
 def csv_table(file):
     """A file's header and its records as dicts, in which the first of two equal headers wins."""
-    text = (file["body"] or "").removeprefix("﻿")
+    text = (file["body"] or "").removeprefix("\ufeff")
     header, *records = [record for record in csv.reader(io.StringIO(text, newline="")) if record] or [[]]
     return header, [{name: cell or None for name, cell in reversed(list(zip(header, record)))} for record in records]
 
@@ -69,15 +71,17 @@ def event_numbers(item):
 
 def sessions(files, dimensions=()):
     def known(name, key):
-        ids = [row["dim_id"] for row in dimensions if key is not None and (row["dim_name"], row["natural_key"]) == (name, key)]
-        return min(ids, default=None)
+        ids = [row["dim_id"] for row in dimensions if (row["dim_name"], row["natural_key"]) == (name, key)]
+        return None if key is None else min(ids, default=None)
 
     for file, listed, _, offset in programmes(files):
         for position, session in enumerate(listed, 1):
-            start, place, weather = wall(listed[0].get("datesession"), offset), session.get("location"), session.get("weather")
+            start = wall(listed[0].get("datesession"), offset)
+            place, weather = session.get("location"), session.get("weather")
             yield (
-                *(file["file_id"], position, file["feed_day"], start and start.date(), integer(session.get("numsession"))),
-                *(place, weather, len(session.get("events") or []), known("location", place), known("weather", weather)),
+                *(file["file_id"], position, file["feed_day"], start and start.date()),
+                *(integer(session.get("numsession")), place, weather, len(session.get("events") or [])),
+                *(known("location", place), known("weather", weather)),
             )
 
 

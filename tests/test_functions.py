@@ -42,7 +42,7 @@ def test_names_are_standardised(check):
         ("1a2b3", "A B"),
         ("A&B Farms", "FARMS"),
         ("éA&B Farms", "A // B FARMS"),
-        ("Mr Bob\tRay Ltd", "B RAY"),
+        ("Mr\u00a0Bob\tRay Ltd", "B RAY"),
         ("Mr. Bob Ray", "M BOB RAY"),
         ("Anna Lee and Bob Ray, Sandy", "A LEE // B RAY // SANDY"),
         ("Acme//Mrs Bob Ray", "ACME // // B RAY"),

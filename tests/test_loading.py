@@ -228,14 +228,15 @@ def test_compaction_keeps_every_cell_and_replaces_only_its_days(spark, folder, f
     again = [landed(1, "rates", "a.csv", 'collected_at\n5\n""\n', ODD_DAY), landed(2, "amounts", "b.csv", "", ODD_DAY)]
     profile = storage.compact_daily_captures(spark, tables(landing_files=again), settings)
     assert_rows(profile, column_profile([file for file in files if file["feed_day"] != ODD_DAY] + again))
-    assert [row.file_name for row in warehouse.read(compaction.SKIPPED).collect() if row.feed_day == ODD_DAY] == ["b.csv"]
+    assert_rows(warehouse.read(compaction.SKIPPED).where(f"feed_day = '{ODD_DAY}'").select("file_name"), [("b.csv",)])
 
 
 def test_a_large_day_is_split_into_files_with_one_header_each(spark, tables, warehouse):
     files = [landed(number, "rates", "a.csv", f"collected_at,x\n{number},y\n") for number in range(60)]
-    compaction.compact(Inputs(spark, tables(landing_files=files))["landing_files"], ["rates"], warehouse, file_bytes=100)
+    landing = Inputs(spark, tables(landing_files=files))["landing_files"]
+    compaction.compact(landing, ["rates"], warehouse, file_bytes=100)
     parts = [path.read_text().splitlines() for path in Path(warehouse.path(compaction.FOLDER)).rglob("part-*")]
-    assert len(parts) == 12
+    assert len(parts) == max(12, spark.sparkContext.defaultParallelism)
     assert {lines[0] for lines in parts} == {"collected_at,x"}
     assert sorted(line for lines in parts for line in lines[1:]) == sorted(f"{number},y" for number in range(60))
 

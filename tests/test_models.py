@@ -36,7 +36,8 @@ def test_win_probabilities_beat_equal_chances(spark, large_dir, settings, wareho
     scores = learning.predict_win_probability(spark, large_dir, settings)
     connection = with_scores(large_dir, scores)
     assert_rows(scores.select("entity_id"), connection.sql(LATER_ENTRANTS).select("entity_id").fetchall())
-    assert_rows(scores.groupBy("event_id").agg(F.round(F.sum("win_probability"), 9)).drop("event_id").distinct(), [(1.0,)])
+    totals = scores.groupBy("event_id").agg(F.round(F.sum("win_probability"), 9).alias("total"))
+    assert_rows(totals.select("total").distinct(), [(1.0,)])
     loss, equal_loss = connection.sql(
         f"""SELECT avg(-ln(win_probability)), avg(ln(n_entrants))
         FROM scores JOIN ({LATER_ENTRANTS}) USING (entity_id) WHERE result_order = 1 AND n_winners = 1"""
@@ -47,7 +48,7 @@ def test_win_probabilities_beat_equal_chances(spark, large_dir, settings, wareho
 
 def test_outcome_probabilities_beat_their_frequencies(spark, large_dir, settings):
     scores = learning.predict_member_outcomes(spark, large_dir, settings)
-    assert scores.where("(0 <= p_win AND p_win <= p_top_three AND p_top_three + p_no_result <= 1) IS NOT TRUE").isEmpty()
+    assert all(0 <= row.p_win <= row.p_top_three <= 1 - row.p_no_result for row in scores.collect())
     for name, places in (("p_win", "(1)"), ("p_top_three", "(1, 2, 3)"), ("p_no_result", "(0)")):
         happened = f"(coalesce(result_order, 0) IN {places})::INT"
         error, variance = with_scores(large_dir, scores).sql(
@@ -60,7 +61,8 @@ def test_outcome_probabilities_beat_their_frequencies(spark, large_dir, settings
 def test_scores_do_not_depend_on_later_results(spark, rough_dir, tables, settings):
     schedule, roster = read_rows(rough_dir, "event_schedule"), read_rows(rough_dir, "roster_entries")
     later = {row["event_id"] for row in schedule if row["feed_day"] >= settings.train_before}
-    undecided = [row | {"result_order": None, "margin_text": None} if row["event_id"] in later else row for row in roster]
+    no_result = {"result_order": None, "margin_text": None}
+    undecided = [row | no_result if row["event_id"] in later else row for row in roster]
     runs = (rough_dir, tables(event_schedule=schedule, roster_entries=undecided))
     known, blind = (dict(learning.predict_win_probability(spark, run).drop("event_id").collect()) for run in runs)
     assert known == pytest.approx(blind, abs=1e-6)
@@ -106,7 +108,8 @@ def test_attention_beats_the_plain_mean_of_earlier_results(spark, large_dir, set
     assert_rows(totals.select("total").distinct(), [(1.0,)])
     (looks_ahead,) = with_scores(large_dir, attention).sql(
         """SELECT bool_or(earlier.start_time >= scored.start_time) FROM scores
-        JOIN event_schedule scored USING (event_id) JOIN event_schedule earlier ON earlier.event_id = earlier_event_id"""
+        JOIN event_schedule scored USING (event_id)
+        JOIN event_schedule earlier ON earlier.event_id = earlier_event_id"""
     ).fetchall()[0]
     assert looks_ahead is False
     (report,) = warehouse.read(REPORTS).collect()
@@ -128,7 +131,8 @@ def test_attention_finds_the_trait_that_decides(spark, tables, settings, warehou
         for number in (1, 2)
     ]
     max_key_rows(60)
-    attention = learning.learn_history_attention(spark, tables(event_schedule=schedule, roster_entries=roster), settings)
+    folder = tables(event_schedule=schedule, roster_entries=roster)
+    attention = learning.learn_history_attention(spark, folder, settings)
     assert all(row.earlier_event_id == row.event_id - row.events_ago for row in attention.collect())
     weights = dict(warehouse.read(WEIGHTS).drop("version").collect())
     assert max(PARAMETERS[2:], key=lambda name: abs(weights[name])) == "same_category"

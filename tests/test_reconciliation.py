@@ -34,7 +34,7 @@ def together(*events):
 
 
 def estimates(by_second):
-    return [(at(second), number, value) for second, values in by_second.items() for number, value in enumerate(values, 1)]
+    return [(at(second), *member) for second, values in by_second.items() for member in enumerate(values, 1)]
 
 
 def test_events_are_stored_whole_or_skipped_and_a_rerun_replaces_them(spark, tables, settings, warehouse):

@@ -36,7 +36,7 @@ def test_options_override_the_settings_file(spark, tables, tmp_path):
     assert Settings.from_toml(str(file)).countdown.labels() == [30, 40, 50]
     options = ["--settings", str(file), "--today", "2025-01-01", "--delay-days", "0", "--save", result]
     main(["missing_days", "--input", tables(), *options])
-    assert sorted(row.feed_day for row in spark.read.parquet(result).collect()) == [date(2024, 12, 31), date(2025, 1, 1)]
+    assert {row.feed_day for row in spark.read.parquet(result).collect()} == {date(2024, 12, 31), date(2025, 1, 1)}
 
 
 def test_a_misspelt_setting_is_an_error(tmp_path):

@@ -106,8 +106,8 @@ def test_a_delivery_of_the_wrong_shape_writes_nothing(spark, rough_dir, warehous
 
 def test_exports_read_back_exactly(spark, tables, settings, warehouse):
     # Made-up names from the characters that text formats tend to lose.
-    chance = random.Random(5)
-    texts = [None, "", "\\N", *("".join(chance.choices('a ,"\\\n\r\t#\0é维😀', k=chance.randrange(6))) for _ in range(400))]
+    chance, characters = random.Random(5), 'a ,"\\\n\r\t#\0é维😀'
+    texts = [None, "", "\\N", *("".join(chance.choices(characters, k=chance.randrange(6))) for _ in range(400))]
     rates = [None, 0.1, float("nan"), float("-inf"), 1e300]
     roster = [
         entry(1 + n % 2, n, entity_id=n, owner_name=text, metric_a_return_rate=rates[n % 5], metric_a_time=at(n / 7))
@@ -145,8 +145,8 @@ def test_histories_are_replaced_by_a_refresh_and_unchanged_by_a_second_merge(spa
     records = [("subject", "ZED", number, True, prior, prior) for number, prior in ((1, 0), (2, 1), (3, 1))]
     assert_rows(parties.refresh_party_history(spark, folder, settings), records)
 
-    updates = [("ZED", number, "update", 0, 0, 1, 1) for number in (2, 3)]
-    assert_rows(parties.merge_backfilled_history(spark, folder, settings), [("ZED", 1, "insert", None, None, 0, 0), *updates])
+    changes = [("ZED", 1, "insert", None, None, 0, 0), *(("ZED", number, "update", 0, 0, 1, 1) for number in (2, 3))]
+    assert_rows(parties.merge_backfilled_history(spark, folder, settings), changes)
     unchanged = [("ZED", row[2], "same", *row[4:], *row[4:]) for row in records]
     assert_rows(parties.merge_backfilled_history(spark, folder, settings), unchanged)
 
@@ -163,13 +163,13 @@ def test_publishing_again_sends_only_what_the_database_lacks(spark, tables, sett
         "amount_ticks": snapshot(1, "B", 0.25, [10], 10) * 2 + snapshot(9, "B", 0, [10], 10),
         "rate_ticks": quotes(1, 0, [float("nan")]),
     }
-    counts = {"dimension_value": (0, 0), "scheduled_event": (1, 0), "event_member": (1, 3), "payout": (0, 0)}
-    counts |= {"amount_tick": (2, 1), "rate_tick": (1, 0)}
-    assert_rows(storage.publish_to_database(spark, tables(**rows), settings), [(name, *counts[name]) for name in counts])
+    counts = [("dimension_value", 0, 0), ("scheduled_event", 1, 0), ("event_member", 1, 3), ("payout", 0, 0)]
+    counts += [("rate_tick", 1, 0), ("amount_tick", 2, 1)]
+    assert_rows(storage.publish_to_database(spark, tables(**rows), settings), counts)
 
     rows["amount_ticks"] += snapshot(1, "B", 60, [20], 20)
-    counts["amount_tick"] = (3, 1)
-    assert_rows(storage.publish_to_database(spark, tables(**rows), settings), [(name, *counts[name]) for name in counts])
+    counts[-1] = ("amount_tick", 3, 1)
+    assert_rows(storage.publish_to_database(spark, tables(**rows), settings), counts)
     database = Database.from_settings(settings, warehouse)
     ticks = database.query("SELECT update_time, combinaison, amount FROM amount_tick")
     assert_rows(ticks, [(at(0.25), "[1]", 10), (at(0.25), "[1]", 10), (at(60), "[1]", 20)])

@@ -56,7 +56,8 @@ def test_order_batches_and_stops_do_not_matter(feed_in_pieces, job, streamed, ta
 def test_unreadable_payloads_are_quarantined_once(feed_in_pieces, rough_dir, warehouse):
     feed_in_pieces(live.stream_amount_ticks, ["live_polls"], "live_amounts")
     expected = f"SELECT poll_id FROM ({definition('distinct_polls')}) WHERE feed = 'amounts' AND document IS NULL"
-    assert_matches_sql(warehouse.read(polls.quarantine_table("live_amounts")).select("poll_id"), duck(rough_dir), expected)
+    quarantined = warehouse.read(polls.quarantine_table("live_amounts"))
+    assert_matches_sql(quarantined.select("poll_id"), duck(rough_dir), expected)
 
 
 def test_a_late_close_withdraws_what_was_captured_after_it(feed_in_pieces, rough_dir, warehouse):

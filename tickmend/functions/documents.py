@@ -15,7 +15,8 @@ _RECORD = rf"(?=[^\r\n\uFEFF]){_CELL}(?:,{_CELL})*+"
 def is_complete_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value. `from_json` alone would return the start of a torn document."""
     wrapped = F.concat(F.lit('{"document":'), F.coalesce(text, F.lit("")), F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, "complete boolean, torn string", {"columnNameOfCorruptRecord": "torn"})
+    options = {"columnNameOfCorruptRecord": "torn", "allowSingleQuotes": "false"}
+    parsed = F.from_json(wrapped, "complete boolean, torn string", options)
     return parsed.eqNullSafe(F.expr("struct(true AS complete, string(NULL) AS torn)"))
 
 
@@ -48,6 +49,11 @@ def quote(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
+def well_formed(cell: Column) -> Column:
+    """A cell with the same text that any CSV reader takes alike, even if its quotes were stray or left open."""
+    return F.when(cell.contains('"'), quote(unquote(cell))).otherwise(cell)
+
+
 def csv_header(text: Column) -> Column:
     """The column names of a CSV text; an unnamed column is null."""
     return F.transform(csv_cells(F.regexp_extract(text, _RECORD, 0)), unquote)

@@ -26,11 +26,6 @@ def micros_between(earlier: Column, later: Column) -> Column:
     return (seconds_between(earlier, later) * SECOND).cast("bigint")
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds of a wall time since 1970, rounded down."""
-    return F.floor(seconds_between(F.expr(EPOCH), time)).cast("bigint")
-
-
 def cut_time(time: Column, unit_us: int = SECOND) -> Column:
     """Round a wall time down to a multiple of `unit_us` microseconds."""
     excess = F.pmod(micros_between(F.expr(EPOCH), time), F.lit(unit_us))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmend.operators.frames import look_up
 from tickmend.plans import countdown, features
 from tickmend.plans.feeds import Feeds
 from tickmend.session import spread
@@ -11,7 +12,7 @@ from tickmend.sources.tables import Inputs
 
 
 def _entries_with_form(inputs: Inputs, settings: Settings) -> DataFrame:
-    return features.with_form(spread(inputs["roster_entries"]), inputs["event_schedule"], settings)
+    return features.with_form(look_up(spread(inputs["roster_entries"]), inputs["event_schedule"], "event_id"), settings)
 
 
 def countdown_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

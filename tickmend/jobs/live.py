@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmend.plans import logs
-from tickmend.plans.feeds import Feeds
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
@@ -24,62 +23,61 @@ def _open(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Input
 def live_capture(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the amounts, rates and flags of eligible events up to their close and one poll beyond it."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    return capture.capture(inputs.stream("live_polls"), inputs["event_schedule"], warehouse, settings)
+    return capture.capture(inputs, warehouse, settings)
 
 
 def stream_amount_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn amount polls into ticks as they land."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    return polls.append_flattened(inputs.stream("live_polls"), "amounts", warehouse, settings)
+    return polls.append_flattened(inputs, "amounts", warehouse, settings)
 
 
 def stream_rate_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn rate polls into ticks as they land."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    return polls.append_flattened(inputs.stream("live_polls"), "rates", warehouse, settings)
+    return polls.append_flattened(inputs, "rates", warehouse, settings)
 
 
 def stream_status_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn status polls into open-or-closed readings as they land."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    return polls.append_flattened(inputs.stream("live_polls"), "status", warehouse, settings)
+    return polls.append_flattened(inputs, "status", warehouse, settings)
 
 
 def stream_phase_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count polls per phase of the polling plan, to see whether the collectors keep their pace."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    stream = inputs.stream("live_polls")
-    return polls.count_phases(stream, inputs["event_schedule"], inputs["poll_phases"], warehouse, settings)
+    return polls.count_phases(inputs, warehouse, settings)
 
 
 def stream_prestart_rosters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold each event's field as it was last known shortly before the start."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    return polls.keep_prestart_rosters(inputs.stream("live_polls"), inputs["event_schedule"], warehouse, settings)
+    return polls.keep_prestart_rosters(inputs, warehouse, settings)
 
 
 def stream_distinct_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each rate reading once, although successive polls often return the same snapshot."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    return ticks.append_distinct_rates(inputs.stream("rate_ticks"), warehouse, settings)
+    return ticks.append_distinct_rates(inputs, warehouse, settings)
 
 
 def stream_latest_amounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show where every combination of every pool stands right now."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    return ticks.keep_board(inputs.stream("amount_ticks"), warehouse, settings)
+    return ticks.keep_board(inputs, warehouse, settings)
 
 
 def stream_align_feeds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring pool B's amount and rate streams together by snapshot and member."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    return ticks.keep_aligned(inputs.stream("amount_ticks"), inputs.stream("rate_ticks"), warehouse, settings)
+    return ticks.keep_aligned(inputs, warehouse, settings)
 
 
 def stream_reconcile_closed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Complete an event's pool B the moment it closes, and give each member's closing amount."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    return ticks.reconcile_on_close(inputs.stream("flag_polls"), lambda: Feeds.read(inputs), warehouse, settings)
+    return ticks.reconcile_on_close(inputs, warehouse, settings)
 
 
 def stream_log_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -32,7 +32,7 @@ def load_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def backfill_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the days that the schedule lacks, back to the history floor, and tell how each of them fared."""
     inputs, warehouse = Inputs(spark, data_dir), _model_warehouse(spark, settings)
-    due = calendar.due_days(inputs["event_schedule"], settings)
+    due = calendar.due_days(inputs.sql(settings.stored_events_sql), settings)
     landing = inputs["landing_files"].where(F.col("feed_day").isin([row.feed_day for row in due.collect()]))
     load.load_landed_days(landing, inputs["dimension_rows"], warehouse, settings)
     tables = {
@@ -42,7 +42,7 @@ def backfill_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         "n_payouts": "'payout'",
         "n_ticks": "'amount_tick', 'rate_tick'",
     }
-    sums = (F.expr(f"sum(n_loaded) FILTER (WHERE table_name IN ({names})) AS {count}") for count, names in tables.items())
+    sums = (F.expr(f"sum(if(table_name IN ({names}), n_loaded, 0)) AS {count}") for count, names in tables.items())
     outcome = "CASE WHEN count = 0 THEN 'no_files' WHEN n_sessions = 0 THEN 'no_sessions' ELSE 'loaded' END"
     return (
         due.join(landing.groupBy("feed_day").count(), "feed_day", "left")

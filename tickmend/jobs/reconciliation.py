@@ -79,7 +79,6 @@ def merge_late_ticks(spark: SparkSession, data_dir: str, settings: Settings = DE
     late = f"coalesce(collected_at > update_time + INTERVAL {settings.late_after_s} SECONDS, false)"
     if warehouse.read(table).isEmpty():
         in_time = replace(feeds, amounts=feeds.amounts.where(f"NOT {late}"), rates=feeds.rates.where(f"NOT {late}"))
-        series = reconcile.completed_series(in_time, "B", settings)
-        warehouse.replace_partitions(table, series.join(feeds.schedule, "event_id"))
+        warehouse.replace_partitions(table, series_store.pool_b_by_day(in_time, settings))
     touched = feeds.amounts.where(late).select("event_id").union(feeds.rates.where(late).select("event_id"))
     return series_store.merge_pool_b(feeds.only(stage(touched.distinct())), warehouse, settings)

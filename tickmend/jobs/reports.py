@@ -10,12 +10,12 @@ from tickmend.sources.tables import Inputs
 
 def loaded_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take stock of the days that have events, the gaps between them and whether they pass the history floor."""
-    return Inputs(spark, data_dir).sql(calendar.LOADED_DAYS_SQL, floor=settings.history_floor)
+    return calendar.stored_days(Inputs(spark, data_dir).sql(settings.stored_events_sql), settings.history_floor)
 
 
 def missing_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose the days to fetch next, newest first."""
-    return calendar.next_days(Inputs(spark, data_dir)["event_schedule"], settings)
+    return calendar.next_days(Inputs(spark, data_dir).sql(settings.stored_events_sql), settings)
 
 
 def input_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

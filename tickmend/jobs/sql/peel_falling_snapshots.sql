@@ -6,7 +6,8 @@ WITH RECURSIVE remaining AS (
     SELECT event_id, typeoperation, update_time, member, amount, pass + 1
     FROM (
         SELECT *, coalesce(
-            amount < lag(amount) OVER (PARTITION BY event_id, typeoperation, member ORDER BY update_time), false) AS fell
+            amount < lag(amount) OVER (PARTITION BY event_id, typeoperation, member ORDER BY update_time),
+            false) AS fell
         FROM remaining)
     QUALIFY bool_or(fell) OVER (PARTITION BY event_id, typeoperation)
         AND NOT bool_or(fell) OVER (PARTITION BY event_id, typeoperation, update_time)

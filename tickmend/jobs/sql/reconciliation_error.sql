@@ -5,7 +5,8 @@ WITH RECURSIVE remaining AS (
     SELECT pool, event_id, update_time, num_service, repaired, pass + 1
     FROM (
         SELECT *, coalesce(
-            repaired < lag(repaired) OVER (PARTITION BY pool, event_id, num_service ORDER BY update_time), false) AS fell
+            repaired < lag(repaired) OVER (PARTITION BY pool, event_id, num_service ORDER BY update_time),
+            false) AS fell
         FROM remaining)
     QUALIFY bool_or(fell) OVER (PARTITION BY pool, event_id)
         AND NOT bool_or(fell) OVER (PARTITION BY pool, event_id, update_time)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickmend.functions.feed import is_active
 from tickmend.models.store import ModelRun
+from tickmend.operators.frames import look_up
 from tickmend.operators.series import Lane, by_lane, several_before
 from tickmend.session import stage
 from tickmend.settings import Settings
@@ -60,7 +61,7 @@ def _histories(roster: DataFrame, schedule: DataFrame) -> DataFrame:
         entrants.where("subject_name != ''")
         .groupBy("subject_name", "event_id")
         .agg(F.expr("min(result_order) FILTER (WHERE result_order > 0) AS place"))
-        .join(schedule.where("start_time IS NOT NULL").join(fields, "event_id"), "event_id")
+        .transform(look_up, schedule.where("start_time IS NOT NULL").join(fields, "event_id"), "event_id")
         .selectExpr("subject_name", *described, f"{score} AS score")
     )
 
@@ -131,8 +132,8 @@ def learn(roster: DataFrame, schedule: DataFrame, warehouse: Warehouse, settings
     is_past = F.col("feed_day") < settings.train_before
     fitted = _fit(histories.where(is_past).select("score", "earlier_scores", "traits").dropna())
     cells = ", ".join(f"'{name}', {weight}D" for name, weight in zip(PARAMETERS, fitted))
-    rows = warehouse.spark.sql(f"SELECT '{run.version}' AS version, stack({fitted.size}, {cells}) AS (parameter, weight)")
-    warehouse.append(WEIGHTS, rows)
+    weights = warehouse.spark.sql(f"SELECT stack({fitted.size}, {cells}) AS (parameter, weight)")
+    warehouse.append(WEIGHTS, weights.withColumn("version", F.lit(run.version)))
 
     saved = dict(warehouse.read(WEIGHTS).where(F.col("version") == run.version).drop("version").collect())
     logit = " + ".join(f"{saved[name]}D * one[{index}]" for index, name in enumerate(TRAITS))

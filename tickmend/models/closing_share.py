@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickmend.functions.feed import in_pools, is_active, rate_weight
 from tickmend.models.store import ModelRun, examples, with_features
+from tickmend.operators.frames import look_up
 from tickmend.plans.panels import clean_amounts
 from tickmend.plans.reconcile import MEMBER
 from tickmend.session import stage
@@ -35,7 +36,7 @@ def _members(amounts: DataFrame, schedule: DataFrame, roster: DataFrame, lead_s:
     return (
         clean_amounts(amounts.where(in_pools("B")))
         .where("share IS NOT NULL")
-        .join(schedule, "event_id")
+        .transform(look_up, schedule, "event_id")
         .groupBy(*MEMBER, "feed_day")
         .agg(
             F.expr(f"max_by(share, update_time) {early} AS early_share"),

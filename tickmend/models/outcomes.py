@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickmend.functions.feed import is_active
 from tickmend.models.store import ModelRun, examples, with_features
+from tickmend.operators.frames import look_up
 from tickmend.plans.features import standing
 from tickmend.session import stage
 from tickmend.settings import Settings
@@ -38,7 +39,7 @@ def _entrants(roster: DataFrame, schedule: DataFrame, settings: Settings) -> Dat
     entrants = standing(roster, schedule, settings).where("is_active")
     winners = roster.where(is_active()).groupBy("event_id").agg(F.expr("count_if(result_order = 1) AS n_winners"))
     return stage(
-        entrants.join(winners, "event_id").selectExpr(
+        look_up(entrants, winners, "event_id").selectExpr(
             "entity_id",
             "event_id",
             "feed_day",
@@ -66,22 +67,25 @@ def win_probabilities(roster: DataFrame, schedule: DataFrame, warehouse: Warehou
     run, entrants = ModelRun("win_probability", warehouse), _entrants(roster, schedule, settings)
     scored = _score(entrants, "class = 0", 2, run).withColumn("chance", F.expr("greatest(p[1], 1e-9)"))
     totals = scored.groupBy("event_id").agg(F.expr("sum(chance) AS total"))
-    warehouse.replace_all(WIN_SCORES, scored.join(totals, "event_id").selectExpr("*", "chance / total AS win_probability"))
+    normalised = look_up(scored, totals, "event_id").selectExpr("*", "chance / total AS win_probability")
+    warehouse.replace_all(WIN_SCORES, normalised)
     scores = warehouse.read(WIN_SCORES).drop("feed_day")
     sole_winners = scores.join(entrants.where("class = 0 AND n_winners = 1"), "entity_id")
     run.report(sole_winners, log_loss=("-ln(win_probability)", "ln(n_active)"))
     return scores
 
 
-def outcome_probabilities(roster: DataFrame, schedule: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def outcome_probabilities(
+    roster: DataFrame, schedule: DataFrame, warehouse: Warehouse, settings: Settings
+) -> DataFrame:
     """Store each later entrant's probabilities of several outcomes.
 
     They are sums over the classes of one model, so they never contradict each other.
     """
     run, entrants = ModelRun("member_outcomes", warehouse), _entrants(roster, schedule, settings)
     sums = {name: " + ".join(f"p[{index}]" for index in classes) for name, classes in _OUTCOME_CLASSES.items()}
-    scored = _score(entrants, "class", 4, run)
-    warehouse.replace_all(OUTCOME_SCORES, scored.selectExpr("*", *(f"least({sums[name]}, 1D) AS {name}" for name in sums)))
+    scored = _score(entrants, "class", 4, run).selectExpr("*", *(f"least({sums[name]}, 1D) AS {name}" for name in sums))
+    warehouse.replace_all(OUTCOME_SCORES, scored)
     scores = warehouse.read(OUTCOME_SCORES).drop("feed_day")
 
     happened = {name: f"int(class IN ({', '.join(map(str, classes))}))" for name, classes in _OUTCOME_CLASSES.items()}

@@ -1,6 +1,6 @@
 """Small helpers for assembling DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which one key may be very frequent, to a `lookup` with few rows per key.
+
+    Spark broadcasts a lookup that is small enough. Otherwise adaptive execution splits a hot key over many
+    tasks, but only if both sides come straight from a shuffle and nothing later relies on that shuffle. A
+    join beside an aggregate or another join on the same keys fails that test, so this one joins on a
+    derived column as well, which gives it a shuffle of its own.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    route = f"hash({', '.join(keys)}) AS _route"
+    return rows.selectExpr("*", route).join(lookup.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins against it disappear from the plan."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)

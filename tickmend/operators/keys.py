@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmend.operators.frames import look_up
+
 _BUCKETS = 2**16
 _KEYS_PER_DAY = 2**40
 
@@ -34,7 +36,7 @@ def day_key(identity: Sequence[str]) -> Column:
 
 
 class KeyRule(NamedTuple):
-    """Set `key` to the lowest `id_column` among the rows of `table` that `match`.
+    """Set `key` to the lowest `id_column` among the rows of `table` that satisfy `where` and `match`.
 
     `match` maps columns of that table to SQL expressions over the row. The columns in `carry` are taken
     along from the row that was found, so that later rules can match on them.
@@ -45,6 +47,7 @@ class KeyRule(NamedTuple):
     id_column: str
     match: Mapping[str, str]
     carry: Sequence[str] = ()
+    where: str = "true"
 
 
 def resolve(rows: DataFrame, rules: Sequence[KeyRule], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,12 +55,14 @@ def resolve(rows: DataFrame, rules: Sequence[KeyRule], tables: Mapping[str, Data
     for rule in rules:
         lookup = (
             tables[rule.table]
+            .where(rule.where)
             .groupBy(*(F.expr(f"{column} AS _{column}") for column in rule.match))
             .agg(
                 F.expr(f"min({rule.id_column}) AS {rule.key}"),
                 *(F.expr(f"min_by({column}, {rule.id_column}) AS {column}") for column in rule.carry),
             )
         )
-        matches = " AND ".join(f"_{column} = {value}" for column, value in rule.match.items())
-        rows = rows.join(lookup, F.expr(matches), "left").drop(*(f"_{column}" for column in rule.match))
+        sought = rows.selectExpr("*", *(f"{value} AS _{column}" for column, value in rule.match.items()))
+        attributes = [f"_{column}" for column in rule.match]
+        rows = look_up(sought, lookup, attributes, "left").drop(*attributes)
     return rows

@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmend.operators.frames import look_up
 from tickmend.session import stage
 
 logger = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ SLICE = "_slice"
 
 # Session setting that fixes how many rows one key may hold before it is sliced.
 MAX_KEY_ROWS = "spark.tickmend.maxKeyRows"
-# Without it the limit is one core's fair share of the input, kept within these bounds.
+# Without it the limit is one task's fair share of the input, kept within these bounds.
 _KEY_ROW_BOUNDS = (100_000, 2_000_000)
 _SLICES_PER_LIMIT = 4
 
@@ -150,8 +151,12 @@ class Lane:
         return rows if self.slices else rows.repartition(*self.keys)
 
     def narrow(self, lookup: DataFrame) -> DataFrame:
-        """Shrink a lookup table to the few long keys, so that joining it need not shuffle by them."""
-        return lookup.join(self.long_keys, list(self.keys), "left_semi") if self.slices else lookup
+        """Keep the rows of the long keys. A lookup table then becomes small enough for Spark to broadcast."""
+        return look_up(lookup, self.long_keys, self.keys, "left_semi") if self.slices else lookup
+
+    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Join a table with one row per key: in place for short keys, and without gathering a long one."""
+        return look_up(rows, self.narrow(lookup), self.keys) if self.slices else rows.join(lookup, list(self.keys))
 
     def totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
         """Add SQL aggregates over the rows that share `keys`, which include the lane's and may be null."""
@@ -161,13 +166,13 @@ class Lane:
             return rows.selectExpr("*", *windowed)
         grouped = rows.selectExpr("*", f"struct({columns}) AS _group")
         totals = grouped.groupBy("_group").agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
-        return grouped.join(totals, "_group").drop("_group")
+        return look_up(grouped, totals, "_group").drop("_group")
 
 
 def _key_row_limit(spark: SparkSession, total_rows: int) -> int:
     lowest, highest = _KEY_ROW_BOUNDS
-    fair_share = total_rows // spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(MAX_KEY_ROWS, None) or min(max(fair_share, lowest), highest))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return int(spark.conf.get(MAX_KEY_ROWS, None) or min(max(total_rows // tasks, lowest), highest))
 
 
 def by_lane(rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Lane], DataFrame]) -> DataFrame:
@@ -187,5 +192,5 @@ def by_lane(rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Lane
     (long_rows,) = long_sizes.selectExpr("sum(count)").first()
     long = Lane(keys, long_sizes.select(*keys), math.ceil(_SLICES_PER_LIMIT * long_rows / limit))
     logger.info("Slicing %d rows whose %s holds over %d rows into %d slices", long_rows, keys, limit, long.slices)
-    short_result = job(short.gather(rows.join(long.long_keys, keys, "left_anti")), short)
+    short_result = job(short.gather(look_up(rows, long.long_keys, keys, "left_anti")), short)
     return short_result.unionByName(job(long.narrow(rows), long))

@@ -14,6 +14,7 @@ from tickmend.operators.constraints import (
     reject_repeats,
     reject_where,
 )
+from tickmend.operators.frames import no_rows, union_all
 from tickmend.operators.keys import next_key
 from tickmend.plans.landed import RECORD
 from tickmend.session import concurrently, stage
@@ -37,6 +38,7 @@ FAILED_VALUES = Table(
     "feed_day date, file_id bigint, file_name string, row_no int, target_column string, text string",
     [*RECORD, "target_column"],
 )
+_VERDICTS = ("absent", "empty", "converted", "failed")
 
 RAW_TICKS = {
     feed: Table(f"raw_{name}", f"{SCHEMAS[name]}, delivery_id bigint", ["event_id"], ["feed_day", "delivery_id"])
@@ -69,8 +71,8 @@ def append_members(entries: DataFrame, schedule: DataFrame, warehouse: Warehouse
 def append_conformed(files: DataFrame, column_map: Mapping[str, str], table: Table, warehouse: Warehouse) -> DataFrame:
     """Append the CSV records of `files` under the table's names and types; `column_map` gives each one's header.
 
-    A value that does not convert is stored as null and kept among the failed values. Returns per day
-    and target column how many cells were absent, empty, converted and failed.
+    Columns that the map or a file lacks are null. So is a value that does not convert, which is kept among
+    the failed values. Returns per day and target column how many cells were absent, empty, converted and failed.
     """
     records = stage(named_records(files, column_map).select("feed_day", "file_name", *RECORD, "positions", *column_map))
     values = {name: convert_text(F.col(name), table.schema[name].dataType) for name in column_map}
@@ -87,12 +89,13 @@ def append_conformed(files: DataFrame, column_map: Mapping[str, str], table: Tab
         for name, value in values.items()
     )
     cells = records.select("feed_day", "file_name", *RECORD, F.inline(F.array(*verdicts)))
+    conformed = union_all([records.withColumns(values), no_rows(warehouse.spark, table.schema)])
     concurrently(
         warehouse.spark,
-        lambda: warehouse.append_new(table, records.withColumns(values)),
+        lambda: warehouse.append_new(table, conformed),
         lambda: warehouse.append_new(FAILED_VALUES, cells.where("verdict = 'failed'")),
     )
-    counts = (F.expr(f"count_if(verdict = '{name}') AS n_{name}") for name in ("absent", "empty", "converted", "failed"))
+    counts = (F.expr(f"count_if(verdict = '{name}') AS n_{name}") for name in _VERDICTS)
     return cells.groupBy("feed_day", "target_column").agg(*counts).withColumn("conforms", F.expr("n_failed = 0"))
 
 

@@ -3,7 +3,7 @@
 A set of days is bounded by the calendar, however many rows they hold, so it is kept as one array.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +24,24 @@ _FILE_COUNTS = {
     "flags": "flag_files",
 }
 
-LOADED_DAYS_SQL = """
-WITH days AS (
-    SELECT feed_day, count(*) AS n_sessions, sum(n_events) AS n_events, sum(n_rows) AS n_rows
-    FROM (
-        SELECT feed_day, count(DISTINCT num_event) AS n_events, count(*) AS n_rows
-        FROM {event_schedule} GROUP BY feed_day, num_session)
-    GROUP BY feed_day
-)
-SELECT day.*, datediff(day.feed_day, get(loaded, position - 1).feed_day) - 1 AS gap_days,
-       get(loaded, 0).feed_day < :floor AS past_floor
-FROM (SELECT sort_array(collect_list(struct(*))) AS loaded FROM days)
-LATERAL VIEW posexplode(loaded) AS position, day
-"""
+
+def stored_days(events: DataFrame, history_floor: date) -> DataFrame:
+    """Per day of `events`, its sessions, distinct events and rows, and the days missing since the previous one."""
+    days = (
+        events.groupBy("feed_day", "num_session")
+        .agg(F.expr("count(DISTINCT num_event) AS n_events"), F.expr("count(*) AS n_rows"))
+        .groupBy("feed_day")
+        .agg(F.expr("count(*) AS n_sessions"), F.expr("sum(n_events) AS n_events"), F.expr("sum(n_rows) AS n_rows"))
+    )
+    return (
+        days.selectExpr("sort_array(collect_list(struct(*))) AS days")
+        .selectExpr("days.feed_day AS dates", "posexplode(days) AS (position, day)")
+        .selectExpr(
+            "day.*",
+            "datediff(day.feed_day, get(dates, position - 1)) - 1 AS gap_days",
+            f"dates[0] < DATE'{history_floor}' AS past_floor",
+        )
+    )
 
 
 def due_days(schedule: DataFrame, settings: Settings) -> DataFrame:

@@ -26,7 +26,7 @@ class ValueRule(NamedTuple):
 
 def dimension_key(key: str, dim_name: str, column: str) -> KeyRule:
     """The rule that looks `column` up in one dimension of the table called 'dimensions'."""
-    return KeyRule(key, DIMENSIONS.name, "dim_id", {"dim_name": f"'{dim_name}'", "natural_key": column})
+    return KeyRule(key, DIMENSIONS.name, "dim_id", {"natural_key": column}, where=f"dim_name = '{dim_name}'")
 
 
 def seen_values(rules: Sequence[ValueRule], tables: Mapping[str, DataFrame]) -> DataFrame:

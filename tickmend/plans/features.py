@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickmend.functions.feed import is_active, rate_weight
 from tickmend.functions.names import standard_name
 from tickmend.functions.results import in_category, margin_lengths, mean_place, recent_results
+from tickmend.operators.frames import look_up
 from tickmend.operators.series import Lane, by_lane, sum_before
 from tickmend.plans import countdown, history
 from tickmend.plans.feeds import Feeds
@@ -39,15 +40,12 @@ def margins(roster: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return summed.selectExpr("entity_id", "event_id", "margin", "ahead + margin AS cumulative_margin")
 
 
-def with_form(roster: DataFrame, schedule: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The entries of known events with their event's columns, their recent `results` and the `category_results`."""
+def with_form(entries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add their recent `results` and `category_results` to roster entries that carry their event's columns."""
     text, day = F.col("form_text"), F.col("feed_day")
     results = recent_results(text, day, settings.form_categories, settings.form_placeholder, FORM_LENGTH)
-    return (
-        roster.join(schedule, "event_id")
-        .withColumn("results", results)
-        .withColumn("category_results", in_category(F.col("results"), F.col("category_code")))
-    )
+    of_category = in_category(F.col("results"), F.col("category_code"))
+    return entries.withColumn("results", results).withColumn("category_results", of_category)
 
 
 def form_rows(entries: DataFrame) -> DataFrame:
@@ -84,7 +82,7 @@ def standing(roster: DataFrame, schedule: DataFrame, settings: Settings = DEFAUL
     """
 
     def compare(entries: DataFrame, lane: Lane) -> DataFrame:
-        rated = with_form(entries, lane.narrow(schedule), settings).withColumns(
+        rated = with_form(lane.join(entries, schedule), settings).withColumns(
             {
                 "mean_place": mean_place(F.col("results")),
                 "category_place": mean_place(F.col("category_results")),
@@ -129,11 +127,11 @@ def member_features(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
         .where("is_active")
         .withColumn("operator_name", standard_name(F.col("operator_name"), settings.stop_words))
         .withColumn("won", F.expr("result_order <=> 1"))
-        .join(closing.withColumnRenamed("share", "closing_share"), ["event_id", "num_service"], "left")
+        .transform(look_up, closing.withColumnRenamed("share", "closing_share"), ["event_id", "num_service"], "left")
     )
     for role in roles:
         record = records.where(f"party_role = '{role}'").selectExpr(
             "event_id", f"party_name AS {role}_name", f"prior_events AS {role}_events", f"prior_wins AS {role}_wins"
         )
-        rows = rows.join(record, ["event_id", f"{role}_name"], "left")
+        rows = look_up(rows, record, ["event_id", f"{role}_name"], "left")
     return MEMBER_FEATURES.check(rows)

@@ -5,6 +5,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmend.operators.frames import look_up
 from tickmend.sources.tables import Inputs
 
 # Up to this many events are selected by a literal filter, which lets Parquet skip whole row groups.
@@ -34,4 +35,4 @@ class Feeds:
         if len(listed) <= _MAX_LISTED_EVENTS:
             wanted = F.col("event_id").isin(listed)
             return Feeds(*(table.where(wanted) for table in tables))
-        return Feeds(*(table.join(ids, "event_id", "left_semi") for table in tables))
+        return Feeds(*(look_up(table, ids, "event_id", "left_semi") for table in tables))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmend.functions.feed import is_active
 from tickmend.functions.names import party_slots, standard_name
+from tickmend.operators.frames import look_up
 from tickmend.operators.series import Lane, by_lane, sum_strictly_before
 from tickmend.plans.parties import LINKED_ROLES, by_role
 from tickmend.session import stage
@@ -28,7 +29,7 @@ def appearances(roster: DataFrame, schedule: DataFrame, roles: Sequence[str], st
 
     Subjects go by their exact name and all other parties by their standardised one.
     """
-    entries = roster.where(is_active()).join(schedule.where("start_time IS NOT NULL"), "event_id")
+    entries = look_up(roster.where(is_active()), schedule.where("start_time IS NOT NULL"), "event_id")
     role, raw = F.col("party_role"), F.col("raw_name")
     name = F.when(role == "subject", raw).otherwise(standard_name(raw, stop_words))
     parties = F.when(role.isin(*LINKED_ROLES), party_slots(F.col("name"))).otherwise(F.array("name"))
@@ -60,7 +61,7 @@ def merge_appearances(arrivals: DataFrame, table: Table, warehouse: Warehouse) -
     """
     stored = warehouse.read(table).withColumnsRenamed({"prior_events": "old_events", "prior_wins": "old_wins"})
     unseen = arrivals.join(stored, APPEARANCE, "left_anti")
-    affected = stored.join(unseen.select(*PARTY).distinct(), PARTY, "left_semi")
+    affected = look_up(stored, unseen.select(*PARTY).distinct(), PARTY, "left_semi")
     recounted = with_track_record(affected.unionByName(unseen, allowMissingColumns=True))
     changes = stage(recounted.where("NOT (old_events <=> prior_events AND old_wins <=> prior_wins)"))
     warehouse.replace_rows(table, changes, changes.select(*dict.fromkeys([*table.partition_by, *APPEARANCE])))

@@ -9,7 +9,10 @@ RECORD = ["file_id", "row_no"]
 
 # What could not be read: whole files, with `row_no` 0, and single records.
 UNREADABLE = Table(
-    "unreadable_input", "feed_day date, feed string, file_id bigint, row_no int, reason string, detail string", RECORD, ["feed"]
+    "unreadable_input",
+    "feed_day date, feed string, file_id bigint, row_no int, reason string, detail string",
+    RECORD,
+    partition_by=["feed"],
 )
 SESSIONS = Table(
     "landed_sessions",

@@ -7,6 +7,7 @@ from tickmend.functions.feed import PAIR_TYPE, combination_text, in_pools, pool
 from tickmend.functions.times import seconds_between
 from tickmend.operators.align import match_times
 from tickmend.operators.dips import lift_small_dips
+from tickmend.operators.frames import look_up
 from tickmend.operators.peel import peel_falls
 from tickmend.operators.series import Lane, by_lane, max_before
 from tickmend.plans.panels import HAS_ONE_MEMBER
@@ -91,7 +92,7 @@ def top_pairs(amounts: DataFrame, count: int) -> DataFrame:
         .selectExpr("*", f"{rank} AS pair_rank")
         .where(F.col("pair_rank") <= count)
     )
-    return ticks.join(leaders, pair).select(
+    return look_up(ticks, leaders, pair).select(
         "event_id", "pair_rank", "first_member", "second_member", "peak_amount", "update_time", "collected_at", "amount"
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickmend.functions.feed import in_pools, is_active, pool, rate_weight, tick_rank
 from tickmend.functions.numbers import finite
-from tickmend.operators.frames import union_all
+from tickmend.operators.frames import look_up, union_all
 from tickmend.operators.series import Lane, by_lane
 
 SNAPSHOT = ["event_id", "update_time"]
@@ -83,7 +83,7 @@ def rate_shares(rates: DataFrame, roster: DataFrame) -> DataFrame:
         member_rates(rates)
         .groupBy(*SNAPSHOT, "num_service")
         .agg(F.expr(f"max({tick_rank('return_rate')}).return_rate AS return_rate"))
-        .join(roster_members(roster), ["event_id", "num_service"], "left")
+        .transform(look_up, roster_members(roster), ["event_id", "num_service"], "left")
         .withColumn("weight", F.when(F.col("is_active"), rate_weight(F.col("return_rate"))))
         .selectExpr(
             "event_id",
@@ -96,19 +96,19 @@ def rate_shares(rates: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def panel(ticks: DataFrame, pool_name: str, roster: DataFrame, lane: Lane) -> DataFrame:
-    """Lay one pool of a lane's `pool_ticks` out on the grid of snapshots by active members.
+def active_fields(roster: DataFrame) -> DataFrame:
+    """One row per event with its active `members`: their distinct numbers and first entries."""
+    members = F.expr("sort_array(collect_list(struct(num_service, entity_id))) AS members")
+    return roster_members(roster).where("is_active").groupBy("event_id").agg(members)
+
+
+def panel(ticks: DataFrame, pool_name: str, fields: DataFrame, lane: Lane) -> DataFrame:
+    """Lay one pool of a lane's `pool_ticks` out on the grid of snapshots by the members in `active_fields`.
 
     Absent members appear and withdrawn or unknown ones vanish. A member without a total of its own takes
     that of the lowest member number that has one; totals never come from the rate feed. A snapshot is
     packed into one row, as wide as the event's field, only after its repeats are gone.
     """
-    fields = (
-        roster_members(lane.narrow(roster).repartition("event_id"))
-        .where("is_active")
-        .groupBy("event_id")
-        .agg(F.expr("sort_array(collect_list(struct(num_service, entity_id))) AS members"))
-    )
     snapshots = (
         best_ticks(ticks.where(f"pool = '{pool_name}'"))
         .withColumn("weight", rate_weight(F.col("quote.return_rate")))
@@ -121,7 +121,7 @@ def panel(ticks: DataFrame, pool_name: str, roster: DataFrame, lane: Lane) -> Da
     )
     weights = "aggregate(members, 0D, (sum, member) -> sum + coalesce(cells[member.num_service].weight, 0D))"
     return (
-        snapshots.join(fields, "event_id")
+        lane.join(snapshots, fields)
         .selectExpr("*", f"{weights} AS weights")
         .selectExpr(*SNAPSHOT, "cells", "first_total", "weights", "inline(members)")
         .selectExpr("*", "cells[num_service] AS cell")
@@ -139,12 +139,14 @@ def panel(ticks: DataFrame, pool_name: str, roster: DataFrame, lane: Lane) -> Da
 
 def both_panels(amounts: DataFrame, rates: DataFrame, roster: DataFrame) -> DataFrame:
     """The panels of both pools. Rates add snapshots to pool B only in events that have amounts for it."""
+    fields = active_fields(roster)
 
     def lay_out(ticks: DataFrame, lane: Lane) -> DataFrame:
         cells = ["update_time", "num_service", "amount", "share", "implied_share", "pool_total"]
         return union_all(
-            panel(ticks, name, roster, lane).selectExpr("event_id", f"'{name}' AS pool", *cells) for name in "BA"
+            panel(ticks, name, fields, lane).selectExpr("event_id", f"'{name}' AS pool", *cells) for name in "BA"
         )
 
     with_pool_b = member_amounts(amounts, "B").select("event_id").distinct()
-    return by_lane(pool_ticks(amounts, rates.join(with_pool_b, "event_id", "left_semi"), "B", "A"), ["event_id"], lay_out)
+    ticks = pool_ticks(amounts, look_up(rates, with_pool_b, "event_id", "left_semi"), "B", "A")
+    return by_lane(ticks, ["event_id"], lay_out)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickmend.functions.feed import in_pools, is_active, rate_weight
 from tickmend.functions.times import micros_between
+from tickmend.operators.frames import look_up
 from tickmend.operators.series import Lane, by_lane, last_before, sum_before
 from tickmend.plans.feeds import Feeds
 from tickmend.plans.panels import pool_ticks, roster_members
@@ -99,7 +100,7 @@ def coverage(closings: DataFrame, amounts: DataFrame, rates: DataFrame) -> DataF
     )
     counts = (
         _snapshot_times(_timed_ticks(amounts, rates))
-        .join(closings, "event_id")
+        .transform(look_up, closings, "event_id")
         .selectExpr("*", "update_time - last_open_time AS ahead")
         .groupBy("event_id")
         .agg(

@@ -21,7 +21,8 @@ from tickmend.operators.dips import lift_small_dips, repay_dips_backward
 from tickmend.operators.peel import peel_falls
 from tickmend.operators.series import Lane, by_lane, max_before
 from tickmend.plans.feeds import Feeds
-from tickmend.plans.panels import OVER_SNAPSHOT, SNAPSHOT, panel, pool_ticks
+from tickmend.plans.panels import OVER_SNAPSHOT, SNAPSHOT, active_fields, panel, pool_ticks
+from tickmend.plans.quality import closing_times
 from tickmend.session import stage
 from tickmend.settings import DEFAULTS, Settings
 
@@ -44,9 +45,9 @@ def _estimate(rows: DataFrame, share: str, lane: Lane) -> DataFrame:
     return peaks.selectExpr(*_IMPUTED, "coalesce(total >= peak, true) AS kept")
 
 
-def _impute_b(ticks: DataFrame, roster: DataFrame, lane: Lane) -> DataFrame:
+def _impute_b(ticks: DataFrame, fields: DataFrame, lane: Lane) -> DataFrame:
     """Snapshots that hold only rates help to fill their neighbours before they are dropped."""
-    guessed = panel(ticks, "B", roster, lane).withColumn("guess", F.expr("coalesce(share, implied_share)"))
+    guessed = panel(ticks, "B", fields, lane).withColumn("guess", F.expr("coalesce(share, implied_share)"))
     scale = f"if(abs(guessed - 1) <= {_WHOLE_POOL_SLACK}, guessed, try_divide(observed, guessed))"
     modelled = (
         fill_by_position(guessed, lane.series(MEMBER, "update_time"), "guess")
@@ -62,9 +63,9 @@ def _impute_b(ticks: DataFrame, roster: DataFrame, lane: Lane) -> DataFrame:
     return _estimate(modelled, "coalesce(share, model_share)", lane)
 
 
-def _impute_a(ticks: DataFrame, roster: DataFrame, pool_b: DataFrame, lane: Lane, settings: Settings) -> DataFrame:
+def _impute_a(ticks: DataFrame, fields: DataFrame, pool_b: DataFrame, lane: Lane, settings: Settings) -> DataFrame:
     """If the listed members exceed the reported total, the missing ones are allotted negative amounts."""
-    rows, lender = panel(ticks, "A", roster, lane), pool_b.where("kept")
+    rows, lender = panel(ticks, "A", fields, lane), pool_b.where("kept")
     borrowed = borrow_earliest(rows, lender, lane, MEMBER, "update_time", "model_share", settings.match_tolerance_s)
     balanced = fill_by_position(borrowed, lane.series(MEMBER, "update_time"), "model_share").selectExpr(
         "*",
@@ -74,9 +75,9 @@ def _impute_a(ticks: DataFrame, roster: DataFrame, pool_b: DataFrame, lane: Lane
     return _estimate(balanced, "coalesce(share, try_divide(unexplained * model_share, missing))", lane)
 
 
-def _impute(ticks: DataFrame, roster: DataFrame, pool: str, lane: Lane, settings: Settings) -> DataFrame:
-    pool_b = _impute_b(ticks, roster, lane)
-    return pool_b if pool == "B" else _impute_a(ticks, roster, pool_b, lane, settings)
+def _impute(ticks: DataFrame, fields: DataFrame, pool: str, lane: Lane, settings: Settings) -> DataFrame:
+    pool_b = _impute_b(ticks, fields, lane)
+    return pool_b if pool == "B" else _impute_a(ticks, fields, pool_b, lane, settings)
 
 
 def _by_event(feeds: Feeds, pool: str, job: Callable[[DataFrame, Lane], DataFrame]) -> DataFrame:
@@ -86,13 +87,14 @@ def _by_event(feeds: Feeds, pool: str, job: Callable[[DataFrame, Lane], DataFram
 
 def impute(feeds: Feeds, pool: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One pool's panel with `model_share`, `estimate` and `kept`. For pool A the model share is the borrowed one."""
-    return _by_event(feeds, pool, lambda ticks, lane: _impute(ticks, feeds.roster, pool, lane, settings))
+    fields = active_fields(feeds.roster)
+    return _by_event(feeds, pool, lambda ticks, lane: _impute(ticks, fields, pool, lane, settings))
 
 
-def _closed_roster(feeds: Feeds) -> DataFrame:
-    """Panels exist only for events with a roster, so narrowing the roster selects events without joining ticks."""
-    closed = feeds.flags.where("NOT available_flag").select("event_id").distinct()
-    return feeds.roster.join(feeds.schedule, "event_id", "left_semi").join(closed, "event_id", "left_semi")
+def _closed_fields(feeds: Feeds) -> DataFrame:
+    """Panels exist only for events with a field, so this selects the known, closed events without joining ticks."""
+    closed = closing_times(feeds.schedule, feeds.flags).where("real_start IS NOT NULL")
+    return active_fields(feeds.roster).join(closed, "event_id", "left_semi")
 
 
 def _lift(rows: DataFrame, lane: Lane, settings: Settings, *apart: str) -> DataFrame:
@@ -112,7 +114,7 @@ def completed_series(feeds: Feeds, pool: str, settings: Settings = DEFAULTS) ->
     """One pool's repaired estimates and shares at the kept snapshots of known, closed events."""
 
     def repair(ticks: DataFrame, lane: Lane) -> DataFrame:
-        kept = _impute(ticks, _closed_roster(feeds), pool, lane, settings).where("kept")
+        kept = _impute(ticks, _closed_fields(feeds), pool, lane, settings).where("kept")
         return _lift(kept.selectExpr(*SNAPSHOT, "num_service", "entity_id", "estimate"), lane, settings)
 
     return _with_final_shares(_by_event(feeds, pool, repair), *SNAPSHOT).selectExpr(*SERIES_COLUMNS)
@@ -125,15 +127,15 @@ def audited_series(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     counts the row's lifts after the first pass, and `removed_in` is set for the snapshots that would still
     have to go to make every member's series monotone.
     """
-    roster, panels = _closed_roster(feeds), [*POOL, "kept"]
+    fields, panels = _closed_fields(feeds), [*POOL, "kept"]
 
     def audit(ticks: DataFrame, lane: Lane) -> DataFrame:
         def repair(imputed: DataFrame, pool: str) -> DataFrame:
             rows = imputed.withColumn("estimate", F.expr("if(kept, estimate, NULL)"))
             return _lift(rows, lane, settings, "kept").withColumn("pool", F.lit(pool))
 
-        pool_b = stage(repair(_impute_b(ticks, roster, lane), "B"))
-        pool_a = repair(_impute_a(ticks, roster, pool_b, lane, settings), "A")
+        pool_b = stage(repair(_impute_b(ticks, fields, lane), "B"))
+        pool_a = repair(_impute_a(ticks, fields, pool_b, lane, settings), "A")
         both = _with_final_shares(lane.gather(pool_b.unionByName(pool_a).drop("model_share")), *panels, "update_time")
         return peel_falls(both, lane.series(panels, "update_time"), "num_service", "repaired").drop("repaired")
 
@@ -171,7 +173,7 @@ def backward_repaired(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """Pool B's kept estimates with each fall taken off the member's earlier rows instead of being lifted."""
 
     def repair(ticks: DataFrame, lane: Lane) -> DataFrame:
-        kept = _impute_b(ticks, feeds.roster, lane).where("kept AND estimate IS NOT NULL")
+        kept = _impute_b(ticks, active_fields(feeds.roster), lane).where("kept AND estimate IS NOT NULL")
         rows = kept.selectExpr(*MEMBER, "update_time", "estimate")
         return repay_dips_backward(rows, lane.series(MEMBER, "update_time"), "estimate", settings.repair_floor)
 

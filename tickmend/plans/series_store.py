@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.functions.feed import in_pools
+from tickmend.operators.frames import look_up
 from tickmend.plans import quality, reconcile
 from tickmend.plans.feeds import Feeds
 from tickmend.plans.panels import HAS_ONE_MEMBER
@@ -59,7 +60,7 @@ def store_reconciled(
         lambda: stage(quality.outcomes(feeds, figures)),
         lambda: warehouse.replace_rows(UNUSABLE_TICKS, unusable_ticks(feeds.amounts), polled),
     )
-    series = audited.where("kept").join(report.select("feed_day", "event_id"), "event_id")
+    series = look_up(audited.where("kept"), report.select("feed_day", "event_id"), "event_id")
     concurrently(
         spark,
         lambda: warehouse.replace_rows(SERIES["B"], series.where("pool = 'B'"), known),
@@ -89,6 +90,12 @@ def with_stored_totals(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     return events.fillna(0, counts).select(*columns, *counts, "b_final_total", "a_final_total")
 
 
+def pool_b_by_day(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
+    """Pool B's completed series with the scheduled day under which each event is stored."""
+    days = feeds.schedule.select("feed_day", "event_id")
+    return look_up(reconcile.completed_series(feeds, "B", settings), days, "event_id")
+
+
 def merge_pool_b(feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the stored pool B series of the events in `feeds` up to date, and return the estimates that changed.
 
@@ -97,8 +104,8 @@ def merge_pool_b(feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAUL
     """
     table = SERIES["B"]
     events = feeds.schedule.select("feed_day", "event_id")
-    fresh = stage(reconcile.completed_series(feeds, "B", settings).join(events, "event_id"))
-    stored = warehouse.read_partitions(table, events).join(events, ["feed_day", "event_id"], "left_semi")
+    fresh = stage(pool_b_by_day(feeds, settings))
+    stored = look_up(warehouse.read_partitions(table, events), events, events.columns, "left_semi")
     key = ["feed_day", *SERIES_KEY]
     differences = stage(
         stored.selectExpr(*key, "struct(estimate, final_share, entity_id) AS old")
@@ -106,7 +113,7 @@ def merge_pool_b(feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAUL
         .where("old IS DISTINCT FROM new")
     )
     changed = differences.select("feed_day", "event_id").distinct()
-    warehouse.replace_rows(table, fresh.join(changed, ["feed_day", "event_id"], "left_semi"), changed)
+    warehouse.replace_rows(table, look_up(fresh, changed, changed.columns, "left_semi"), changed)
     return differences.where("old.estimate IS DISTINCT FROM new.estimate").selectExpr(
         *SERIES_KEY,
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_kind",

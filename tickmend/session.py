@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SPLITTABLE_BYTES = 16 * 2**20
 
 # The folders that `stage` has made inside the current `short_lived_stages` block.
 _staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
@@ -23,7 +24,6 @@ def build_session(master: str | None = None, **conf: str) -> SparkSession:
         map={
             "spark.ui.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **conf,
@@ -32,6 +32,19 @@ def build_session(master: str | None = None, **conf: str) -> SparkSession:
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `conf` that the session does not set itself, for the duration of the block."""
+    unset = [option for option in conf if spark.conf.get(option, None) is None]
+    try:
+        for option in unset:
+            spark.conf.set(option, conf[option])
+        yield
+    finally:
+        for option in unset:
+            spark.conf.unset(option)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -88,9 +101,10 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for costly parsing of a scan with few splits. Large scans are left as they are."""
+    """Use every core for costly parsing of a scan that is too small to be split. Larger ones are left as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    scanned_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return scan.repartition(cores) if scanned_bytes < cores * _SPLITTABLE_BYTES else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

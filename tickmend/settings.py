@@ -60,6 +60,8 @@ class Settings:
     delay_days: int = 1
     history_floor: date = date(2023, 12, 20)
     days_wanted: int = 10
+    # SQL for the events that count as loaded. Input tables are named in braces, catalog tables as usual.
+    stored_events_sql: str = "SELECT feed_day, num_session, num_event FROM {event_schedule}"
     # Events before this day reached the history store through a later backfill.
     backfilled_before: date = date(2024, 2, 1)
 

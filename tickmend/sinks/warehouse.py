@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickmend.operators.frames import no_rows, union_all
-from tickmend.session import path_exists, scratch_folder, stage
+from tickmend.operators.frames import look_up, no_rows, union_all
+from tickmend.session import path_exists, scratch_folder, session_defaults, stage
+
+# Opening a file costs more than filling a small one, so even little data is written by several tasks.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,27 @@ class Table:
         return rows.selectExpr(*self.schema.names)
 
 
-def replacing_partitions(writer: DataFrameWriter, *partition_by: str) -> DataFrameWriter:
-    """Make a writer replace the partitions that it writes and leave all others alone."""
-    if not partition_by:
-        raise ValueError("Only partitions are ever replaced, never a whole folder.")
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+def balanced(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Arrange rows into few, evenly sized files per folder, sorted so that file statistics let readers skip."""
+    return rows.hint("rebalance", *folders).sortWithinPartitions(*dict.fromkeys([*folders, *order]))
+
+
+def replace_folders(rows: DataFrame, path: str, file_format: str, folders: Sequence[str], **options: object) -> None:
+    """Write one folder level per column in `folders`, in place of what those folders held. Others are left alone."""
+    if not folders:
+        raise ValueError("Only partitions are ever replaced, never a whole table.")
+    writer = rows.write.format(file_format).options(**options, partitionOverwriteMode="dynamic")
+    with session_defaults(rows.sparkSession, _MANY_FOLDERS):
+        writer.mode("overwrite").partitionBy(*folders).save(path)
+
+
+def read_folders(spark: SparkSession, path: str, file_format: str, schema: StructType, **options: object) -> DataFrame:
+    """The rows under `path`, none if nothing has been written there."""
+    if not path_exists(spark, path):
+        return no_rows(spark, schema)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, listing):
+        return spark.read.format(file_format).schema(schema).options(**options).load(path).selectExpr(*schema.names)
 
 
 class Warehouse:
@@ -67,14 +86,26 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it has never been written."""
-        if not self.holds(table):
-            return no_rows(self.spark, table.schema)
-        stored = self.spark.read.schema(table.schema).parquet(self.path(table.name))
-        return stored.where(f"{table.key[0]} IS NOT NULL").selectExpr(*table.schema.names)
+        stored = read_folders(self.spark, self.path(table.name), "parquet", table.schema)
+        return stored.where(f"{table.key[0]} IS NOT NULL")
+
+    def read_partitions(self, table: Table, scope: DataFrame) -> DataFrame:
+        """The stored partitions in which `scope` has rows, without scanning the others.
+
+        The values of the outer folder level (days, feeds or roles) are few, so they become a literal filter.
+        """
+        stored, levels = self.read(table), [level for level in table.partition_by if level in scope.columns]
+        if not levels or not self.holds(table):
+            return stored
+        outer = [value for (value,) in scope.select(levels[0]).distinct().collect()]
+        stored = stored.where(stored[levels[0]].isin(outer))
+        return look_up(stored, scope.select(*levels).distinct(), levels, "left_semi") if levels[1:] else stored
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`, which the caller knows to be new."""
-        self._writer(table, rows).mode("append").partitionBy(*table.partition_by).parquet(self.path(table.name))
+        writer = balanced(table.check(rows), table.partition_by, table.key).write
+        with session_defaults(rows.sparkSession, _MANY_FOLDERS if table.partition_by else {}):
+            writer.mode("append").partitionBy(*table.partition_by).parquet(self.path(table.name))
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not yet stored in their partition."""
@@ -84,48 +115,34 @@ class Warehouse:
         self.append(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Make `rows` the content of their partitions, and empty any other partition that `scope` names.
-
-        Spark replaces only partitions that receive a row, so an emptied one gets a single row of
-        nulls, which `read` skips.
-        """
-        levels = list(table.partition_by)
+        """Make `rows` the content of their partitions, and empty any other partition that `scope` names."""
         if scope is not None and self.holds(table):
-            rows = stage(table.check(rows))
-            stored = self.read_partitions(table, scope).select(*levels).distinct()
-            emptied = stored.join(rows.select(*levels).distinct(), levels, "left_anti")
-            rows = union_all([rows, stage(emptied)])
-        replacing_partitions(self._writer(table, rows), *levels).parquet(self.path(table.name))
+            rows = _superseding(self.read_partitions(table, scope), stage(table.check(rows)), table)
+        arranged = balanced(table.check(rows), table.partition_by, table.key)
+        replace_folders(arranged, self.path(table.name), "parquet", table.partition_by)
 
     def replace_all(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the content of the table."""
-        self.replace_partitions(table, rows, scope=self.read(table))
+        self.replace_partitions(table, rows, scope=self.read(table) if self.holds(table) else None)
 
     def replace_rows(self, table: Table, rows: DataFrame, scope: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `scope` on all its columns.
 
         `scope` includes the partition columns, and only the partitions that it names are rewritten.
+        Both frames are scanned more than once, so stage them if they are costly.
         """
-        rows = table.check(rows)
         if self.holds(table):
-            scope = stage(scope.distinct())
-            rows = rows.unionByName(self.read_partitions(table, scope).join(scope, scope.columns, "left_anti"))
-        self.replace_partitions(table, rows, scope)
+            stored = self.read_partitions(table, scope)
+            retained = look_up(stored, scope.distinct(), scope.columns, "left_anti")
+            rows = _superseding(stored, table.check(rows).unionByName(retained), table)
+        self.replace_partitions(table, rows)
 
-    def read_partitions(self, table: Table, scope: DataFrame) -> DataFrame:
-        """The stored partitions in which `scope` has rows, without scanning the others.
 
-        The values of the outer folder level (days or roles) are few, so they become a literal filter.
-        """
-        stored, levels = self.read(table), [level for level in table.partition_by if level in scope.columns]
-        if not levels or not self.holds(table):
-            return stored
-        outer = [value for (value,) in scope.select(levels[0]).distinct().collect()]
-        stored = stored.where(stored[levels[0]].isin(outer))
-        return stored.join(scope.select(*levels).distinct(), levels, "left_semi") if levels[1:] else stored
+def _superseding(stored: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
+    """`rows`, extended so that writing them replaces every partition of `stored`.
 
-    @staticmethod
-    def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        """Few, evenly sized files per partition, sorted so that their statistics let readers skip by key."""
-        balanced = table.check(rows).hint("rebalance", *table.partition_by)
-        return balanced.sortWithinPartitions(*dict.fromkeys([*table.partition_by, *table.key])).write
+    Spark replaces only partitions that receive a row, so an emptied one gets a row of nulls, which `read` skips.
+    """
+    levels = list(table.partition_by)
+    emptied = stored.select(*levels).distinct().join(rows.select(*levels).distinct(), levels, "left_anti")
+    return union_all([rows, emptied])

@@ -86,7 +86,7 @@ def event_files(landing: DataFrame, feed: str) -> DataFrame:
 def numbered_records(files: DataFrame) -> DataFrame:
     """One row per CSV record in place of each `body`, with its `row_no` from 1 and its raw `cells`."""
     records = files.select("*", F.posexplode(csv_records(F.col("body"))).alias("row_no", "record")).where("row_no > 0")
-    return records.withColumn("cells", csv_cells(F.col("record"))).drop("body", "record")
+    return parse_once(records, cells=csv_cells(F.col("record"))).drop("body", "record")
 
 
 def named_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -95,7 +95,8 @@ def named_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     A cell that is empty, missing from a short record or absent from the file is null. `positions` holds
     each column's place in the file's header from 1, or 0 if the file lacks it.
     """
-    places = (F.array_position("header", header).cast("int").alias(name) for name, header in columns.items())
+    places = (F.array_position("header", header).alias(name) for name, header in columns.items())
     located = files.withColumn("header", csv_header(F.col("body"))).withColumn("positions", F.struct(*places))
-    texts = {name: unquote(F.expr(f"get(cells, positions.{name} - 1)")) for name in columns}
-    return parse_once(numbered_records(located.drop("header")), **texts).drop("cells")
+    picked = F.expr(f"array({', '.join(f'get(cells, int(positions.{name}) - 1)' for name in columns)})")
+    records = parse_once(numbered_records(located.drop("header")), texts=F.transform(picked, unquote))
+    return records.selectExpr("* EXCEPT (cells, texts)", *(f"texts[{n}] AS {name}" for n, name in enumerate(columns)))

@@ -52,7 +52,7 @@ def read_sessions(landing: DataFrame) -> DataFrame:
 
 
 def _listed_events(landing: DataFrame) -> DataFrame:
-    listed = _programmes(landing).selectExpr("file_id", "feed_day", "offset_ms", "posexplode(events) AS (position, event)")
+    listed = _programmes(landing).selectExpr("*", "posexplode(events) AS (position, event)")
     return listed.withColumns(
         {
             "event_no": F.expr("position + 1"),

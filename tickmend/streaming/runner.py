@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.session import short_lived_stages
+from tickmend.session import session_defaults, short_lived_stages
 from tickmend.settings import Settings
 from tickmend.sinks.warehouse import Table, Warehouse
 
@@ -79,15 +79,8 @@ def run(
 
     trigger = {"processingTime": settings.stream_interval} if settings.stream_interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    conf = stream.sparkSession.conf
-    unset = [option for option in _STATE_CONF if conf.get(option, None) is None]
-    try:
-        for option in unset:
-            conf.set(option, _STATE_CONF[option])
+    with session_defaults(stream.sparkSession, _STATE_CONF):
         query = writer.option("checkpointLocation", warehouse.path(f"stream_checkpoints/{name}")).start()
-    finally:
-        for option in unset:
-            conf.unset(option)
     try:
         query.awaitTermination()
     finally:

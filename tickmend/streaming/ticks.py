@@ -1,6 +1,5 @@
 """Streams over staged ticks and flags. Their aggregates ignore order, so a late row corrects the result."""
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,11 +9,11 @@ from tickmend.functions.feed import tick_rank
 from tickmend.plans.feeds import Feeds
 from tickmend.plans.observed import COMBINATION, combination_ticks
 from tickmend.plans.panels import best_ticks, pool_ticks
-from tickmend.plans.reconcile import completed_series
-from tickmend.plans.series_store import SERIES_DDL, SERIES_KEY
+from tickmend.plans.series_store import SERIES_DDL, SERIES_KEY, pool_b_by_day
 from tickmend.session import stage
 from tickmend.settings import Settings
 from tickmend.sinks.warehouse import Warehouse
+from tickmend.sources.tables import Inputs
 from tickmend.streaming.runner import appended, first_deliveries, latest, run, stream_table, upsert, write_batch
 
 DISTINCT_RATES = stream_table(
@@ -38,21 +37,21 @@ CLOSINGS = stream_table("closed_events", "event_id bigint, real_start timestamp_
 CLOSED_SERIES = stream_table("closed_pool_b_series", SERIES_DDL, SERIES_KEY)
 
 
-def append_distinct_rates(rates: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def append_distinct_rates(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Append each rate reading the first time that it is seen, and return all readings."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(DISTINCT_RATES, batch, batch_id, warehouse)
 
-    readings = first_deliveries(rates, DISTINCT_RATES.key, "collected_at", settings).select(*DISTINCT_RATES.key)
+    readings = first_deliveries(inputs.stream("rate_ticks"), DISTINCT_RATES.key, "collected_at", settings)
     run(readings, DISTINCT_RATES.name, store, warehouse, settings)
     return appended(DISTINCT_RATES, warehouse)
 
 
-def keep_board(amounts: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def keep_board(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Keep the newest and the largest amount of every combination current, and return them."""
     board = (
-        combination_ticks(amounts)
+        combination_ticks(inputs.stream("amount_ticks"))
         .groupBy(*COMBINATION)
         .agg(
             F.expr(f"max(struct(update_time, {tick_rank('amount')} AS tick)) AS newest"),
@@ -63,13 +62,13 @@ def keep_board(amounts: DataFrame, warehouse: Warehouse, settings: Settings) ->
     return upsert(board, BOARD, warehouse, settings)
 
 
-def keep_aligned(amounts: DataFrame, rates: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def keep_aligned(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Keep pool B's best amount and best rate side by side for each snapshot and member, and return them.
 
     A stream-to-stream outer join would hold a lone row back until a watermark and then drop its late
     partner. An aggregate over the union shows the row at once and completes it whenever the partner comes.
     """
-    aligned = best_ticks(pool_ticks(amounts, rates, "B")).selectExpr(
+    aligned = best_ticks(pool_ticks(inputs.stream("amount_ticks"), inputs.stream("rate_ticks"), "B")).selectExpr(
         *SERIES_KEY,
         "tick.amount",
         "tick.pool_total",
@@ -79,25 +78,23 @@ def keep_aligned(amounts: DataFrame, rates: DataFrame, warehouse: Warehouse, set
     return upsert(aligned, ALIGNED, warehouse, settings)
 
 
-def reconcile_on_close(
-    flags: DataFrame, read_feeds: Callable[[], Feeds], warehouse: Warehouse, settings: Settings
-) -> DataFrame:
+def reconcile_on_close(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Store each event's pool B series in the micro-batch that first sees it closed, and return its last snapshot.
 
-    `read_feeds` is called anew for each batch, so that it finds the ticks that have been staged by then.
+    The other tables are read anew for each batch, so that it finds the ticks that have been staged by then.
     """
 
     def reconcile(closings: DataFrame, batch_id: int) -> None:
         done = warehouse.read(CLOSINGS).where(F.col("batch_id") < batch_id).groupBy("event_id").count()
         closings = stage(closings.join(done, "event_id", "left"))
         closed_now = closings.where("count IS NULL")
-        feeds = read_feeds().only(closed_now)
+        feeds = Feeds.read(inputs).only(closed_now)
         readings = closed_now.selectExpr("event_id", "real_start AS polled_at", "false AS available_flag")
-        series = completed_series(replace(feeds, flags=readings), "B", settings)
-        write_batch(CLOSED_SERIES, series.join(feeds.schedule, "event_id"), batch_id, warehouse)
+        write_batch(CLOSED_SERIES, pool_b_by_day(replace(feeds, flags=readings), settings), batch_id, warehouse)
         write_batch(CLOSINGS, closings, batch_id, warehouse)
 
-    first_closed = flags.where("NOT available_flag").groupBy("event_id").agg(F.expr("min(polled_at) AS real_start"))
+    closed = inputs.stream("flag_polls").where("NOT available_flag")
+    first_closed = closed.groupBy("event_id").agg(F.expr("min(polled_at) AS real_start"))
     run(first_closed, CLOSED_SERIES.name, reconcile, warehouse, settings, output_mode="update")
     return (
         warehouse.read(CLOSED_SERIES)
