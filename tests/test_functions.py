@@ -40,6 +40,7 @@ def test_names_are_standardised(check):
         ("12 Team7 Blue", "T BLUE"),
         ("  12 34 Team77", "3 TEAM 77"),
         ("1a2b3", "A B"),
+        ("12 7Team Blue", "T BLUE"),
         ("A&B Farms", "FARMS"),
         ("éA&B Farms", "A // B FARMS"),
         ("Mr\u00a0Bob\tRay Ltd", "B RAY"),

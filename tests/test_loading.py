@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests import plain_readers as plain
-from tests.compare import assert_rows, duck
+from tests.compare import assert_rows, duck, tuples
 from tests.odd_files import ODD_DAY, ODD_FILES
 from tests.tables import landed, read_rows, write_tables
 from tickmend.jobs import loading, reports, service, storage
@@ -17,7 +17,7 @@ from tickmend.jobs.definitions import definition
 from tickmend.plans import appends, compaction, model
 from tickmend.plans.dimensions import DIMENSIONS
 from tickmend.plans.landed import MEMBER_PARTIES, PAYOUTS, UNREADABLE
-from tickmend.plans.series_store import QUALITY, SERIES
+from tickmend.plans.series_store import QUALITY, SERIES, pool_b_by_day
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import SCHEMAS, Inputs
 
@@ -130,11 +130,21 @@ def test_days_load_whole_after_a_stop(spark, folder, files, tables, settings, st
         assert len(keys) == len(set(keys))
         assert used and used <= set(keys)
 
+    reconciled = pool_b_by_day(model.feeds(store).only(store.read(QUALITY)))
+    assert_rows(store.read(SERIES["B"]), tuples(SERIES["B"].check(reconciled).toArrow()))
+
     written = file_times(store.root)
     assert_rows(loading.load_days(spark, folder, settings), counts)
     assert file_times(store.root) == written
 
 
+def test_a_day_whose_files_changed_is_loaded_afresh(spark, tables, settings):
+    loading.load_days(spark, tables(landing_files=ODD_FILES), settings)
+    fewer = [file for file in ODD_FILES if file["feed"] != "roster"]
+    counts = [(*key, *pair) for key, pair in expected_counts(fewer).items()]
+    assert_rows(loading.load_days(spark, tables(landing_files=fewer), settings), counts)
+
+
 def test_the_service_day_resumes_at_the_stage_that_failed(spark, folder, files, settings, warehouse, stop_after):
     stop_after(compaction.LAYOUTS.name)
     with pytest.raises(InterruptedError):
@@ -216,7 +226,7 @@ def column_profile(files):
             yield *data_set, name, n_files, len(records), len(cells), sum(map(len, cells))
 
 
-def test_compaction_keeps_every_cell_and_replaces_only_its_days(spark, folder, files, tables, settings, warehouse):
+def test_compaction_keeps_every_cell_and_replaces_only_its_part(spark, folder, files, tables, settings, warehouse):
     compaction.compact(Inputs(spark, folder)["landing_files"], ["amounts", "rates"], warehouse, file_bytes=50_000)
     assert_rows(compaction.column_profile(warehouse), column_profile(files))
     for (feed, day), parts in merged_captures(files).items():
@@ -227,7 +237,8 @@ def test_compaction_keeps_every_cell_and_replaces_only_its_days(spark, folder, f
 
     again = [landed(1, "rates", "a.csv", 'collected_at\n5\n""\n', ODD_DAY), landed(2, "amounts", "b.csv", "", ODD_DAY)]
     profile = storage.compact_daily_captures(spark, tables(landing_files=again), settings)
-    assert_rows(profile, column_profile([file for file in files if file["feed_day"] != ODD_DAY] + again))
+    untouched = [file for file in files if (file["feed"], file["feed_day"]) != ("rates", ODD_DAY)]
+    assert_rows(profile, column_profile(untouched + again))
     assert_rows(warehouse.read(compaction.SKIPPED).where(f"feed_day = '{ODD_DAY}'").select("file_name"), [("b.csv",)])
 
 

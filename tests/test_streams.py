@@ -70,6 +70,24 @@ def test_a_late_close_withdraws_what_was_captured_after_it(feed_in_pieces, rough
         assert_matches_sql(stored, duck(rough_dir), expected)
 
 
+def test_captured_polls_reconcile_like_staged_ticks(spark, rough_dir, settings):
+    def kept(name):
+        return f"({definition(name)}) SEMI JOIN ({definition('live_capture')}) USING (poll_id)"
+
+    connection = duck(rough_dir)
+    numbers = "TRY_CAST(string_split(replace(combination, 'NP', '99'), '-') AS INT[])"
+    for name, sql in {
+        "amount_ticks": f"SELECT *, {numbers} AS combinaison FROM {kept('stream_amount_ticks')}",
+        "rate_ticks": f"""SELECT *, epoch_ms(update_epoch_ms + offset_ms) AS update_time
+            FROM {kept("stream_rate_ticks")} JOIN (SELECT event_id, offset_ms FROM event_schedule) USING (event_id)""",
+        "flag_polls": f"SELECT * REPLACE (available_flag IS TRUE AS available_flag) FROM {kept('stream_status_flags')}",
+    }.items():
+        connection.execute(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    outcomes = live.reconcile_captured_events(spark, rough_dir, settings)
+    assert_matches_sql(outcomes, connection, definition("reconcile_events"))
+    assert not outcomes.where("outcome = 'reconciled'").isEmpty()
+
+
 def test_each_event_is_reconciled_once_when_it_closes(feed_in_pieces, rough_dir, warehouse):
     feed_in_pieces(live.stream_reconcile_closed, ["flag_polls"], ticks.CLOSINGS.name)
     stored = warehouse.read(ticks.CLOSED_SERIES).drop("feed_day", "batch_id")

@@ -7,8 +7,8 @@ header has drifted. These expressions cut each document up on its own, so cells
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
+_QUOTED_TEXT = r'[^"]*(?:""[^"]*)*+'
+_CELL = rf'(?>(?:"{_QUOTED_TEXT}"?)?[^,\r\n]*)'
 _RECORD = rf"(?=[^\r\n\uFEFF]){_CELL}(?:,{_CELL})*+"
 
 

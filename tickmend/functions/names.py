@@ -29,10 +29,11 @@ def _rewrites(stop_words: Sequence[str]) -> list[tuple[str, str]]:
         (_alone("[A-Z]&[A-Z]"), ""),
         (rf"(?={stop_word})(?<=^|{_SPACE}|//)(?:{stop_word})(?=\z|{_SPACE}|//)", ""),
         (_alone(r"\p{Nd}"), ""),
-        # One separator between parties, and single spaces between runs of letters or of digits.
+        # One separator between parties, and single spaces between runs of letters or of digits. The range
+        # `/-9` is the slash and the digits; Java 17 matches it many times faster than a class that lists both.
         (rf"[,/&]|{_alone('AND')}", " // "),
-        (r"[^A-Z0-9/]++|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Z])", " "),
-        (r"^ ?[0-9]*+ ?| [0-9](?![0-9])| \z", ""),
+        (r"[^A-Z/-9]+|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Z])", " "),
+        (r"^ ?[0-9]++| [0-9](?![0-9])| \z", ""),
         (r"^ ?(?:// ?){0,2}|(?: ?//){1,2}\z", ""),
         # First names become initials.
         (r"(^|// )([A-Z0-9])[A-Z0-9]*+(?= [A-Z0-9])", "$1$2"),

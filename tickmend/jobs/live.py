@@ -1,8 +1,10 @@
 """Streaming jobs. Each resumes from its checkpoint under `settings.output` and returns its table as it then is."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmend.plans import logs
+from tickmend.plans import logs, series_store
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
@@ -26,6 +28,14 @@ def live_capture(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return capture.capture(inputs, warehouse, settings)
 
 
+def reconcile_captured_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Capture the polls that have landed, then store both series and the quality report of each captured event."""
+    inputs, warehouse = _open(spark, data_dir, settings)
+    capture.capture(inputs, warehouse, replace(settings, stream_interval=None))
+    outcomes = series_store.store_reconciled(capture.captured_feeds(inputs, warehouse), warehouse, settings)
+    return series_store.with_stored_totals(outcomes, warehouse)
+
+
 def stream_amount_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn amount polls into ticks as they land."""
     inputs, warehouse = _open(spark, data_dir, settings)

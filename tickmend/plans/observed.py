@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.functions.feed import PAIR_TYPE, combination_text, in_pools, pool
-from tickmend.functions.times import seconds_between
 from tickmend.operators.align import match_times
 from tickmend.operators.dips import lift_small_dips
 from tickmend.operators.frames import look_up
@@ -114,16 +113,17 @@ def estimated_snapshots(amounts: DataFrame, rates: DataFrame) -> DataFrame:
 
 def estimated_lags(amounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Per feed and day, how many seconds ticks were old when collected. Quantiles are within 0.1% in rank."""
+    lags = {"max": "longest", "p50": "quantiles[0]", "p90": "quantiles[1]", "p99": "quantiles[2]"}
+    in_seconds = (f"double(CAST({lag} AS decimal(18,6))) AS {name}_lag_s" for name, lag in lags.items())
     return (
         _both_feeds(amounts, rates)
         .where("update_time IS NOT NULL")
-        .withColumn("lag", seconds_between(F.col("update_time"), F.col("collected_at")).cast("double"))
+        .selectExpr("*", "collected_at - update_time AS lag")
         .groupBy("feed", "feed_day")
         .agg(
             F.expr("count(*) AS n_ticks"),
-            F.expr("max(lag) AS max_lag_s"),
+            F.expr("max(lag) AS longest"),
             F.expr("percentile_approx(lag, array(0.5, 0.9, 0.99), 1000) AS quantiles"),
         )
-        .selectExpr("*", "quantiles[0] AS p50_lag_s", "quantiles[1] AS p90_lag_s", "quantiles[2] AS p99_lag_s")
-        .drop("quantiles")
+        .selectExpr("feed", "feed_day", "n_ticks", *in_seconds)
     )

@@ -53,7 +53,7 @@ def clean_amounts(amounts: DataFrame) -> DataFrame:
     """The best tick per pool, snapshot and member, its share of the reported total, and how many competed."""
     return (
         member_amounts(amounts, "B", "A")
-        .groupBy("update_time", "event_id", "num_service", "pool")
+        .groupBy(*SNAPSHOT, "num_service", "pool")
         .agg(F.expr(f"max({tick_rank('amount')}) AS tick"), F.expr("count(*) AS n_ticks"))
         .selectExpr(
             "event_id",

@@ -31,7 +31,7 @@ RATE_HEADERS = {
 _ELEMENT = r" *+(?:-?[0-9]++(?:\.0*+)?|'NP') *+"
 _AMOUNT_CELL = (
     rf"\A *+\{{ *+'combinaison' *+: *+\[((?:{_ELEMENT}(?:,{_ELEMENT})*+)?) *+\] *+,"
-    r" *+'totaltransaction_value' *+: *+(None|[-+.0-9eE]++) *+\} *+\z"
+    r" *+'totaltransaction_value' *+: *+(?:None|-?[0-9]++(?:\.[0-9]*+)?) *+\} *+\z"
 )
 
 
