@@ -40,6 +40,7 @@ def value_table(values):
     return pa.table({"value": pa.array(values, pa.int64())})
 
 
+DIP_LIFT = DipLift("value", "bigint", 0.05)
 NOISY = st.lists(st.one_of(st.integers(88, 104), st.sampled_from([None, -3, 0, 96, 100])), min_size=1, max_size=40)
 WALK = st.lists(st.integers(-6, 5), min_size=1, max_size=40).map(lambda steps: (130 + np.cumsum(steps)).tolist())
 
@@ -47,28 +48,39 @@ WALK = st.lists(st.integers(-6, 5), min_size=1, max_size=40).map(lambda steps: (
 @EXAMPLES
 @given(st.one_of(NOISY, WALK), CUTS)
 def test_dips_are_lifted_alike_wherever_a_series_is_cut(values, cuts):
-    found, _ = run_in_slices(DipLift("value", 0.05), [value_table(piece) for piece in pieces(values, cuts)])
+    found, _ = run_in_slices(DIP_LIFT, [value_table(piece) for piece in pieces(values, cuts)])
     assert (found["after_one_pass"], found["repaired"], sum(found["corrections"])) == brute_force.lift_dips(values)
 
 
 @EXAMPLES
 @given(NOISY, CUTS)
 def test_dips_never_reach_across_series(values, cuts):
-    found = run_together(DipLift("value", 0.05), [value_table(piece) for piece in pieces(values, cuts)])
+    found = run_together(DIP_LIFT, [value_table(piece) for piece in pieces(values, cuts)])
     assert found["repaired"] == [value for piece in pieces(values, cuts) for value in brute_force.lift_dips(piece)[1]]
 
 
+@EXAMPLES
+@given(NOISY, WALK, CUTS)
+def test_each_element_of_an_array_is_lifted_on_its_own(first, second, cuts):
+    rows = list(zip(first, second))
+    tables = [pa.table({"value": pa.array(piece, pa.list_(pa.int64()))}) for piece in pieces(rows, cuts)]
+    found, _ = run_in_slices(DipLift("value", "array<bigint>", 0.05), tables)
+    _, repaired, corrections = zip(*map(brute_force.lift_dips, zip(*rows)))
+    assert found["repaired"] == [list(row) for row in zip(*repaired)]
+    assert sum(found["corrections"]) == sum(corrections)
+
+
 def test_the_dip_tolerance_is_exact_for_huge_values():
     low = 4 * 10**18
     found = run_together(
-        DipLift("value", 0.05), [value_table([low + low // 20, low]), value_table([low + low // 20 + 1, low])]
+        DIP_LIFT, [value_table([low + low // 20, low]), value_table([low + low // 20 + 1, low])]
     )
     assert found["repaired"][1::2] == [low + low // 20, low]
 
 
 def test_a_tolerance_outside_zero_to_one_is_refused():
     with pytest.raises(ValueError, match="tolerance"):
-        DipLift("value", 5)
+        DipLift("value", "bigint", 5)
 
 
 @EXAMPLES
@@ -85,13 +97,9 @@ def test_debt_flows_alike_wherever_a_series_is_cut(steps, cuts):
     assert run_together(DebtFlow(), tables)["_debt"] == [debt for piece in pieces(steps, cuts) for debt in debts(piece)]
 
 
-def panel_table(timed_snapshots):
-    cells = [(time, member, value) for time, snapshot in timed_snapshots for member, value in snapshot.items()]
-    return pa.table([pa.array(column, pa.int64()) for column in zip(*cells)], ["time", "member", "value"])
-
-
-def per_cell(snapshots):
-    return [removed for removed, snapshot in zip(brute_force.peel(snapshots), snapshots) for _ in snapshot]
+def panel_table(snapshots):
+    values = pa.array([list(snapshot.values()) for snapshot in snapshots], pa.list_(pa.int64()))
+    return pa.table({"members": [list(snapshot) for snapshot in snapshots], "values": values})
 
 
 def rising(snapshots):
@@ -103,21 +111,21 @@ def rising(snapshots):
 
 CELL = st.one_of(st.integers(0, 9), st.sampled_from([None, 4, 5]))
 PANELS = st.lists(st.dictionaries(st.integers(-1, 2), CELL, min_size=1), min_size=1, max_size=40)
-PEEL = Peel("time", "member", "value")
+PEEL = Peel("members", "values")
 
 
 @EXAMPLES
 @given(st.one_of(PANELS, PANELS.map(rising)), CUTS)
 def test_snapshots_are_peeled_alike_wherever_a_series_is_cut(snapshots, cuts):
-    tables = [panel_table(piece) for piece in pieces(list(enumerate(snapshots)), cuts)]
-    assert run_in_slices(PEEL, tables)[0]["removed_in"] == per_cell(snapshots)
-    separately = [removed for piece in pieces(snapshots, cuts) for removed in per_cell(piece)]
+    tables = [panel_table(piece) for piece in pieces(snapshots, cuts)]
+    assert run_in_slices(PEEL, tables)[0]["removed_in"] == brute_force.peel(snapshots)
+    separately = [removed for piece in pieces(snapshots, cuts) for removed in brute_force.peel(piece)]
     assert run_together(PEEL, tables)["removed_in"] == separately
 
 
 def test_a_spike_that_reaches_through_many_slices_is_settled_in_a_few_attempts():
     snapshots = [{1: 1500 if time == 7 else time - 3 * (time % 11 == 0), 2: time} for time in range(2000)]
-    tables = [panel_table(piece) for piece in pieces(list(enumerate(snapshots)), range(0, 2000, 40))]
+    tables = [panel_table(piece) for piece in pieces(snapshots, range(0, 2000, 40))]
     found, attempts = run_in_slices(PEEL, tables)
-    assert found["removed_in"] == per_cell(snapshots)
+    assert found["removed_in"] == brute_force.peel(snapshots)
     assert attempts <= 5

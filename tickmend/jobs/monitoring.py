@@ -9,7 +9,7 @@ from tickmend.sources.tables import Inputs
 
 
 def _event_figures(feeds: Feeds, settings: Settings) -> DataFrame:
-    return quality.figures_by_event(reconcile.pool_figures(reconcile.audited_series(feeds, settings)))
+    return quality.figures_by_event(reconcile.pool_figures(reconcile.audited_snapshots(feeds, settings)))
 
 
 def close_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

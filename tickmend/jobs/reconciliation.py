@@ -31,14 +31,13 @@ def pool_panels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def impute_pool_b(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate pool B's missing amounts from rates and neighbours, and tell which snapshots can be kept."""
-    imputed = reconcile.impute(Feeds.read(Inputs(spark, data_dir)), "B", settings)
-    return imputed.selectExpr(*series_store.SERIES_KEY, "model_share", "estimate", "kept")
+    return reconcile.impute(Feeds.read(Inputs(spark, data_dir)), "B", settings)
 
 
 def impute_pool_a(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate pool A's missing amounts from pool B's shares, and tell which snapshots can be kept."""
     imputed = reconcile.impute(Feeds.read(Inputs(spark, data_dir)), "A", settings)
-    return imputed.selectExpr(*series_store.SERIES_KEY, "model_share AS borrowed_share", "estimate", "kept")
+    return imputed.withColumnRenamed("model_share", "borrowed_share")
 
 
 def reconcile_pool_b(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,7 +52,7 @@ def reconcile_pool_a(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def reconciliation_error(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each completed series with the totals that the feed reported, and count its repairs."""
-    audited = reconcile.audited_series(Feeds.read(Inputs(spark, data_dir)), settings)
+    audited = reconcile.audited_snapshots(Feeds.read(Inputs(spark, data_dir)), settings)
     return reconcile.pool_figures(audited).selectExpr(*reconcile.POOL, *quality.POOL_FIGURES)
 
 

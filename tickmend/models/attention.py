@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmend.functions.arrays import array_sum
 from tickmend.functions.feed import is_active
 from tickmend.models.store import ModelRun
 from tickmend.operators.frames import look_up
@@ -137,15 +138,14 @@ def learn(roster: DataFrame, schedule: DataFrame, warehouse: Warehouse, settings
 
     saved = dict(warehouse.read(WEIGHTS).where(F.col("version") == run.version).drop("version").collect())
     logit = " + ".join(f"{saved[name]}D * one[{index}]" for index, name in enumerate(TRAITS))
-    total = "aggregate({}, 0D, (total, part) -> total + part)"
-    attended = total.format("zip_with(odds, earlier_scores, (odd, score) -> odd * score)")
+    attended = array_sum("zip_with(odds, earlier_scores, (odd, score) -> odd * score)")
     scored = (
         histories.where(~is_past)
         .selectExpr("*", f"transform(traits, one -> exp({logit})) AS odds")
-        .selectExpr("*", f"{total.format('odds')} AS all_odds")
+        .selectExpr("*", f"{array_sum('odds')} AS all_odds")
         .selectExpr("*", f"{saved['intercept']}D + {saved['slope']}D * {attended} / all_odds AS expected_score")
     )
-    plain_mean = f"{total.format('earlier_scores')} / size(earlier_scores)"
+    plain_mean = f"{array_sum('earlier_scores')} / size(earlier_scores)"
     errors = ("pow(expected_score - score, 2)", f"pow({plain_mean} - score, 2)")
     run.report(scored.where("score IS NOT NULL"), squared_error=errors)
     attention = scored.selectExpr("*", "posexplode(earlier_events) AS (position, earlier_event_id)").selectExpr(

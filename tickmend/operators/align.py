@@ -3,39 +3,76 @@
 None of these pairs rows up: each is one ordered scan, so the cost stays linear however dense a series is.
 """
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.operators.series import Lane, Series, first_after, last_before, sum_before
+from tickmend.operators.series import Lane, Running, Series, first_after, last_before, sum_before
 
 
-def fill_by_position(rows: DataFrame, series: Series, value: str) -> DataFrame:
-    """Fill nulls of `value` linearly by row position, ignoring elapsed time.
+def _on_line(left: str, right: str) -> str:
+    """SQL for the value at `_position` between the values at `_left` and `_right`, or the only one of them."""
+    slope = f"({right} - {left}) / (_right._position - _left._position)"
+    return f"coalesce({slope} * (_position - _left._position) + {left}, {left}, {right})"
 
-    The ends copy the nearest value, and a series without any value stays null.
+
+def _nearest_known(value: str) -> dict[str, Running]:
+    known = f"if({value} IS NULL, NULL, struct(_position, {value} AS value))"
+    return {"_left": last_before(known), "_right": first_after(known)}
+
+
+def fill_null_arrays(rows: DataFrame, series: Series, values: str) -> DataFrame:
+    """Where the array `values` is null, fill it linearly by row position, ignoring elapsed time.
+
+    The ends copy the nearest array, and a series without any stays null.
+    """
+    bracketed = series.scan(rows, {"_position": sum_before("1")}, _nearest_known(values))
+    between = f"zip_with(_left.value, _right.value, (earlier, later) -> {_on_line('earlier', 'later')})"
+    filled = F.expr(f"coalesce({values}, {between}, _left.value, _right.value)")
+    return bracketed.withColumn(values, filled).selectExpr(*rows.columns)
+
+
+def fill_null_elements(rows: DataFrame, series: Series, values: str) -> DataFrame:
+    """Fill each null element of the array `values` in the same way, from the same index of the other rows.
+
+    Gaps are rare, so only they and the elements next to them become rows of their own. The original row
+    travels with them under index -1 and collects its fills at the end.
     """
-    known = f"if({value} IS NULL, NULL, struct(_position AS position, {value} AS value))"
-    bracketed = series.scan(
-        rows, {"_position": sum_before("1")}, {"_left": last_before(known), "_right": first_after(known)}
+    place = [*series.keys, *series.order]
+    row = f"if(_index = -1, struct({', '.join(name for name in rows.columns if name not in place)}), NULL)"
+    around = {"_position": sum_before("1"), "_before": last_before(values), "_after": first_after(values)}
+    at_gap = f"{values}[index] + coalesce(_before, {values})[index] + coalesce(_after, {values})[index] IS NULL"
+    indexes = f"filter(sequence(-1, size({values}) - 1), index -> if(index = -1, true, {at_gap}))"
+    elements = (
+        series.scan(rows, around)
+        .selectExpr(*rows.columns, "_position", f"explode_outer({indexes}) AS _index")
+        .selectExpr(*place, "_position", "_index", f"get({values}, _index) AS _value", f"{row} AS _row")
+    )
+    fill = f"struct(_index, {_on_line('_left.value', '_right.value')})"
+    return (
+        replace(series, keys=[*series.keys, "_index"])
+        .scan(elements, _nearest_known("_value"))
+        .where("_value IS NULL")
+        .selectExpr(*place, "_row", f"collect_list({fill}) OVER (PARTITION BY {', '.join(place)}) AS _fills")
+        .where("_row IS NOT NULL")
+        .selectExpr(*place, "_row.*", "map_from_entries(_fills) AS _fills")
+        .withColumn(values, F.expr(f"transform({values}, (value, index) -> coalesce(value, _fills[index]))"))
+        .drop("_fills")
     )
-    slope = "(_right.value - _left.value) / (_right.position - _left.position)"
-    filled = f"coalesce({value}, {slope} * (_position - _left.position) + _left.value, _left.value, _right.value)"
-    return bracketed.selectExpr(*(f"{filled} AS {name}" if name == value else name for name in rows.columns))
 
 
 def borrow_earliest(
-    rows: DataFrame, lender: DataFrame, lane: Lane, keys: Sequence[str], time: str, value: str, tolerance_s: int
+    rows: DataFrame, lender: DataFrame, lane: Lane, time: str, value: str, tolerance_s: int
 ) -> DataFrame:
-    """Add to `rows` the `value` of the earliest `lender` row with the same keys within the tolerance either way."""
+    """Add to `rows` the `value` of the earliest `lender` row with the same lane key within the tolerance either way."""
     reach = f"INTERVAL {tolerance_s} SECONDS"
     asking = rows.selectExpr("*", f"{time} - {reach} AS _at", "false AS _lends")
-    lending = lender.selectExpr(*keys, f"{time} AS _at", "true AS _lends", f"{value} AS _value")
+    lending = lender.selectExpr(*lane.keys, f"{time} AS _at", "true AS _lends", f"{value} AS _value")
     merged = lane.gather(asking.unionByName(lending, allowMissingColumns=True))
     offer = first_after("if(_lends, struct(_at, _value), NULL)")
     return (
-        lane.series(keys, "_at", "_lends")
+        lane.series(lane.keys, "_at", "_lends")
         .scan(merged, {"_offer": offer})
         .where("NOT _lends")
         .selectExpr(*rows.columns, f"if(_offer._at <= {time} + {reach}, _offer._value, NULL) AS {value}")

@@ -1,7 +1,9 @@
 """Two ways to repair falls in a cumulative series: lift the dip, or take it off the earlier rows."""
 
 import sys
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ def lift_small_dips(rows: DataFrame, series: Series, value: str, tolerance: floa
     `100, 96, 92` becomes `100, 100, 96` and then `100, 100, 100`, while `100, 80` stays.
 
     Adds `after_one_pass`, `repaired` and `corrections`: how often the row was lifted after the first pass.
+    If `value` is an array, of one non-zero length within a series, each index is repaired on its own.
     """
-    return sweep(rows, series, DipLift(value, tolerance))
+    return sweep(rows, series, DipLift(value, dict(rows.dtypes)[value], tolerance))
 
 
 def repay_dips_backward(rows: DataFrame, series: Series, value: str, floor: int) -> DataFrame:
@@ -46,83 +49,104 @@ def repay_dips_backward(rows: DataFrame, series: Series, value: str, floor: int)
 
 
 class DipLift:
-    """Lifts small dips. The carry is the stairs: the rising values that the previous row takes, pass by pass."""
+    """Lifts small dips.
+
+    The carry holds each element's stairs: the rising values that it takes, pass by pass, in the previous row.
+    """
 
-    adds = "after_one_pass bigint, repaired bigint, corrections bigint"
     backward = False
     closed_form = True
 
-    def __init__(self, value: str, tolerance: float):
+    def __init__(self, value: str, data_type: str, tolerance: float):
         if not 0 <= tolerance <= 1:
             raise ValueError(f"The dip tolerance must lie from 0 to 1, not {tolerance}.")
         self.value = value
+        self.adds = f"after_one_pass {data_type}, repaired {data_type}, corrections bigint"
         self.tolerance = Fraction(tolerance).limit_denominator(10**9)
 
-    def _read(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Values, which of them are known, and the largest step that each may climb, in exact arithmetic."""
-        values = rows[self.value].fill_null(0).to_numpy()
+    def _read(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's number of elements, and their cells: value, whether known, and the largest step it may climb."""
+        column = rows[self.value].combine_chunks()
+        widths = np.ones(len(column), np.int64)
+        if pa.types.is_list(column.type):
+            widths, column = column.value_lengths().to_numpy(), column.flatten()
+        values = column.fill_null(0).to_numpy()
         whole, rest = np.divmod(values, self.tolerance.denominator)
         reach = whole * self.tolerance.numerator + rest * self.tolerance.numerator // self.tolerance.denominator
-        return values, rows[self.value].is_valid().to_numpy(), reach
-
-    @staticmethod
-    def _passes(current: np.ndarray, known: np.ndarray, reach: np.ndarray, starts: np.ndarray):
-        """Lift `current` in place and yield the rows lifted in each pass; only their successors can dip next."""
-        follows = np.concatenate([[False], ~starts[1:] & known[1:] & known[:-1], [False]])
-        candidates = np.flatnonzero(follows)
-        while candidates.size:
-            gap = current[candidates - 1] - current[candidates]
-            lifted = candidates[(gap > 0) & (gap <= reach[candidates])]
-            current[lifted] = current[lifted - 1]
-            yield lifted
-            candidates = lifted[follows[lifted + 1]] + 1
+        return widths, np.stack([values, np.asarray(column.is_valid()), reach])
 
     def run(self, rows: pa.Table, starts: np.ndarray, carry: State) -> dict[str, pa.Array]:
-        values, known, reach = self._read(rows)
-        stairs = carry[0][::-1] if carry else []
-        if stairs:
-            # Rows that descend the stairs and may climb any step replay what the previous slice hands on.
-            values = np.concatenate([stairs, values])
-            known = np.pad(known, (len(stairs), 0), constant_values=True)
-            reach = np.pad(reach, (len(stairs), 0), constant_values=np.iinfo(np.int64).max)
-            starts = np.zeros(values.size, bool)
-        repaired, after_one_pass, corrections = values.copy(), values.copy(), np.zeros_like(values)
-        for pass_no, lifted in enumerate(self._passes(repaired, known, reach, starts)):
+        widths, cells = self._read(rows)
+        size, offsets = cells.shape[1], np.concatenate([[0], widths.cumsum()])
+        previous = np.where(np.repeat(starts, widths), -1, np.arange(size) - np.repeat(widths, widths))
+        for element, stairs in enumerate(carry):
+            if stairs:
+                # A chain of cells that hold the stairs and may climb any step replays what the earlier slices hand on.
+                chain = cells.shape[1] + np.arange(len(stairs))
+                cells = np.hstack([cells, np.stack(np.broadcast_arrays(stairs, 1, np.iinfo(np.int64).max))])
+                previous = np.concatenate([previous, chain[1:], [-1]])
+                previous[element] = chain[0]
+        after_one_pass, corrections = cells[0].copy(), np.zeros_like(cells[0])
+        for pass_no, lifted in enumerate(_lifts(cells, previous)):
             if pass_no:
                 corrections[lifted] += 1
             else:
-                after_one_pass[lifted] = repaired[lifted]
-        own = slice(len(stairs), None)
-        return {
-            "after_one_pass": pa.array(after_one_pass[own], mask=~known[own]),
-            "repaired": pa.array(repaired[own], mask=~known[own]),
-            "corrections": pa.array(corrections[own]),
-        }
+                after_one_pass[lifted] = cells[0, lifted]
+
+        def shaped(values: np.ndarray) -> pa.Array:
+            flat = pa.array(values[:size], mask=cells[1, :size] == 0)
+            return pa.ListArray.from_arrays(offsets, flat) if pa.types.is_list(rows[self.value].type) else flat
+
+        per_row = pa.array(np.add.reduceat(corrections[:size], offsets[:-1]))
+        return {"after_one_pass": shaped(after_one_pass), "repaired": shaped(cells[0]), "corrections": per_row}
 
     def summarize(self, rows: pa.Table, carry: State) -> State:
-        """The slice's own stairs, and the (height, reach) tests that incoming stairs must pass to extend them.
-
-        Only a row with less reach than all before it is a new test. If any row is null or fails to
-        climb to the slice's running peak, nothing gets through, which a negative reach expresses.
-        """
-        values, known, reach = self._read(rows)
-        repaired, last = values.copy(), values.size - 1
-        stairs = [int(values[last])] if known[last] else []
-        for lifted in self._passes(repaired, known, reach, np.zeros(values.size, bool)):
-            if lifted.size and lifted[-1] == last:
-                stairs.append(int(repaired[last]))
-        if not known.all() or (repaired < np.maximum.accumulate(values)).any():
-            return [stairs, [int(values[last])], [-1]]
-        tests = np.concatenate([[True], np.diff(np.minimum.accumulate(reach)) < 0])
-        return [stairs, repaired[tests].tolist(), reach[tests].tolist()]
+        (width, *_), cells = self._read(rows)
+        return [part for element in range(width) for part in _stair_tests(cells[:, element::width])]
 
     def advance(self, carry: State, summary: State) -> State:
-        own, heights, reaches = summary
-        stairs = np.array(carry[0] if carry else [], np.int64)
-        for height, reach in dict(zip(heights, reaches)).items():
-            stairs = stairs[stairs > height]
-            stairs = stairs[np.logical_and.accumulate(np.diff(stairs, prepend=height) <= reach)]
-        return [own + stairs[stairs > own[-1]].tolist()] if own else []
+        elements = zip(carry or repeat([]), summary[0::3], summary[1::3], summary[2::3])
+        return [_extended_stairs(*element) for element in elements]
+
+
+def _lifts(cells: np.ndarray, previous: np.ndarray) -> Iterator[np.ndarray]:
+    """Lift the cells' values in place and yield the cells lifted in each pass; only their successors can dip next."""
+    values, known, reach = cells
+    candidates = np.flatnonzero((previous >= 0) & (known > 0) & (known[previous] > 0))
+    following = np.full(previous.size, -1)
+    following[previous[candidates]] = candidates
+    while candidates.size:
+        gap = values[previous[candidates]] - values[candidates]
+        lifted = candidates[(gap > 0) & (gap <= reach[candidates])]
+        values[lifted] = values[previous[lifted]]
+        yield lifted
+        candidates = following[lifted[following[lifted] >= 0]]
+
+
+def _stair_tests(cells: np.ndarray) -> State:
+    """One element's own stairs in a slice, and the heights and reaches that incoming stairs must pass to extend them.
+
+    Only a cell with less reach than all before it is a new test. If any cell is null or fails to climb
+    to the slice's running peak, nothing gets through, which a negative reach expresses.
+    """
+    values, known, reach = cells
+    peaks, last = np.maximum.accumulate(values), values.size - 1
+    stairs = [int(values[last])] if known[last] else []
+    for lifted in _lifts(cells, np.arange(-1, last)):
+        if lifted.size and lifted[-1] == last:
+            stairs.append(int(values[last]))
+    if not known.all() or (values < peaks).any():
+        return [stairs, [0], [-1]]
+    tests = np.concatenate([[True], np.diff(np.minimum.accumulate(reach)) < 0])
+    return [stairs, peaks[tests].tolist(), reach[tests].tolist()]
+
+
+def _extended_stairs(incoming: list[int], own: list[int], heights: list[int], reaches: list[int]) -> list[int]:
+    stairs = np.array(incoming, np.int64)
+    for height, reach in dict(zip(heights, reaches)).items():
+        stairs = stairs[stairs > height]
+        stairs = stairs[np.logical_and.accumulate(np.diff(stairs, prepend=height) <= reach)]
+    return own and own + stairs[stairs > own[-1]].tolist()
 
 
 class DebtFlow:

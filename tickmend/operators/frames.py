@@ -32,10 +32,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
-def parse_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
-    Spark pushes a filter through a projection by copying the projected expression into it, which would
-    parse the same text again for every condition. Filters stop at a generator.
+    Spark copies a projected expression into the filters and lambdas that use it, which would evaluate it
+    again for every condition and array element. It copies nothing out of a generator.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
+def unpack(rows: DataFrame, **arrays: str) -> DataFrame:
+    """One row per position of equally long `arrays`, with each array's element under the given name."""
+    (first_name, first), *others = arrays.items()
+    elements = rows.selectExpr("*", f"posexplode_outer({first}) AS (_index, {first_name})")
+    return elements.selectExpr("*", *(f"get({array}, _index) AS {name}" for name, array in others)).drop("_index")

@@ -17,15 +17,14 @@ _NEVER = np.iinfo(np.int32).max
 _MEMBER, _KNOWN, _VALUE, _REMOVED = range(4)
 
 
-def peel_falls(rows: DataFrame, series: Series, member: str, value: str) -> DataFrame:
-    """Add `removed_in`: the pass, from 1, that removes the row's snapshot, or null if it survives.
+def peel_falls(snapshots: DataFrame, series: Series, members: str, values: str) -> DataFrame:
+    """Add `removed_in`: the pass, from 1, that removes the snapshot, or null if it survives.
 
-    Rows of a series that tie in its one order column form a snapshot. Each pass removes at once every
-    snapshot in which some `member` has a lower `value` than in its previous remaining row. A null value
-    never compares.
+    A snapshot is a row with parallel, non-empty arrays of distinct `members` and their `values`. Each pass
+    removes at once every snapshot in which some member has a lower value than in the previous remaining
+    snapshot that lists it. A null value never compares.
     """
-    (time,) = series.order
-    return sweep(rows, series, Peel(time, member, value))
+    return sweep(snapshots, series, Peel(members, values))
 
 
 def _removal_passes(cells: np.ndarray, series_no: np.ndarray, snapshot_no: np.ndarray, carried: int) -> np.ndarray:
@@ -93,30 +92,30 @@ class Peel:
     backward = False
     closed_form = False
 
-    def __init__(self, time: str, member: str, value: str):
-        self.time, self.member, self.value = time, member, value
+    def __init__(self, members: str, values: str):
+        self.members, self.values = members, values
 
-    def _peeled(self, rows: pa.Table, starts: np.ndarray, carry: State) -> np.ndarray:
-        """The rows as cells: member, whether the value is known, value and removal pass."""
-        carried, values = _cells(carry), rows[self.value]
-        own = [rows[self.member], values.is_valid(), values.fill_null(0), np.full(rows.num_rows, _NEVER)]
+    def _peeled(self, rows: pa.Table, starts: np.ndarray, carry: State) -> tuple[np.ndarray, np.ndarray]:
+        """The cells (member, whether the value is known, value and removal pass), and each snapshot's pass."""
+        carried, members = _cells(carry), rows[self.members].combine_chunks()
+        values, widths = rows[self.values].combine_chunks().flatten(), members.value_lengths().to_numpy()
+        own = [members.flatten(), values.is_valid(), values.fill_null(0), np.full(len(values), _NEVER)]
         cells = np.hstack([carried, np.stack([np.asarray(part) for part in own], dtype=np.int64)])
-        times = rows[self.time].to_numpy()
         padding = (carried.shape[1], 0)
-        snapshot_no = np.pad(np.cumsum(starts | (times != np.roll(times, 1))), padding)
-        series_no = np.pad(np.cumsum(starts), padding, mode="edge")
+        snapshot_no = np.pad(np.repeat(np.arange(rows.num_rows) + 1, widths), padding)
+        series_no = np.pad(np.repeat(np.cumsum(starts), widths), padding, mode="edge")
         cells[_REMOVED] = _removal_passes(cells, series_no, snapshot_no, carried.shape[1])
-        return cells[:, carried.shape[1] :]
+        cells = cells[:, carried.shape[1] :]
+        return cells, cells[_REMOVED, widths.cumsum() - 1]
 
     def run(self, rows: pa.Table, starts: np.ndarray, carry: State) -> dict[str, pa.Array]:
-        removed = self._peeled(rows, starts, carry)[_REMOVED]
+        _, removed = self._peeled(rows, starts, carry)
         return {"removed_in": pa.array(removed.astype(np.int32), mask=removed == _NEVER)}
 
     def summarize(self, rows: pa.Table, carry: State) -> State:
         """The number of surviving snapshots, the slice's exposed cells, and the carry they came from."""
-        cells = self._peeled(rows, np.arange(rows.num_rows) == 0, carry)
-        surviving = np.unique(rows[self.time].to_numpy()[cells[_REMOVED] == _NEVER]).size
-        return [[surviving], *_exposed(cells).tolist(), *carry]
+        cells, removed = self._peeled(rows, np.arange(rows.num_rows) == 0, carry)
+        return [[int(np.sum(removed == _NEVER))], *_exposed(cells).tolist(), *carry]
 
     def advance(self, carry: State, summary: State) -> State:
         """Exact for the carry that the summary assumed, and a forecast for any other.

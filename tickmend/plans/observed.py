@@ -49,16 +49,20 @@ def peeled_snapshots(amounts: DataFrame) -> DataFrame:
     """Each snapshot of single members, and the pass in which it must go so that no member's amount falls."""
 
     def peel(ticks: DataFrame, lane: Lane) -> DataFrame:
-        cells = ticks.groupBy(*OPERATION, "update_time", "member").agg(F.expr("max(amount) AS amount"))
-        return peel_falls(cells, lane.series(OPERATION, "update_time"), "member", "amount")
+        snapshots = (
+            ticks.groupBy(*OPERATION, "update_time", "member")
+            .agg(F.expr("max(amount) AS amount"))
+            .groupBy(*OPERATION, "update_time")
+            .agg(F.expr("collect_list(struct(member, amount)) AS cells"))
+            .selectExpr(*OPERATION, "update_time", "cells.member AS members", "cells.amount AS amounts")
+        )
+        return peel_falls(snapshots, lane.series(OPERATION, "update_time"), "members", "amounts")
 
     ticks = amounts.where(
         f"typeoperation IS NOT NULL AND update_time IS NOT NULL AND amount IS NOT NULL AND {HAS_ONE_MEMBER}"
     ).selectExpr(*OPERATION, "update_time", "get(combinaison, 0) AS member", "amount")
-    return (
-        by_lane(ticks, OPERATION, peel)
-        .groupBy(*OPERATION, "update_time")
-        .agg(F.expr("count(*) AS n_members"), F.expr("max(removed_in) AS removed_in_round"))
+    return by_lane(ticks, OPERATION, peel).selectExpr(
+        *OPERATION, "update_time", "bigint(size(members)) AS n_members", "removed_in AS removed_in_round"
     )
 
 

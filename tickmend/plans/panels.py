@@ -1,15 +1,19 @@
-"""From raw ticks to panels: one row per event, pool, snapshot and active member.
+"""From raw ticks to panels: each snapshot of a pool with a place for every active member.
 
 A snapshot is all rows of one pool that share a feed time. Polls overlap and the feed revises itself, so
 several ticks can compete for one member of a snapshot, while other members have none.
+
+A panel has one row per snapshot, with arrays that run parallel to the event's `members`. A row is only as
+wide as the field, sums over a snapshot need no shuffle, and what is sorted by time is a tenth as many rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmend.functions.arrays import array_sum
 from tickmend.functions.feed import in_pools, is_active, pool, rate_weight, tick_rank
 from tickmend.functions.numbers import finite
-from tickmend.operators.frames import look_up, union_all
+from tickmend.operators.frames import compute_once, look_up, union_all, unpack
 from tickmend.operators.series import Lane, by_lane
 
 SNAPSHOT = ["event_id", "update_time"]
@@ -97,56 +101,61 @@ def rate_shares(rates: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def active_fields(roster: DataFrame) -> DataFrame:
-    """One row per event with its active `members`: their distinct numbers and first entries."""
-    members = F.expr("sort_array(collect_list(struct(num_service, entity_id))) AS members")
-    return roster_members(roster).where("is_active").groupBy("event_id").agg(members)
+    """One row per event with its active `members`, ascending, and the `entities` of their first entries."""
+    return (
+        roster_members(roster)
+        .where("is_active")
+        .groupBy("event_id")
+        .agg(F.expr("sort_array(collect_list(struct(num_service, entity_id))) AS field"))
+        .selectExpr("event_id", "field.num_service AS members", "field.entity_id AS entities")
+    )
 
 
 def panel(ticks: DataFrame, pool_name: str, fields: DataFrame, lane: Lane) -> DataFrame:
-    """Lay one pool of a lane's `pool_ticks` out on the grid of snapshots by the members in `active_fields`.
+    """One pool of a lane's `pool_ticks`, with `amounts`, `shares`, `implied` shares and `totals` per snapshot.
 
-    Absent members appear and withdrawn or unknown ones vanish. A member without a total of its own takes
-    that of the lowest member number that has one; totals never come from the rate feed. A snapshot is
-    packed into one row, as wide as the event's field, only after its repeats are gone.
+    Absent members hold nulls and withdrawn or unknown ones have no place. A member without a total of its
+    own takes that of the lowest member number that has one; totals never come from the rate feed.
     """
     snapshots = (
         best_ticks(ticks.where(f"pool = '{pool_name}'"))
         .withColumn("weight", rate_weight(F.col("quote.return_rate")))
-        .selectExpr(*SNAPSHOT, "num_service", "struct(tick.amount, tick.pool_total, weight) AS cell")
+        .selectExpr(*SNAPSHOT, "num_service", "tick.amount", "tick.pool_total", "weight")
         .groupBy(*SNAPSHOT)
         .agg(
-            F.expr("map_from_entries(collect_list(struct(num_service, cell))) AS cells"),
-            F.expr("min_by(cell.pool_total, if(cell.pool_total IS NULL, NULL, num_service)) AS first_total"),
+            F.expr("map_from_entries(collect_list((num_service, struct(amount, pool_total, weight)))) AS listed"),
+            F.expr("min_by(pool_total, if(pool_total IS NULL, NULL, num_service)) AS first_total"),
         )
     )
-    weights = "aggregate(members, 0D, (sum, member) -> sum + coalesce(cells[member.num_service].weight, 0D))"
     return (
-        lane.join(snapshots, fields)
-        .selectExpr("*", f"{weights} AS weights")
-        .selectExpr(*SNAPSHOT, "cells", "first_total", "weights", "inline(members)")
-        .selectExpr("*", "cells[num_service] AS cell")
+        compute_once(lane.join(snapshots, fields), cells=F.expr("transform(members, member -> listed[member])"))
+        .transform(compute_once, weights=F.expr(array_sum("cells.weight")))
         .selectExpr(
             *SNAPSHOT,
-            "num_service",
-            "entity_id",
-            "cell.amount",
-            "try_divide(cell.amount, cell.pool_total) AS share",
-            "try_divide(cell.weight, weights) AS implied_share",
-            "coalesce(cell.pool_total, first_total) AS pool_total",
+            "members",
+            "entities",
+            "cells.amount AS amounts",
+            "transform(cells, cell -> cell.amount / nullif(cell.pool_total, 0)) AS shares",
+            "transform(cells, cell -> cell.weight / weights) AS implied",
+            "transform(cells, cell -> coalesce(cell.pool_total, first_total)) AS totals",
         )
     )
 
 
 def both_panels(amounts: DataFrame, rates: DataFrame, roster: DataFrame) -> DataFrame:
-    """The panels of both pools. Rates add snapshots to pool B only in events that have amounts for it."""
+    """Both pools' panels with one row per member. Rates add snapshots only to events that have pool B amounts."""
     fields = active_fields(roster)
 
     def lay_out(ticks: DataFrame, lane: Lane) -> DataFrame:
-        cells = ["update_time", "num_service", "amount", "share", "implied_share", "pool_total"]
-        return union_all(
-            panel(ticks, name, fields, lane).selectExpr("event_id", f"'{name}' AS pool", *cells) for name in "BA"
-        )
+        return union_all(panel(ticks, name, fields, lane).selectExpr("*", f"'{name}' AS pool") for name in "BA")
 
     with_pool_b = member_amounts(amounts, "B").select("event_id").distinct()
     ticks = pool_ticks(amounts, look_up(rates, with_pool_b, "event_id", "left_semi"), "B", "A")
-    return by_lane(ticks, ["event_id"], lay_out)
+    cells = {
+        "num_service": "members",
+        "amount": "amounts",
+        "share": "shares",
+        "implied_share": "implied",
+        "pool_total": "totals",
+    }
+    return unpack(by_lane(ticks, ["event_id"], lay_out), **cells).selectExpr("event_id", "pool", "update_time", *cells)

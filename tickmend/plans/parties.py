@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.functions.names import party_slots, standard_name
-from tickmend.operators.frames import parse_once
+from tickmend.operators.frames import compute_once
 from tickmend.operators.keys import KeyRule
 
 # A member has one operator, but may have several parties in each of the linked roles.
@@ -28,7 +28,7 @@ def by_role(members: DataFrame, roles: Sequence[str], name: str) -> DataFrame:
 
 def clean_names(members: DataFrame, roles: Sequence[str], stop_words: Sequence[str]) -> DataFrame:
     """One row per member and role, with the `raw_name` and its `clean_name`."""
-    return parse_once(by_role(members, roles, "raw_name"), clean_name=standard_name(F.col("raw_name"), stop_words))
+    return compute_once(by_role(members, roles, "raw_name"), clean_name=standard_name(F.col("raw_name"), stop_words))
 
 
 def with_clean_names(members: DataFrame, stop_words: Sequence[str]) -> DataFrame:

@@ -15,64 +15,75 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmend.functions.arrays import array_sum
 from tickmend.functions.numbers import whole_units
-from tickmend.operators.align import borrow_earliest, fill_by_position
+from tickmend.operators.align import borrow_earliest, fill_null_arrays, fill_null_elements
 from tickmend.operators.dips import lift_small_dips, repay_dips_backward
+from tickmend.operators.frames import compute_once, unpack
 from tickmend.operators.peel import peel_falls
-from tickmend.operators.series import Lane, by_lane, max_before
+from tickmend.operators.series import Lane, Series, by_lane, max_before
 from tickmend.plans.feeds import Feeds
-from tickmend.plans.panels import OVER_SNAPSHOT, SNAPSHOT, active_fields, panel, pool_ticks
+from tickmend.plans.panels import SNAPSHOT, active_fields, panel, pool_ticks
 from tickmend.plans.quality import closing_times
 from tickmend.session import stage
 from tickmend.settings import DEFAULTS, Settings
 
 POOL = ["event_id", "pool"]
 MEMBER = ["event_id", "num_service"]
-SERIES_COLUMNS = ["event_id", "update_time", "num_service", "entity_id", "estimate", "final_share"]
-_IMPUTED = [*SNAPSHOT, "num_service", "entity_id", "pool_total", "model_share", "estimate"]
+_FIELD = [*SNAPSHOT, "members", "entities"]
+_IMPUTED = [*_FIELD, "totals", "model_shares", "estimates"]
 
 # Guessed shares that add up to within 1% of one are taken to describe the whole pool. The last digit
-# keeps the order of a floating-point sum from deciding a case that lies exactly on the bound.
+# keeps floating-point noise from deciding a case that lies exactly on the bound.
 _WHOLE_POOL_SLACK = "0.010000000000001D"
 
 
-def _estimate(rows: DataFrame, share: str, lane: Lane) -> DataFrame:
-    """Turn `share` into an estimate in whole units, and mark the snapshots whose total did not fall as kept."""
-    estimated = rows.withColumn("estimate", whole_units(F.expr(f"{share} * pool_total"))).selectExpr(
-        *_IMPUTED, f"coalesce(sum(estimate) {OVER_SNAPSHOT}, 0) AS total"
-    )
-    peaks = lane.series(["event_id"], "update_time").scan(estimated, {"peak": max_before("total")})
+def _snapshots(lane: Lane, *apart: str) -> Series:
+    return lane.series(["event_id", *apart], "update_time")
+
+
+def _estimate(rows: DataFrame, stand_in: str, lane: Lane) -> DataFrame:
+    """Add `estimates` in whole units, and mark the snapshots whose total did not fall as `kept`.
+
+    `stand_in` is SQL for the share of a member who has none, in terms of its `model` share.
+    """
+    shares = F.expr(f"zip_with(shares, model_shares, (share, model) -> coalesce(share, {stand_in}))")
+    estimates = F.zip_with(shares, "totals", lambda share, total: whole_units(share * total))
+    summed = rows.withColumn("estimates", estimates).selectExpr(*_IMPUTED, f"{array_sum('estimates', '0L')} AS total")
+    peaks = _snapshots(lane).scan(summed, {"peak": max_before("total")})
     return peaks.selectExpr(*_IMPUTED, "coalesce(total >= peak, true) AS kept")
 
 
 def _impute_b(ticks: DataFrame, fields: DataFrame, lane: Lane) -> DataFrame:
     """Snapshots that hold only rates help to fill their neighbours before they are dropped."""
-    guessed = panel(ticks, "B", fields, lane).withColumn("guess", F.expr("coalesce(share, implied_share)"))
-    scale = f"if(abs(guessed - 1) <= {_WHOLE_POOL_SLACK}, guessed, try_divide(observed, guessed))"
+    guessed = panel(ticks, "B", fields, lane).selectExpr(
+        *_FIELD,
+        "shares",
+        "totals",
+        "zip_with(shares, implied, (share, by_rate) -> coalesce(share, by_rate)) AS guesses",
+        "exists(amounts, amount -> amount IS NOT NULL) AS has_amounts",
+    )
+    scale = f"if(abs(guessed - 1) <= {_WHOLE_POOL_SLACK}, guessed, observed / nullif(guessed, 0))"
     modelled = (
-        fill_by_position(guessed, lane.series(MEMBER, "update_time"), "guess")
-        .selectExpr(
-            "*",
-            f"coalesce(sum(share) {OVER_SNAPSHOT}, 0) AS observed",
-            f"sum(guess) {OVER_SNAPSHOT} AS guessed",
-            f"count(amount) {OVER_SNAPSHOT} AS n_amounts",
-        )
-        .where("n_amounts > 0")
-        .selectExpr("*", f"guess * {scale} AS model_share")
+        fill_null_elements(guessed, _snapshots(lane), "guesses")
+        .where("has_amounts")
+        .transform(compute_once, observed=F.expr(array_sum("shares")), guessed=F.expr(array_sum("guesses")))
+        .selectExpr("*", f"transform(guesses, guess -> guess * {scale}) AS model_shares")
     )
-    return _estimate(modelled, "coalesce(share, model_share)", lane)
+    return _estimate(modelled, "model", lane)
 
 
 def _impute_a(ticks: DataFrame, fields: DataFrame, pool_b: DataFrame, lane: Lane, settings: Settings) -> DataFrame:
     """If the listed members exceed the reported total, the missing ones are allotted negative amounts."""
-    rows, lender = panel(ticks, "A", fields, lane), pool_b.where("kept")
-    borrowed = borrow_earliest(rows, lender, lane, MEMBER, "update_time", "model_share", settings.match_tolerance_s)
-    balanced = fill_by_position(borrowed, lane.series(MEMBER, "update_time"), "model_share").selectExpr(
-        "*",
-        f"1 - coalesce(sum(share) {OVER_SNAPSHOT}, 0) AS unexplained",
-        f"sum(if(share IS NULL, model_share, NULL)) {OVER_SNAPSHOT} AS missing",
+    rows, lender = panel(ticks, "A", fields, lane).selectExpr(*_FIELD, "shares", "totals"), pool_b.where("kept")
+    borrowed = borrow_earliest(rows, lender, lane, "update_time", "model_shares", settings.match_tolerance_s)
+    of_missing = "zip_with(shares, model_shares, (share, model) -> if(share IS NULL, model, NULL))"
+    balanced = (
+        fill_null_arrays(borrowed, _snapshots(lane), "model_shares")
+        .withColumn("model_shares", F.expr("coalesce(model_shares, array_repeat(double(NULL), size(members)))"))
+        .transform(compute_once, observed=F.expr(array_sum("shares")), missing=F.expr(array_sum(of_missing)))
     )
-    return _estimate(balanced, "coalesce(share, try_divide(unexplained * model_share, missing))", lane)
+    return _estimate(balanced, "(1 - observed) * model / nullif(missing, 0)", lane)
 
 
 def _impute(ticks: DataFrame, fields: DataFrame, pool: str, lane: Lane, settings: Settings) -> DataFrame:
@@ -86,9 +97,11 @@ def _by_event(feeds: Feeds, pool: str, job: Callable[[DataFrame, Lane], DataFram
 
 
 def impute(feeds: Feeds, pool: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One pool's panel with `model_share`, `estimate` and `kept`. For pool A the model share is the borrowed one."""
+    """Each member's `model_share`, `estimate` and `kept` in one pool. Pool A's model share is the borrowed one."""
     fields = active_fields(feeds.roster)
-    return _by_event(feeds, pool, lambda ticks, lane: _impute(ticks, fields, pool, lane, settings))
+    imputed = _by_event(feeds, pool, lambda ticks, lane: _impute(ticks, fields, pool, lane, settings))
+    cells = {"num_service": "members", "model_share": "model_shares", "estimate": "estimates"}
+    return unpack(imputed, **cells).selectExpr(*SNAPSHOT, *cells, "kept")
 
 
 def _closed_fields(feeds: Feeds) -> DataFrame:
@@ -97,84 +110,88 @@ def _closed_fields(feeds: Feeds) -> DataFrame:
     return active_fields(feeds.roster).join(closed, "event_id", "left_semi")
 
 
-def _lift(rows: DataFrame, lane: Lane, settings: Settings, *apart: str) -> DataFrame:
-    """Replace `estimate` by `repaired`. Rows that differ in the columns `apart` are separate series."""
-    members = lane.series([*MEMBER, *apart], "update_time")
-    return lift_small_dips(rows, members, "estimate", settings.dip_tolerance).drop("estimate", "after_one_pass")
+def completed_snapshots(feeds: Feeds, pool: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """One pool's kept snapshots of known, closed events, with the `members`, `entities` and `repaired` estimates."""
 
-
-def _with_final_shares(repaired: DataFrame, *snapshot: str) -> DataFrame:
-    total = f"coalesce(sum(repaired) OVER (PARTITION BY {', '.join(snapshot)}), 0)"
-    return repaired.selectExpr("*", "coalesce(repaired, 0) AS estimate", f"{total} AS total").selectExpr(
-        "*", "if(total = 0 OR estimate = 0, 0D, estimate / total) AS final_share"
+    def repair(ticks: DataFrame, lane: Lane) -> DataFrame:
+        kept = _impute(ticks, _closed_fields(feeds), pool, lane, settings).where("kept")
+        rows = kept.selectExpr(*_FIELD, "estimates")
+        return lift_small_dips(rows, _snapshots(lane), "estimates", settings.dip_tolerance)
+
+    return _by_event(feeds, pool, repair).selectExpr(*_FIELD, "repaired")
+
+
+def member_series(snapshots: DataFrame, *also: str) -> DataFrame:
+    """Repaired snapshots as one row per member, with its `estimate` (0 if unknown) and its `final_share`."""
+    summed = snapshots.withColumn("total", F.expr(array_sum("repaired", "0L")))
+    return unpack(summed, num_service="members", entity_id="entities", value="repaired").selectExpr(
+        *SNAPSHOT,
+        "num_service",
+        "entity_id",
+        "coalesce(value, 0) AS estimate",
+        "if(total != 0 AND value != 0, value / total, 0D) AS final_share",
+        *also,
     )
 
 
 def completed_series(feeds: Feeds, pool: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One pool's repaired estimates and shares at the kept snapshots of known, closed events."""
-
-    def repair(ticks: DataFrame, lane: Lane) -> DataFrame:
-        kept = _impute(ticks, _closed_fields(feeds), pool, lane, settings).where("kept")
-        return _lift(kept.selectExpr(*SNAPSHOT, "num_service", "entity_id", "estimate"), lane, settings)
-
-    return _with_final_shares(_by_event(feeds, pool, repair), *SNAPSHOT).selectExpr(*SERIES_COLUMNS)
+    """What each active member of a known, closed event had attracted in one pool at each kept snapshot."""
+    return member_series(completed_snapshots(feeds, pool, settings))
 
 
-def audited_series(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
-    """Both pools' completed series with the traces of their repair.
+def audited_snapshots(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
+    """Both pools' `completed_snapshots` with the traces of their repair.
 
-    Rows of dropped snapshots stay, with `kept` false. `total` sums the snapshot's estimates, `corrections`
-    counts the row's lifts after the first pass, and `removed_in` is set for the snapshots that would still
-    have to go to make every member's series monotone.
+    Dropped snapshots stay, with `kept` false and no estimates. `corrections` counts a snapshot's lifts
+    after the first pass, and `removed_in` is set if it would still have to go to make every member monotone.
     """
-    fields, panels = _closed_fields(feeds), [*POOL, "kept"]
+    fields = _closed_fields(feeds)
 
     def audit(ticks: DataFrame, lane: Lane) -> DataFrame:
-        def repair(imputed: DataFrame, pool: str) -> DataFrame:
-            rows = imputed.withColumn("estimate", F.expr("if(kept, estimate, NULL)"))
-            return _lift(rows, lane, settings, "kept").withColumn("pool", F.lit(pool))
-
-        pool_b = stage(repair(_impute_b(ticks, fields, lane), "B"))
-        pool_a = repair(_impute_a(ticks, fields, pool_b, lane, settings), "A")
-        both = _with_final_shares(lane.gather(pool_b.unionByName(pool_a).drop("model_share")), *panels, "update_time")
-        return peel_falls(both, lane.series(panels, "update_time"), "num_service", "repaired").drop("repaired")
+        pool_b = stage(_impute_b(ticks, fields, lane))
+        pool_a = _impute_a(ticks, fields, pool_b, lane, settings)
+        both = pool_b.selectExpr("*", "'B' AS pool").union(pool_a.selectExpr("*", "'A' AS pool"))
+        estimates = "if(kept, estimates, array_repeat(bigint(NULL), size(members))) AS estimates"
+        rows = lane.gather(both.selectExpr(*_FIELD, "pool", "kept", "totals", estimates))
+        series = _snapshots(lane, "pool", "kept")
+        lifted = lift_small_dips(rows, series, "estimates", settings.dip_tolerance)
+        return peel_falls(lifted.drop("estimates", "after_one_pass"), series, "members", "repaired")
 
     return _by_event(feeds, "A", audit)
 
 
 def pool_figures(audited: DataFrame) -> DataFrame:
-    """Per event and pool, how far `audited_series` lies from the reported totals and how much repair it took."""
-    snapshots = (
-        audited.withColumn("difference", F.col("total") - whole_units(F.col("pool_total")))
-        .groupBy(*SNAPSHOT, "pool", "kept", "total", "removed_in")
+    """Per event and pool, how far `audited_snapshots` lie from the reported totals and how much repair they took.
+
+    Means are over members' rows, each of which is compared with its own reported total.
+    """
+    differences = F.transform("totals", lambda reported: F.col("total") - whole_units(reported))
+    distance = array_sum("transform(differences, difference -> abs(difference))")
+    mean_distance = f"try_divide(sum({distance}), sum(array_size(array_compact(differences))))"
+    return (
+        compute_once(audited, total=F.expr(f"if(kept, {array_sum('repaired', '0L')}, NULL)"))
+        .withColumn("differences", F.when(F.col("kept"), differences))
+        .groupBy(*POOL)
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(difference) AS n_differences"),
-            F.expr("sum(double(abs(difference))) AS distance"),
-            F.expr("max_by(difference, num_service) AS last_difference"),
+            F.expr("min(update_time) FILTER (WHERE kept) AS first_time"),
+            F.expr("max(total) AS max_total"),
+            F.expr("max_by(element_at(differences, -1), update_time) FILTER (WHERE kept) AS last_difference"),
+            F.expr(f"try_divide({mean_distance}, avg(total)) AS error_ratio"),
+            F.expr("count_if(NOT kept) AS dropped_snapshots"),
             F.expr("sum(corrections) AS corrections"),
+            F.expr("count(removed_in) AS non_monotone"),
+            F.expr("count_if(kept) AS kept_snapshots"),
         )
     )
-    mean_distance = "try_divide(sum(distance) FILTER (WHERE kept), sum(n_differences) FILTER (WHERE kept))"
-    mean_total = "sum(double(total) * n_rows) / sum(n_rows) FILTER (WHERE kept)"
-    return snapshots.groupBy(*POOL).agg(
-        F.expr("min(update_time) FILTER (WHERE kept) AS first_time"),
-        F.expr("max(total) FILTER (WHERE kept) AS max_total"),
-        F.expr("max_by(last_difference, update_time) FILTER (WHERE kept) AS last_difference"),
-        F.expr(f"try_divide({mean_distance}, {mean_total}) AS error_ratio"),
-        F.expr("count_if(NOT kept) AS dropped_snapshots"),
-        F.expr("sum(corrections) AS corrections"),
-        F.expr("count(removed_in) AS non_monotone"),
-        F.expr("count_if(kept) AS kept_snapshots"),
-    )
 
 
 def backward_repaired(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """Pool B's kept estimates with each fall taken off the member's earlier rows instead of being lifted."""
 
     def repair(ticks: DataFrame, lane: Lane) -> DataFrame:
-        kept = _impute_b(ticks, active_fields(feeds.roster), lane).where("kept AND estimate IS NOT NULL")
-        rows = kept.selectExpr(*MEMBER, "update_time", "estimate")
+        kept = _impute_b(ticks, active_fields(feeds.roster), lane).where("kept")
+        cells = unpack(kept, num_service="members", estimate="estimates").where("estimate IS NOT NULL")
+        rows = cells.selectExpr(*MEMBER, "update_time", "estimate")
         return repay_dips_backward(rows, lane.series(MEMBER, "update_time"), "estimate", settings.repair_floor)
 
     return _by_event(feeds, "B", repair)

@@ -49,7 +49,7 @@ def store_reconciled(
     last, so an event that has one is complete. With `days`, all else that is stored for those days goes too.
     """
     spark = warehouse.spark
-    audited = stage(reconcile.audited_series(feeds, settings))
+    audited = stage(reconcile.audited_snapshots(feeds, settings))
     figures = stage(quality.figures_by_event(reconcile.pool_figures(audited)))
     scheduled = feeds.schedule.select("feed_day", "event_id")
     known = scheduled if days is None else days
@@ -60,7 +60,8 @@ def store_reconciled(
         lambda: stage(quality.outcomes(feeds, figures)),
         lambda: warehouse.replace_rows(UNUSABLE_TICKS, unusable_ticks(feeds.amounts), polled),
     )
-    series = look_up(audited.where("kept"), report.select("feed_day", "event_id"), "event_id")
+    reconciled = look_up(audited.where("kept"), report.select("feed_day", "event_id"), "event_id")
+    series = reconcile.member_series(reconciled, "feed_day", "pool")
     concurrently(
         spark,
         lambda: warehouse.replace_rows(SERIES["B"], series.where("pool = 'B'"), known),
@@ -93,7 +94,8 @@ def with_stored_totals(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 def pool_b_by_day(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """Pool B's completed series with the scheduled day under which each event is stored."""
     days = feeds.schedule.select("feed_day", "event_id")
-    return look_up(reconcile.completed_series(feeds, "B", settings), days, "event_id")
+    snapshots = look_up(reconcile.completed_snapshots(feeds, "B", settings), days, "event_id")
+    return reconcile.member_series(snapshots, "feed_day")
 
 
 def merge_pool_b(feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:

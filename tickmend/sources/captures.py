@@ -7,7 +7,7 @@ from tickmend.functions.documents import csv_cells, csv_first_record, csv_header
 from tickmend.functions.feed import WITHDRAWN_NUMBER, combination_text, pool
 from tickmend.functions.numbers import read_double, read_integer
 from tickmend.functions.times import wall_time
-from tickmend.operators.frames import parse_once
+from tickmend.operators.frames import compute_once
 from tickmend.sources.landing import event_files, feed_files, named_records, number_in_name, readable_files
 
 # Tick columns and the capture headers that they are read from.
@@ -59,7 +59,7 @@ def read_amount_records(landing: DataFrame) -> DataFrame:
     """
     cell = F.col("cell")
     listed = F.regexp_replace(F.regexp_extract(cell, _AMOUNT_CELL, 1), r"\.0*| ", "")
-    unpacked = parse_once(
+    unpacked = compute_once(
         _amount_records(landing, AMOUNT_HEADERS),
         listed=F.when(cell.rlike(_AMOUNT_CELL), F.replace(listed, F.lit("'NP'"), F.lit(str(WITHDRAWN_NUMBER)))),
         amount_text=F.expr("btrim(substring_index(cell, ':', -1), ' }')"),

@@ -14,7 +14,7 @@ from tickmend.functions.documents import (
     is_complete_json,
     unquote,
 )
-from tickmend.operators.frames import parse_once
+from tickmend.operators.frames import compute_once
 from tickmend.session import spread
 
 # Collectors name an event's files Z<session>F<event> or R<session>C<event>.
@@ -66,7 +66,7 @@ def unreadable_files(landing: DataFrame, *feeds: str) -> DataFrame:
     """The other files of those feeds, each with a `reason` and with 0 for `row_no`."""
     reason = F.coalesce(*(F.when(F.col("feed") == feed, _problem(feed)) for feed in feeds))
     return (
-        parse_once(landing.where(F.col("feed").isin(*feeds)), reason=reason)
+        compute_once(landing.where(F.col("feed").isin(*feeds)), reason=reason)
         .where("reason IS NOT NULL")
         .selectExpr("feed_day", "feed", "file_id", "0 AS row_no", "reason", "file_name AS detail")
     )
@@ -86,7 +86,7 @@ def event_files(landing: DataFrame, feed: str) -> DataFrame:
 def numbered_records(files: DataFrame) -> DataFrame:
     """One row per CSV record in place of each `body`, with its `row_no` from 1 and its raw `cells`."""
     records = files.select("*", F.posexplode(csv_records(F.col("body"))).alias("row_no", "record")).where("row_no > 0")
-    return parse_once(records, cells=csv_cells(F.col("record"))).drop("body", "record")
+    return compute_once(records, cells=csv_cells(F.col("record"))).drop("body", "record")
 
 
 def named_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -98,5 +98,5 @@ def named_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     places = (F.array_position("header", header).alias(name) for name, header in columns.items())
     located = files.withColumn("header", csv_header(F.col("body"))).withColumn("positions", F.struct(*places))
     picked = F.expr(f"array({', '.join(f'get(cells, int(positions.{name}) - 1)' for name in columns)})")
-    records = parse_once(numbered_records(located.drop("header")), texts=F.transform(picked, unquote))
+    records = compute_once(numbered_records(located.drop("header")), texts=F.transform(picked, unquote))
     return records.selectExpr("* EXCEPT (cells, texts)", *(f"texts[{n}] AS {name}" for n, name in enumerate(columns)))

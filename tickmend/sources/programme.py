@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickmend.functions.feed import FINISHED
 from tickmend.functions.numbers import read_decimal_comma, read_integer
 from tickmend.functions.times import cut_time, wall_time
-from tickmend.operators.frames import parse_once
+from tickmend.operators.frames import compute_once
 from tickmend.sources.landing import readable_files
 
 # Numbers are taken as text and converted one by one, so that `3.0` is 3 and a stray word costs only its field.
@@ -24,7 +24,7 @@ def _programmes(landing: DataFrame) -> DataFrame:
     """One row per readable file, with its sessions, all their events, and the first event's offset from UTC."""
     sessions = F.from_json("body", PROGRAMME_SCHEMA)["programme"]["sessions"]
     return (
-        parse_once(readable_files(landing, "programme"), sessions=sessions)
+        compute_once(readable_files(landing, "programme"), sessions=sessions)
         .selectExpr("file_id", "feed_day", "sessions", "flatten(array_compact(sessions.events)) AS events")
         .withColumn("offset_ms", read_integer(F.expr("get(events, 0).timezoneOffset")))
     )
