@@ -43,12 +43,14 @@ def assert_rows(frame, expected):
 
 
 def assert_matches_sql(frame, connection, sql):
-    """The frame has the statement's columns, types and rows."""
+    """The frame has the statement's columns, types and rows, of which there must be some."""
     expected = connection.sql(sql)
     types = {"timestamp": "timestamp_ntz", "integer": "int", "varchar": "string"}
     names = (str(data_type).lower() for data_type in expected.types)
     assert frame.dtypes == [(column, types.get(name, name)) for column, name in zip(expected.columns, names)]
-    assert_rows(frame, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows
+    assert_rows(frame, rows)
 
 
 def assert_scalable_plan(frame):

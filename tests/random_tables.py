@@ -80,7 +80,7 @@ def random_tables(seed, n_events):
     def amount():
         members = pick([None, [], [None], [1, 2], [2, 1], [1, None], [4], *[[1], [2], [3]] * 8])
         cents = pick([None, 0, -250, 50, 3150, 3250, 3300, 3350, 3400, 3500])
-        return tick() | {"combinaison": members, "amount": cents}
+        return tick() | {"typeoperation": pick(_TYPES), "combinaison": members, "amount": cents}
 
     def quote():
         return tick() | {"num_service": pick([None, 1, 2, 3, 4]), "return_rate": rate()}

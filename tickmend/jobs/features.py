@@ -27,7 +27,7 @@ def resample_countdown(spark: SparkSession, data_dir: str, settings: Settings =
     feeds, labels = Feeds.read(Inputs(spark, data_dir)), settings.countdown.labels()
     warehouse, table = Warehouse(spark, settings.output), countdown.wide_table(labels)
     wide = countdown.widen(countdown.resampled_pool_b(feeds, labels, settings), labels)
-    warehouse.replace_partitions(table, wide.join(feeds.schedule, "event_id"), scope=feeds.schedule)
+    warehouse.replace_partitions(table, look_up(wide, feeds.schedule, "event_id"), scope=feeds.schedule)
     return countdown.lengthen(warehouse.read(table), labels)
 
 

@@ -13,6 +13,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def matching(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which only `lookup` can be broadcast.
+
+    Spark judges sizes by compressed files and overlooks rows that multiply on the way, so it may take
+    `rows` for the small side. An outer join leaves it no such choice, and stays one under a filter that
+    compares both sides.
+    """
+    mark = f"hash({', '.join(keys)})"
+    joined = rows.join(lookup.selectExpr("*", f"{mark} AS _match"), list(keys), "left")
+    return joined.where(f"_match <=> {mark}").drop("_match")
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `lookup` with few rows per key.
 
@@ -22,8 +34,9 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how:
     derived column as well, which gives it a shuffle of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    route = f"hash({', '.join(keys)}) AS _route"
-    return rows.selectExpr("*", route).join(lookup.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
+    left, right = (side.selectExpr("*", f"hash({', '.join(keys)}) AS _route") for side in (rows, lookup))
+    keys.append("_route")
+    return (matching(left, right, keys) if how == "inner" else left.join(right, keys, how)).drop("_route")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmend.operators.frames import look_up
+from tickmend.operators.frames import look_up, matching
 from tickmend.session import stage
 
 logger = logging.getLogger(__name__)
@@ -131,7 +131,7 @@ class Series:
             outsides.append(f"{run.windowed.format(value=name, window=_window(self.keys, [SLICE]))} AS {name}")
             results.append(f"{run.merged.format(inside=inside, outside=name)} AS {name}")
         outside = rows.groupBy(*slice_keys).agg(*summaries).selectExpr(*slice_keys, *outsides)
-        return rows.join(outside, slice_keys).selectExpr(*rows.columns, *results)
+        return matching(rows, outside, slice_keys).selectExpr(*rows.columns, *results)
 
 
 @dataclass(frozen=True)
@@ -156,7 +156,7 @@ class Lane:
 
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Join a table with one row per key: in place for short keys, and without gathering a long one."""
-        return look_up(rows, self.narrow(lookup), self.keys) if self.slices else rows.join(lookup, list(self.keys))
+        return look_up(rows, self.narrow(lookup), self.keys) if self.slices else matching(rows, lookup, self.keys)
 
     def totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
         """Add SQL aggregates over the rows that share `keys`, which include the lane's and may be null."""

@@ -32,6 +32,8 @@ POOL = ["event_id", "pool"]
 MEMBER = ["event_id", "num_service"]
 _FIELD = [*SNAPSHOT, "members", "entities"]
 _IMPUTED = [*_FIELD, "totals", "model_shares", "estimates"]
+# A snapshot for which no share could be modelled has a null array, which `zip_with` should pad instead.
+_MODEL_SHARES = "coalesce(model_shares, array())"
 
 # Guessed shares that add up to within 1% of one are taken to describe the whole pool. The last digit
 # keeps floating-point noise from deciding a case that lies exactly on the bound.
@@ -47,7 +49,7 @@ def _estimate(rows: DataFrame, stand_in: str, lane: Lane) -> DataFrame:
 
     `stand_in` is SQL for the share of a member who has none, in terms of its `model` share.
     """
-    shares = F.expr(f"zip_with(shares, model_shares, (share, model) -> coalesce(share, {stand_in}))")
+    shares = F.expr(f"zip_with(shares, {_MODEL_SHARES}, (share, model) -> coalesce(share, {stand_in}))")
     estimates = F.zip_with(shares, "totals", lambda share, total: whole_units(share * total))
     summed = rows.withColumn("estimates", estimates).selectExpr(*_IMPUTED, f"{array_sum('estimates', '0L')} AS total")
     peaks = _snapshots(lane).scan(summed, {"peak": max_before("total")})
@@ -63,12 +65,12 @@ def _impute_b(ticks: DataFrame, fields: DataFrame, lane: Lane) -> DataFrame:
         "zip_with(shares, implied, (share, by_rate) -> coalesce(share, by_rate)) AS guesses",
         "exists(amounts, amount -> amount IS NOT NULL) AS has_amounts",
     )
-    scale = f"if(abs(guessed - 1) <= {_WHOLE_POOL_SLACK}, guessed, observed / nullif(guessed, 0))"
+    scale = f"if(abs(guessed - 1) <= {_WHOLE_POOL_SLACK}, guessed, observed / guessed)"
     modelled = (
         fill_null_elements(guessed, _snapshots(lane), "guesses")
         .where("has_amounts")
         .transform(compute_once, observed=F.expr(array_sum("shares")), guessed=F.expr(array_sum("guesses")))
-        .selectExpr("*", f"transform(guesses, guess -> guess * {scale}) AS model_shares")
+        .selectExpr("*", f"if(guessed = 0, NULL, transform(guesses, guess -> guess * {scale})) AS model_shares")
     )
     return _estimate(modelled, "model", lane)
 
@@ -77,12 +79,9 @@ def _impute_a(ticks: DataFrame, fields: DataFrame, pool_b: DataFrame, lane: Lane
     """If the listed members exceed the reported total, the missing ones are allotted negative amounts."""
     rows, lender = panel(ticks, "A", fields, lane).selectExpr(*_FIELD, "shares", "totals"), pool_b.where("kept")
     borrowed = borrow_earliest(rows, lender, lane, "update_time", "model_shares", settings.match_tolerance_s)
-    of_missing = "zip_with(shares, model_shares, (share, model) -> if(share IS NULL, model, NULL))"
-    balanced = (
-        fill_null_arrays(borrowed, _snapshots(lane), "model_shares")
-        .withColumn("model_shares", F.expr("coalesce(model_shares, array_repeat(double(NULL), size(members)))"))
-        .transform(compute_once, observed=F.expr(array_sum("shares")), missing=F.expr(array_sum(of_missing)))
-    )
+    of_missing = f"zip_with(shares, {_MODEL_SHARES}, (share, model) -> if(share IS NULL, model, NULL))"
+    filled = fill_null_arrays(borrowed, _snapshots(lane), "model_shares")
+    balanced = compute_once(filled, observed=F.expr(array_sum("shares")), missing=F.expr(array_sum(of_missing)))
     return _estimate(balanced, "(1 - observed) * model / nullif(missing, 0)", lane)
 
 

@@ -4,6 +4,7 @@ Each table has one writer at a time. Spark's commit protocol hides the files of
 and every write here gives the same table when it is run again after a stop.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from tickmend.operators.frames import look_up, no_rows, union_all
 from tickmend.session import path_exists, scratch_folder, session_defaults, stage
 
+logger = logging.getLogger(__name__)
+
 # Opening a file costs more than filling a small one, so even little data is written by several tasks.
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -76,6 +79,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark, "output")
+        if not root:
+            logger.info("No output folder is set; writing to %s", self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -13,6 +13,7 @@ from tickmend.session import session_defaults, short_lived_stages
 from tickmend.settings import Settings
 from tickmend.sinks.warehouse import Table, Warehouse
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 # State is kept on disk, so that it may outgrow the executors' memory, unless the session chooses otherwise.
 _STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,8 +75,15 @@ def run(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_stages(batch.sparkSession):
-            handle_batch(batch, batch_id)
+        # A stateful stream switches adaptive execution off in its session. The batch is planned by now, so
+        # what the handler does with it can have it back.
+        conf, stream_choice = batch.sparkSession.conf, batch.sparkSession.conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE))
+        try:
+            with short_lived_stages(warehouse.spark):
+                handle_batch(batch, batch_id)
+        finally:
+            conf.set(_ADAPTIVE, stream_choice)
 
     trigger = {"processingTime": settings.stream_interval} if settings.stream_interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
