@@ -75,6 +75,7 @@ def test_form_texts(check):
         ("07i1Dt3m(x4a)2x(98)1a", [[7, 1], [19, 2], [2, 6]]),
         ("(2001)1j(99999999999)2j(2", [[1, 4], [2, 4]]),
         ("1a" * 12, [[1, 5]] * 9),
+        ("(" * 300_000 + "3p", [[3, 3]]),
         ("I", []),
         (None, []),
     )

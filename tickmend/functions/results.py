@@ -41,7 +41,8 @@ def recent_results(text: Column, day: Column, categories: Mapping[str, int], pla
         (rf"(?<![0-9])(?:[1-9][0-9]++|[{_WORST_PLACE}-9])", _WORST_PLACE),
         (r"(?<![0-9])0(?![0-9])", _WORST_PLACE + 1),
         (f"[{_NO_RESULT_LETTERS}]", placeholder),
-        (r"\([^)]*+\)", ""),
+        # An unclosed bracket stays. Matching it with the rest of the text keeps the search linear.
+        (r"\([^)]*+\)|(\([^)]*+\z)", "$1"),
     ):
         text = F.regexp_replace(text, pattern, str(replacement))
     letters = "".join(categories)

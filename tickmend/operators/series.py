@@ -32,6 +32,7 @@ MAX_KEY_ROWS = "spark.tickmend.maxKeyRows"
 # Without it the limit is one core's fair share of the input, kept within these bounds.
 _KEY_ROW_BOUNDS = (100_000, 2_000_000)
 _SLICES_PER_LIMIT = 4
+_MAX_BROADCAST_KEYS = 10_000
 
 
 class Running(NamedTuple):
@@ -136,10 +137,11 @@ class Series:
 
 @dataclass(frozen=True)
 class Lane:
-    """The part of a job's input that is handled one way: whole keys, or the `long_keys` in `slices`."""
+    """The part of a job's input that is handled one way: whole keys, or `n_keys` `long_keys` in `slices`."""
 
     keys: Sequence[str]
     long_keys: DataFrame | None = None
+    n_keys: int = 0
     slices: int = 0
 
     def series(self, keys: Sequence[str], *order: str) -> Series:
@@ -150,13 +152,15 @@ class Lane:
         """Bring each short key into one task, so that what follows needs no further shuffle."""
         return rows if self.slices else rows.repartition(*self.keys)
 
-    def narrow(self, lookup: DataFrame) -> DataFrame:
-        """Keep the rows of the long keys. A lookup table then becomes small enough for Spark to broadcast."""
-        return look_up(lookup, self.long_keys, self.keys, "left_semi") if self.slices else lookup
-
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Join a table with one row per key: in place for short keys, and without gathering a long one."""
-        return look_up(rows, self.narrow(lookup), self.keys) if self.slices else matching(rows, lookup, self.keys)
+        if not self.slices:
+            return matching(rows, lookup, self.keys)
+        return self.join_long(rows, self.join_long(lookup, self.long_keys, "left_semi"), "inner")
+
+    def join_long(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
+        """Join a table with at most one row per long key, by broadcast if those have been counted to be few."""
+        return look_up(rows, F.broadcast(per_key) if self.n_keys <= _MAX_BROADCAST_KEYS else per_key, self.keys, how)
 
     def totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
         """Add SQL aggregates over the rows that share `keys`, which include the lane's and may be null."""
@@ -189,8 +193,8 @@ def by_lane(rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Lane
         return job(short.gather(rows), short)
 
     long_sizes = stage(sizes.where(F.col("count") > limit))
-    (long_rows,) = long_sizes.selectExpr("sum(count)").first()
-    long = Lane(keys, long_sizes.select(*keys), math.ceil(_SLICES_PER_LIMIT * long_rows / limit))
-    logger.info("Slicing %d rows whose %s holds over %d rows into %d slices", long_rows, keys, limit, long.slices)
-    short_result = job(short.gather(look_up(rows, long.long_keys, keys, "left_anti")), short)
-    return short_result.unionByName(job(long.narrow(rows), long))
+    n_keys, n_rows = long_sizes.selectExpr("count(*)", "sum(count)").first()
+    long = Lane(keys, long_sizes.select(*keys), n_keys, math.ceil(_SLICES_PER_LIMIT * n_rows / limit))
+    logger.info("Slicing %d values of %s with %d rows in all into %d slices", n_keys, keys, n_rows, long.slices)
+    short_rows, long_rows = (long.join_long(rows, long.long_keys, how) for how in ("left_anti", "left_semi"))
+    return job(short.gather(short_rows), short).unionByName(job(long_rows, long))

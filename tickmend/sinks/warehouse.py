@@ -12,14 +12,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickmend.operators.frames import look_up, no_rows, union_all
-from tickmend.session import path_exists, scratch_folder, session_defaults, stage
+from tickmend.operators.frames import look_up, union_all
+from tickmend.session import path_exists, scratch_folder, stage
+from tickmend.sinks import folders
 
 logger = logging.getLogger(__name__)
 
-# Opening a file costs more than filling a small one, so even little data is written by several tasks.
-_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 @dataclass(frozen=True)
 class Table:
@@ -50,29 +48,6 @@ class Table:
         return rows.selectExpr(*self.schema.names)
 
 
-def balanced(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Arrange rows into few, evenly sized files per folder, sorted so that file statistics let readers skip."""
-    return rows.hint("rebalance", *folders).sortWithinPartitions(*dict.fromkeys([*folders, *order]))
-
-
-def replace_folders(rows: DataFrame, path: str, file_format: str, folders: Sequence[str], **options: object) -> None:
-    """Write one folder level per column in `folders`, in place of what those folders held. Others are left alone."""
-    if not folders:
-        raise ValueError("Only partitions are ever replaced, never a whole table.")
-    writer = rows.write.format(file_format).options(**options, partitionOverwriteMode="dynamic")
-    with session_defaults(rows.sparkSession, _MANY_FOLDERS):
-        writer.mode("overwrite").partitionBy(*folders).save(path)
-
-
-def read_folders(spark: SparkSession, path: str, file_format: str, schema: StructType, **options: object) -> DataFrame:
-    """The rows under `path`, none if nothing has been written there."""
-    if not path_exists(spark, path):
-        return no_rows(spark, schema)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with session_defaults(spark, listing):
-        return spark.read.format(file_format).schema(schema).options(**options).load(path).selectExpr(*schema.names)
-
-
 class Warehouse:
     """The tables under `root`, or under a new scratch folder if there is none."""
 
@@ -91,7 +66,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it has never been written."""
-        stored = read_folders(self.spark, self.path(table.name), "parquet", table.schema)
+        stored = folders.load(self.spark, self.path(table.name), "parquet", table.schema)
         return stored.where(f"{table.key[0]} IS NOT NULL")
 
     def read_partitions(self, table: Table, scope: DataFrame) -> DataFrame:
@@ -108,9 +83,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`, which the caller knows to be new."""
-        writer = balanced(table.check(rows), table.partition_by, table.key).write
-        with session_defaults(rows.sparkSession, _MANY_FOLDERS if table.partition_by else {}):
-            writer.mode("append").partitionBy(*table.partition_by).parquet(self.path(table.name))
+        self._save(table, rows, replace=False)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not yet stored in their partition."""
@@ -123,8 +96,7 @@ class Warehouse:
         """Make `rows` the content of their partitions, and empty any other partition that `scope` names."""
         if scope is not None and self.holds(table):
             rows = _superseding(self.read_partitions(table, scope), stage(table.check(rows)), table)
-        arranged = balanced(table.check(rows), table.partition_by, table.key)
-        replace_folders(arranged, self.path(table.name), "parquet", table.partition_by)
+        self._save(table, rows, replace=True)
 
     def replace_all(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the content of the table."""
@@ -140,7 +112,10 @@ class Warehouse:
             stored = self.read_partitions(table, scope)
             retained = look_up(stored, scope.distinct(), scope.columns, "left_anti")
             rows = _superseding(stored, table.check(rows).unionByName(retained), table)
-        self.replace_partitions(table, rows)
+        self._save(table, rows, replace=True)
+
+    def _save(self, table: Table, rows: DataFrame, replace: bool) -> None:
+        folders.save_sorted(table.check(rows), self.path(table.name), "parquet", table.partition_by, table.key, replace)
 
 
 def _superseding(stored: DataFrame, rows: DataFrame, table: Table) -> DataFrame:

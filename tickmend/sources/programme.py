@@ -59,7 +59,7 @@ def _listed_events(landing: DataFrame) -> DataFrame:
             "num_session": read_integer(F.col("event.numsession")),
             "num_event": read_integer(F.expr("coalesce(event.numOrdre, event.numOrder)"), "int"),
             "start_ms": read_integer(F.col("event.start_time")),
-            "online_only": F.expr("decode(event.courseExclusiveInternet, 'true', true, 'false', false)"),
+            "online_only": F.expr("decode(event.courseExclusiveInternet, 'true', true, 'false', false, NULL)"),
         }
     )
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmend.session import path_exists
-from tickmend.sources.folders import read_landing_folder, read_log_folder
+from tickmend.sources.raw_trees import read_landing_folder, read_log_folder
 
 SCHEMAS = {
     "event_schedule": """
