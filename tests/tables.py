@@ -32,11 +32,12 @@ def read_rows(data_dir, name):
 
 
 def add_file(data_dir, name, rows):
-    """Add the rows to the table as one more file."""
+    """Add the rows to the table as one more file, which a running stream sees only once it is whole."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(table, folder / "_landing")
+    (folder / "_landing").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(folder, tables):

@@ -1,6 +1,8 @@
 """Streams fed in shuffled pieces, stopped in the middle of a micro-batch, against their definitions in SQL."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -103,6 +105,28 @@ def test_phases_begin_inclusively_and_the_highest_of_equal_offsets_counts(spark,
     assert_rows(live.stream_phase_counts(spark, folder, settings).select("phase_no", "n_polls"), [(1, 2), (2, 2)])
 
 
+def test_a_running_stream_sees_new_polls_and_new_events(spark, tables, settings):
+    def roster_poll(number):
+        payload = json.dumps({"entitys": [{"num_service": number}]})
+        times = {"polled_at": at(-900), "landed_at": at(-900)}
+        return {"poll_id": number, "event_id": number, "feed": "roster", "payload": payload} | times
+
+    folder = tables(event_schedule=[event(1)], live_polls=[roster_poll(1)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(live.stream_prestart_rosters, spark, folder, replace(settings, stream_interval="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "event_schedule", [event(2)])
+            add_file(folder, "live_polls", [roster_poll(2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_rows(job.result().select("event_id", "num_service"), [(1, 1), (2, 2)])
+
+
 def test_a_horizon_bounds_what_a_stream_remembers(spark, tables, settings):
     folder = tables(rate_ticks=quotes(1, 0, [2.0]) * 2 + quotes(1, 100_000, [3.0]))
     settings = replace(settings, stream_horizon_s=60)

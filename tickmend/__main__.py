@@ -11,7 +11,12 @@ from tickmend.session import build_session
 from tickmend.settings import DEFAULTS, Settings
 
 # Settings that can be given as options, which then override the settings file.
-_OPTIONS = {"output": str, "today": date.fromisoformat, "delay_days": int, "history_floor": date.fromisoformat}
+_OPTIONS = {
+    "output": (str, "folder for the tables, files and checkpoints that the job keeps"),
+    "today": (date.fromisoformat, "the day that the run is for, as yyyy-mm-dd"),
+    "delay_days": (int, "how many days before today history ends"),
+    "history_floor": (date.fromisoformat, "the oldest day to load, as yyyy-mm-dd"),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -19,13 +24,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tickmend", epilog=f"jobs:\n{jobs}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--input", required=True, help="folder that holds the input tables")
     parser.add_argument("--settings", help="TOML file of settings")
     parser.add_argument("--master", help="Spark master, if not run through spark-submit")
     parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
-    for name, convert in _OPTIONS.items():
-        parser.add_argument(f"--{name.replace('_', '-')}", type=convert, help=f"the setting {name}")
+    for name, (convert, meaning) in _OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=convert, help=meaning)
     return parser
 
 

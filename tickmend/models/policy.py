@@ -3,6 +3,9 @@
 At every step the policy picks one member, which ends the episode, or waits; waiting to the end earns 0.
 A pick earns its pool B payout less the stake. The reward is shaped by how the member's share moves
 afterwards, so a pick that the money later follows is worth more than one made after it has moved.
+
+A quoted rate is used only from the time at which it was made. Shares come from the resampled series, so
+each leans a little on the next poll.
 """
 
 from pyspark.ml import Model
@@ -49,6 +52,7 @@ def _picks(feeds: Feeds, payouts: DataFrame, settings: Settings) -> DataFrame:
         .agg(
             F.expr("bool_or(result_order <=> 1) AS won"),
             F.max(rate_weight(F.col("metric_a_return_rate"))).alias("weight"),
+            F.expr("max(metric_a_time) AS quoted_at"),
         )
     )
     rates = (
@@ -64,6 +68,8 @@ def _picks(feeds: Feeds, payouts: DataFrame, settings: Settings) -> DataFrame:
         .join(entries, MEMBER)
         .join(rates, MEMBER, "left")
         .join(feeds.schedule.select("event_id", "feed_day"), "event_id")
+        .join(countdown.anchors(feeds.schedule, feeds.flags), "event_id")
+        .withColumn("weight", F.expr("if(quoted_at <= anchor - seconds_before * INTERVAL 1 SECOND, weight, NULL)"))
         .selectExpr("*", "ln(share + 0.01) AS level")
         .selectExpr(
             *MEMBER,
@@ -117,7 +123,7 @@ def learn(feeds: Feeds, payouts: DataFrame, warehouse: Warehouse, settings: Sett
         .drop("best")
     )
     wait_model = run.saved(_fit_waiting(states.where(in_training)), "wait")
-    action = f"""CASE WHEN count_if(picks) {_EPISODE} > int(picks) THEN 'hold' WHEN picks THEN 'pick' ELSE 'wait' END"""
+    action = f"CASE WHEN count_if(picks) {_EPISODE} > int(picks) THEN 'hold' WHEN picks THEN 'pick' ELSE 'wait' END"
     decisions = (
         _with_wait_value(states.where(~is_past), wait_model)
         .selectExpr("*", "pick_value > wait_value AS picks")
