@@ -105,6 +105,17 @@ def test_phases_begin_inclusively_and_the_highest_of_equal_offsets_counts(spark,
     assert_rows(live.stream_phase_counts(spark, folder, settings).select("phase_no", "n_polls"), [(1, 2), (2, 2)])
 
 
+def test_a_field_of_the_wrong_type_costs_only_itself(spark, tables, settings):
+    # Made-up payloads, damaged on purpose.
+    listed = [{"num_service": "one", "return_rate": 2}, {"num_service": 2, "return_rate": {"a": 1}}, None]
+    whole = json.dumps({"numerosession": [1], "return_ratesentity": listed, "totaltransaction_value": 7})
+    shared = {"event_id": 1, "feed": "rates", "polled_at": at(0), "landed_at": at(0)}
+    payloads = [whole, whole[:-1], f"[{whole}]", whole.replace('"', "'")]
+    folder = tables(live_polls=[shared | {"poll_id": n, "payload": payload} for n, payload in enumerate(payloads)])
+    rates = live.stream_rate_ticks(spark, folder, settings).select("num_service", "return_rate", "pool_total")
+    assert_rows(rates, [(None, 2.0, 7), (2, None, 7), (None, None, 7)])
+
+
 def test_a_running_stream_sees_new_polls_and_new_events(spark, tables, settings):
     def roster_poll(number):
         payload = json.dumps({"entitys": [{"num_service": number}]})

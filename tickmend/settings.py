@@ -101,13 +101,13 @@ class Settings:
 
     # Unset, a stream works off what has landed and stops; else it keeps polling, e.g. every "30 seconds".
     stream_interval: str | None = None
-    stream_files_per_batch: int | None = None
+    stream_files_per_batch: int = 10_000
     # How long a stream remembers what it has seen. Unset it never forgets, so no repeat is ever too late.
     stream_horizon_s: int | None = None
 
     jdbc_url: str | None = None
     jdbc_properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    jdbc_connections: int = 8
+    jdbc_connections: int = 4
 
     @classmethod
     def from_toml(cls, path: str) -> "Settings":

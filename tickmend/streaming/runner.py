@@ -71,7 +71,8 @@ def run(
 ) -> None:
     """Hand each micro-batch to `handle_batch`, resuming from the checkpoint that the warehouse keeps for `name`.
 
-    Computing a batch advances the stream's state, so a handler that reads it twice must stage it first.
+    Computing a batch advances the stream's state, so a handler that might read it twice, or only in part,
+    must stage it first.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
