@@ -89,10 +89,10 @@ def events(files):
     for file, _, items, offset in programmes(files):
         for position, item in enumerate(items, 1):
             session, order = event_numbers(item)
-            reference = None if None in (session, order) else f"{file['feed_day']:%Y%m%d}_R{session}F{order}"
+            reference_id = None if None in (session, order) else f"{file['feed_day']:%Y%m%d}_R{session}F{order}"
             condition = str((item.get("condition_metric") or {}).get("valeurMesure")).replace(",", ".")
             yield (
-                *(file["file_id"], position, file["feed_day"], session, order, reference, offset),
+                *(file["file_id"], position, file["feed_day"], session, order, reference_id, offset),
                 whole_seconds(wall(integer(item.get("start_time")), offset)),
                 *(item.get("status"), item.get("category"), item.get("status") == "finish", number(condition)),
             )

@@ -43,7 +43,7 @@ def inactive_tick_counts(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def event_quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Gather in one row per reconciled event everything needed to judge whether its series can be trusted."""
+    """Gather in one row per reconciled event everything needed to tell whether its series can be trusted."""
     feeds = Feeds.read(Inputs(spark, data_dir))
     return quality.report(feeds, _event_figures(feeds, settings))
 

@@ -16,7 +16,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def matching(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which only `lookup` can be broadcast.
 
-    Spark judges sizes by compressed files and overlooks rows that multiply on the way, so it may take
+    Spark estimates sizes from compressed files and overlooks rows that multiply on the way, so it may take
     `rows` for the small side. An outer join leaves it no such choice, and stays one under a filter that
     compares both sides.
     """
