@@ -1,7 +1,7 @@
 """Forecast where each member's share of pool B will close, from how it stands some time before the start.
 
 Late money pulls a share towards the one that the roster's quoted rate implies and continues its recent
-drift. A linear model learns by how much. It takes the roster's quote as it is, whenever that was made.
+drift. A linear model learns by how much. A quote that was made after the mark is not used.
 """
 
 from pyspark.ml.regression import LinearRegression
@@ -27,17 +27,19 @@ def _bounded(share: str) -> str:
 
 def _members(amounts: DataFrame, schedule: DataFrame, roster: DataFrame, lead_s: int) -> DataFrame:
     """The members that have a share by the mark, with their features and, if there is one, their closing share."""
-    early = f"FILTER (WHERE update_time <= start_time - INTERVAL {lead_s} SECONDS)"
+    mark = f"start_time - INTERVAL {lead_s} SECONDS"
+    early = f"FILTER (WHERE update_time <= {mark})"
     quotes = roster.groupBy(*MEMBER).agg(
         F.bool_or(is_active()).alias("is_active"),
         F.max(F.when(is_active(), rate_weight(F.col("metric_a_return_rate")))).alias("weight"),
+        F.expr("max(metric_a_time) AS quoted_at"),
     )
     event = "OVER (PARTITION BY event_id)"
     return (
         clean_amounts(amounts.where(in_pools("B")))
         .where("share IS NOT NULL")
         .transform(look_up, schedule, "event_id")
-        .groupBy(*MEMBER, "feed_day")
+        .groupBy(*MEMBER, "feed_day", "start_time")
         .agg(
             F.expr(f"max_by(share, update_time) {early} AS early_share"),
             F.expr(f"avg({_bounded('share')}) {early} AS usual"),
@@ -45,6 +47,7 @@ def _members(amounts: DataFrame, schedule: DataFrame, roster: DataFrame, lead_s:
         )
         .where("early_share IS NOT NULL")
         .join(quotes, MEMBER, "left")
+        .withColumn("weight", F.expr(f"if(quoted_at > {mark}, NULL, weight)"))
         .selectExpr("*", f"{_bounded('early_share')} AS now")
         .selectExpr(
             "*",
