@@ -1,7 +1,8 @@
 """Token ids of many texts at once, from a `tokenizers` definition."""
 
 import json
-from itertools import repeat
+import re
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,17 @@ from tokenizers import Tokenizer
 from tickmend.llm.batches import bounds_of, enumerate_sizes, flat_bytes
 
 _CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_TEXT = 100
 # Whether a UTF-8 character that starts with this byte is sure not to be white space.
 _STARTS_WORD = np.array([value > 0x20 and value not in (0xC2, 0xE1, 0xE2, 0xE3) for value in range(256)])
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 
 
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A plain byte-level tokenizer never merges across the space before a word. For one of those, texts are cut
-    there and each distinct word is encoded only once, which is several times faster.
+    A plain byte-level tokenizer never merges across the space before a word or the mark after it. For one of
+    those, texts are cut there and each distinct word is encoded only once, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -27,21 +29,22 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_before_words(self._tokenizer)
+        # A byte-level vocabulary spells each byte with one character.
+        vocabulary = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in vocabulary])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of non-null texts, and each text's bounds among them."""
         if not self._by_words:
-            each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return np.array([id_ for ids in each for id_ in ids], np.int32), bounds_of([len(ids) for ids in each])
+            return self._encode_whole(texts.to_pylist())
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & _STARTS_WORD.take(data[1:])
+        is_cut = _spaces_before_words(data)
+        is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        entries = self._entries(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices.to_numpy())
+        words = _strings(data, cuts).dictionary_encode()
+        entries = self._entries(words.dictionary).take(words.indices.to_numpy())
         sizes = np.diff(self._bounds).take(entries)
         word, index = enumerate_sizes(sizes)
         ids = self._ids.take(self._bounds.take(entries).take(word) + index)
@@ -51,28 +54,43 @@ class TextEncoder:
         self._entry_of: dict[str, int] = {}
         self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        each = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(each), np.int32), bounds_of([len(ids) for ids in each])
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
         """The cache entries of distinct words, made where they are missing."""
+        keys = words.to_numpy(zero_copy_only=False)
         if len(self._entry_of) > _CACHED_WORDS:
             self._forget()
-        entries = np.fromiter(map(self._entry_of.get, words, repeat(-1)), np.int64, len(words))
-        is_new = entries < 0
-        entries[is_new] = len(self._entry_of) + np.arange(np.count_nonzero(is_new))
-        new_words = words[is_new].tolist()
-        self._entry_of.update(zip(new_words, entries[is_new].tolist()))
-        ids, bounds = [self._ids], [self._bounds]
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            some = new_words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            bounds.append(bounds[-1][-1] + np.cumsum(np.bincount(encoding.word_ids, minlength=len(some))))
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
+        entries = np.fromiter(map(self._entry_of.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._entry_of) + np.arange(len(new))
+        self._entry_of.update(zip(keys[new], entries[new].tolist()))
+        # Words that start with their own space are encoded many to a text, and told apart again by their lengths.
+        data, bounds = flat_bytes(words.take(new))
+        is_cut = ~_spaces_before_words(data)[bounds]
+        is_cut[::_WORDS_PER_TEXT] = True
+        ids, _ = self._encode_whole(_strings(data, bounds[is_cut]).to_pylist())
+        ends = len(self._ids) + np.searchsorted(bounds_of(self._token_bytes.take(ids)), bounds[1:])
+        self._ids, self._bounds = np.concatenate([self._ids, ids]), np.concatenate([self._bounds, ends])
         return entries
 
 
+def _spaces_before_words(data: np.ndarray) -> np.ndarray:
+    """For each position up to and including the end, whether a space stands there and a word follows."""
+    found = np.zeros(len(data) + 1, bool)
+    found[:-2] = (data[:-1] == ord(" ")) & _STARTS_WORD.take(data[1:])
+    return found
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
 def _splits_before_words(tokenizer: Tokenizer) -> bool:
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     is_plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
     added = tokenizer.get_added_tokens_decoder().values()
-    spans_spaces = any(" " in token.content or token.lstrip or token.rstrip for token in added)
-    return is_plain and tokenizer.normalizer is None and not spans_spaces
+    are_uncut = (re.fullmatch(r"[<>|\w]+", token.content, re.ASCII) and not token.lstrip | token.rstrip for token in added)
+    return is_plain and tokenizer.normalizer is None and all(are_uncut)
