@@ -1,5 +1,7 @@
 """The NumPy kernels against step-by-step versions of their rules, whole and cut into slices."""
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tickmend.operators.dips import DebtFlow, DipLift
 from tickmend.operators.peel import Peel
+from tickmend.operators.sweep import entering_carries
 
 CUTS = st.lists(st.integers(0, 40), max_size=8)
 EXAMPLES = settings(max_examples=600, deadline=None, database=None, derandomize=True)
@@ -23,9 +26,8 @@ def run_in_slices(kernel, tables):
     """The kernel's columns over consecutive slices, and the number of attempts that the carries took."""
     carries, assumed, attempts = [[] for _ in tables], None, 0
     while carries != assumed and not (kernel.closed_form and attempts):
-        assumed, carries, attempts = carries, [[]], attempts + 1
-        for table, carry in zip(tables[:-1], assumed):
-            carries.append(kernel.advance(carries[-1], kernel.summarize(table, carry)))
+        assumed, attempts = carries, attempts + 1
+        carries = list(entering_carries(kernel, map(kernel.summarize, tables, assumed)))
     results = [kernel.run(table, np.arange(len(table)) == 0, carry) for table, carry in zip(tables, carries)]
     return pa.concat_tables(map(pa.table, results)).to_pydict(), attempts
 
@@ -43,10 +45,14 @@ def value_table(values):
 DIP_LIFT = DipLift("value", "bigint", 0.05)
 NOISY = st.lists(st.one_of(st.integers(88, 104), st.sampled_from([None, -3, 0, 96, 100])), min_size=1, max_size=40)
 WALK = st.lists(st.integers(-6, 5), min_size=1, max_size=40).map(lambda steps: (130 + np.cumsum(steps)).tolist())
+# Falls whose earlier steps go out of reach as the values shrink.
+SLIDE = st.lists(st.sampled_from([-5, -4, -3, -1, -1, 0, 2, 7]), min_size=20, max_size=40).map(
+    lambda steps: (115 + np.cumsum(steps)).tolist()
+)
 
 
 @EXAMPLES
-@given(st.one_of(NOISY, WALK), CUTS)
+@given(st.one_of(NOISY, WALK, SLIDE), CUTS)
 def test_dips_are_lifted_alike_wherever_a_series_is_cut(values, cuts):
     found, _ = run_in_slices(DIP_LIFT, [value_table(piece) for piece in pieces(values, cuts)])
     assert (found["after_one_pass"], found["repaired"], sum(found["corrections"])) == brute_force.lift_dips(values)
@@ -70,6 +76,20 @@ def test_each_element_of_an_array_is_lifted_on_its_own(first, second, cuts):
     assert sum(found["corrections"]) == sum(corrections)
 
 
+def test_a_million_slowly_falling_rows_take_seconds():
+    started = time.process_time()
+    found = run_together(DIP_LIFT, [value_table(np.arange(3_000_000, 2_000_000, -1))])
+    assert set(found["repaired"]) == {3_000_000} and found["corrections"][-1] == 999_998
+    assert time.process_time() - started < 20
+
+
+def test_the_slices_of_a_falling_series_start_from_a_few_numbers_each():
+    tables = [value_table(piece) for piece in pieces(range(90_000, 40_000, -1), range(0, 50_000, 1000))]
+    carries = entering_carries(DIP_LIFT, (DIP_LIFT.summarize(table, []) for table in tables))
+    assert max(len(heights) for heights, _ in carries) == 2
+    assert run_in_slices(DIP_LIFT, tables)[0] == run_together(DIP_LIFT, [pa.concat_tables(tables)])
+
+
 def test_the_dip_tolerance_is_exact_for_huge_values():
     low = 4 * 10**18
     found = run_together(

@@ -1,9 +1,9 @@
 """Two ways to repair falls in a cumulative series: lift the dip, or take it off the earlier rows."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import repeat
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +48,44 @@ def repay_dips_backward(rows: DataFrame, series: Series, value: str, floor: int)
     return sweep(falls, series, DebtFlow()).select(*rows.columns, repaired.alias("repaired"))
 
 
-class DipLift:
-    """Lifts small dips.
+class _Stairs:
+    """The rising values that a row takes, pass by pass, from its own up to its repaired one.
 
-    The carry holds each element's stairs: the rising values that it takes, pass by pass, in the previous row.
+    The next row's stairs are its own value and those of these that lie above it, as far as no step is beyond its
+    reach. Each value is added and dropped once, so a whole series takes one sweep.
     """
 
+    def __init__(self, heights: Sequence[int], depths: Sequence[int]):
+        """`heights` fall. Their `depths` count the stairs, and jump where some that cannot matter are left out."""
+        self._heights, self._depths, self._top = list(heights), list(depths), 0
+        self._steepest = sorted((-self._step(index), index) for index in range(1, len(heights)))
+
+    def heights(self) -> list[int]:
+        return self._heights[self._top :]
+
+    def descend(self, value: int, reach: int) -> tuple[int, int]:
+        """Move on to the next row, and return its repaired value and the number of its lifts."""
+        heights, depths = self._heights, self._depths
+        while len(heights) > self._top and heights[-1] <= value:
+            del heights[-1], depths[-1]
+        if len(heights) > self._top:
+            heappush(self._steepest, (value - heights[-1], len(heights)))
+        heights.append(value)
+        depths.append(depths[-1] + 1 if depths else 0)
+        while self._steepest and -self._steepest[0][0] > reach:
+            _, index = heappop(self._steepest)
+            if self._top < index < len(heights) and self._step(index) > reach:
+                self._top = index
+        return heights[self._top], depths[-1] - depths[self._top]
+
+    def _step(self, index: int) -> int:
+        is_adjacent = self._depths[index] == self._depths[index - 1] + 1
+        return self._heights[index - 1] - self._heights[index] if is_adjacent else 0
+
+
+class DipLift:
+    """Lifts small dips. The carry holds the heights and the depths of each element's stairs in the previous row."""
+
     backward = False
     closed_form = True
 
@@ -79,74 +111,95 @@ class DipLift:
         widths, cells = self._read(rows)
         size, offsets = cells.shape[1], np.concatenate([[0], widths.cumsum()])
         previous = np.where(np.repeat(starts, widths), -1, np.arange(size) - np.repeat(widths, widths))
-        for element, stairs in enumerate(carry):
-            if stairs:
-                # A chain of cells that hold the stairs and may climb any step replays what the earlier slices hand on.
-                chain = cells.shape[1] + np.arange(len(stairs))
-                cells = np.hstack([cells, np.stack(np.broadcast_arrays(stairs, 1, np.iinfo(np.int64).max))])
-                previous = np.concatenate([previous, chain[1:], [-1]])
-                previous[element] = chain[0]
-        after_one_pass, corrections = cells[0].copy(), np.zeros_like(cells[0])
-        for pass_no, lifted in enumerate(_lifts(cells, previous)):
-            if pass_no:
-                corrections[lifted] += 1
-            else:
-                after_one_pass[lifted] = cells[0, lifted]
-
-        def shaped(values: np.ndarray) -> pa.Array:
-            flat = pa.array(values[:size], mask=cells[1, :size] == 0)
+        values, known, reach = cells
+        linked = np.flatnonzero((previous >= 0) & (known > 0) & (known[previous] > 0))
+        following, before = np.full(size, -1), values.copy()
+        following[previous[linked]], before[linked] = linked, values[previous[linked]]
+        repaired, lifts = values.copy(), np.zeros_like(values)
+
+        def follow(cell: int, stairs: _Stairs) -> None:
+            """Repair from `cell` on. After a row that is not lifted, only a dip of its own can lift another."""
+            while cell >= 0:
+                repaired[cell], lifts[cell] = _, count = stairs.descend(values.item(cell), reach.item(cell))
+                cell = following.item(cell) if count else -1
+
+        for element, (heights, depths) in enumerate(zip(carry[0::2], carry[1::2])):
+            if len(heights) and known[element]:
+                before[element] = heights[-1]
+                follow(element, _Stairs(heights, depths))
+        is_dip = (before > values) & (before - values <= reach)
+        for cell in np.flatnonzero(is_dip).tolist():
+            if not lifts.item(cell):
+                follow(cell, _Stairs([before.item(cell)], [0]))
+
+        def shaped(column: np.ndarray) -> pa.Array:
+            flat = pa.array(column, mask=known == 0)
             return pa.ListArray.from_arrays(offsets, flat) if pa.types.is_list(rows[self.value].type) else flat
 
-        per_row = pa.array(np.add.reduceat(corrections[:size], offsets[:-1]))
-        return {"after_one_pass": shaped(after_one_pass), "repaired": shaped(cells[0]), "corrections": per_row}
+        return {
+            "after_one_pass": shaped(np.where(is_dip, before, values)),
+            "repaired": shaped(repaired),
+            "corrections": pa.array(np.add.reduceat(lifts - is_dip, offsets[:-1])),
+        }
 
     def summarize(self, rows: pa.Table, carry: State) -> State:
         (width, *_), cells = self._read(rows)
-        return [part for element in range(width) for part in _stair_tests(cells[:, element::width])]
+        return [part for element in range(width) for part in _slice_summary(cells[:, element::width])]
 
     def advance(self, carry: State, summary: State) -> State:
-        elements = zip(carry or repeat([]), summary[0::3], summary[1::3], summary[2::3])
-        return [_extended_stairs(*element) for element in elements]
-
-
-def _lifts(cells: np.ndarray, previous: np.ndarray) -> Iterator[np.ndarray]:
-    """Lift the cells' values in place and yield the cells lifted in each pass; only their successors can dip next."""
-    values, known, reach = cells
-    candidates = np.flatnonzero((previous >= 0) & (known > 0) & (known[previous] > 0))
-    following = np.full(previous.size, -1)
-    following[previous[candidates]] = candidates
-    while candidates.size:
-        gap = values[previous[candidates]] - values[candidates]
-        lifted = candidates[(gap > 0) & (gap <= reach[candidates])]
-        values[lifted] = values[previous[lifted]]
-        yield lifted
-        candidates = following[lifted[following[lifted] >= 0]]
-
-
-def _stair_tests(cells: np.ndarray) -> State:
-    """One element's own stairs in a slice, and the heights and reaches that incoming stairs must pass to extend them.
-
-    Only a cell with less reach than all before it is a new test. If any cell is null or fails to climb
-    to the slice's running peak, nothing gets through, which a negative reach expresses.
+        stairs = (_leaving_stairs(heights, *own) for heights, own in _by_element(carry, summary))
+        return [part for heights in stairs for part in (heights, np.arange(len(heights)))]
+
+    def excerpt(self, carry: State, summary: State) -> State:
+        """Only the stairs that the slice drops, and their neighbours, so that all excerpts together stay linear."""
+        parts = []
+        for heights, (_, peaks, reaches, _) in _by_element(carry, summary):
+            depths = np.arange(len(heights))
+            if len(peaks):
+                last_cut = np.flatnonzero(np.diff(-heights) > reaches[-1]).max(initial=-1) + 1
+                depths = depths[(depths <= last_cut) | (depths >= np.count_nonzero(heights > peaks[-1]) - 1)]
+            parts += [heights[depths].tolist(), depths.tolist()]
+        return parts
+
+
+def _by_element(carry: State, summary: State) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Each element's incoming heights and the four parts of its `_slice_summary`."""
+    for element in range(len(summary) // 4):
+        own = [np.asarray(part, np.int64) for part in summary[4 * element : 4 * element + 4]]
+        yield np.asarray(carry[2 * element] if carry else [], np.int64), own
+
+
+def _slice_summary(cells: np.ndarray) -> State:
+    """What one element's rows in a slice do to incoming stairs.
+
+    That is the slice's own last stairs; up to its first null, the running peaks under which the least reach
+    falls, and the last one, with that reach; and whether the own stairs lead all the way up to the peak, without
+    which no incoming stair gets through.
     """
     values, known, reach = cells
-    peaks, last = np.maximum.accumulate(values), values.size - 1
-    stairs = [int(values[last])] if known[last] else []
-    for lifted in _lifts(cells, np.arange(-1, last)):
-        if lifted.size and lifted[-1] == last:
-            stairs.append(int(values[last]))
-    if not known.all() or (values < peaks).any():
-        return [stairs, [0], [-1]]
-    tests = np.concatenate([[True], np.diff(np.minimum.accumulate(reach)) < 0])
-    return [stairs, peaks[tests].tolist(), reach[tests].tolist()]
-
-
-def _extended_stairs(incoming: list[int], own: list[int], heights: list[int], reaches: list[int]) -> list[int]:
-    stairs = np.array(incoming, np.int64)
-    for height, reach in dict(zip(heights, reaches)).items():
-        stairs = stairs[stairs > height]
-        stairs = stairs[np.logical_and.accumulate(np.diff(stairs, prepend=height) <= reach)]
-    return own and own + stairs[stairs > own[-1]].tolist()
+    stairs = _Stairs([], [])
+    nulls = np.flatnonzero(known == 0)
+    for row in cells[::2, nulls.max(initial=-1) + 1 :].T.tolist():
+        stairs.descend(*row)
+    head = nulls.min(initial=len(values))
+    peaks, reaches = np.maximum.accumulate(values[:head]), np.minimum.accumulate(reach[:head])
+    lasts = np.flatnonzero(np.diff(peaks, append=peaks[-1:] - 1))
+    lasts = lasts[(np.diff(reaches[lasts], prepend=reaches[:1] + 1) < 0) | (lasts == head - 1)]
+    is_open = not len(nulls) and stairs.heights()[0] == peaks[-1]
+    return [stairs.heights(), peaks[lasts].tolist(), reaches[lasts].tolist(), [int(is_open)]]
+
+
+def _leaving_stairs(
+    incoming: np.ndarray, own: np.ndarray, peaks: np.ndarray, reaches: np.ndarray, is_open: np.ndarray
+) -> np.ndarray:
+    """The falling heights after a slice: its own, below those `incoming` that all its rows could climb."""
+    rising = incoming[::-1]
+    entries = np.searchsorted(rising, peaks, "right")
+    if not is_open[0] or entries[-1] == len(rising) or (rising[entries] - peaks > reaches).any():
+        return own
+    steps = np.arange(entries[0], len(rising) - 1)
+    too_steep = rising[steps + 1] - rising[steps] > reaches[np.searchsorted(entries, steps, "right") - 1]
+    return np.concatenate([rising[entries[-1] : steps[too_steep].min(initial=len(rising)) + 1][::-1], own])
 
 
 class DebtFlow:
@@ -192,3 +245,6 @@ class DebtFlow:
         debt = carry[0][0] if carry else 0
         absorbs, shift, otherwise = summary[0]
         return [[debt + shift if debt > absorbs else otherwise]]
+
+    def excerpt(self, carry: State, summary: State) -> State:
+        return carry

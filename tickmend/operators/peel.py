@@ -117,6 +117,9 @@ class Peel:
         cells, removed = self._peeled(rows, np.arange(rows.num_rows) == 0, carry)
         return [[int(np.sum(removed == _NEVER))], *_exposed(cells).tolist(), *carry]
 
+    def excerpt(self, carry: State, summary: State) -> State:
+        return carry
+
     def advance(self, carry: State, summary: State) -> State:
         """Exact for the carry that the summary assumed, and a forecast for any other.
 

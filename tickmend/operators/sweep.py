@@ -6,7 +6,7 @@ to a summary, and folding the summaries yields the small state (the carry) that
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Protocol
 
 import numpy as np
@@ -22,7 +22,7 @@ from tickmend.session import stage
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-State = list[list[int]]
+State = list[Sequence[int]]
 _STATE = "array<array<bigint>>"
 
 
@@ -46,6 +46,9 @@ class Kernel(Protocol):
     def advance(self, carry: State, summary: State) -> State:
         """The carry that leaves a slice."""
 
+    def excerpt(self, carry: State, summary: State) -> State:
+        """As much of the carry as the slice needs for `run`."""
+
 
 def sweep(rows: DataFrame, series: Series, kernel: Kernel) -> DataFrame:
     """Add the kernel's columns to `rows`. Every column crosses to Python, so select only what is needed."""
@@ -61,6 +64,14 @@ def sweep(rows: DataFrame, series: Series, kernel: Kernel) -> DataFrame:
     return _per_slice(rows, _carries(rows, series, kernel), series, kernel, finish, schema)
 
 
+def entering_carries(kernel: Kernel, summaries: Iterable[State]) -> Iterator[State]:
+    """What each of a series' consecutive slices starts from."""
+    carry = []
+    for summary in summaries:
+        yield kernel.excerpt(carry, summary)
+        carry = kernel.advance(carry, summary)
+
+
 def _extend(schema: StructType, ddl: str) -> StructType:
     return StructType(schema.fields + StructType.fromDDL(ddl).fields).toNullable()
 
@@ -128,10 +139,8 @@ def _carries(rows: DataFrame, series: Series, kernel: Kernel) -> DataFrame:
 
     def fold(table):
         table = table.sort_by([(SLICE, "descending" if kernel.backward else "ascending")])
-        entering = [[]]
-        for summary in table["summary"][:-1]:
-            entering.append(kernel.advance(entering[-1], summary.as_py()))
-        return _append(table, {"carry": _states(entering)})
+        summaries = (summary.as_py() for summary in table["summary"])
+        return _append(table, {"carry": _states(list(entering_carries(kernel, summaries)))})
 
     def folded(summaries: DataFrame) -> DataFrame:
         return summaries.groupBy(*series.keys).applyInArrow(fold, _extend(summary_schema, f"carry {_STATE}"))
