@@ -47,7 +47,7 @@ def test_names_are_standardised(check):
         ("Mr. Bob Ray", "M BOB RAY"),
         ("Anna Lee and Bob Ray, Sandy", "A LEE // B RAY // SANDY"),
         ("Acme//Mrs Bob Ray", "ACME // // B RAY"),
-        ("/// Bob Ray / 1 / /", "// B RAY //"),
+        ("/// Bob Ray / 1 / /", "// // B RAY //"),
         ("Weiß Straße", "W STRASSE"),
         ("/", ""),
         ("维拉", ""),

@@ -34,7 +34,7 @@ def _rewrites(stop_words: Sequence[str]) -> list[tuple[str, str]]:
         (rf"[,/&]|{_alone('AND')}", " // "),
         (r"[^A-Z/-9]+|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Z])", " "),
         (r"^ ?[0-9]++| [0-9](?![0-9])| \z", ""),
-        (r"^ ?(?:// ?){0,2}|(?: ?//){1,2}\z", ""),
+        (r"^ ?(?:// ?)?|(?: ?//){1,2}\z", ""),
         # First names become initials.
         (r"(^|// )([A-Z0-9])[A-Z0-9]*+(?= [A-Z0-9])", "$1$2"),
     ]

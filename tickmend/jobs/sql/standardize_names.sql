@@ -23,6 +23,6 @@ WITH cells AS (
     FROM steps
 )
 SELECT entity_id, party_role, trim(regexp_replace(array_to_string(list_transform(
-    string_split(regexp_replace(regexp_replace(coalesce(text, ''), '^( *//){1,2}', ''), '(// *){1,2}$', ''), '//'),
+    string_split(regexp_replace(regexp_replace(coalesce(text, ''), '^ *//', ''), '(// *){1,2}$', ''), '//'),
     lambda piece: regexp_replace(trim(piece), '^(\S)\S* ', '\1 ')), ' // '), ' +', ' ', 'g')) AS clean_name
 FROM joined
