@@ -26,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,7 +65,7 @@ def stop_after(monkeypatch):
     """Call with a table name to make the next write of that table succeed and then stop the job."""
 
     def arm(table_name):
-        write, armed = Warehouse.replace_partitions, {table_name}
+        write, armed = Warehouse._save, {table_name}
 
         def write_then_stop(self, table, *args, **kwargs):
             write(self, table, *args, **kwargs)
@@ -71,6 +73,6 @@ def stop_after(monkeypatch):
                 armed.clear()
                 raise InterruptedError("stopped by the test")
 
-        monkeypatch.setattr(Warehouse, "replace_partitions", write_then_stop)
+        monkeypatch.setattr(Warehouse, "_save", write_then_stop)
 
     return arm

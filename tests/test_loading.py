@@ -3,7 +3,7 @@
 import os
 from collections import Counter, defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,14 +11,13 @@ import pytest
 from tests import plain_readers as plain
 from tests.compare import assert_rows, duck, tuples
 from tests.odd_files import ODD_DAY, ODD_FILES
-from tests.tables import landed, read_rows, write_tables
+from tests.tables import file_times, landed, read_rows, write_tables
 from tickmend.jobs import loading, reports, service, storage
 from tickmend.jobs.definitions import definition
 from tickmend.plans import appends, compaction, model
 from tickmend.plans.dimensions import DIMENSIONS
 from tickmend.plans.landed import MEMBER_PARTIES, PAYOUTS, UNREADABLE
 from tickmend.plans.series_store import QUALITY, SERIES, pool_b_by_day
-from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import SCHEMAS, Inputs
 
 
@@ -103,12 +102,8 @@ def expected_counts(files):
     return counts
 
 
-def file_times(root):
-    return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*.parquet")}
-
-
 def test_days_load_whole_after_a_stop(spark, folder, files, tables, settings, stop_after):
-    store = Warehouse(spark, f"{settings.output}/{loading.MODEL_FOLDER}")
+    store = model.warehouse(spark, settings.output)
     stop_after("member")
     with pytest.raises(InterruptedError):
         loading.load_days(spark, folder, settings)
@@ -237,7 +232,7 @@ def test_compaction_keeps_every_cell_and_replaces_only_its_part(spark, folder, f
 
     again = [landed(1, "rates", "a.csv", 'collected_at\n5\n""\n', ODD_DAY), landed(2, "amounts", "b.csv", "", ODD_DAY)]
     profile = storage.compact_daily_captures(spark, tables(landing_files=again), settings)
-    untouched = [file for file in files if (file["feed"], file["feed_day"]) != ("rates", ODD_DAY)]
+    untouched = [file for file in files if file["feed_day"] != ODD_DAY]
     assert_rows(profile, column_profile(untouched + again))
     assert_rows(warehouse.read(compaction.SKIPPED).where(f"feed_day = '{ODD_DAY}'").select("file_name"), [("b.csv",)])
 
@@ -256,15 +251,21 @@ def test_folders_of_raw_files_stand_in_for_the_tables(spark, tmp_path, settings)
     contents = {
         "landing/one/flags/20240110/Z1F2_100.5.csv": "available_flag\nTrue\n",
         "landing/one/flags/20240110/Z1F2_101 - copy.csv": "available_flag\nTrue\n",
+        "landing/one/rates/20240111/Z1F2.csv": "return_rate\n2\n",
         "landing/notes.txt": "not a feed",
         "logs/20240110/main.log": "2024-01-10 10:00:01 - INFO - second\r\n2024-01-10 10:00:00 - ERROR - first\r\n",
     }
     for name, text in contents.items():
         os.makedirs((tmp_path / name).parent, exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
+        os.utime(tmp_path / name, (60, 60))
     assert_rows(loading.load_flags(spark, str(tmp_path), settings).drop("file_id"), [(ODD_DAY, 1, 2, 100, True)])
-    names = Inputs(spark, str(tmp_path))["landing_files"].select("file_name")
-    assert_rows(names, [("Z1F2_100.5.csv",), ("Z1F2_101 - copy.csv",)])
+    landing = Inputs(spark, str(tmp_path))["landing_files"]
+    (tmp_path / "landing/one/rates/20240111/Z1F2.csv").unlink()
+    for other_folders_stay_closed in ("feed = 'flags'", f"feed_day = '{ODD_DAY}'"):
+        read = landing.where(other_folders_stay_closed).selectExpr("file_name", "modified_at", "length(body)")
+        names = ("Z1F2_100.5.csv", "Z1F2_101 - copy.csv")
+        assert_rows(read, [(name, datetime(1970, 1, 1, 0, 1), 20) for name in names])
     tail = reports.log_tail(spark, str(tmp_path), replace(settings, log_severities=["all"])).drop("line_id")
     shown = enumerate(["10:00:00 - ERROR - first", "10:00:01 - INFO - second"], 1)
     assert_rows(tail, [("all", ODD_DAY, "main", *line) for line in shown])

@@ -1,17 +1,19 @@
 """Models, by their accuracy on events that they have not seen."""
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, duck
-from tests.tables import entry, event, read_rows
+from tests.tables import DAY, at, entry, event, read_rows, snapshot
 from tickmend.jobs import learning
 from tickmend.jobs.definitions import definition
 from tickmend.models.attention import PARAMETERS, WEIGHTS
 from tickmend.models.store import REPORTS
+from tickmend.settings import Countdown
 
 LATER_ENTRANTS = """
     SELECT entity_id, event_id, result_order, count(*) OVER field AS n_entrants,
@@ -91,27 +93,81 @@ def test_the_closing_forecast_beats_no_change(spark, large_dir, settings):
     assert error < 0.97 * no_change
 
 
-def test_the_policy_picks_at_most_once_and_only_when_waiting_is_worth_less(spark, rough_dir, settings, warehouse):
-    decisions = learning.learn_decision_policy(spark, rough_dir, settings).sort("event_id", F.desc("seconds_before"))
-    picked = set()
-    for step in decisions.collect():
-        best = "pick" if step.pick_value > step.wait_value else "wait"
-        assert step.action == ("hold" if step.event_id in picked else best)
-        picked.update([step.event_id] if step.action == "pick" else [])
-    assert picked
-    assert {row.metric for row in warehouse.read(REPORTS).collect()} == {"profit", "reward"}
+def test_the_closing_forecast_ignores_quotes_made_after_its_mark(spark, rough_dir, tables, settings):
+    rows = {name: read_rows(rough_dir, name) for name in ("event_schedule", "roster_entries", "amount_ticks")}
+    later = (row for row in rows["event_schedule"] if row["feed_day"] >= settings.train_before)
+    starts = {row["event_id"]: row["start_time"] for row in later}
+
+    def forecasts(rate):
+        late = [
+            row | {"metric_a_time": starts[row["event_id"]], "metric_a_return_rate": rate(row)}
+            if row["event_id"] in starts
+            else row
+            for row in rows["roster_entries"]
+        ]
+        return learning.forecast_closing_share(spark, tables(**rows | {"roster_entries": late}))
+
+    assert_rows(forecasts(lambda row: 2.0 + row["entity_id"] % 7), forecasts(lambda row: None).collect())
+
+
+def underrated_winners(final_amounts=(400, 400, 400), late_rate=5.0):
+    """Events in which the member with the lowest quote attracts the least money, wins, and pays five times."""
+    rows = {name: [] for name in ("event_schedule", "roster_entries", "amount_ticks", "payouts")}
+    for number in range(30):
+        winner, is_past = number % 3 + 1, number < 24
+        day = DAY.replace(month=1) if is_past else DAY
+        rows["event_schedule"].append(event(number, feed_day=day, start_time=at(0)))
+        for member in (1, 2, 3):
+            quote = {"metric_a_return_rate": 1.5 if member == winner else 6.0, "metric_a_time": at(-20_000)}
+            rows["roster_entries"].append(entry(number, member, **quote))
+        late_quote = {"metric_a_return_rate": 5.0 if is_past else late_rate, "metric_a_time": at(-100)}
+        rows["roster_entries"].append(entry(number, 4, **late_quote))
+        rows["amount_ticks"] += snapshot(number, "B", -3000, [100 if n == winner else 300 for n in (1, 2, 3)], 700)
+        collected_late = (400, 400, 400) if is_past else final_amounts
+        rows["amount_ticks"] += snapshot(number, "B", -2000, collected_late, 1200, collected=-100)
+        paid = {"typeoperation": "option_type_B", "combinaison": [str(winner)], "payout_rate": 5.0}
+        rows["payouts"].append({"payout_id": number, "event_id": number} | paid)
+    return rows
+
+
+def test_the_policy_decides_at_every_step_and_finds_a_profitable_member(spark, tables, settings, warehouse):
+    decisions = learning.learn_decision_policy(spark, tables(**underrated_winners()), settings)
+    steps = [(number, label) for number in range(24, 30) for label in settings.countdown.labels() if label <= 3000]
+    assert_rows(decisions.select("event_id", "seconds_before"), steps)
+    picks = decisions.where("action = 'pick' AND seconds_before > 100").select("event_id", "num_service")
+    assert_rows(picks, [(number, number % 3 + 1) for number in range(24, 30)])
+    assert_rows(warehouse.read(REPORTS).where("metric = 'profit'").select("value"), [(4.0,)])
+
+    changed = learning.learn_decision_policy(spark, tables(**underrated_winners((5000, 300, 300), late_rate=1.01)))
+    assert_rows(changed.where("seconds_before > 100"), decisions.where("seconds_before > 100").collect())
+    assert not changed.exceptAll(decisions).isEmpty()
+
+
+def test_the_policy_waits_for_the_quotes_that_tell_the_winner(spark, tables, settings):
+    rows = underrated_winners()
+    contenders = (row for row in rows["roster_entries"] if row["num_service"] < 4)
+    rows["roster_entries"] = [row | {"metric_a_time": at(-65)} for row in contenders]
+    rows["amount_ticks"] = [row | {"amount": 400} for row in rows["amount_ticks"]]
+    settings = replace(settings, countdown=Countdown(furthest=400, widening=0))
+    picks = learning.learn_decision_policy(spark, tables(**rows), settings).where("action = 'pick'")
+    expected = [(number, number % 3 + 1, True) for number in range(24, 30)]
+    assert_rows(picks.selectExpr("event_id", "num_service", "seconds_before < 65"), expected)
 
 
 def test_attention_beats_the_plain_mean_of_earlier_results(spark, large_dir, settings, warehouse):
     attention = learning.learn_history_attention(spark, large_dir, settings)
     totals = attention.groupBy("subject_name", "event_id").agg(F.round(F.sum("attention"), 9).alias("total"))
     assert_rows(totals.select("total").distinct(), [(1.0,)])
-    (looks_ahead,) = with_scores(large_dir, attention).sql(
-        """SELECT bool_or(earlier.start_time >= scored.start_time) FROM scores
-        JOIN event_schedule scored USING (event_id)
-        JOIN event_schedule earlier ON earlier.event_id = earlier_event_id"""
-    ).fetchall()[0]
-    assert looks_ahead is False
+    earlier_events = """
+        WITH entrants AS (FROM roster_entries WHERE statut IS DISTINCT FROM 'NON_active_entry'), appearances AS (
+            SELECT DISTINCT subject_name, event_id, feed_day, start_time
+            FROM entrants JOIN event_schedule USING (event_id) WHERE subject_name <> '')
+        SELECT subject_name, own.event_id, count(*) FROM appearances own JOIN appearances earlier USING (subject_name)
+        WHERE earlier.start_time < own.start_time AND own.feed_day >= DATE '2024-03-01'
+          AND earlier.event_id IN (SELECT event_id FROM entrants WHERE result_order = 1)
+        GROUP BY ALL"""
+    attended = attention.groupBy("subject_name", "event_id").sum("n_events")
+    assert_rows(attended, duck(large_dir).sql(earlier_events).fetchall())
     (report,) = warehouse.read(REPORTS).collect()
     assert report.value < 0.95 * report.baseline
     assert_rows(warehouse.read(WEIGHTS).select("parameter"), [(name,) for name in PARAMETERS])
@@ -130,9 +186,12 @@ def test_attention_finds_the_trait_that_decides(spark, tables, settings, warehou
         for row in schedule
         for number in (1, 2)
     ]
-    max_key_rows(60)
+    max_key_rows(1500)
     folder = tables(event_schedule=schedule, roster_entries=roster)
     attention = learning.learn_history_attention(spark, folder, settings)
-    assert all(row.earlier_event_id == row.event_id - row.events_ago for row in attention.collect())
+    last = attention.where("subject_name = 'S1' AND event_id = 199").collect()
+    assert sum(row.n_events for row in last) == 199
+    assert sum(row.n_events for row in last if row.over_days == 56) == 143 and all(row.attention > 0 for row in last)
+    assert all(row.mean_score == (row.same_category == (schedule[199]["category_code"] == 1)) for row in last)
     weights = dict(warehouse.read(WEIGHTS).drop("version").collect())
     assert max(PARAMETERS[2:], key=lambda name: abs(weights[name])) == "same_category"

@@ -2,7 +2,10 @@
 
 import re
 
-from tickmend.jobs import reconciliation
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tickmend.jobs import monitoring, reconciliation, ticks
 from tickmend.operators.frames import look_up
 from tickmend.operators.keys import day_key
 from tickmend.session import session_defaults
@@ -43,6 +46,39 @@ def test_pool_b_shuffles_its_ticks_once_and_filters_them_in_the_scan(spark, roug
     assert "owner_name" not in plan
 
 
+@pytest.fixture
+def all_plans(spark, rough_dir, monkeypatch):
+    """Call with a job to get the plans of everything that it stages, and last that of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def plan_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    def run(job):
+        with session_defaults(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            result = final_plan(job(spark, rough_dir))
+        return [*plans, result]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", plan_and_write)
+    return run
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitoring.event_quality_report,
+        monitoring.snapshot_timeline,
+        ticks.drop_falling_totals,
+        ticks.match_pool_snapshots,
+    ],
+)
+def test_ticks_are_read_once_and_aggregated_before_their_first_shuffle(all_plans, job):
+    (plan,) = (plan for plan in all_plans(job) if "amount_ticks" in plan)
+    assert plan.count("amount_ticks") == 1
+    assert "partial_" in plan.rpartition("Exchange")[2]
+
+
 def test_generated_keys_are_unique_however_the_rows_are_partitioned(spark):
     def keys(partitions):
         rows = spark.range(0, 150_000, 1, partitions).selectExpr("id", "DATE'2024-01-01' + int(id % 2) AS feed_day")

@@ -5,34 +5,13 @@ from itertools import groupby
 
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, duck
-from tests.tables import DAY, at, entry, event, flag, quotes, snapshot
+from tests.tables import DAY, at, entry, event, flag, snapshot, together, worked_event
 from tickmend.jobs import features, reconciliation, ticks
 from tickmend.jobs.definitions import definition
 from tickmend.plans.series_store import QUALITY, SERIES, SKIPPED, UNUSABLE_TICKS
 from tickmend.settings import Countdown
 
 
-def worked_event(event_id=1):
-    """Member 3 is absent at 60 s, the total falls at 120 s, member 2 dips at 180 s and member 4 is withdrawn."""
-    return {
-        "event_schedule": [event(event_id)],
-        "roster_entries": [entry(event_id, n, statut="NON_active_entry" if n == 4 else None) for n in (1, 2, 3, 4)],
-        "flag_polls": [flag(event_id, 170, True), flag(event_id, 190, False)],
-        "rate_ticks": quotes(event_id, 60, [1.8, 3.0, 4.5]),
-        "amount_ticks": [
-            *snapshot(event_id, "B", 0, [5000, 3000, 2000, 0], 10000),
-            *snapshot(event_id, "B", 60, [10000, 6000], 20000),
-            *snapshot(event_id, "B", 120, [7500, 4500, 3000], 15000),
-            *snapshot(event_id, "B", 180, [20000, 5800, 4200], 30000),
-            *snapshot(event_id, "A", 64, [4000], 10000),
-        ],
-    }
-
-
-def together(*events):
-    return {name: [row for one in events for row in one[name]] for name in events[0]}
-
-
 def estimates(by_second):
     return [(at(second), *member) for second, values in by_second.items() for member in enumerate(values, 1)]
 

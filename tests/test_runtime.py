@@ -7,7 +7,15 @@ import pytest
 
 from tickmend import Settings
 from tickmend.__main__ import main
-from tickmend.session import CHECKPOINT_DIR, concurrently, path_exists, scratch_folder, short_lived_stages, stage
+from tickmend.session import (
+    CHECKPOINT_DIR,
+    concurrently,
+    path_exists,
+    scratch_folder,
+    session_defaults,
+    short_lived_stages,
+    stage,
+)
 
 
 def cluster(conf):
@@ -30,6 +38,15 @@ def test_a_block_removes_the_tables_that_it_staged_and_no_others(spark):
     assert not path_exists(spark, inside[0])
 
 
+def test_a_default_holds_until_the_last_block_that_needs_it_ends(spark):
+    first, second = (session_defaults(spark, {"spark.tickmend.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.tickmend.example") == "on"
+    assert spark.conf.get("spark.tickmend.example", None) is None
+
+
 def test_options_override_the_settings_file(spark, tables, tmp_path):
     file, result = tmp_path / "settings.toml", str(tmp_path / "result")
     file.write_text("today = 2020-01-01\ndays_wanted = 2\n[countdown]\nmax_points = 3\n")

@@ -4,16 +4,17 @@ import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_rows, duck
-from tests.tables import add_file, at, event, quotes, read_rows
+from tests.tables import DAY, add_file, at, entry, event, file_times, quotes, read_rows, snapshot
 from tickmend.jobs import live
 from tickmend.jobs.definitions import definition
 from tickmend.sources.tables import SCHEMAS
-from tickmend.streaming import capture, polls, ticks
+from tickmend.streaming import alerts, capture, polls, predictions, ticks
 
 
 @pytest.fixture
@@ -48,7 +49,7 @@ def feed_in_pieces(spark, rough_dir, tmp_path, settings, stop_after):
         (live.stream_distinct_rates, ["rate_ticks"], ticks.DISTINCT_RATES.name),
         (live.stream_latest_amounts, ["amount_ticks"], ticks.BOARD.name),
         (live.stream_align_feeds, ["amount_ticks", "rate_ticks"], ticks.ALIGNED.name),
-        (live.stream_log_alerts, ["log_lines"], live.LOG_ALERTS.name),
+        (live.stream_log_alerts, ["log_lines"], alerts.WINDOWS.name),
     ],
 )
 def test_order_batches_and_stops_do_not_matter(feed_in_pieces, job, streamed, table):
@@ -63,12 +64,11 @@ def test_unreadable_payloads_are_quarantined_once(feed_in_pieces, rough_dir, war
 
 
 def test_a_late_close_withdraws_what_was_captured_after_it(feed_in_pieces, rough_dir, warehouse):
-    feed_in_pieces(live.live_capture, ["live_polls"], capture.LEDGER.name)
-    assert not warehouse.read(capture.LEDGER).where("NOT kept AND arrived_in < batch_id").isEmpty()
+    feed_in_pieces(live.live_capture, ["live_polls"], capture.CAPTURED["rates"].name)
     flattened = {"amounts": "stream_amount_ticks", "rates": "stream_rate_ticks", "status": "stream_status_flags"}
     for feed, name in flattened.items():
         expected = f"FROM ({definition(name)}) SEMI JOIN ({definition('live_capture')}) USING (poll_id)"
-        stored = warehouse.read(capture.CAPTURED[feed]).drop("feed_day", "batch_id")
+        stored = warehouse.read(capture.CAPTURED[feed]).drop("feed_day")
         assert_matches_sql(stored, duck(rough_dir), expected)
 
 
@@ -88,11 +88,124 @@ def test_captured_polls_reconcile_like_staged_ticks(spark, rough_dir, settings):
     outcomes = live.reconcile_captured_events(spark, rough_dir, settings)
     assert_matches_sql(outcomes, connection, definition("reconcile_events"))
     assert not outcomes.where("outcome = 'reconciled'").isEmpty()
+    written = file_times(settings.output)
+    again = live.reconcile_captured_events(spark, rough_dir, settings)
+    assert_matches_sql(again, connection, definition("reconcile_events"))
+    assert file_times(settings.output) == written
+
+
+def test_captured_days_go_through_files_and_load_whole_after_a_stop(spark, rough_dir, settings, stop_after):
+    def kept(name):
+        captured = f"SEMI JOIN ({definition('live_capture')}) USING (poll_id)"
+        return f"({definition(name)}) {captured} JOIN owners USING (poll_id)"
+
+    connection = duck(rough_dir)
+    connection.execute(
+        f"""CREATE TABLE owners AS
+        SELECT poll_id, own.feed_day, min(other.event_id) AS owner,
+               any_value(TRY_CAST(document ->> '$.pools[0].updateTimeOffset' AS BIGINT)) AS offset_ms
+        FROM ({definition("distinct_polls")}) JOIN event_schedule own USING (event_id)
+        JOIN event_schedule other ON other.feed_day = own.feed_day
+         AND other.num_session = if(feed = 'status', own.num_session, (document ->> 'numerosession')::BIGINT)
+         AND other.num_event = if(feed = 'status', own.num_event, (document ->> 'numeroCourse')::INT)
+        GROUP BY ALL"""
+    )
+    for name, sql in {
+        "amount_ticks": f"""SELECT * REPLACE (owner AS event_id),
+                TRY_CAST(regexp_extract_all(replace(combination, 'NP', '99'), '[0-9]+') AS INT[]) AS combinaison
+            FROM {kept("stream_amount_ticks")} WHERE regexp_full_match(combination, '(([0-9]+|NP)(-([0-9]+|NP))*)?')""",
+        "rate_ticks": f"""SELECT * REPLACE (owner AS event_id), epoch_ms(update_epoch_ms + day_offset) AS update_time
+            FROM {kept("stream_rate_ticks")} LEFT JOIN (
+                SELECT feed_day, arg_min(offset_ms, update_time) AS day_offset FROM amount_ticks GROUP BY ALL
+            ) USING (feed_day)""",
+        "flag_polls": f"""SELECT owner AS event_id, date_trunc('second', polled_at) AS polled_at, available_flag
+            FROM {kept("stream_status_flags")}""",
+    }.items():
+        connection.execute(f"DROP VIEW {name}; CREATE TABLE {name} AS {sql}")
+    expected = f"""
+        FROM (
+            SELECT event_id, count(combinaison) AS n_amounts, count(is_rate) AS n_rates, count(polled_at) AS n_flags,
+                   min(polled_at) FILTER (NOT available_flag) AS real_start
+            FROM (SELECT event_id, combinaison FROM amount_ticks
+                  UNION ALL BY NAME SELECT event_id, true AS is_rate FROM rate_ticks UNION ALL BY NAME FROM flag_polls)
+            GROUP BY ALL)
+        LEFT JOIN ({definition("reconcile_events")}) USING (event_id)"""
+    stop_after("rate_tick")
+    with pytest.raises(InterruptedError):
+        live.load_captured_days(spark, rough_dir, settings)
+    assert_matches_sql(live.load_captured_days(spark, rough_dir, settings), connection, expected)
+    written = file_times(settings.output)
+    assert_matches_sql(live.load_captured_days(spark, rough_dir, settings), connection, expected)
+    assert file_times(settings.output) == written
+
+
+def poll(poll_id, feed, seconds, payload, event_id=1):
+    """A made-up poll that lands at once."""
+    times = {"polled_at": at(seconds), "landed_at": at(seconds)}
+    return {"poll_id": poll_id, "event_id": event_id, "feed": feed, "payload": json.dumps(payload)} | times
+
+
+def test_capture_keeps_early_polls_appends_to_open_events_and_obeys_a_late_close(spark, tables, settings, warehouse):
+    def rates(number):
+        return poll(number, "rates", 10 * number, {"return_ratesentity": [{"num_service": 1}]})
+
+    def filed():
+        live.live_capture(spark, folder, settings)
+        stored = spark.read.parquet(f"{warehouse.path('captured_rates')}/feed_day={DAY}/event_id=1")
+        return sorted(row.poll_id for row in stored.collect())
+
+    folder = tables(live_polls=[rates(1), rates(2)])
+    assert live.live_capture(spark, folder, settings).isEmpty()
+    add_file(folder, "event_schedule", [event(1)])
+    assert filed() == [1, 2]
+    written = file_times(warehouse.path("captured_rates"))
+    add_file(folder, "live_polls", [rates(2), rates(3)])
+    assert filed() == [1, 2, 3]
+    assert written.items() < file_times(warehouse.path("captured_rates")).items()
+    add_file(folder, "live_polls", [poll(9, "status", 15, {"operations": [{"available_flag": False}]})])
+    assert filed() == [1, 2]
+
+
+def test_cards_rank_the_members_of_the_prestart_rosters(spark, rough_dir, settings, warehouse):
+    scores = live.stream_prediction_cards(spark, rough_dir, settings)
+    expected = f"""
+        SELECT event_id, item_no, poll_id, event_name, start_text, count(*) OVER (PARTITION BY event_id) AS n_active,
+               num_service, subject_name
+        FROM ({definition("stream_prestart_rosters")}) JOIN ({definition("event_cards")}) USING (event_id)
+        WHERE feed_day >= DATE '2024-03-01' AND statut IS DISTINCT FROM 'NON_active_entry'"""
+    assert_matches_sql(scores.drop("win_probability", "pick_rank"), duck(rough_dir), expected)
+    rows = sorted(scores.collect(), key=lambda row: (-row.win_probability, row.item_no))
+    for card in warehouse.read(predictions.CARDS).collect():
+        ranked = [row for row in rows if row.event_id == card.event_id]
+        assert [row.pick_rank for row in ranked] == list(range(1, card.card_text.count("\n") + 1))
+        assert sum(row.win_probability for row in ranked) == pytest.approx(1) and ranked[-1].win_probability > 0
+
+
+def test_a_newer_roster_replaces_the_scores_and_the_card(spark, tables, settings, warehouse, stop_after):
+    def roster(poll_id, *rates):
+        members = [{"num_service": n, "subject": f"S{n}", "metric_A": {"return_rate": rate}} for n, rate in rates]
+        return poll(poll_id, "roster", poll_id - 900, {"entitys": members})
+
+    past = [event(number, feed_day=DAY.replace(month=1)) for number in range(2, 30)]
+    results = [entry(i, n, result_order=n, metric_a_return_rate=2.0 * n) for i in range(2, 30) for n in (1, 2, 3)]
+    schedule = [event(1, offset_ms=0), *past]
+    folder = tables(event_schedule=schedule, roster_entries=results, live_polls=[roster(1, (1, 2), (2, 4), (3, 6))])
+    scores = live.stream_prediction_cards(spark, folder, settings)
+    assert_rows(scores.select("num_service", "pick_rank"), [(1, 1), (2, 2), (3, 3)])
+    add_file(folder, "live_polls", [roster(2, (1, 6), (2, 2)), roster(0, (7, 2))])
+    stop_after(predictions.SCORES.name)
+    with pytest.raises(StreamingQueryException):
+        live.stream_prediction_cards(spark, folder, settings)
+    scores = live.stream_prediction_cards(spark, folder, settings)
+    assert_rows(scores.select("num_service", "pick_rank"), [(2, 1), (1, 2)])
+    (card,) = warehouse.read(predictions.CARDS).collect()
+    lines = [line.partition(" (")[0] for line in card.card_text.split("\n")]
+    assert lines == ["Z1F1 starts 2024-03-10 03:32:40", "1. #2 S2", "2. #1 S1"]
 
 
 def test_each_event_is_reconciled_once_when_it_closes(feed_in_pieces, rough_dir, warehouse):
-    feed_in_pieces(live.stream_reconcile_closed, ["flag_polls"], ticks.CLOSINGS.name)
-    stored = warehouse.read(ticks.CLOSED_SERIES).drop("feed_day", "batch_id")
+    feed_in_pieces(live.stream_reconcile_closed, ["flag_polls"], ticks.CLOSED_SERIES.name)
+    stored = warehouse.read(ticks.CLOSED_SERIES).drop("feed_day")
     assert_matches_sql(stored, duck(rough_dir), definition("reconcile_pool_b"))
 
 
@@ -107,8 +220,8 @@ def test_phases_begin_inclusively_and_the_highest_of_equal_offsets_counts(spark,
 
 def test_a_field_of_the_wrong_type_costs_only_itself(spark, tables, settings):
     # Made-up payloads, damaged on purpose.
-    listed = [{"num_service": "one", "return_rate": 2}, {"num_service": 2, "return_rate": {"a": 1}}, None]
-    whole = json.dumps({"numerosession": [1], "return_ratesentity": listed, "totaltransaction_value": 7})
+    listed = [{"num_service": "one", "return_rate": 2}, {"num_service": 2.0, "return_rate": {"a": 1}}, None]
+    whole = json.dumps({"numerosession": [1], "return_ratesentity": listed, "totaltransaction_value": 7.0})
     shared = {"event_id": 1, "feed": "rates", "polled_at": at(0), "landed_at": at(0)}
     payloads = [whole, whole[:-1], f"[{whole}]", whole.replace('"', "'")]
     folder = tables(live_polls=[shared | {"poll_id": n, "payload": payload} for n, payload in enumerate(payloads)])
@@ -138,9 +251,13 @@ def test_a_running_stream_sees_new_polls_and_new_events(spark, tables, settings)
         assert_rows(job.result().select("event_id", "num_service"), [(1, 1), (2, 2)])
 
 
-def test_a_horizon_bounds_what_a_stream_remembers(spark, tables, settings):
-    folder = tables(rate_ticks=quotes(1, 0, [2.0]) * 2 + quotes(1, 100_000, [3.0]))
-    settings = replace(settings, stream_horizon_s=60)
-    assert live.stream_distinct_rates(spark, folder, settings).count() == 2
-    state = spark.read.format("statestore").load(f"{settings.output}/stream_checkpoints/{ticks.DISTINCT_RATES.name}")
-    assert state.count() == 1
+def test_a_batch_rewrites_only_its_own_partitions_and_leaves_no_state(spark, tables, settings, warehouse):
+    folder = tables(rate_ticks=quotes(1, 0, [2.0]) + quotes(1_000_000, 0, [3.0]))
+    live.stream_align_feeds(spark, folder, settings)
+    other_event = file_times(f"{warehouse.path(ticks.ALIGNED.name)}/event_bucket=15")
+    add_file(folder, "amount_ticks", snapshot(1, "B", 0, [500], 500))
+    live.stream_align_feeds(spark, folder, settings)
+    stored = spark.read.parquet(warehouse.path(ticks.ALIGNED.name))
+    assert_rows(stored.select("event_id", "found_in"), [(1, "both"), (1_000_000, "rates")])
+    assert other_event and other_event.items() < file_times(warehouse.root).items()
+    assert not list(Path(warehouse.path("stream_checkpoints")).rglob("state"))

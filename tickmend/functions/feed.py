@@ -44,13 +44,13 @@ def rate_weight(rate: Column) -> Column:
     return F.when(finite(rate) > 0, F.try_divide(F.lit(1.0), rate))
 
 
-def tick_rank(value: str) -> str:
+def tick_rank(value: str, total: str = "pool_total", collected_at: str = "collected_at") -> str:
     """SQL for a struct whose maximum is the best of competing ticks.
 
     A revision reports a larger total, so that wins; then the earliest collection; then the largest
     `value`. Nulls rank last.
     """
-    return f"struct(pool_total, {EPOCH} - collected_at AS earliness, {value})"
+    return f"struct({total}, {EPOCH} - {collected_at} AS earliness, {value})"
 
 
 def combination_text(members: Column) -> Column:

@@ -18,7 +18,8 @@ _LENGTHS = r"(?U)(?<![0-9])([0-9]++(?:\.[0-9]++)?)\s*+L"
 _FRACTION = r"(?U)(?<![0-9])([0-9]++)/([0-9]++)"
 
 
-def _lookup(values: Mapping[str, float], key: Column) -> Column:
+def mapped(values: Mapping[str, float], key: Column) -> Column:
+    """The value that `key` has in `values`, or null."""
     return F.try_element_at(F.create_map(*(F.lit(part) for pair in values.items() for part in pair)), key)
 
 
@@ -51,7 +52,7 @@ def recent_results(text: Column, day: Column, categories: Mapping[str, int], pla
         F.slice(tokens, 1, limit),
         lambda token: F.struct(
             F.btrim(token, F.lit(letters)).try_cast("int").alias("place"),
-            _lookup(categories, F.right(token, F.lit(1))).alias("category_code"),
+            mapped(categories, F.right(token, F.lit(1))).alias("category_code"),
         ),
     )
 
@@ -80,4 +81,4 @@ def margin_lengths(text: Column, labels: Mapping[str, float]) -> Column:
         .when(text.rlike(fraction), F.try_divide(number(fraction, 1), number(fraction, 2)))
         .otherwise(number(_LENGTHS, 1))
     )
-    return F.coalesce(_lookup(labels, text), written_out) if labels else written_out
+    return F.coalesce(mapped(labels, text), written_out) if labels else written_out

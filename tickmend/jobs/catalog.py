@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickmend.jobs import (
     features,
+    holdings,
     learning,
     live,
     loading,
@@ -19,7 +20,10 @@ from tickmend.jobs import (
     ticks,
 )
 
-_MODULES = (service, loading, storage, reconciliation, ticks, monitoring, parties, features, reports, live, learning)
+_MODULES = (
+    *(service, loading, holdings, storage, reconciliation, ticks),
+    *(monitoring, parties, features, reports, live, learning),
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

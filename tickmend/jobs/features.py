@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmend.operators.frames import look_up
-from tickmend.plans import countdown, features
+from tickmend.plans import countdown, decisions, features
 from tickmend.plans.feeds import Feeds
 from tickmend.session import spread
 from tickmend.settings import DEFAULTS, Settings
@@ -37,6 +37,15 @@ def countdown_shares(spark: SparkSession, data_dir: str, settings: Settings = DE
     return countdown.shares(countdown.resampled_pool_b(feeds, settings.countdown.labels(), settings))
 
 
+def replay_decision_states(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store by day what was known of each member at every step before the scheduled start, and what picking it paid."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, settings.output)
+    tables = (inputs[name] for name in ("amount_ticks", "event_schedule", "roster_entries"))
+    states = decisions.known_states(*tables, settings.countdown.labels())
+    warehouse.replace_all(decisions.STATES, decisions.with_reward(states, inputs["payouts"]))
+    return warehouse.read(decisions.STATES).drop("feed_day")
+
+
 def finish_margins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Work out how many lengths each member finished behind the one before it and behind the winner."""
     return features.margins(Inputs(spark, data_dir)["roster_entries"], settings)

@@ -4,18 +4,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmend.plans import logs, series_store
+from tickmend.models import outcomes
+from tickmend.models.store import ModelRun
+from tickmend.operators.frames import look_up
+from tickmend.plans import captured_days, progress, series_store
 from tickmend.settings import DEFAULTS, Settings
-from tickmend.sinks.warehouse import Warehouse
+from tickmend.sinks.warehouse import Table, Warehouse
 from tickmend.sources.tables import Inputs
-from tickmend.streaming import capture, polls, ticks
-from tickmend.streaming.runner import stream_table, upsert
+from tickmend.streaming import alerts, capture, polls, predictions, ticks
 
-LOG_ALERTS = stream_table(
-    "log_alerts",
-    "log_stage string, window_start timestamp_ntz, n_lines bigint, n_errors bigint, n_critical bigint",
-    ["log_stage", "window_start"],
-)
+RECONCILED_CAPTURES = progress.event_ledger("reconciled_captures")
+# The subfolder of the output for the days that are loaded from captured polls, and the record of those loads.
+CAPTURED_FOLDER = "captured_days"
+LOADED_CAPTURES = Table("loaded_captures", "feed_day date, checksum bigint", ["feed_day"])
 
 
 def _open(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Inputs, Warehouse]:
@@ -29,11 +30,43 @@ def live_capture(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def reconcile_captured_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Capture the polls that have landed, then store both series and the quality report of each captured event."""
+    """Capture the polls that have landed, and give the outcome and the stored totals of each captured event.
+
+    Only events whose polls, schedule or roster have changed since the last run are reconciled again.
+    """
+    inputs, warehouse = _open(spark, data_dir, settings)
+    capture.capture(inputs, warehouse, replace(settings, stream_interval=None))
+    events = warehouse.read(capture.EVENTS)
+    tables = inputs["event_schedule"], inputs["roster_entries"]
+    described = (look_up(table, events, "event_id", "left_semi") for table in tables)
+    due = progress.pending(RECONCILED_CAPTURES, progress.checksums("event_id", events, *described), warehouse)
+    if not due.isEmpty():
+        series_store.store_reconciled(capture.captured_feeds(due, inputs, warehouse), warehouse, settings)
+        progress.record(RECONCILED_CAPTURES, due, warehouse)
+    stored = series_store.stored_outcomes(warehouse).join(events, "event_id", "left_semi")
+    return series_store.with_stored_totals(stored, warehouse)
+
+
+def load_captured_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Capture the polls that have landed, write them as event and day files, load those and reconcile their events.
+
+    Only days whose polls, schedule or rosters have changed are done again. Returns each event's loaded rows and,
+    on days that have both pools and rates, the outcome of its reconciliation.
+    """
     inputs, warehouse = _open(spark, data_dir, settings)
     capture.capture(inputs, warehouse, replace(settings, stream_interval=None))
-    outcomes = series_store.store_reconciled(capture.captured_feeds(inputs, warehouse), warehouse, settings)
-    return series_store.with_stored_totals(outcomes, warehouse)
+    store, events = Warehouse(spark, warehouse.path(CAPTURED_FOLDER)), warehouse.read(capture.EVENTS)
+    schedule = look_up(inputs["event_schedule"], events.select("feed_day").distinct(), "feed_day", "left_semi")
+    roster = look_up(inputs["roster_entries"], schedule.select("event_id", "feed_day"), "event_id")
+    due = progress.pending(LOADED_CAPTURES, progress.checksums("feed_day", events, schedule, roster), store)
+    if not due.isEmpty():
+        days = due.select("feed_day")
+        due_events = look_up(events, days, "feed_day", "left_semi")
+        kept = capture.kept_polls(warehouse.read_partitions(capture.ARCHIVE, due_events), due_events)
+        captured_days.load_captured(kept, days, schedule, roster.drop("feed_day"), store, settings)
+        progress.record(LOADED_CAPTURES, due, store)
+    reconciled = series_store.with_stored_totals(series_store.stored_outcomes(store), store)
+    return captured_days.loaded_counts(store).join(reconciled, "event_id", "left")
 
 
 def stream_amount_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,6 +99,18 @@ def stream_prestart_rosters(spark: SparkSession, data_dir: str, settings: Settin
     return polls.keep_prestart_rosters(inputs, warehouse, settings)
 
 
+def stream_prediction_cards(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank each upcoming event's members by their chance of winning as its roster lands, and keep a card of it.
+
+    The model learns from the events before `settings.train_before`. Cards are only stored; nothing is sent.
+    """
+    inputs, warehouse = _open(spark, data_dir, settings)
+    past = inputs["event_schedule"].where(f"feed_day < DATE'{settings.train_before}'")
+    entrants = outcomes.staged_entrants(inputs["roster_entries"], past, settings)
+    model = outcomes.fit_win_model(entrants, ModelRun("prediction_cards", warehouse))
+    return predictions.keep_cards(model, inputs, warehouse, settings)
+
+
 def stream_distinct_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each rate reading once, although successive polls often return the same snapshot."""
     inputs, warehouse = _open(spark, data_dir, settings)
@@ -93,5 +138,4 @@ def stream_reconcile_closed(spark: SparkSession, data_dir: str, settings: Settin
 def stream_log_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise one alert per stage and window in which the logs show a run of errors or anything critical."""
     inputs, warehouse = _open(spark, data_dir, settings)
-    alerts = logs.alerts(inputs.stream("log_lines"), settings.alert_window_s, settings.alert_errors)
-    return upsert(alerts, LOG_ALERTS, warehouse, settings)
+    return alerts.keep_alerts(inputs, warehouse, settings)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmend.operators.frames import look_up
 from tickmend.operators.keys import next_key, resolve
-from tickmend.plans import calendar, dimensions, landed, load, parties
+from tickmend.plans import calendar, dimensions, landed, load, model, parties
 from tickmend.plans.dimensions import DIMENSIONS, ValueRule, dimension_key
 from tickmend.session import concurrently, stage
 from tickmend.settings import DEFAULTS, Settings
@@ -14,24 +15,17 @@ from tickmend.sources import captures, event_files, programme
 from tickmend.sources.landing import unreadable_files
 from tickmend.sources.tables import Inputs
 
-# The subfolder of the output that holds the relational model.
-MODEL_FOLDER = "warehouse"
-
-
-def _model_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
-    return Warehouse(spark, Warehouse(spark, settings.output).path(MODEL_FOLDER))
-
 
 def load_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load and reconcile every landed day, and count per day and table what was stored and what was rejected."""
-    inputs, warehouse = Inputs(spark, data_dir), _model_warehouse(spark, settings)
+    inputs, warehouse = Inputs(spark, data_dir), model.warehouse(spark, settings.output)
     load.load_landed_days(inputs["landing_files"], inputs["dimension_rows"], warehouse, settings)
     return load.row_counts(warehouse)
 
 
 def backfill_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the days that the schedule lacks, back to the history floor, and tell how each of them fared."""
-    inputs, warehouse = Inputs(spark, data_dir), _model_warehouse(spark, settings)
+    inputs, warehouse = Inputs(spark, data_dir), model.warehouse(spark, settings.output)
     due = calendar.due_days(inputs.sql(settings.stored_events_sql), settings)
     landing = inputs["landing_files"].where(F.col("feed_day").isin([row.feed_day for row in due.collect()]))
     load.load_landed_days(landing, inputs["dimension_rows"], warehouse, settings)
@@ -56,9 +50,11 @@ def build_event_lists(spark: SparkSession, data_dir: str, settings: Settings = D
     """Save each day's events as the CSV list from which the collectors work."""
     landing, warehouse = Inputs(spark, data_dir)["landing_files"], Warehouse(spark, settings.output)
     events, path = programme.read_event_lists(landing), warehouse.path("event_lists")
+    days = landing.where("feed = 'programme'").select("feed_day").distinct()
+    outdated = look_up(read_files(spark, path, "csv", events.schema), days, "feed_day", "left_semi")
     concurrently(
         spark,
-        lambda: write_files(events, path, "csv", ["feed_day"], ["file_id", "event_no"]),
+        lambda: write_files(events, path, "csv", ["feed_day"], ["file_id", "event_no"], superseded=outdated),
         lambda: warehouse.append_new(landed.UNREADABLE, unreadable_files(landing, "programme")),
     )
     return read_files(spark, path, "csv", events.schema).selectExpr(*events.columns)
@@ -103,28 +99,34 @@ def load_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def load_payouts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every final rate of the payout files under a generated key."""
     landing, warehouse = Inputs(spark, data_dir)["landing_files"], Warehouse(spark, settings.output)
-    keyed = event_files.read_payouts(landing).withColumn(
-        "payout_id", next_key(warehouse.read(landed.PAYOUTS), "payout_id", landed.RECORD)
-    )
-    return landed.store(landed.PAYOUTS, keyed, unreadable_files(landing, "payouts"), warehouse).drop("payout_id")
+    payout_id = next_key(warehouse.read(landed.PAYOUTS), "payout_id", landed.RECORD)
+    with landed.new_files(landing, "payouts", landed.PAYOUTS, warehouse) as files:
+        keyed = event_files.read_payouts(files).withColumn("payout_id", payout_id)
+        return landed.store(landed.PAYOUTS, keyed, unreadable_files(files, "payouts"), warehouse).drop("payout_id")
 
 
 def load_amount_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the captured amounts of all operation types, setting aside records whose combination is unusable."""
+    """Store the amounts of the new capture files, setting aside records whose combination is unusable."""
     landing, warehouse = Inputs(spark, data_dir)["landing_files"], Warehouse(spark, settings.output)
-    records = stage(captures.read_amount_records(landing).drop("combinaison", "update_ms", "offset_ms"))
-    malformed = landed.UNREADABLE.check(records.where("reason IS NOT NULL"))
-    unreadable = unreadable_files(landing, "amounts").unionByName(malformed)
-    return landed.store(landed.AMOUNTS, records.where("reason IS NULL"), unreadable, warehouse)
+    with landed.new_files(landing, "amounts", landed.AMOUNTS, warehouse) as files:
+        records = stage(captures.read_amount_records(files).drop("combinaison", "update_ms", "offset_ms"))
+        malformed = landed.UNREADABLE.check(records.where("reason IS NOT NULL"))
+        unreadable = unreadable_files(files, "amounts").unionByName(malformed)
+        return landed.store(landed.AMOUNTS, records.where("reason IS NULL"), unreadable, warehouse)
 
 
 def load_rate_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the captured rates, on the same local clock as the day's amounts."""
+    """Store the rates of the new capture files, on the same local clock as the day's amounts."""
     landing, warehouse = Inputs(spark, data_dir)["landing_files"], Warehouse(spark, settings.output)
-    return landed.store(landed.RATES, captures.read_rate_ticks(landing), unreadable_files(landing, "rates"), warehouse)
+    with landed.new_files(landing, "amounts", landed.CLOCKS, warehouse) as files:
+        warehouse.append_new(landed.CLOCKS, captures.read_clocks(files))
+    with landed.new_files(landing, "rates", landed.RATES, warehouse) as files:
+        ticks = captures.read_rate_ticks(files, warehouse.read(landed.CLOCKS))
+        return landed.store(landed.RATES, ticks, unreadable_files(files, "rates"), warehouse)
 
 
 def load_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store one open-or-closed reading for each status file."""
+    """Store one open-or-closed reading for each new status file."""
     landing, warehouse = Inputs(spark, data_dir)["landing_files"], Warehouse(spark, settings.output)
-    return landed.store(landed.FLAGS, captures.read_flags(landing), unreadable_files(landing, "flags"), warehouse)
+    with landed.new_files(landing, "flags", landed.FLAGS, warehouse) as files:
+        return landed.store(landed.FLAGS, captures.read_flags(files), unreadable_files(files, "flags"), warehouse)

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmend.plans import observed, quality, reconcile
+from tickmend.plans import observed, panels, quality, reconcile
 from tickmend.plans.feeds import Feeds
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sources.tables import Inputs
 
 
-def _event_figures(feeds: Feeds, settings: Settings) -> DataFrame:
-    return quality.figures_by_event(reconcile.pool_figures(reconcile.audited_snapshots(feeds, settings)))
+def _raw_and_figures(feeds: Feeds, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    raw = panels.raw_snapshots(feeds.amounts, feeds.rates)
+    return raw, quality.figures_by_event(reconcile.pool_figures(reconcile.audited_snapshots(feeds, raw, settings)))
 
 
 def close_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,7 +28,8 @@ def roster_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def snapshot_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell how densely each event was polled, overall and on the way to its close."""
     feeds = Feeds.read(Inputs(spark, data_dir))
-    return quality.coverage(quality.closing_times(feeds.schedule, feeds.flags), feeds.amounts, feeds.rates)
+    times = quality.snapshot_times(feeds.amounts, feeds.rates)
+    return quality.coverage(quality.closing_times(feeds.schedule, feeds.flags), times)
 
 
 def snapshot_timeline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,13 +47,13 @@ def inactive_tick_counts(spark: SparkSession, data_dir: str, settings: Settings
 def event_quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gather in one row per reconciled event everything needed to tell whether its series can be trusted."""
     feeds = Feeds.read(Inputs(spark, data_dir))
-    return quality.report(feeds, _event_figures(feeds, settings))
+    return quality.report(feeds, *_raw_and_figures(feeds, settings))
 
 
 def daily_quality_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Roll the events' quality up to days, and point at each day's worst capture."""
     feeds = Feeds.read(Inputs(spark, data_dir))
-    return quality.daily_summary(feeds, _event_figures(feeds, settings))
+    return quality.daily_summary(feeds, *_raw_and_figures(feeds, settings))
 
 
 def approx_daily_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,13 +4,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmend.plans import panels, quality, reconcile, series_store
+from tickmend.plans import panels, progress, quality, reconcile, series_store
 from tickmend.plans.feeds import Feeds
-from tickmend.session import stage
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
 
+MERGED_LATE_TICKS = progress.event_ledger("merged_late_ticks")
+
 
 def clean_amount_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick the best tick of each pool, snapshot and member, and give its share of the reported total."""
@@ -52,7 +53,8 @@ def reconcile_pool_a(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def reconciliation_error(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each completed series with the totals that the feed reported, and count its repairs."""
-    audited = reconcile.audited_snapshots(Feeds.read(Inputs(spark, data_dir)), settings)
+    feeds = Feeds.read(Inputs(spark, data_dir))
+    audited = reconcile.audited_snapshots(feeds, panels.raw_snapshots(feeds.amounts, feeds.rates), settings)
     return reconcile.pool_figures(audited).selectExpr(*reconcile.POOL, *quality.POOL_FIGURES)
 
 
@@ -69,7 +71,7 @@ def repair_dips_backward(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def merge_late_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reconcile the events that received late ticks again, and list the stored estimates that this changes.
+    """Reconcile the events that have received late ticks since the last run, and list the estimates that change.
 
     A store that does not exist yet is first filled from the ticks that came in time.
     """
@@ -79,5 +81,8 @@ def merge_late_ticks(spark: SparkSession, data_dir: str, settings: Settings = DE
     if warehouse.read(table).isEmpty():
         in_time = replace(feeds, amounts=feeds.amounts.where(f"NOT {late}"), rates=feeds.rates.where(f"NOT {late}"))
         warehouse.replace_partitions(table, series_store.pool_b_by_day(in_time, settings))
-    touched = feeds.amounts.where(late).select("event_id").union(feeds.rates.where(late).select("event_id"))
-    return series_store.merge_pool_b(feeds.only(stage(touched.distinct())), warehouse, settings)
+    late_ticks = progress.checksums("event_id", feeds.amounts.where(late), feeds.rates.where(late))
+    due = progress.pending(MERGED_LATE_TICKS, late_ticks, warehouse)
+    changes = series_store.merge_pool_b(feeds, due.select("event_id"), warehouse, settings)
+    progress.record(MERGED_LATE_TICKS, due, warehouse)
+    return changes

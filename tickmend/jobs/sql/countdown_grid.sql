@@ -1,13 +1,6 @@
--- uses: close_times
-WITH RECURSIVE points(n, t) AS (
-    SELECT 1, 30::DOUBLE
-    UNION ALL
-    SELECT n + 1, t + (140 * t / 10500 + 10) FROM points WHERE n < 300
-), labels AS (
-    SELECT list(DISTINCT floor(t)::INT ORDER BY floor(t)::INT) AS seconds FROM points WHERE t < 10500
-)
+-- uses: close_times, countdown_labels
 SELECT event_id, (row_number() OVER (PARTITION BY event_id ORDER BY seconds_before))::INT AS step_no, seconds_before,
        date_trunc('second', last_open_time) - to_seconds(seconds_before) AS grid_time
 FROM (
-    SELECT *, unnest((SELECT seconds FROM labels)) AS seconds_before
+    SELECT *, unnest((SELECT seconds FROM countdown_labels)) AS seconds_before
     FROM close_times WHERE last_open_time IS NOT NULL)

@@ -1,12 +1,16 @@
-"""Attention over a subject's earlier events: which of them say most about its next result.
+"""Attention over a subject's whole history: which earlier events say most about its next result.
 
 A result is scored from 1 (won) down to 0 (last, or none). The next score is predicted as
-`intercept + slope * sum(attention * earlier score)`, where attention is a softmax over weighted traits of
-the earlier events. Training is Gauss-Newton: each step is one distributed pass that sums a small matrix.
+`intercept + slope * sum(attention * earlier score)`, where attention is a softmax over an earlier event's age
+band and traits. Events that agree in all of those get the same attention, so a history of any length reduces to
+a count and a sum for each such *cell*, and those are differences of running sums. Training is Gauss-Newton: each
+step is one distributed pass that sums a small matrix.
 """
 
 import sys
 from collections.abc import Iterator
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +18,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.functions.arrays import array_sum
 from tickmend.functions.feed import is_active
 from tickmend.models.store import ModelRun
 from tickmend.operators.frames import look_up
-from tickmend.operators.series import Lane, by_lane, several_before
+from tickmend.operators.series import Lane, by_lane, sum_strictly_before
 from tickmend.session import stage
 from tickmend.settings import Settings
 from tickmend.sinks.warehouse import Table, Warehouse
@@ -26,133 +29,149 @@ from tickmend.sinks.warehouse import Table, Warehouse
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How many earlier events the model attends to.
-MEMORY = 6
-TRAITS = {
-    "events_ago": "position",
-    "log_days_ago": "ln(1 + greatest(datediff(feed_day, earlier.feed_day), 0))",
-    "same_category": "int((category_code = earlier.category_code) IS TRUE)",
-    "same_location": "int((location_name = earlier.location_name) IS TRUE)",
-    "log_field_size": "ln(earlier.n_entrants)",
-}
-PARAMETERS = ["intercept", "slope", *TRAITS]
+# The ages in days above which the bands begin. The last band has no end.
+AGES = (0, 7, 14, 28, 56)
+TRAITS = ("same_category", "same_location", "large_field")
+PARAMETERS = ["intercept", "slope", *TRAITS, *(f"over_{days}_days" for days in AGES[1:])]
 WEIGHTS = Table("attention_weights", "version string, parameter string, weight double", ["parameter"], ["version"])
 ATTENTION = Table(
     "history_attention",
-    """subject_name string, event_id bigint, events_ago int, earlier_event_id bigint, earlier_score double,
-    attention double, expected_score double, feed_day date""",
-    ["event_id", "subject_name", "events_ago"],
+    """subject_name string, event_id bigint, feed_day date, over_days int, same_category boolean, same_location boolean,
+    large_field boolean, n_events bigint, mean_score double, attention double, expected_score double""",
+    ["event_id", "subject_name", "over_days", *TRAITS],
 )
 
+_LARGE_FIELD = 11
+# Each cell's traits and age band, and which of the attention parameters apply to it.
+_CELLS = np.array(list(product((0, 1), (0, 1), range(len(AGES)), (0, 1))))[:, [0, 1, 3, 2]]
+_DESIGN = np.column_stack([_CELLS[:, :3], _CELLS[:, 3:] == np.arange(1, len(AGES))]).astype(float)
 # Without any history the model expects a middling score, half explained by the plain mean of earlier ones.
-_PRIOR = np.array([0.25, 0.5, *[0.0] * len(TRAITS)])
+_PRIOR = np.array([0.25, 0.5, *[0.0] * _DESIGN.shape[1]])
 _RIDGE = 1.0
-_MAX_STEPS = 10
+_TOLERANCE = 0.01
+_MAX_PASSES = 200
 
 
 def _histories(roster: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Each appearance of a subject that has decided earlier ones, with those events' ids, scores and traits."""
+    """Each appearance of a subject that has decided earlier ones, with the running `sums` that `_cells` reads.
+
+    The sums run over all of the subject's events, and over those of the same category, location, or both. An
+    appearance reads each of those four series at its own start and at the beginning of every older band.
+    """
     entrants = roster.where(is_active())
     fields = entrants.groupBy("event_id").agg(
         F.expr("count(*) AS n_entrants"), F.expr("bool_or(result_order <=> 1) AS decided")
     )
     score = "CASE WHEN decided THEN coalesce(greatest(1 - (place - 1) / greatest(n_entrants - 1, 1), 0), 0) END"
-    described = ["event_id", "feed_day", "start_time", "category_code", "location_name", "n_entrants"]
-    appearances = stage(
+    # A null trait matches no other event.
+    category, location = (f"coalesce('=' || {trait}, string(event_id))" for trait in ("category_code", "location_name"))
+    scopes = f"array(('', ''), ('', {location}), ({category}, ''), ({category}, {location}))"
+    readings = stage(
         entrants.where("subject_name != ''")
         .groupBy("subject_name", "event_id")
         .agg(F.expr("min(result_order) FILTER (WHERE result_order > 0) AS place"))
         .transform(look_up, schedule.where("start_time IS NOT NULL").join(fields, "event_id"), "event_id")
-        .selectExpr("subject_name", *described, f"{score} AS score")
+        .selectExpr("*", f"{score} AS score", f"posexplode({scopes}) AS (scope_no, scope)")
+        .selectExpr("*", f"explode(array{AGES}) AS days", f"int(n_entrants >= {_LARGE_FIELD}) AS large")
+        .selectExpr("*", "start_time - days * INTERVAL 1 DAY AS at", "int(days = 0 AND decided) AS n")
+        .selectExpr("subject_name", "event_id", "feed_day", "score", "scope_no", "scope", "days", "at", "n", "large")
     )
+    addends = ("n", "n * coalesce(score, 0)", "n * large", "n * large * coalesce(score, 0)")
+    running = {f"sum_{index}": sum_strictly_before(f"double({addend})") for index, addend in enumerate(addends)}
 
-    def look_back(rows: DataFrame, lane: Lane) -> DataFrame:
-        recent = several_before(f"array(struct({', '.join(described)}, score))", MEMORY)
-        return lane.series(["subject_name"], "start_time", "event_id").scan(rows, {"recent": recent})
+    def add_up(rows: DataFrame, lane: Lane) -> DataFrame:
+        return lane.series(["subject_name", "scope"], "at").scan(rows, running)
 
-    traits = ", ".join(f"double({trait})" for trait in TRAITS.values())
+    ordered = f"sort_array(collect_list(struct(scope_no, days, array({', '.join(running)}) AS sums)))"
     return (
-        by_lane(appearances, ["subject_name"], look_back)
-        .selectExpr("*", "filter(recent, one -> one.start_time < start_time AND one.score IS NOT NULL) AS memory")
-        .where("size(memory) > 0")
-        .selectExpr(
-            "subject_name",
-            "event_id",
-            "feed_day",
-            "score",
-            "memory.event_id AS earlier_events",
-            "memory.score AS earlier_scores",
-            f"transform(memory, (earlier, position) -> array({traits})) AS traits",
-        )
+        by_lane(readings, ["subject_name"], add_up)
+        .groupBy("subject_name", "event_id", "feed_day", "score")
+        .agg(F.expr(f"flatten({ordered}.sums) AS sums"))
+        .where("sums[0] > 0")
     )
 
 
-def _moments(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
-    """J'J and J'r of one batch side by side, for the predictions' Jacobian J and residuals r."""
-    sizes = batch["earlier_scores"].value_lengths().to_numpy()
-    starts = sizes.cumsum() - sizes
-    scores = batch["earlier_scores"].flatten().to_numpy()
-    traits = batch["traits"].flatten().flatten().to_numpy().reshape(scores.size, -1)
-    logits = traits @ weights[2:]
-    attention = np.exp(logits - np.repeat(np.maximum.reduceat(logits, starts), sizes))
-    attention /= np.repeat(np.add.reduceat(attention, starts), sizes)
-    attended = np.add.reduceat(attention * scores, starts)
-    pull = np.add.reduceat((attention * (scores - np.repeat(attended, sizes)))[:, None] * traits, starts)
-    jacobian = np.column_stack([np.ones(sizes.size), attended, weights[1] * pull])
-    residuals = batch["score"].to_numpy() - weights[0] - weights[1] * attended
-    return jacobian.T @ np.column_stack([jacobian, residuals])
+def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The number of earlier events and the sum of their scores, for each appearance (row) and cell (column)."""
+    sums = batch["sums"].flatten().to_numpy().reshape(-1, 2, 2, len(AGES), 2, 2)
+    for axis in range(1, 5):
+        sums = -np.diff(sums, axis=axis, append=0)
+    return tuple(sums.reshape(batch.num_rows, len(_CELLS), 2).transpose(2, 0, 1))
 
 
-def _step(training: DataFrame, weights: np.ndarray) -> np.ndarray:
-    size = weights.size
+def _attention(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The attention that a single event of each cell gets."""
+    odds = np.exp(_DESIGN @ weights[2:])
+    return odds / (counts @ odds)[:, None]
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((_moments(batch, weights) for batch in batches), np.zeros((size, size + 1)))
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    moments = np.zeros((size, size + 1))
-    sums = training.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").sum("value")
-    for cell, value in sums.collect():
-        moments.flat[cell] = value
-    return np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(size), moments[:, -1] - _RIDGE * (weights - _PRIOR))
+def _moments(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The cells of M'M, where M is the predictions' Jacobian with the residuals as one more column."""
+    total = np.zeros((weights.size + 1, weights.size + 1))
+    for batch in batches:
+        counts, scores = _cells(batch)
+        attention = _attention(counts, weights)
+        attended = (attention * scores).sum(axis=1)
+        pull = (attention * (scores - counts * attended[:, None])) @ _DESIGN
+        residuals = batch["score"].to_numpy() - weights[0] - weights[1] * attended
+        columns = np.column_stack([np.ones(batch.num_rows), attended, weights[1] * pull, residuals])
+        total += columns.T @ columns
+    yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
 
 def _fit(training: DataFrame) -> np.ndarray:
-    weights = _PRIOR
-    for _ in range(_MAX_STEPS):
-        step = _step(training, weights)
-        weights = weights + step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 0.01:
-            break
-    return weights
+    """Minimise the penalised squared error, halving any step that does not lower it."""
+    weights, step, lowest = _PRIOR, np.zeros_like(_PRIOR), np.inf
+    for _ in range(_MAX_PASSES):
+        trial, moments = weights + step, np.zeros((weights.size + 1, weights.size + 1))
+        sums = training.mapInArrow(partial(_moments, weights=trial), "cell bigint, value double")
+        for cell, value in sums.groupBy("cell").sum("value").collect():
+            moments.flat[cell] = value
+        loss = moments[-1, -1] + _RIDGE * ((trial - _PRIOR) ** 2).sum()
+        if loss <= lowest:
+            weights, lowest = trial, loss
+            curvature = moments[:-1, :-1] + _RIDGE * np.eye(weights.size)
+            step = np.linalg.solve(curvature, moments[:-1, -1] - _RIDGE * (weights - _PRIOR))
+            step /= max(1.0, np.abs(step).max())
+        else:
+            step /= 2
+        if np.abs(step).max() < _TOLERANCE:
+            return weights + step
+    raise ArithmeticError(f"The attention weights have not converged after {_MAX_PASSES} passes.")
+
+
+def _explain(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row of `ATTENTION`, with the true and the naive score, per appearance and cell that holds events."""
+    for batch in batches:
+        counts, scores = _cells(batch)
+        attention = _attention(counts, weights)
+        row, cell = filled = np.nonzero(counts)
+        columns = {
+            **{name: batch[name].take(row) for name in ("subject_name", "event_id", "feed_day")},
+            "over_days": np.array(AGES, np.int32)[_CELLS[cell, 3]],
+            **{trait: _CELLS[cell, index] == 1 for index, trait in enumerate(TRAITS)},
+            "n_events": counts[filled].astype(np.int64),
+            "mean_score": np.clip(scores[filled] / counts[filled], 0, 1),
+            "attention": (attention * counts)[filled],
+            "expected_score": (weights[0] + weights[1] * (attention * scores).sum(axis=1))[row],
+            "score": batch["score"].take(row),
+            "plain_mean": (scores.sum(axis=1) / counts.sum(axis=1))[row],
+        }
+        yield pa.record_batch(columns)
 
 
 def learn(roster: DataFrame, schedule: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Store the traits' weights, and for each later appearance the attention that each earlier event gets."""
+    """Store the weights by trait and age, and for each later appearance the attention that each cell gets."""
     run, histories = ModelRun("history_attention", warehouse), stage(_histories(roster, schedule))
     is_past = F.col("feed_day") < settings.train_before
-    fitted = _fit(histories.where(is_past).select("score", "earlier_scores", "traits").dropna())
-    cells = ", ".join(f"'{name}', {weight}D" for name, weight in zip(PARAMETERS, fitted))
-    weights = warehouse.spark.sql(f"SELECT stack({fitted.size}, {cells}) AS (parameter, weight)")
+    fitted = _fit(histories.where(is_past).select("score", "sums").dropna())
+    weights = warehouse.spark.createDataFrame(pa.table({"parameter": PARAMETERS, "weight": fitted}))
     warehouse.append(WEIGHTS, weights.withColumn("version", F.lit(run.version)))
 
     saved = dict(warehouse.read(WEIGHTS).where(F.col("version") == run.version).drop("version").collect())
-    logit = " + ".join(f"{saved[name]}D * one[{index}]" for index, name in enumerate(TRAITS))
-    attended = array_sum("zip_with(odds, earlier_scores, (odd, score) -> odd * score)")
-    scored = (
-        histories.where(~is_past)
-        .selectExpr("*", f"transform(traits, one -> exp({logit})) AS odds")
-        .selectExpr("*", f"{array_sum('odds')} AS all_odds")
-        .selectExpr("*", f"{saved['intercept']}D + {saved['slope']}D * {attended} / all_odds AS expected_score")
-    )
-    plain_mean = f"{array_sum('earlier_scores')} / size(earlier_scores)"
-    errors = ("pow(expected_score - score, 2)", f"pow({plain_mean} - score, 2)")
-    run.report(scored.where("score IS NOT NULL"), squared_error=errors)
-    attention = scored.selectExpr("*", "posexplode(earlier_events) AS (position, earlier_event_id)").selectExpr(
-        "*",
-        "position + 1 AS events_ago",
-        "earlier_scores[position] AS earlier_score",
-        "odds[position] / all_odds AS attention",
-    )
-    warehouse.replace_all(ATTENTION, attention)
+    explain = partial(_explain, weights=np.array([saved[name] for name in PARAMETERS]))
+    cells = stage(histories.where(~is_past).mapInArrow(explain, f"{ATTENTION.ddl}, score double, plain_mean double"))
+    held_out = cells.where("score IS NOT NULL").dropDuplicates(["subject_name", "event_id"])
+    run.report(held_out, squared_error=("pow(expected_score - score, 2)", "pow(plain_mean - score, 2)"))
+    warehouse.replace_all(ATTENTION, cells)
     return warehouse.read(ATTENTION).drop("feed_day")

@@ -3,12 +3,12 @@
 No feature reads a result, so the scores of later events depend on earlier results only through training.
 """
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.functions.feed import is_active
 from tickmend.models.store import ModelRun, examples, with_features
 from tickmend.operators.frames import look_up
 from tickmend.plans.features import standing
@@ -34,45 +34,59 @@ _CLASS = """CASE WHEN result_order = 1 THEN 0 WHEN result_order IN (2, 3) THEN 1
 _OUTCOME_CLASSES = {"p_win": (0,), "p_top_three": (0, 1), "p_no_result": (3,)}
 
 
-def _entrants(roster: DataFrame, schedule: DataFrame, settings: Settings) -> DataFrame:
-    """The active entries of known events, with their features, their class and their event's number of winners."""
-    entrants = standing(roster, schedule, settings).where("is_active")
-    winners = roster.where(is_active()).groupBy("event_id").agg(F.expr("count_if(result_order = 1) AS n_winners"))
-    return stage(
-        look_up(entrants, winners, "event_id").selectExpr(
-            "entity_id",
-            "event_id",
-            "feed_day",
-            f"feed_day < DATE'{settings.train_before}' AS is_past",
-            "n_active",
-            "n_winners",
-            f"{_CLASS} AS class",
-            "ln(0.99 * quoted_share * n_quoted + 0.01) AS edge",
-            "ln(n_active / 10) AS field",
-            "tanh((peer_mean - mean_place) / 5) AS form",
-        )
+def entrants(entries: DataFrame, settings: Settings) -> DataFrame:
+    """The active entries of `standing`, with their class and what the features are made of."""
+    return entries.where("is_active").selectExpr(
+        "* EXCEPT (results, category_results)",
+        f"feed_day < DATE'{settings.train_before}' AS is_past",
+        f"{_CLASS} AS class",
+        "ln(0.99 * quoted_share * n_quoted + 0.01) AS edge",
+        "ln(n_active / 10) AS field",
+        "tanh((peer_mean - mean_place) / 5) AS form",
     )
 
 
-def _score(entrants: DataFrame, label: str, n_classes: int, run: ModelRun) -> DataFrame:
-    """Fit on the decided past events, and give the later entrants their classes' probabilities as `p`."""
-    training = examples(entrants.where("is_past AND n_winners > 0"), FEATURES, label, n_classes)
-    model = run.fit(LogisticRegression(regParam=0.003, tol=1e-5), training)
-    later = with_features(entrants.where("NOT is_past"), FEATURES)
-    return model.transform(later).withColumn("p", vector_to_array("probability"))
+def staged_entrants(roster: DataFrame, schedule: DataFrame, settings: Settings) -> DataFrame:
+    """The `entrants` of known events, reduced to what training and scoring read."""
+    columns = ["entity_id", "event_id", "feed_day", "is_past", "n_active", "n_winners", "class"]
+    return stage(entrants(standing(roster, schedule, settings), settings).select(*columns, "edge", "field", "form"))
 
 
-def win_probabilities(roster: DataFrame, schedule: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Store each later entrant's probability of winning; those of one event add up to one."""
-    run, entrants = ModelRun("win_probability", warehouse), _entrants(roster, schedule, settings)
-    scored = _score(entrants, "class = 0", 2, run).withColumn("chance", F.expr("greatest(p[1], 1e-9)"))
+def _fit(rows: DataFrame, label: str, n_classes: int, run: ModelRun) -> Model:
+    training = examples(rows.where("is_past AND n_winners > 0"), FEATURES, label, n_classes)
+    return run.fit(LogisticRegression(regParam=0.003, tol=1e-5), training)
+
+
+def _with_classes(rows: DataFrame, model: Model) -> DataFrame:
+    """Add the classes' probabilities as `p`."""
+    scored = model.transform(with_features(rows, FEATURES))
+    return scored.select(*rows.columns, vector_to_array("probability").alias("p"))
+
+
+def fit_win_model(rows: DataFrame, run: ModelRun) -> Model:
+    """Fit on the `entrants` of decided past events, and return the saved copy."""
+    return _fit(rows, "class = 0", 2, run)
+
+
+def with_win_probability(rows: DataFrame, model: Model) -> DataFrame:
+    """Add to the `entrants` of whole events a positive `win_probability`; those of one event add up to one."""
+    scored = _with_classes(rows, model).withColumn("chance", F.expr("greatest(p[1], 1e-9)"))
     totals = scored.groupBy("event_id").agg(F.expr("sum(chance) AS total"))
-    normalised = look_up(scored, totals, "event_id").selectExpr("*", "chance / total AS win_probability")
-    warehouse.replace_all(WIN_SCORES, normalised)
-    scores = warehouse.read(WIN_SCORES).drop("feed_day")
-    sole_winners = scores.join(entrants.where("class = 0 AND n_winners = 1"), "entity_id")
-    run.report(sole_winners, log_loss=("-ln(win_probability)", "ln(n_active)"))
-    return scores
+    return look_up(scored, totals, "event_id").selectExpr(*rows.columns, "chance / total AS win_probability")
+
+
+def report_loss(scored: DataFrame, run: ModelRun) -> None:
+    """Record the loss over the scored events that have a single winner, beside that of equal chances."""
+    run.report(scored.where("class = 0 AND n_winners = 1"), log_loss=("-ln(win_probability)", "ln(n_active)"))
+
+
+def win_probabilities(roster: DataFrame, schedule: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Store each later entrant's probability of winning."""
+    run, rows = ModelRun("win_probability", warehouse), staged_entrants(roster, schedule, settings)
+    scored = stage(with_win_probability(rows.where("NOT is_past"), fit_win_model(rows, run)))
+    warehouse.replace_all(WIN_SCORES, scored)
+    report_loss(scored, run)
+    return warehouse.read(WIN_SCORES).drop("feed_day")
 
 
 def outcome_probabilities(
@@ -82,18 +96,19 @@ def outcome_probabilities(
 
     They are sums over the classes of one model, so they never contradict each other.
     """
-    run, entrants = ModelRun("member_outcomes", warehouse), _entrants(roster, schedule, settings)
+    run, rows = ModelRun("member_outcomes", warehouse), staged_entrants(roster, schedule, settings)
     sums = {name: " + ".join(f"p[{index}]" for index in classes) for name, classes in _OUTCOME_CLASSES.items()}
-    scored = _score(entrants, "class", 4, run).selectExpr("*", *(f"least({sums[name]}, 1D) AS {name}" for name in sums))
+    classes = _with_classes(rows.where("NOT is_past"), _fit(rows, "class", 4, run))
+    scored = classes.selectExpr("*", *(f"least({sums[name]}, 1D) AS {name}" for name in sums))
     warehouse.replace_all(OUTCOME_SCORES, scored)
     scores = warehouse.read(OUTCOME_SCORES).drop("feed_day")
 
     happened = {name: f"int(class IN ({', '.join(map(str, classes))}))" for name, classes in _OUTCOME_CLASSES.items()}
-    training = entrants.where("is_past AND n_winners > 0")
+    training = rows.where("is_past AND n_winners > 0")
     usual = training.selectExpr(*(f"coalesce(avg({fact}), 0) AS {name}" for name, fact in happened.items())).first()
     errors = {
         f"squared_error_{name}": (f"pow({name} - {fact}, 2)", f"pow({usual[name]}D - {fact}, 2)")
         for name, fact in happened.items()
     }
-    run.report(scores.join(entrants.where("n_winners > 0"), "entity_id"), **errors)
+    run.report(scores.join(rows.where("n_winners > 0"), "entity_id"), **errors)
     return scores

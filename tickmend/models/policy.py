@@ -1,29 +1,31 @@
-"""Which member to pick, and when: fitted Q-iteration over each event's countdown.
+"""Which member to pick, and when: optimal stopping over each event's countdown to its scheduled start.
 
-At every step the policy picks one member, which ends the episode, or waits; waiting to the end earns 0.
-A pick earns its pool B payout less the stake. The reward is shaped by how the member's share moves
-afterwards, so a pick that the money later follows is worth more than one made after it has moved.
+At every step the policy picks one member, which ends the episode, or waits; waiting to the end earns 0. A pick
+earns its pool B payout less the stake. For learning, that is shaped by how the member's share moves afterwards,
+so a pick that the money later follows is worth more than one made after it has moved.
 
-A quoted rate is used only from the time at which it was made. Shares come from the resampled series, so
-each leans a little on the next poll.
+A regression values each pick from the ticks and quotes that were known at its step. The value of waiting comes
+from backward induction over how the best pick's value moved from step to step in the past events.
 """
 
-from pyspark.ml import Model
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.functions.feed import in_pools, is_active, member_numbers, rate_weight
-from tickmend.functions.numbers import finite
+from tickmend.functions.feed import is_active, rate_weight
 from tickmend.models.store import ModelRun, examples, with_features
-from tickmend.plans import countdown
+from tickmend.operators.frames import look_up
+from tickmend.plans.decisions import known_states, with_reward
 from tickmend.plans.feeds import Feeds
 from tickmend.plans.reconcile import MEMBER
 from tickmend.session import stage
 from tickmend.settings import Settings
 from tickmend.sinks.warehouse import Table, Warehouse
 
-STEPS = 6
 SHAPING = 0.25
 DECISIONS = Table(
     "policy_decisions",
@@ -31,76 +33,72 @@ DECISIONS = Table(
     feed_day date""",
     ["event_id", "seconds_before"],
 )
+# By how much waiting beats the best pick, for each step and grade of that pick's value.
+WAITING = Table(
+    "policy_waiting",
+    "version string, seconds_before int, grade int, gain double",
+    ["seconds_before", "grade"],
+    partition_by=["version"],
+)
 
 # `value` is the log of the quoted share over the present one, and `left` the part of the countdown still to come.
-PICK_FEATURES = ("value", "value * left", "momentum", "share", "left")
-WAIT_FEATURES = ("pick_value", "pick_value * left", "left")
+PICK_FEATURES = ("value", "value * left", "momentum", "share", "left", "int(known_share IS NULL)")
+# Pick values from -1 to 1 fall into this many grades; the outer ones are open-ended.
+_GRADES = 20
 _EPISODE = "OVER (PARTITION BY event_id ORDER BY seconds_before DESC)"
 
 
-def _regression() -> LinearRegression:
-    return LinearRegression(regParam=0.01, solver="normal")
-
-
-def _picks(feeds: Feeds, payouts: DataFrame, settings: Settings) -> DataFrame:
-    """Every possible pick with its features. `profit` and `reward` are null while the event has no winner."""
-    labels = settings.countdown.labels()
-    steps = labels[:: -(-len(labels) // STEPS)]
-    entries = (
-        feeds.roster.where(is_active())
-        .groupBy(*MEMBER)
-        .agg(
-            F.expr("bool_or(result_order <=> 1) AS won"),
-            F.max(rate_weight(F.col("metric_a_return_rate"))).alias("weight"),
-            F.expr("max(metric_a_time) AS quoted_at"),
-        )
-    )
-    rates = (
-        payouts.where(in_pools("B") & (finite(F.col("payout_rate")) > 0) & (F.size("combinaison") == 1))
-        .groupBy("event_id", F.get(member_numbers(F.col("combinaison")), 0).alias("num_service"))
-        .agg(F.expr("max(payout_rate) AS payout_rate"))
-    )
+def _picks(feeds: Feeds, payouts: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """Every active member at every step from its event's first known tick on, with the features of picking it."""
+    states = stage(known_states(feeds.amounts, feeds.schedule, feeds.roster, labels))
+    quote = F.struct(F.col("metric_a_time").alias("at"), rate_weight(F.col("metric_a_return_rate")).alias("weight"))
+    entrants = feeds.roster.where(is_active() & F.col("num_service").isNotNull())
+    made = "filter(quotes, quote -> quote.at <= start_time - seconds_before * INTERVAL 1 SECOND)"
     step = "OVER (PARTITION BY event_id, seconds_before)"
     member = "PARTITION BY event_id, num_service ORDER BY seconds_before"
     return (
-        countdown.shares(countdown.resampled_pool_b(feeds, steps, settings))
-        .where("share > 0 AND share <= 1")
-        .join(entries, MEMBER)
-        .join(rates, MEMBER, "left")
-        .join(feeds.schedule.select("event_id", "feed_day"), "event_id")
-        .join(countdown.anchors(feeds.schedule, feeds.flags), "event_id")
-        .withColumn("weight", F.expr("if(quoted_at <= anchor - seconds_before * INTERVAL 1 SECOND, weight, NULL)"))
+        states.select("event_id", "seconds_before")
+        .distinct()
+        .join(feeds.schedule.select("event_id", "feed_day", "start_time"), "event_id")
+        .join(entrants.groupBy(*MEMBER).agg(F.collect_set(quote).alias("quotes")), "event_id")
+        .join(states.select(*MEMBER, "seconds_before", "known_share"), [*MEMBER, "seconds_before"], "left")
+        .transform(with_reward, payouts)
+        .selectExpr("*", f"array_max({made}.weight) AS weight", "least(greatest(known_share, 0D), 1D) AS share")
         .selectExpr("*", "ln(share + 0.01) AS level")
         .selectExpr(
             *MEMBER,
             "feed_day",
             "seconds_before",
+            "known_share",
             "share",
-            f"seconds_before / {steps[-1]} AS left",
+            f"seconds_before / {labels[-1]} AS left",
             f"ln(try_divide(weight, sum(weight) {step}) + 0.01) - level AS value",
-            f"level - lead(level) OVER ({member}) AS momentum",
-            f"if(bool_or(won) {step}, if(won, coalesce(payout_rate, 1 / (share + 0.01)), 0) - 1, NULL) AS profit",
-            f"first(level) OVER ({member}) - level AS drift",
+            f"level - avg(level) OVER ({member} DESC) AS momentum",
+            "reward AS profit",
+            f"reward + {SHAPING} * (first(level) OVER ({member}) - level) AS reward",
         )
-        .selectExpr("*", f"profit + {SHAPING} * drift AS reward")
     )
 
 
-def _with_wait_value(states: DataFrame, wait_model: Model | None) -> DataFrame:
-    if wait_model is None:
-        return states.withColumn("wait_value", F.lit(0.0))
-    scored = wait_model.transform(with_features(states, WAIT_FEATURES))
-    return scored.selectExpr(*states.columns, "if(is_last, 0D, greatest(prediction, 0D)) AS wait_value")
-
-
-def _fit_waiting(states: DataFrame) -> Model:
-    """Each fit carries the value of the best later decision one step further back."""
-    model = None
-    for _ in range(STEPS - 1):
-        valued = _with_wait_value(states, model)
-        targets = valued.selectExpr("*", f"lead(greatest(pick_value, wait_value)) {_EPISODE} AS target")
-        model = _regression().fit(examples(targets.where("NOT is_last"), WAIT_FEATURES, "target"))
-    return model
+def _waiting_gains(states: DataFrame, labels: Sequence[int]) -> pa.Table:
+    """Backward induction on the moves between grades, of which there are at most `len(labels) * _GRADES ** 2`."""
+    moves = (
+        states.selectExpr("*", f"coalesce(lead(grade) {_EPISODE}, grade) AS next_grade")
+        .groupBy("seconds_before", "grade", "next_grade")
+        .agg(F.count("*"), F.sum("pick_value"))
+    )
+    # A faint prior of staying put at the grade's middle covers the states that never occurred.
+    counts = np.tile(1e-9 * np.eye(_GRADES), (len(labels), 1, 1))
+    sums = np.tile(1e-9 * ((2 * np.arange(_GRADES) + 1) / _GRADES - 1), (len(labels), 1))
+    for label, grade, next_grade, count, total in moves.collect():
+        counts[step := labels.index(label), grade, next_grade] += count
+        sums[step, grade] += total
+    gains, worth = np.empty_like(sums), np.zeros(_GRADES)
+    for step, visits in enumerate(counts.sum(axis=2)):
+        picking, waiting = sums[step] / visits, counts[step] @ worth / visits
+        gains[step], worth = waiting - picking, np.maximum(picking, waiting)
+    steps, grades = np.indices(gains.shape, np.int32).reshape(2, -1)
+    return pa.table({"seconds_before": np.array(labels, np.int32)[steps], "grade": grades, "gain": gains.ravel()})
 
 
 def learn(feeds: Feeds, payouts: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
@@ -108,24 +106,32 @@ def learn(feeds: Feeds, payouts: DataFrame, warehouse: Warehouse, settings: Sett
 
     The action is 'wait' or 'pick', and 'hold' once the pick has been made.
     """
-    run, picks = ModelRun("decision_policy", warehouse), stage(_picks(feeds, payouts, settings))
+    labels = settings.countdown.labels()
+    run, picks = ModelRun("decision_policy", warehouse), stage(_picks(feeds, payouts, labels))
     is_past = F.col("feed_day") < settings.train_before
     in_training = is_past & F.col("reward").isNotNull()
-    pick_model = run.fit(_regression(), examples(picks.where(in_training), PICK_FEATURES, "reward"), "pick")
+    regression = LinearRegression(regParam=0.01, solver="normal")
+    pick_model = run.fit(regression, examples(picks.where(in_training), PICK_FEATURES, "reward"))
+    grade = f"int(least(greatest(floor((pick_value + 1) / 2 * {_GRADES}), 0), {_GRADES - 1}))"
     states = stage(
         pick_model.transform(with_features(picks, PICK_FEATURES))
-        .groupBy("event_id", "feed_day", "seconds_before", "left")
+        .groupBy("event_id", "feed_day", "seconds_before")
         .agg(
-            F.expr("max(struct(prediction AS pick_value, num_service, profit, reward)) AS best"),
+            F.expr("max(struct(round(prediction, 9) AS pick_value, num_service, profit, reward)) AS best"),
             F.expr("max(struct(share, num_service, profit, reward)) AS favourite"),
         )
-        .selectExpr("*", "best.*", f"lead(seconds_before) {_EPISODE} IS NULL AS is_last")
-        .drop("best")
+        .selectExpr("* EXCEPT (best)", "best.*")
+        .selectExpr("*", f"{grade} AS grade")
     )
-    wait_model = run.saved(_fit_waiting(states.where(in_training)), "wait")
+    gains = warehouse.spark.createDataFrame(_waiting_gains(states.where(in_training), labels))
+    warehouse.append(WAITING, gains.withColumn("version", F.lit(run.version)))
+
+    saved = warehouse.read(WAITING).where(F.col("version") == run.version)
     action = f"CASE WHEN count_if(picks) {_EPISODE} > int(picks) THEN 'hold' WHEN picks THEN 'pick' ELSE 'wait' END"
-    decisions = (
-        _with_wait_value(states.where(~is_past), wait_model)
+    decisions = stage(
+        look_up(states.where(~is_past), saved, ["seconds_before", "grade"])
+        .selectExpr("*", "greatest(pick_value + round(gain, 9), 0D) AS later_value")
+        .selectExpr("*", f"if(seconds_before = {labels[0]}, 0D, later_value) AS wait_value")
         .selectExpr("*", "pick_value > wait_value AS picks")
         .selectExpr("*", f"{action} AS action")
     )

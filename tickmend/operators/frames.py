@@ -41,7 +41,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins against it disappear from the plan."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return spark.range(0).selectExpr(*columns).limit(0)
 
 

@@ -70,18 +70,6 @@ def last_before(value: str) -> Running:
     return Running(value, "lag({value}) IGNORE NULLS OVER ({window})", summary)
 
 
-def several_before(values: str, count: int) -> Running:
-    """The nearest `count` elements of the earlier rows' non-empty arrays `values`, nearest first."""
-    frame = f"OVER ({{window}} ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
-    newest_first = "sort_array(collect_list(struct({order} AS place, {value} AS items)), false).items"
-    return Running(
-        values,
-        f"slice(flatten(reverse(collect_list({{value}}) {frame})), 1, {count})",
-        f"slice(flatten({newest_first}), 1, {count})",
-        f"slice(concat({{inside}}, {{outside}}), 1, {count})",
-    )
-
-
 def first_after(value: str) -> Running:
     """The nearest later `value` that is not null."""
     summary = "min_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
@@ -179,14 +167,17 @@ def _key_row_limit(spark: SparkSession, total_rows: int) -> int:
     return int(spark.conf.get(MAX_KEY_ROWS, None) or min(max(fair_share, lowest), highest))
 
 
-def by_lane(rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Lane], DataFrame]) -> DataFrame:
+def by_lane(
+    rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Lane], DataFrame], weight: str = "1"
+) -> DataFrame:
     """Run `job`, which must treat each value of `keys` on its own, so that no task gets a long key whole.
 
-    `rows` is scanned more than once, at first for its keys alone; stage it if it is costly to compute.
+    `rows` is scanned more than once, at first for its keys alone; stage it if it is costly to compute. A row
+    that stands for several counts as the SQL expression `weight` says.
     """
     keys = list(keys)
     short = Lane(keys)
-    sizes = rows.groupBy(*keys).count()
+    sizes = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
     longest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
     limit = _key_row_limit(rows.sparkSession, total)
     if longest <= limit:

@@ -96,6 +96,7 @@ def standing(roster: DataFrame, schedule: DataFrame, settings: Settings = DEFAUL
             field_sum="sum(mean_place)",
             field_count="count(mean_place)",
             n_active="count_if(is_active)",
+            n_winners="count_if(is_active AND result_order = 1)",
             n_quoted="count(weight)",
             weights="sum(weight)",
         )

@@ -1,7 +1,12 @@
 """Landed files as typed tables, one per feed, that keep every record under its file and position."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickmend.plans import progress
 from tickmend.session import concurrently
 from tickmend.sinks.warehouse import Table, Warehouse
 
@@ -66,6 +71,22 @@ FLAGS = Table(
     "file_id bigint, feed_day date, num_session bigint, num_event int, polled_epoch_s bigint, available_flag boolean",
     ["file_id"],
 )
+CLOCKS = Table(
+    "landed_clocks", "feed_day date, file_id bigint, offset_ms bigint, update_ms bigint", ["file_id", "offset_ms"]
+)
+
+
+@contextmanager
+def new_files(landing: DataFrame, feed: str, table: Table, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """The files of `feed` that have not been read into `table` yet. They count as read once the block has succeeded."""
+    ledger = Table(f"{table.name}_files", "file_id bigint, feed_day date", ["file_id"], partition_by=())
+    files = landing.where(F.col("feed") == feed)
+    listed = progress.pending(ledger, files, warehouse)
+    if warehouse.holds(ledger):
+        days = [day for (day,) in listed.select("feed_day").distinct().collect()]
+        files = files.where(F.col("feed_day").isin(days)).join(listed, "file_id", "left_semi")
+    yield files
+    warehouse.append(ledger, listed)
 
 
 def store(table: Table, rows: DataFrame, unreadable: DataFrame, warehouse: Warehouse) -> DataFrame:

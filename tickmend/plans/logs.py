@@ -76,8 +76,8 @@ def failures_by_event(lines: DataFrame, schedule: DataFrame) -> DataFrame:
     return named.select(*match.values(), "event_id", "n_warnings", "n_errors", "first_at", "last_at")
 
 
-def alerts(lines: DataFrame, window_s: int, min_errors: int) -> DataFrame:
-    """The stages and tumbling windows with `min_errors` errors or any critical line. Works on a stream too."""
+def window_counts(lines: DataFrame, window_s: int) -> DataFrame:
+    """The lines, errors and critical lines of each stage and tumbling window."""
     return (
         entries(lines)
         .groupBy("log_stage", cut_time(F.col("logged_at"), window_s * SECOND).alias("window_start"))
@@ -86,5 +86,4 @@ def alerts(lines: DataFrame, window_s: int, min_errors: int) -> DataFrame:
             F.expr("count_if(level = 'ERROR') AS n_errors"),
             F.expr("count_if(level = 'CRITICAL') AS n_critical"),
         )
-        .where(f"n_errors >= {min_errors} OR n_critical > 0")
     )

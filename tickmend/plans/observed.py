@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.functions.feed import PAIR_TYPE, combination_text, in_pools, pool
+from tickmend.functions.feed import PAIR_TYPE, combination_text, in_pools
 from tickmend.operators.align import match_times
 from tickmend.operators.dips import lift_small_dips
 from tickmend.operators.frames import look_up
 from tickmend.operators.peel import peel_falls
 from tickmend.operators.series import Lane, by_lane, max_before
 from tickmend.plans.panels import HAS_ONE_MEMBER
+from tickmend.session import stage
 
 OPERATION = ["event_id", "typeoperation"]
 COMBINATION = [*OPERATION, "combination"]
@@ -18,12 +19,12 @@ COMBINATION = [*OPERATION, "combination"]
 def stale_snapshots(amounts: DataFrame) -> DataFrame:
     """Each snapshot's reported total, the peak before it, and whether it is `kept` for not lying below that."""
 
-    def mark(ticks: DataFrame, lane: Lane) -> DataFrame:
-        totals = ticks.groupBy(*OPERATION, "update_time").agg(F.expr("max(pool_total) AS pool_total"))
+    def mark(totals: DataFrame, lane: Lane) -> DataFrame:
         return lane.series(OPERATION, "update_time").scan(totals, {"earlier_peak": max_before("pool_total")})
 
     ticks = amounts.where("typeoperation IS NOT NULL AND update_time IS NOT NULL AND pool_total IS NOT NULL")
-    return by_lane(ticks, OPERATION, mark).selectExpr("*", "coalesce(pool_total >= earlier_peak, true) AS kept")
+    totals = stage(ticks.groupBy(*OPERATION, "update_time").agg(F.expr("max(pool_total) AS pool_total")))
+    return by_lane(totals, OPERATION, mark).selectExpr("*", "coalesce(pool_total >= earlier_peak, true) AS kept")
 
 
 def combination_ticks(amounts: DataFrame) -> DataFrame:
@@ -69,14 +70,12 @@ def peeled_snapshots(amounts: DataFrame) -> DataFrame:
 def matched_snapshots(amounts: DataFrame, tolerance_s: int) -> DataFrame:
     """For each pool A time, the number of pool B times within the tolerance, the earliest and the nearest."""
 
-    def match(ticks: DataFrame, lane: Lane) -> DataFrame:
-        times = ticks.groupBy("event_id", "update_time").agg(
-            F.expr("bool_or(pool = 'A') AS in_a"), F.expr("bool_or(pool = 'B') AS in_b")
-        )
+    def match(times: DataFrame, lane: Lane) -> DataFrame:
         return match_times(times, lane, "update_time", asks="in_a", offers="in_b", tolerance_s=tolerance_s)
 
     ticks = amounts.where(in_pools("B", "A")).where("update_time IS NOT NULL")
-    return by_lane(ticks.select("event_id", "update_time", pool().alias("pool")), ["event_id"], match)
+    found_in = F.bool_or(in_pools("A")).alias("in_a"), F.bool_or(in_pools("B")).alias("in_b")
+    return by_lane(stage(ticks.groupBy("event_id", "update_time").agg(*found_in)), ["event_id"], match)
 
 
 def top_pairs(amounts: DataFrame, count: int) -> DataFrame:

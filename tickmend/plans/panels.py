@@ -15,44 +15,77 @@ from tickmend.functions.feed import in_pools, is_active, pool, rate_weight, tick
 from tickmend.functions.numbers import finite
 from tickmend.operators.frames import compute_once, look_up, union_all, unpack
 from tickmend.operators.series import Lane, by_lane
+from tickmend.session import stage
 
 SNAPSHOT = ["event_id", "update_time"]
 OVER_SNAPSHOT = f"OVER (PARTITION BY {', '.join(SNAPSHOT)})"
 HAS_ONE_MEMBER = "size(combinaison) = 1 AND get(combinaison, 0) IS NOT NULL"
+_TICK = [*SNAPSHOT, "pool", "num_service", "collected_at", "pool_total"]
+_IS_USABLE = "update_time IS NOT NULL AND num_service IS NOT NULL"
+
+
+def _amount_rows(amounts: DataFrame, *pools: str) -> DataFrame:
+    member = F.expr("if(size(combinaison) = 1, get(combinaison, 0), NULL)")
+    labelled = amounts.where(in_pools(*pools)).withColumns({"pool": pool(), "num_service": member})
+    return labelled.selectExpr(*_TICK, "false AS is_rate", "amount", "typeoperation", "feed_day")
+
+
+def _rate_rows(rates: DataFrame) -> DataFrame:
+    labelled = rates.withColumns({"pool": F.lit("B"), "return_rate": finite(F.col("return_rate"))})
+    return labelled.selectExpr(*_TICK, "true AS is_rate", "return_rate")
 
 
 def member_amounts(amounts: DataFrame, *pools: str) -> DataFrame:
     """The amount ticks of `pools` that have a time and name a single member."""
-    usable = amounts.where(in_pools(*pools)).where(f"update_time IS NOT NULL AND {HAS_ONE_MEMBER}")
-    return usable.withColumns({"pool": pool(), "num_service": F.expr("get(combinaison, 0)")}).selectExpr(
-        *SNAPSHOT, "pool", "num_service", "false AS is_rate", "collected_at", "pool_total", "amount"
-    )
+    return _amount_rows(amounts, *pools).where(_IS_USABLE).drop("typeoperation", "feed_day")
 
 
 def member_rates(rates: DataFrame) -> DataFrame:
     """The rate ticks that have a time and a member, as rows of pool B. A non-finite rate is null."""
-    usable = rates.where("update_time IS NOT NULL AND num_service IS NOT NULL")
-    return usable.withColumn("return_rate", finite(F.col("return_rate"))).selectExpr(
-        *SNAPSHOT, "'B' AS pool", "num_service", "true AS is_rate", "collected_at", "pool_total", "return_rate"
-    )
+    return _rate_rows(rates).where(_IS_USABLE)
 
 
 def pool_ticks(amounts: DataFrame, rates: DataFrame, *pools: str) -> DataFrame:
     """The usable amount ticks of `pools` and the usable rate ticks, in one frame."""
-    return union_all([member_amounts(amounts, *pools), member_rates(rates)])
+    return union_all([_amount_rows(amounts, *pools), _rate_rows(rates)]).where(_IS_USABLE)
 
 
-def best_ticks(ticks: DataFrame) -> DataFrame:
-    """For each snapshot and member in one pool's `pool_ticks`, the best amount `tick` and the best rate `quote`.
+def by_snapshot(ticks: DataFrame) -> DataFrame:
+    """Reduce `pool_ticks` to one row per pool and snapshot.
 
-    Aggregating the union aligns both feeds like a full outer join, and combines repeats before any shuffle.
+    `listed` maps each member to its best amount and total and the weight of its best rate. Aggregating the union
+    aligns both feeds like a full outer join. `first_tick` and `feed_day` are those of the amounts.
     """
-    return ticks.groupBy(*SNAPSHOT, "num_service").agg(
-        F.expr(f"max(if(is_rate, NULL, {tick_rank('amount')})) AS tick"),
-        F.expr(f"max(if(is_rate, {tick_rank('return_rate')}, NULL)) AS quote"),
+    cell = "(num_service, struct(tick.amount, tick.pool_total, weight))"
+    return (
+        ticks.groupBy(*SNAPSHOT, "num_service", "pool")
+        .agg(
+            F.expr(f"max(if(is_rate, NULL, {tick_rank('amount')})) AS tick"),
+            F.expr(f"max(if(is_rate, {tick_rank('return_rate')}, NULL)) AS quote"),
+            F.expr("min(if(is_rate, NULL, struct(collected_at, typeoperation))) AS first_tick"),
+            F.expr("min(feed_day) AS feed_day"),
+        )
+        .withColumn("weight", rate_weight(F.col("quote.return_rate")))
+        .groupBy(*SNAPSHOT, "pool")
+        .agg(
+            F.expr(f"map_from_entries(collect_list({cell}) FILTER (WHERE {_IS_USABLE})) AS listed"),
+            F.expr("min_by(tick.pool_total, if(tick.pool_total IS NULL, NULL, num_service)) AS first_total"),
+            F.expr("count(tick) > 0 AS in_amounts"),
+            F.expr("count(quote) > 0 AS in_rates"),
+            F.expr("min(first_tick) AS first_tick"),
+            F.expr("min(feed_day) AS feed_day"),
+        )
     )
 
 
+def raw_snapshots(amounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Both pools `by_snapshot`, staged: all that reconciliation and its report need, from one pass over the ticks.
+
+    Ticks without a time or a single member count too, but are not `listed`.
+    """
+    return stage(by_snapshot(union_all([_amount_rows(amounts, "B", "A"), _rate_rows(rates)])))
+
+
 def clean_amounts(amounts: DataFrame) -> DataFrame:
     """The best tick per pool, snapshot and member, its share of the reported total, and how many competed."""
     return (
@@ -111,27 +144,18 @@ def active_fields(roster: DataFrame) -> DataFrame:
     )
 
 
-def panel(ticks: DataFrame, pool_name: str, fields: DataFrame, lane: Lane) -> DataFrame:
-    """One pool of a lane's `pool_ticks`, with `amounts`, `shares`, `implied` shares and `totals` per snapshot.
+def panel(snapshots: DataFrame, fields: DataFrame, lane: Lane) -> DataFrame:
+    """A lane's rows of `by_snapshot`, with `amounts`, `shares`, `implied` shares and `totals` for each.
 
     Absent members hold nulls and withdrawn or unknown ones have no place. A member without a total of its
     own takes that of the lowest member number that has one; totals never come from the rate feed.
     """
-    snapshots = (
-        best_ticks(ticks.where(f"pool = '{pool_name}'"))
-        .withColumn("weight", rate_weight(F.col("quote.return_rate")))
-        .selectExpr(*SNAPSHOT, "num_service", "tick.amount", "tick.pool_total", "weight")
-        .groupBy(*SNAPSHOT)
-        .agg(
-            F.expr("map_from_entries(collect_list((num_service, struct(amount, pool_total, weight)))) AS listed"),
-            F.expr("min_by(pool_total, if(pool_total IS NULL, NULL, num_service)) AS first_total"),
-        )
-    )
     return (
         compute_once(lane.join(snapshots, fields), cells=F.expr("transform(members, member -> listed[member])"))
         .transform(compute_once, weights=F.expr(array_sum("cells.weight")))
         .selectExpr(
             *SNAPSHOT,
+            "pool",
             "members",
             "entities",
             "cells.amount AS amounts",
@@ -147,10 +171,10 @@ def both_panels(amounts: DataFrame, rates: DataFrame, roster: DataFrame) -> Data
     fields = active_fields(roster)
 
     def lay_out(ticks: DataFrame, lane: Lane) -> DataFrame:
-        return union_all(panel(ticks, name, fields, lane).selectExpr("*", f"'{name}' AS pool") for name in "BA")
+        snapshots = lane.totals(by_snapshot(ticks), ["event_id"], n_of_b="count_if(pool = 'B' AND in_amounts)")
+        return panel(snapshots.where("pool = 'A' OR n_of_b > 0"), fields, lane)
 
-    with_pool_b = member_amounts(amounts, "B").select("event_id").distinct()
-    ticks = pool_ticks(amounts, look_up(rates, with_pool_b, "event_id", "left_semi"), "B", "A")
+    ticks = pool_ticks(amounts, rates, "B", "A")
     cells = {
         "num_service": "members",
         "amount": "amounts",

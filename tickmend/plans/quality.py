@@ -9,6 +9,7 @@ from tickmend.operators.frames import look_up
 from tickmend.operators.series import Lane, by_lane, last_before, sum_before
 from tickmend.plans.feeds import Feeds
 from tickmend.plans.panels import pool_ticks, roster_members
+from tickmend.session import stage
 
 # Coverage windows in seconds from the last open time: from (inclusive) and to (exclusive).
 COVERAGE_WINDOWS = {
@@ -26,6 +27,7 @@ POOL_FIGURES = [
     "non_monotone",
     "kept_snapshots",
 ]
+_HAS_BOTH_POOLS = "b_kept_snapshots > 0 AND a_kept_snapshots > 0"
 
 
 def closing_times(schedule: DataFrame, flags: DataFrame) -> DataFrame:
@@ -60,13 +62,11 @@ def roster_scores(schedule: DataFrame, roster: DataFrame) -> DataFrame:
     return schedule.select("event_id").join(counts, "event_id", "left").fillna(0)
 
 
-def _timed_ticks(amounts: DataFrame, rates: DataFrame) -> DataFrame:
+def snapshot_times(amounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each event's distinct times in pool B and the rate feed, which feeds have them, and their first collection."""
     columns = ["event_id", "update_time", "collected_at"]
     pool_b = amounts.where(in_pools("B")).selectExpr(*columns, "false AS is_rate")
-    return pool_b.unionByName(rates.selectExpr(*columns, "true AS is_rate")).where("update_time IS NOT NULL")
-
-
-def _snapshot_times(ticks: DataFrame) -> DataFrame:
+    ticks = pool_b.unionByName(rates.selectExpr(*columns, "true AS is_rate")).where("update_time IS NOT NULL")
     return ticks.groupBy("event_id", "update_time").agg(
         F.expr("bool_or(NOT is_rate) AS in_amounts"),
         F.expr("bool_or(is_rate) AS in_rates"),
@@ -75,13 +75,13 @@ def _snapshot_times(ticks: DataFrame) -> DataFrame:
 
 
 def timeline(amounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each event's raw snapshot times in pool B and the rate feed, numbered, with the gap to the previous one."""
+    """The `snapshot_times`, numbered within their event, with the gap to the previous one."""
 
-    def number(ticks: DataFrame, lane: Lane) -> DataFrame:
+    def number(times: DataFrame, lane: Lane) -> DataFrame:
         running = {"earlier": sum_before("1"), "previous": last_before("update_time")}
-        return lane.series(["event_id"], "update_time").scan(_snapshot_times(ticks), running)
+        return lane.series(["event_id"], "update_time").scan(times, running)
 
-    return by_lane(_timed_ticks(amounts, rates), ["event_id"], number).select(
+    return by_lane(stage(snapshot_times(amounts, rates)), ["event_id"], number).select(
         "event_id",
         "update_time",
         F.expr("earlier + 1 AS snapshot_no"),
@@ -92,15 +92,14 @@ def timeline(amounts: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def coverage(closings: DataFrame, amounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per event of `closing_times`, its raw snapshots per feed and in each window around the last open time."""
+def coverage(closings: DataFrame, times: DataFrame) -> DataFrame:
+    """Per event of `closing_times`, its `snapshot_times` per feed and in each window around the last open time."""
     windows = (
         F.expr(f"count_if(ahead >= INTERVAL {low} SECONDS AND ahead < INTERVAL {high} SECONDS) AS {name}")
         for name, (low, high) in COVERAGE_WINDOWS.items()
     )
     counts = (
-        _snapshot_times(_timed_ticks(amounts, rates))
-        .transform(look_up, closings, "event_id")
+        look_up(times, closings, "event_id")
         .selectExpr("*", "update_time - last_open_time AS ahead")
         .groupBy("event_id")
         .agg(
@@ -115,11 +114,13 @@ def coverage(closings: DataFrame, amounts: DataFrame, rates: DataFrame) -> DataF
 
 def inactive_counts(amounts: DataFrame, rates: DataFrame, roster: DataFrame) -> DataFrame:
     """Per event with pool B ticks, the feed rows that are lost because their member is withdrawn or unknown."""
+    cells = pool_ticks(amounts, rates, "B").groupBy("event_id", "num_service", "update_time")
+    return _count_inactive(cells.agg(F.expr("bool_or(NOT is_rate) AS in_amounts")), roster)
+
+
+def _count_inactive(cells: DataFrame, roster: DataFrame) -> DataFrame:
     return (
-        pool_ticks(amounts, rates, "B")
-        .groupBy("event_id", "num_service", "update_time")
-        .agg(F.expr("bool_or(NOT is_rate) AS in_amounts"))
-        .groupBy("event_id", "num_service")
+        cells.groupBy("event_id", "num_service")
         .agg(F.expr("bool_or(in_amounts) AS in_amounts"), F.expr("count(*) AS n_rows"))
         .join(roster_members(roster), ["event_id", "num_service"], "left")
         .groupBy("event_id")
@@ -135,16 +136,19 @@ def inactive_counts(amounts: DataFrame, rates: DataFrame, roster: DataFrame) ->
     )
 
 
-def _first_operation(amounts: DataFrame) -> DataFrame:
+def polled_events(raw: DataFrame) -> DataFrame:
+    """The events of `raw_snapshots` that have pool B amounts, with the first day and the first type of those."""
     return (
-        amounts.where(in_pools("B"))
-        .groupBy("event_id", "typeoperation")
-        .agg(F.expr("min(collected_at) AS first_seen"))
+        raw.where("pool = 'B' AND in_amounts")
         .groupBy("event_id")
-        .agg(F.expr("min(struct(first_seen, typeoperation)).typeoperation AS typeoperation"))
+        .agg(F.expr("min(feed_day) AS feed_day"), F.expr("min(first_tick).typeoperation AS typeoperation"))
     )
 
 
+def _pool_b_times(raw: DataFrame) -> DataFrame:
+    return raw.where("pool = 'B' AND update_time IS NOT NULL")
+
+
 def figures_by_event(figures: DataFrame) -> DataFrame:
     """`pool_figures` as one row per event, prefixed `b_` and `a_`; null for a pool without a series."""
     return figures.groupBy("event_id").agg(
@@ -157,19 +161,19 @@ def figures_by_event(figures: DataFrame) -> DataFrame:
     )
 
 
-def report(feeds: Feeds, event_figures: DataFrame) -> DataFrame:
+def report(feeds: Feeds, raw: DataFrame, event_figures: DataFrame) -> DataFrame:
     """One row per event of `figures_by_event` that has both pools.
 
-    Timing, roster and coverage describe the raw feeds; the pool figures describe the repaired series.
+    Timing, roster and coverage describe the `raw_snapshots`; the pool figures describe the repaired series.
     """
     closings = closing_times(feeds.schedule, feeds.flags)
-    rows = event_figures.where("b_kept_snapshots > 0 AND a_kept_snapshots > 0")
+    rows = event_figures.where(_HAS_BOTH_POOLS)
     for part in (
-        _first_operation(feeds.amounts),
+        polled_events(raw),
         closings,
         roster_scores(feeds.schedule, feeds.roster),
-        coverage(closings, feeds.amounts, feeds.rates),
-        inactive_counts(feeds.amounts, feeds.rates, feeds.roster),
+        coverage(closings, _pool_b_times(raw)),
+        _count_inactive(_pool_b_times(raw).withColumn("num_service", F.explode(F.map_keys("listed"))), feeds.roster),
     ):
         rows = rows.join(part, "event_id", "left")
     timing = ["typeoperation", "start_time", "real_start", "last_open_time", "first_b_time"]
@@ -179,9 +183,8 @@ def report(feeds: Feeds, event_figures: DataFrame) -> DataFrame:
     return rows.selectExpr("event_id", *timing, *roster, *captured, "inactive_rows", "inactive_members", *repairs)
 
 
-def outcomes(feeds: Feeds, event_figures: DataFrame) -> DataFrame:
+def outcomes(feeds: Feeds, raw: DataFrame, event_figures: DataFrame) -> DataFrame:
     """For each event polled in pool B, the first day of its ticks and 'reconciled' or the reason why not."""
-    polled = feeds.amounts.where(in_pools("B")).groupBy("event_id").agg(F.expr("min(feed_day) AS feed_day"))
     outcome = """CASE
         WHEN n_flags IS NULL THEN 'unknown_event'
         WHEN n_flags = 0 THEN 'no_flags'
@@ -190,16 +193,18 @@ def outcomes(feeds: Feeds, event_figures: DataFrame) -> DataFrame:
         WHEN a_kept_snapshots IS NULL THEN 'no_pool_a'
         ELSE 'reconciled' END"""
     return (
-        polled.join(closing_times(feeds.schedule, feeds.flags), "event_id", "left")
+        polled_events(raw)
+        .join(closing_times(feeds.schedule, feeds.flags), "event_id", "left")
         .join(event_figures, "event_id", "left")
         .selectExpr("event_id", "feed_day", f"{outcome} AS outcome")
     )
 
 
-def daily_summary(feeds: Feeds, event_figures: DataFrame) -> DataFrame:
+def daily_summary(feeds: Feeds, raw: DataFrame, event_figures: DataFrame) -> DataFrame:
     """Per scheduled day, how many polled events were reconciled, how well, and which lost the most snapshots."""
-    polled = feeds.amounts.where(in_pools("B")).selectExpr("event_id", "true AS polled").distinct()
-    reconciled = report(feeds, event_figures).selectExpr(
+    polled = polled_events(raw).selectExpr("event_id", "true AS polled")
+    covered = coverage(closing_times(feeds.schedule, feeds.flags), _pool_b_times(raw))
+    reconciled = covered.join(event_figures.where(_HAS_BOTH_POOLS), "event_id").selectExpr(
         "event_id",
         "b_dropped_snapshots + a_dropped_snapshots AS dropped",
         "b_kept_snapshots + a_kept_snapshots AS kept",

@@ -23,7 +23,7 @@ from tickmend.operators.frames import compute_once, unpack
 from tickmend.operators.peel import peel_falls
 from tickmend.operators.series import Lane, Series, by_lane, max_before
 from tickmend.plans.feeds import Feeds
-from tickmend.plans.panels import SNAPSHOT, active_fields, panel, pool_ticks
+from tickmend.plans.panels import SNAPSHOT, active_fields, by_snapshot, panel, pool_ticks
 from tickmend.plans.quality import closing_times
 from tickmend.session import stage
 from tickmend.settings import DEFAULTS, Settings
@@ -56,9 +56,9 @@ def _estimate(rows: DataFrame, stand_in: str, lane: Lane) -> DataFrame:
     return peaks.selectExpr(*_IMPUTED, "coalesce(total >= peak, true) AS kept")
 
 
-def _impute_b(ticks: DataFrame, fields: DataFrame, lane: Lane) -> DataFrame:
+def _impute_b(snapshots: DataFrame, fields: DataFrame, lane: Lane) -> DataFrame:
     """Snapshots that hold only rates help to fill their neighbours before they are dropped."""
-    guessed = panel(ticks, "B", fields, lane).selectExpr(
+    guessed = panel(snapshots.where("pool = 'B'"), fields, lane).selectExpr(
         *_FIELD,
         "shares",
         "totals",
@@ -75,9 +75,10 @@ def _impute_b(ticks: DataFrame, fields: DataFrame, lane: Lane) -> DataFrame:
     return _estimate(modelled, "model", lane)
 
 
-def _impute_a(ticks: DataFrame, fields: DataFrame, pool_b: DataFrame, lane: Lane, settings: Settings) -> DataFrame:
+def _impute_a(snapshots: DataFrame, fields: DataFrame, pool_b: DataFrame, lane: Lane, settings: Settings) -> DataFrame:
     """If the listed members exceed the reported total, the missing ones are allotted negative amounts."""
-    rows, lender = panel(ticks, "A", fields, lane).selectExpr(*_FIELD, "shares", "totals"), pool_b.where("kept")
+    rows = panel(snapshots.where("pool = 'A'"), fields, lane).selectExpr(*_FIELD, "shares", "totals")
+    lender = pool_b.where("kept")
     borrowed = borrow_earliest(rows, lender, lane, "update_time", "model_shares", settings.match_tolerance_s)
     of_missing = f"zip_with(shares, {_MODEL_SHARES}, (share, model) -> if(share IS NULL, model, NULL))"
     filled = fill_null_arrays(borrowed, _snapshots(lane), "model_shares")
@@ -86,8 +87,8 @@ def _impute_a(ticks: DataFrame, fields: DataFrame, pool_b: DataFrame, lane: Lane
 
 
 def _impute(ticks: DataFrame, fields: DataFrame, pool: str, lane: Lane, settings: Settings) -> DataFrame:
-    pool_b = _impute_b(ticks, fields, lane)
-    return pool_b if pool == "B" else _impute_a(ticks, fields, pool_b, lane, settings)
+    pool_b = _impute_b(by_snapshot(ticks), fields, lane)
+    return pool_b if pool == "B" else _impute_a(by_snapshot(ticks), fields, pool_b, lane, settings)
 
 
 def _by_event(feeds: Feeds, pool: str, job: Callable[[DataFrame, Lane], DataFrame]) -> DataFrame:
@@ -138,17 +139,17 @@ def completed_series(feeds: Feeds, pool: str, settings: Settings = DEFAULTS) ->
     return member_series(completed_snapshots(feeds, pool, settings))
 
 
-def audited_snapshots(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
-    """Both pools' `completed_snapshots` with the traces of their repair.
+def audited_snapshots(feeds: Feeds, raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Both pools' `completed_snapshots` with the traces of their repair, from the feeds' `raw_snapshots`.
 
     Dropped snapshots stay, with `kept` false and no estimates. `corrections` counts a snapshot's lifts
     after the first pass, and `removed_in` is set if it would still have to go to make every member monotone.
     """
-    fields = _closed_fields(feeds)
+    fields = stage(_closed_fields(feeds))
 
-    def audit(ticks: DataFrame, lane: Lane) -> DataFrame:
-        pool_b = stage(_impute_b(ticks, fields, lane))
-        pool_a = _impute_a(ticks, fields, pool_b, lane, settings)
+    def audit(snapshots: DataFrame, lane: Lane) -> DataFrame:
+        pool_b = stage(_impute_b(snapshots, fields, lane))
+        pool_a = _impute_a(snapshots, fields, pool_b, lane, settings)
         both = pool_b.selectExpr("*", "'B' AS pool").union(pool_a.selectExpr("*", "'A' AS pool"))
         estimates = "if(kept, estimates, array_repeat(bigint(NULL), size(members))) AS estimates"
         rows = lane.gather(both.selectExpr(*_FIELD, "pool", "kept", "totals", estimates))
@@ -156,7 +157,7 @@ def audited_snapshots(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
         lifted = lift_small_dips(rows, series, "estimates", settings.dip_tolerance)
         return peel_falls(lifted.drop("estimates", "after_one_pass"), series, "members", "repaired")
 
-    return _by_event(feeds, "A", audit)
+    return by_lane(raw.where("size(listed) > 0"), ["event_id"], audit, weight="size(listed)")
 
 
 def pool_figures(audited: DataFrame) -> DataFrame:
@@ -188,7 +189,7 @@ def backward_repaired(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """Pool B's kept estimates with each fall taken off the member's earlier rows instead of being lifted."""
 
     def repair(ticks: DataFrame, lane: Lane) -> DataFrame:
-        kept = _impute_b(ticks, active_fields(feeds.roster), lane).where("kept")
+        kept = _impute_b(by_snapshot(ticks), active_fields(feeds.roster), lane).where("kept")
         cells = unpack(kept, num_service="members", estimate="estimates").where("estimate IS NOT NULL")
         rows = cells.selectExpr(*MEMBER, "update_time", "estimate")
         return repay_dips_backward(rows, lane.series(MEMBER, "update_time"), "estimate", settings.repair_floor)

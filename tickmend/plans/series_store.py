@@ -7,17 +7,19 @@ from tickmend.functions.feed import in_pools
 from tickmend.operators.frames import look_up
 from tickmend.plans import quality, reconcile
 from tickmend.plans.feeds import Feeds
-from tickmend.plans.panels import HAS_ONE_MEMBER
+from tickmend.plans.panels import HAS_ONE_MEMBER, raw_snapshots
 from tickmend.session import concurrently, stage
 from tickmend.settings import DEFAULTS, Settings
-from tickmend.sinks.warehouse import Table, Warehouse
+from tickmend.sinks.warehouse import EVENT_BUCKET, Table, Warehouse
 from tickmend.sources.tables import SCHEMAS
 
 SERIES_KEY = ["event_id", "update_time", "num_service"]
 SERIES_DDL = """
     feed_day date, event_id bigint, update_time timestamp_ntz, num_service int, entity_id bigint,
     estimate bigint, final_share double"""
-SERIES = {"B": Table("pool_b_series", SERIES_DDL, SERIES_KEY), "A": Table("pool_a_series", SERIES_DDL, SERIES_KEY)}
+SERIES = {
+    pool: Table(f"pool_{pool.lower()}_series", SERIES_DDL, SERIES_KEY, ["feed_day", EVENT_BUCKET]) for pool in "BA"
+}
 QUALITY = Table(
     "event_quality",
     """feed_day date, event_id bigint, typeoperation string, start_time timestamp_ntz, real_start timestamp_ntz,
@@ -43,35 +45,40 @@ def unusable_ticks(amounts: DataFrame) -> DataFrame:
 def store_reconciled(
     feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS, days: DataFrame | None = None
 ) -> DataFrame:
-    """Reconcile the events of `feeds` in place of whatever is stored for them, and return their outcomes.
+    """Reconcile the events of `feeds` in place of whatever is stored for them on any day; return the outcomes.
 
     An event gets both series and its report, or a row among the skipped events. The report is written
     last, so an event that has one is complete. With `days`, all else that is stored for those days goes too.
     """
-    spark = warehouse.spark
-    audited = stage(reconcile.audited_snapshots(feeds, settings))
+    spark, raw = warehouse.spark, raw_snapshots(feeds.amounts, feeds.rates)
+    audited = stage(reconcile.audited_snapshots(feeds, raw, settings))
     figures = stage(quality.figures_by_event(reconcile.pool_figures(audited)))
     scheduled = feeds.schedule.select("feed_day", "event_id")
-    known = scheduled if days is None else days
-    polled = feeds.amounts.select("feed_day", "event_id") if days is None else days
+    scope = scheduled.select("event_id").union(raw.select("event_id")) if days is None else days
     report, outcomes, _ = concurrently(
         spark,
-        lambda: stage(quality.report(feeds, figures).join(scheduled, "event_id")),
-        lambda: stage(quality.outcomes(feeds, figures)),
-        lambda: warehouse.replace_rows(UNUSABLE_TICKS, unusable_ticks(feeds.amounts), polled),
+        lambda: stage(quality.report(feeds, raw, figures).join(scheduled, "event_id")),
+        lambda: stage(quality.outcomes(feeds, raw, figures)),
+        lambda: warehouse.replace_rows(UNUSABLE_TICKS, unusable_ticks(feeds.amounts), scope),
     )
     reconciled = look_up(audited.where("kept"), report.select("feed_day", "event_id"), "event_id")
     series = reconcile.member_series(reconciled, "feed_day", "pool")
     concurrently(
         spark,
-        lambda: warehouse.replace_rows(SERIES["B"], series.where("pool = 'B'"), known),
-        lambda: warehouse.replace_rows(SERIES["A"], series.where("pool = 'A'"), known),
-        lambda: warehouse.replace_rows(SKIPPED, outcomes.where("outcome != 'reconciled'"), polled),
+        lambda: warehouse.replace_rows(SERIES["B"], series.where("pool = 'B'"), scope),
+        lambda: warehouse.replace_rows(SERIES["A"], series.where("pool = 'A'"), scope),
+        lambda: warehouse.replace_rows(SKIPPED, outcomes.where("outcome != 'reconciled'"), scope),
     )
-    warehouse.replace_rows(QUALITY, report, known)
+    warehouse.replace_rows(QUALITY, report, scope)
     return outcomes.drop("feed_day")
 
 
+def stored_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The `outcome` of each event's last reconciliation."""
+    reconciled = warehouse.read(QUALITY).selectExpr("event_id", "'reconciled' AS outcome")
+    return reconciled.union(warehouse.read(SKIPPED).select("event_id", "outcome"))
+
+
 def with_stored_totals(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add each pool's number of stored series rows and the sum of its latest stored snapshot."""
     columns = events.columns
@@ -98,24 +105,22 @@ def pool_b_by_day(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     return reconcile.member_series(snapshots, "feed_day")
 
 
-def merge_pool_b(feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bring the stored pool B series of the events in `feeds` up to date, and return the estimates that changed.
+def merge_pool_b(feeds: Feeds, events: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bring the stored pool B series of `events` up to date, and return the estimates that changed.
 
     One new tick can change or remove other snapshots, so `feeds` must hold all ticks of those events.
-    Only days on which some row differs are rewritten.
+    Only the partitions in which some row differs are rewritten.
     """
-    table = SERIES["B"]
-    events = feeds.schedule.select("feed_day", "event_id")
-    fresh = stage(pool_b_by_day(feeds, settings))
-    stored = look_up(warehouse.read_partitions(table, events), events, events.columns, "left_semi")
-    key = ["feed_day", *SERIES_KEY]
+    table, fresh = SERIES["B"], stage(pool_b_by_day(feeds.only(events), settings))
+    values = "struct(estimate, final_share, entity_id, feed_day)"
     differences = stage(
-        stored.selectExpr(*key, "struct(estimate, final_share, entity_id) AS old")
-        .join(fresh.selectExpr(*key, "struct(estimate, final_share, entity_id) AS new"), key, "full")
+        warehouse.read_rows(table, events)
+        .selectExpr(*SERIES_KEY, f"{values} AS old")
+        .join(fresh.selectExpr(*SERIES_KEY, f"{values} AS new"), SERIES_KEY, "full")
         .where("old IS DISTINCT FROM new")
     )
-    changed = differences.select("feed_day", "event_id").distinct()
-    warehouse.replace_rows(table, look_up(fresh, changed, changed.columns, "left_semi"), changed)
+    changed = differences.select("event_id").distinct()
+    warehouse.replace_rows(table, look_up(fresh, changed, "event_id", "left_semi"), changed)
     return differences.where("old.estimate IS DISTINCT FROM new.estimate").selectExpr(
         *SERIES_KEY,
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_kind",

@@ -1,7 +1,9 @@
 """The Spark session and the shared scratch space that jobs use to cut their lineage."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +18,9 @@ _SPLITTABLE_BYTES = 16 * 2**20
 
 # The folders that `stage` has made inside the current `short_lived_stages` block.
 _staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+# For each session and option, the number of `session_defaults` blocks, in any thread, that rely on it.
+_holders: Counter[tuple[str, str]] = Counter()
+_defaults_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, **conf: str) -> SparkSession:
@@ -34,15 +39,21 @@ def build_session(master: str | None = None, **conf: str) -> SparkSession:
 
 @contextmanager
 def session_defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `conf` that the session does not set itself, for the duration of the block."""
-    unset = [option for option in conf if spark.conf.get(option, None) is None]
-    try:
-        for option in unset:
+    """Apply those of `conf` that the session does not set itself, until the last block that asked for them ends."""
+    session = spark._jsparkSession.sessionUUID()
+    with _defaults_lock:
+        held = [option for option in conf if _holders[session, option] or spark.conf.get(option, None) is None]
+        for option in held:
             spark.conf.set(option, conf[option])
+            _holders[session, option] += 1
+    try:
         yield
     finally:
-        for option in unset:
-            spark.conf.unset(option)
+        with _defaults_lock:
+            for option in held:
+                _holders[session, option] -= 1
+                if not _holders[session, option]:
+                    spark.conf.unset(option)
 
 
 def runs_locally(spark: SparkSession) -> bool:

@@ -19,6 +19,9 @@ MARGIN_LABELS = {
 # The letter that follows a place in a recent-results text, and the category code it stands for.
 FORM_CATEGORIES = {"i": 1, "t": 2, "p": 3, "j": 4, "a": 5, "x": 6}
 
+# The category texts of the programmes, and the codes they stand for.
+CATEGORY_CODES = {"sprint": 1, "relay": 2, "flat": 3, "jump": 4, "harness": 5, "cross": 6}
+
 # Target column of the conformed roster table, and the roster file header that feeds it.
 ROSTER_COLUMN_MAP = {
     "num_service": "num_service",
@@ -85,6 +88,7 @@ class Settings:
     stop_words: Sequence[str] = ("MR", "MRS", "STABLE", "LTD")
     margin_labels: Mapping[str, float] = field(default_factory=MARGIN_LABELS.copy)
     form_categories: Mapping[str, int] = field(default_factory=FORM_CATEGORIES.copy)
+    category_codes: Mapping[str, int] = field(default_factory=CATEGORY_CODES.copy)
     # The place given to a start that ended without a result.
     form_placeholder: int = 9
     roster_column_map: Mapping[str, str] = field(default_factory=ROSTER_COLUMN_MAP.copy)
@@ -102,12 +106,12 @@ class Settings:
     # Unset, a stream works off what has landed and stops; else it keeps polling, e.g. every "30 seconds".
     stream_interval: str | None = None
     stream_files_per_batch: int = 10_000
-    # How long a stream remembers what it has seen. Unset it never forgets, so no repeat is ever too late.
-    stream_horizon_s: int | None = None
 
     jdbc_url: str | None = None
     jdbc_properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     jdbc_connections: int = 4
+    # About this many rows are published in one transaction.
+    jdbc_transaction_rows: int = 500_000
 
     @classmethod
     def from_toml(cls, path: str) -> "Settings":

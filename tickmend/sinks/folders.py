@@ -1,8 +1,9 @@
 """Data sets whose files lie in one folder level per partition column."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tickmend.operators.frames import no_rows
@@ -40,10 +41,17 @@ def save_sorted(
         save(arranged, path, file_format, levels, replace, **options)
 
 
+def vacate(spark: SparkSession, path: str, file_format: str, schema: StructType, partitions: Iterable[Row]) -> None:
+    """Supersede `partitions`, given as rows of folder levels, with a file of no rows, which `save` cannot do."""
+    for levels in map(Row.asDict, partitions):
+        folder = "/".join(f"{level}={quote(str(value), safe='')}" for level, value in levels.items())
+        no_rows(spark, schema).drop(*levels).write.format(file_format).mode("overwrite").save(f"{path}/{folder}")
+
+
 def load(spark: SparkSession, path: str, file_format: str, schema: StructType, **options: object) -> DataFrame:
     """The rows under `path`, none if nothing has been written there."""
     if not path_exists(spark, path):
         return no_rows(spark, schema)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with session_defaults(spark, listing):
-        return spark.read.format(file_format).schema(schema).options(**options).load(path).selectExpr(*schema.names)
+        return spark.read.format(file_format).schema(schema).options(**options).load(path).select(*schema.names)

@@ -5,26 +5,29 @@ and every write here gives the same table when it is run again after a stop.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickmend.operators.frames import look_up, union_all
+from tickmend.operators.frames import look_up
 from tickmend.session import path_exists, scratch_folder, stage
 from tickmend.sinks import folders
 
 logger = logging.getLogger(__name__)
 
+# A folder level that is derived from `event_id`. Events that are live together have neighbouring ids, so a
+# change to some of them touches few folders, each of a bounded number of events.
+EVENT_BUCKET = "event_bucket"
+_BUCKET_BITS = 16
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as DDL, the `key` that identifies and sorts its rows, and its folder levels.
-
-    The first key column is never null.
-    """
+    """A table's columns as DDL, the `key` that identifies and sorts its rows, and its folder levels."""
 
     name: str
     ddl: str
@@ -35,6 +38,12 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    @cached_property
+    def stored_schema(self) -> StructType:
+        """The columns together with a derived folder level."""
+        derived = f", {EVENT_BUCKET} bigint" if EVENT_BUCKET in self.partition_by else ""
+        return StructType.fromDDL(self.ddl + derived)
+
     def check(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`. Raises if one is absent or has another type, before anything is written."""
         found = dict(rows.dtypes)
@@ -47,6 +56,16 @@ class Table:
             raise TypeError(f"Rows do not fit table {self.name}: {'; '.join(wrong)}.")
         return rows.selectExpr(*self.schema.names)
 
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the derived folder level, if the table has it and the rows determine it."""
+        is_derived = EVENT_BUCKET in self.partition_by and "event_id" in rows.columns
+        return rows.withColumn(EVENT_BUCKET, F.shiftright("event_id", _BUCKET_BITS)) if is_derived else rows
+
+    def partitions(self, rows: DataFrame) -> DataFrame:
+        """The distinct values of those folder levels that `rows` determine."""
+        located = self.with_levels(rows)
+        return located.select(*(level for level in self.partition_by if level in located.columns)).distinct()
+
 
 class Warehouse:
     """The tables under `root`, or under a new scratch folder if there is none."""
@@ -66,63 +85,79 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it has never been written."""
-        stored = folders.load(self.spark, self.path(table.name), "parquet", table.schema)
-        return stored.where(f"{table.key[0]} IS NOT NULL")
+        return self._scan(table).drop(EVENT_BUCKET)
 
     def read_partitions(self, table: Table, scope: DataFrame) -> DataFrame:
         """The stored partitions in which `scope` has rows, without scanning the others.
 
-        The values of the outer folder level (days, feeds or roles) are few, so they become a literal filter.
+        Their names become literal filters. There are no more of them than folders, which Spark lists here anyway.
         """
-        stored, levels = self.read(table), [level for level in table.partition_by if level in scope.columns]
-        if not levels or not self.holds(table):
-            return stored
-        outer = [value for (value,) in scope.select(levels[0]).distinct().collect()]
-        stored = stored.where(stored[levels[0]].isin(outer))
-        return look_up(stored, scope.select(*levels).distinct(), levels, "left_semi") if levels[1:] else stored
+        stored, wanted = self._scan(table), table.partitions(scope)
+        if wanted.columns and self.holds(table):
+            names = wanted.collect()
+            for level in wanted.columns:
+                stored = stored.where(F.col(level).isin({name[level] for name in names}))
+            if wanted.columns[1:]:
+                stored = look_up(stored, wanted, wanted.columns, "left_semi")
+        return stored.selectExpr(*table.schema.names)
+
+    def read_rows(self, table: Table, scope: DataFrame) -> DataFrame:
+        """The stored rows that match a row of `scope` on all its columns."""
+        return look_up(self.read_partitions(table, scope), scope.distinct(), scope.columns, "left_semi")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`, which the caller knows to be new."""
         self._save(table, rows, replace=False)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key is not yet stored in their partition."""
+        """Add the rows whose key is not yet stored in their partition. In keys, null equals null."""
         if self.holds(table):
-            rows = stage(table.check(rows))
-            rows = rows.join(self.read_partitions(table, rows), list(table.key), "left_anti")
+            rows, key = stage(table.check(rows)), F.struct(*table.key).alias("_key")
+            rows = rows.select("*", key).join(self.read_partitions(table, rows).select(key), "_key", "left_anti")
         self.append(table, rows)
 
+    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold `rows` into the partitions that they belong to. `combine` reduces any rows to one per key."""
+        rows = combine(rows)
+        if self.holds(table):
+            rows = stage(table.check(rows))
+            rows = combine(self.read_partitions(table, rows).unionByName(rows))
+        self._save(table, rows, replace=True)
+
     def replace_partitions(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Make `rows` the content of their partitions, and empty any other partition that `scope` names."""
         if scope is not None and self.holds(table):
-            rows = _superseding(self.read_partitions(table, scope), stage(table.check(rows)), table)
-        self._save(table, rows, replace=True)
+            self._supersede(table, self.read_partitions(table, scope), rows)
+        else:
+            self._save(table, rows, replace=True)
 
     def replace_all(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the content of the table."""
-        self.replace_partitions(table, rows, scope=self.read(table) if self.holds(table) else None)
+        self.replace_partitions(table, rows, scope=rows.select())
 
     def replace_rows(self, table: Table, rows: DataFrame, scope: DataFrame) -> None:
-        """Put `rows` in place of the stored rows that match a row of `scope` on all its columns.
+        """Put `rows` in place of the stored rows that match a row of `scope` on all its columns, wherever those lie.
 
-        `scope` includes the partition columns, and only the partitions that it names are rewritten.
-        Both frames are scanned more than once, so stage them if they are costly.
+        Only partitions that gain or lose a row are rewritten. `scope` is scanned more than once.
         """
-        if self.holds(table):
-            stored = self.read_partitions(table, scope)
-            retained = look_up(stored, scope.distinct(), scope.columns, "left_anti")
-            rows = _superseding(stored, table.check(rows).unionByName(retained), table)
+        if not self.holds(table):
+            self._save(table, rows, replace=True)
+            return
+        rows = stage(table.check(rows))
+        touched = self.read_partitions(table, stage(table.partitions(self.read_rows(table, scope).unionByName(rows))))
+        retained = look_up(touched, scope.distinct(), scope.columns, "left_anti")
+        self._supersede(table, touched, rows.unionByName(retained))
+
+    def _scan(self, table: Table) -> DataFrame:
+        return folders.load(self.spark, self.path(table.name), "parquet", table.stored_schema)
+
+    def _supersede(self, table: Table, stored: DataFrame, rows: DataFrame) -> None:
+        """Write `rows` in place of the whole partitions that hold `stored`."""
+        rows = stage(table.check(rows))
+        vacated = table.partitions(stored).subtract(table.partitions(rows)).collect()
         self._save(table, rows, replace=True)
+        folders.vacate(self.spark, self.path(table.name), "parquet", table.schema, vacated)
 
     def _save(self, table: Table, rows: DataFrame, replace: bool) -> None:
-        folders.save_sorted(table.check(rows), self.path(table.name), "parquet", table.partition_by, table.key, replace)
-
-
-def _superseding(stored: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
-    """`rows`, extended so that writing them replaces every partition of `stored`.
-
-    Spark replaces only partitions that receive a row, so an emptied one gets a row of nulls, which `read` skips.
-    """
-    levels = list(table.partition_by)
-    emptied = stored.select(*levels).distinct().join(rows.select(*levels).distinct(), levels, "left_anti")
-    return union_all([rows, emptied])
+        located = table.with_levels(table.check(rows))
+        folders.save_sorted(located, self.path(table.name), "parquet", table.partition_by, table.key, replace)

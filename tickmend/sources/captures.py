@@ -84,20 +84,25 @@ def read_amount_records(landing: DataFrame) -> DataFrame:
     )
 
 
-def read_rate_ticks(landing: DataFrame, amount_records: DataFrame | None = None) -> DataFrame:
-    """One row per rate record. Rate files carry no offset, so that of the day's earliest amount record applies.
+def read_clocks(landing: DataFrame) -> DataFrame:
+    """For each amount file and `offset_ms` in it, the earliest `update_ms`: all that `day_offsets` needs."""
+    records = _amount_records(landing, _CLOCK_HEADERS)
+    return records.groupBy("feed_day", "file_id", "offset_ms").agg(F.expr("min(update_ms) AS update_ms"))
 
-    Pass `amount_records` if they have been read already; otherwise only their times are read here.
-    """
-    if amount_records is None:
-        amount_records = _amount_records(landing, _CLOCK_HEADERS)
-    offsets = (
+
+def day_offsets(amount_records: DataFrame) -> DataFrame:
+    """Each day's `offset_ms`: that of its earliest amount record that has one."""
+    return (
         amount_records.groupBy("feed_day", "offset_ms")
         .agg(F.expr("min(if(offset_ms IS NULL, NULL, update_ms)) AS first_ms"))
         .where("first_ms IS NOT NULL")
         .groupBy("feed_day")
         .agg(F.expr("min(struct(first_ms, offset_ms)).offset_ms AS offset_ms"))
     )
+
+
+def read_rate_ticks(landing: DataFrame, amount_records: DataFrame) -> DataFrame:
+    """One row per rate record. Rate files carry no offset, so the `day_offsets` of the amount records apply."""
     typed = {
         **_tick_columns(F.coalesce(read_integer(F.col("update_ms")), read_integer(F.col("direct_ms")))),
         "num_service": read_integer(F.col("num_service"), "int"),
@@ -105,7 +110,7 @@ def read_rate_ticks(landing: DataFrame, amount_records: DataFrame | None = None)
     }
     records = named_records(readable_files(landing, "rates"), RATE_HEADERS)
     # One row per calendar day, so the size of the broadcast does not grow with the data.
-    localised = records.join(F.broadcast(offsets), "feed_day", "left").withColumns(typed)
+    localised = records.join(F.broadcast(day_offsets(amount_records)), "feed_day", "left").withColumns(typed)
     return localised.selectExpr("file_id", "row_no", "feed_day", *typed)
 
 

@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmend.functions.times import EPOCH
+
+COLLECTOR_TIME_ZONE = "spark.tickmend.collectorTimeZone"
 _LINE_BITS = 31
 
 
 def _read_tree(spark: SparkSession, root: str, *levels: str) -> DataFrame:
     """One row per non-empty file, with its text as `body` and its last path parts under the names in `levels`.
 
-    One of the levels is `day`, written yyyyMMdd; files outside such a folder are not part of the tree.
+    One of the levels is `day`, written yyyyMMdd; files outside such a folder are not part of the tree. Spark
+    applies filters on file metadata to the listing, so a filter on `feed` or the day opens no other file.
     """
-    parts = (f"split_part(path, '/', {depth}) AS {level}" for depth, level in enumerate(levels, -len(levels)))
+    sources = {level: "_metadata.file_path" if level in ("feed", "day") else "path" for level in levels}
+    depths = enumerate(levels, -len(levels))
+    parts = (f"split_part({sources[level]}, '/', {depth}) AS {level}" for depth, level in depths)
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
@@ -25,15 +31,17 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Files laid out as `<collector>/<feed>/<yyyyMMdd>/<file name>`.
 
     A file's id is a hash of that relative path, so it is the same in every run. Its modification time
-    is given as wall time in the session's time zone, which should be the collectors'.
+    is given as wall time in the zone that the session setting `spark.tickmend.collectorTimeZone` names, or in UTC.
     """
+    zone = spark.conf.get(COLLECTOR_TIME_ZONE, "UTC")
+    modified = f"timestampadd(MICROSECOND, unix_micros(modificationTime), {EPOCH})"
     return _read_tree(spark, root, "collector", "feed", "day", "file_name").selectExpr(
         "xxhash64(collector, feed, day, file_name) AS file_id",
         "collector",
         "feed",
         "folder_day AS feed_day",
         "file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        f"convert_timezone('UTC', '{zone}', {modified}) AS modified_at",
         "body",
     )
 

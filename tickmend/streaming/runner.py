@@ -1,64 +1,26 @@
 """Running a stream into warehouse tables so that a restart neither loses nor doubles a row.
 
-Spark replays the last micro-batch if it stopped before committing it. Every table here is partitioned
-by `batch_id`, so a replay replaces what the first attempt wrote and touches nothing else.
+The streams hold no state of their own. Each micro-batch is merged into the stored partitions that it touches,
+so a table always has one current row per key, `Warehouse.read` is all that a reader needs, and no row is ever too
+late. Spark replays the last micro-batch if it stopped before committing it, so every merge is safe to repeat.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickmend.session import session_defaults, short_lived_stages
+from tickmend.operators.frames import look_up
+from tickmend.session import concurrently, short_lived_stages, stage
 from tickmend.settings import Settings
-from tickmend.sinks.warehouse import Table, Warehouse
+from tickmend.sinks.warehouse import EVENT_BUCKET, Table, Warehouse
+from tickmend.sources.tables import SCHEMAS, Inputs
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-# State is kept on disk, so that it may outgrow the executors' memory, unless the session chooses otherwise.
-_STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+POLL = ["event_id", "poll_id"]
 
 
-def stream_table(name: str, ddl: str, key: Sequence[str], by_day: bool = False) -> Table:
-    """A table that holds each micro-batch's rows in partitions of their own."""
-    return Table(name, f"{ddl}, batch_id bigint", key, ["feed_day", "batch_id"] if by_day else ["batch_id"])
-
-
-def write_batch(table: Table, rows: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Store one micro-batch's rows."""
-    warehouse.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
-
-def appended(table: Table, warehouse: Warehouse) -> DataFrame:
-    """The rows of all micro-batches."""
-    return warehouse.read(table).drop("batch_id")
-
-
-def latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's row from the last micro-batch that wrote it.
-
-    An upsert stores only the keys that changed, so its cost does not grow with the table.
-    """
-    recency = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch_id DESC) AS _age"
-    return versions.selectExpr("*", recency).where("_age = 1").drop("_age", "batch_id")
-
-
-def first_deliveries(stream: DataFrame, key: Sequence[str], arrival: str, settings: Settings) -> DataFrame:
-    """Drop the repeats of each key, however late they come.
-
-    That takes one state entry per key for good. With `settings.stream_horizon_s` the entries expire
-    instead, and rows whose `arrival` lags the stream by more than that may be dropped or repeated.
-    """
-    if settings.stream_horizon_s is None:
-        return stream.dropDuplicates(list(key))
-    timed = stream.withColumn("_arrival", F.col(arrival).cast("timestamp"))
-    watermarked = timed.withWatermark("_arrival", f"{settings.stream_horizon_s} seconds")
-    return watermarked.dropDuplicatesWithinWatermark(list(key)).drop("_arrival")
+def event_table(name: str, ddl: str, key: Sequence[str]) -> Table:
+    """A table that is filed by ranges of event ids."""
+    return Table(name, ddl, key, [EVENT_BUCKET])
 
 
 def run(
@@ -67,40 +29,60 @@ def run(
     handle_batch: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     settings: Settings,
-    output_mode: str = "append",
 ) -> None:
-    """Hand each micro-batch to `handle_batch`, resuming from the checkpoint that the warehouse keeps for `name`.
-
-    Computing a batch advances the stream's state, so a handler that might read it twice, or only in part,
-    must stage it first.
-    """
+    """Hand each micro-batch and its number to `handle_batch`, resuming from the warehouse's checkpoint for `name`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream switches adaptive execution off in its session. The batch is planned by now, so
-        # what the handler does with it can have it back.
-        conf, stream_choice = batch.sparkSession.conf, batch.sparkSession.conf.get(_ADAPTIVE)
-        conf.set(_ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE))
-        try:
-            with short_lived_stages(warehouse.spark):
-                handle_batch(batch, batch_id)
-        finally:
-            conf.set(_ADAPTIVE, stream_choice)
+        with short_lived_stages(warehouse.spark):
+            handle_batch(batch, batch_id)
 
     trigger = {"processingTime": settings.stream_interval} if settings.stream_interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    with session_defaults(stream.sparkSession, _STATE_CONF):
-        query = writer.option("checkpointLocation", warehouse.path(f"stream_checkpoints/{name}")).start()
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    query = writer.option("checkpointLocation", warehouse.path(f"stream_checkpoints/{name}")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def upsert(aggregated: DataFrame, table: Table, warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Keep a streaming aggregate current in `table`, and return the current rows."""
+def upsert(
+    stream: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame], warehouse: Warehouse, settings: Settings
+) -> DataFrame:
+    """Keep `table` equal to `combine` over the whole stream, and return it. `combine` must ignore repeated rows."""
+    run(stream, table.name, lambda batch, _: warehouse.merge(table, batch, combine), warehouse, settings)
+    return warehouse.read(table)
+
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        write_batch(table, changed, batch_id, warehouse)
+def run_scheduled(
+    polls: DataFrame,
+    name: str,
+    handle_polls: Callable[[DataFrame], None],
+    inputs: Inputs,
+    warehouse: Warehouse,
+    settings: Settings,
+) -> None:
+    """`run` a stream of polls, handing on each batch's distinct polls with the schedule's columns for their event.
 
-    run(aggregated, table.name, store, warehouse, settings, output_mode="update")
-    return latest(warehouse.read(table), table.key)
+    The schedule is read anew each time. A poll whose event it lacks is parked, and handed on at the first start
+    or micro-batch after the event has appeared.
+    """
+    parked = event_table(f"{name}_parked", SCHEMAS["live_polls"], POLL)
+
+    def release() -> None:
+        due = look_up(warehouse.read(parked), inputs["event_schedule"], "event_id")
+        if warehouse.holds(parked) and not (due := stage(due)).isEmpty():
+            handle_polls(due)
+            warehouse.replace_rows(parked, due.limit(0), due.select("event_id"))
+
+    def admit(batch: DataFrame, _: int) -> None:
+        release()
+        joined = stage(look_up(batch.distinct(), inputs["event_schedule"], "event_id", "left"))
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.append_new(parked, joined.where("feed_day IS NULL")),
+            lambda: handle_polls(joined.where("feed_day IS NOT NULL")),
+        )
+
+    with short_lived_stages(warehouse.spark):
+        release()
+    run(polls, name, admit, warehouse, settings)

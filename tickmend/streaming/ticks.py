@@ -1,4 +1,4 @@
-"""Streams over staged ticks and flags. Their aggregates ignore order, so a late row corrects the result."""
+"""Streams over staged ticks and flags. Their merges ignore order, so a late row corrects the result."""
 
 from dataclasses import replace
 
@@ -8,74 +8,85 @@ from pyspark.sql import functions as F
 from tickmend.functions.feed import tick_rank
 from tickmend.plans.feeds import Feeds
 from tickmend.plans.observed import COMBINATION, combination_ticks
-from tickmend.plans.panels import best_ticks, pool_ticks
+from tickmend.plans.panels import pool_ticks
 from tickmend.plans.series_store import SERIES_DDL, SERIES_KEY, pool_b_by_day
 from tickmend.session import stage
 from tickmend.settings import Settings
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
-from tickmend.streaming.runner import appended, first_deliveries, latest, run, stream_table, upsert, write_batch
+from tickmend.streaming.runner import event_table, run, upsert
 
-DISTINCT_RATES = stream_table(
+DISTINCT_RATES = event_table(
     "distinct_rates",
     "event_id bigint, num_service int, update_time timestamp_ntz, return_rate double, pool_total bigint",
     ["event_id", "num_service", "update_time", "return_rate", "pool_total"],
 )
-BOARD = stream_table(
+BOARD = event_table(
     "latest_amounts",
     """event_id bigint, typeoperation string, combination string, update_time timestamp_ntz, amount bigint,
-    pool_total bigint, peak_amount bigint""",
+    pool_total bigint, peak_amount bigint, collected_at timestamp_ntz""",
     COMBINATION,
 )
-ALIGNED = stream_table(
+# A side that has not been delivered has no collection time.
+ALIGNED = event_table(
     "aligned_feeds",
     """event_id bigint, update_time timestamp_ntz, num_service int, amount bigint, pool_total bigint,
-    return_rate double, found_in string""",
+    return_rate double, found_in string, collected_at timestamp_ntz, rate_total bigint,
+    rate_collected_at timestamp_ntz""",
     SERIES_KEY,
 )
-CLOSINGS = stream_table("closed_events", "event_id bigint, real_start timestamp_ntz", ["event_id"])
-CLOSED_SERIES = stream_table("closed_pool_b_series", SERIES_DDL, SERIES_KEY)
+CLOSINGS = event_table("closed_events", "event_id bigint, real_start timestamp_ntz", ["event_id"])
+CLOSED_SERIES = event_table("closed_pool_b_series", SERIES_DDL, SERIES_KEY)
 
 
 def append_distinct_rates(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Append each rate reading the first time that it is seen, and return all readings."""
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(DISTINCT_RATES, batch, batch_id, warehouse)
+    def store(batch: DataFrame, _: int) -> None:
+        warehouse.append_new(DISTINCT_RATES, batch.distinct())
 
-    readings = first_deliveries(inputs.stream("rate_ticks"), DISTINCT_RATES.key, "collected_at", settings)
-    run(readings, DISTINCT_RATES.name, store, warehouse, settings)
-    return appended(DISTINCT_RATES, warehouse)
+    run(DISTINCT_RATES.check(inputs.stream("rate_ticks")), DISTINCT_RATES.name, store, warehouse, settings)
+    return warehouse.read(DISTINCT_RATES)
 
 
 def keep_board(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Keep the newest and the largest amount of every combination current, and return them."""
-    board = (
-        combination_ticks(inputs.stream("amount_ticks"))
-        .groupBy(*COMBINATION)
-        .agg(
-            F.expr(f"max(struct(update_time, {tick_rank('amount')} AS tick)) AS newest"),
-            F.expr("max(amount) AS peak_amount"),
-        )
-        .selectExpr("*", "newest.update_time", "newest.tick.amount", "newest.tick.pool_total")
-    )
-    return upsert(board, BOARD, warehouse, settings)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        tick = "struct(update_time, amount, pool_total, collected_at)"
+        newest = F.expr(f"max_by({tick}, struct(update_time, {tick_rank('amount')})) AS newest")
+        return rows.groupBy(*COMBINATION).agg(newest, F.expr("max(peak_amount) AS peak_amount")).select("*", "newest.*")
+
+    ticks = combination_ticks(inputs.stream("amount_ticks")).withColumn("peak_amount", F.col("amount"))
+    return upsert(BOARD.check(ticks), BOARD, combine, warehouse, settings).drop("collected_at")
 
 
 def keep_aligned(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Keep pool B's best amount and best rate side by side for each snapshot and member, and return them.
 
     A stream-to-stream outer join would hold a lone row back until a watermark and then drop its late
-    partner. An aggregate over the union shows the row at once and completes it whenever the partner comes.
+    partner. A merge shows the row at once and completes it whenever the partner comes.
     """
-    aligned = best_ticks(pool_ticks(inputs.stream("amount_ticks"), inputs.stream("rate_ticks"), "B")).selectExpr(
-        *SERIES_KEY,
-        "tick.amount",
-        "tick.pool_total",
-        "quote.return_rate",
-        "CASE WHEN quote IS NULL THEN 'amounts' WHEN tick IS NULL THEN 'rates' ELSE 'both' END AS found_in",
+
+    def best(value: str, total: str, collected: str) -> str:
+        rank = tick_rank(value, total, collected)
+        return f"max_by(struct({value}, {total}, {collected}), {rank}) FILTER (WHERE {collected} IS NOT NULL)"
+
+    def combine(rows: DataFrame) -> DataFrame:
+        found_in = "CASE WHEN quote IS NULL THEN 'amounts' WHEN tick IS NULL THEN 'rates' ELSE 'both' END AS found_in"
+        sides = rows.groupBy(*SERIES_KEY).agg(
+            F.expr(f"{best('amount', 'pool_total', 'collected_at')} AS tick"),
+            F.expr(f"{best('return_rate', 'rate_total', 'rate_collected_at')} AS quote"),
+        )
+        return sides.selectExpr(*SERIES_KEY, "tick.*", "quote.*", found_in)
+
+    ticks = pool_ticks(inputs.stream("amount_ticks"), inputs.stream("rate_ticks"), "B").selectExpr(
+        "* EXCEPT (collected_at)",
+        "pool_total AS rate_total",
+        "if(is_rate, collected_at, NULL) AS rate_collected_at",
+        "if(is_rate, NULL, collected_at) AS collected_at",
     )
-    return upsert(aligned, ALIGNED, warehouse, settings)
+    return upsert(ticks, ALIGNED, combine, warehouse, settings).drop("collected_at", "rate_total", "rate_collected_at")
 
 
 def reconcile_on_close(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
@@ -84,18 +95,20 @@ def reconcile_on_close(inputs: Inputs, warehouse: Warehouse, settings: Settings)
     The other tables are read anew for each batch, so that it finds the ticks that have been staged by then.
     """
 
-    def reconcile(closings: DataFrame, batch_id: int) -> None:
-        done = warehouse.read(CLOSINGS).where(F.col("batch_id") < batch_id).groupBy("event_id").count()
-        closings = stage(closings.join(done, "event_id", "left"))
-        closed_now = closings.where("count IS NULL")
+    def earliest(closings: DataFrame) -> DataFrame:
+        return closings.groupBy("event_id").agg(F.expr("min(real_start) AS real_start"))
+
+    def reconcile(batch: DataFrame, _: int) -> None:
+        closings = stage(earliest(batch))
+        closed_now = stage(closings.join(warehouse.read_partitions(CLOSINGS, closings), "event_id", "left_anti"))
         feeds = Feeds.read(inputs).only(closed_now)
         readings = closed_now.selectExpr("event_id", "real_start AS polled_at", "false AS available_flag")
-        write_batch(CLOSED_SERIES, pool_b_by_day(replace(feeds, flags=readings), settings), batch_id, warehouse)
-        write_batch(CLOSINGS, closings, batch_id, warehouse)
+        series = pool_b_by_day(replace(feeds, flags=readings), settings)
+        warehouse.replace_rows(CLOSED_SERIES, series, closed_now.select("event_id"))
+        warehouse.merge(CLOSINGS, closings, earliest)
 
-    closed = inputs.stream("flag_polls").where("NOT available_flag")
-    first_closed = closed.groupBy("event_id").agg(F.expr("min(polled_at) AS real_start"))
-    run(first_closed, CLOSED_SERIES.name, reconcile, warehouse, settings, output_mode="update")
+    closed = inputs.stream("flag_polls").where("NOT available_flag").selectExpr("event_id", "polled_at AS real_start")
+    run(closed, CLOSED_SERIES.name, reconcile, warehouse, settings)
     return (
         warehouse.read(CLOSED_SERIES)
         .groupBy("event_id", "num_service")
@@ -105,6 +118,6 @@ def reconcile_on_close(inputs: Inputs, warehouse: Warehouse, settings: Settings)
             F.expr("max_by(final_share, update_time) AS final_share"),
             F.expr("count(*) AS n_snapshots"),
         )
-        .join(latest(warehouse.read(CLOSINGS), CLOSINGS.key), "event_id")
+        .join(warehouse.read(CLOSINGS), "event_id")
         .select("event_id", "num_service", "real_start", "update_time", "estimate", "final_share", "n_snapshots")
     )
