@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, read_rows, read_texts, words
+from tests.llm.corpora import ODD_TEXTS, documents, prose, read_rows, read_texts, words
 from tickmend.llm import queries
 from tickmend.llm.decontamination import Overlap, find_leaks, flag_contaminated
 from tickmend.llm.tiling import greedy_tiles

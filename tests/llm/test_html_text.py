@@ -23,8 +23,9 @@ CASES = {
     "paragraphs as divs": (f"<div>Menu</div><div><div>Hi.</div><div>{LONG}<br>Bye.</div></div>", f"Hi.\n{LONG}\nBye."),
     "furniture": (
         f'<body class="has-sidebar"><header>{LONG}</header><div class="cookie-notice">{LONG}</div><article><header>'
-        f"<h1>Title</h1></header><p>First.</p><div class='ad'><div>{LONG}</div></div><form><p>Sign up</form><p hidden>No"
-        f'<p>Second.</p><section id="comments"><article><p>{LONG}</p></article></section></article><aside>{LONG}</aside>',
+        f"<h1>Title</h1></header><p>First.</p><div class='ad'><div>{LONG}</div></div><form><p>Sign up</form>"
+        f'<p hidden>No<p>Second.</p><section id="comments"><article><p>{LONG}</p></article></section></article>'
+        f"<aside>{LONG}</aside>",
         "Title\nFirst.\nSecond.",
     ),
     "references and white space": (

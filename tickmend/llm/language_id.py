@@ -136,7 +136,8 @@ def _frequent_nodes(docs: DataFrame, order: int, max_nodes: int) -> DataFrame:
     longest = texts.mapInArrow(partial(_count_nodes, order=order), "lang string, node long, n long")
     longest = longest.groupBy("lang", "node").agg(F.sum("n").alias("n"))
     forms = F.array(*(F.col("node") % 256**length + 256**length for length in range(1, order + 2)))
-    counts = longest.select("lang", F.explode(forms).alias("node"), "n").groupBy("lang", "node").agg(F.sum("n").alias("n"))
+    nodes = longest.select("lang", F.explode(forms).alias("node"), "n")
+    counts = nodes.groupBy("lang", "node").agg(F.sum("n").alias("n"))
     counts = stage(counts.withColumn("magnitude", F.floor(F.log2("n"))))
     share = max_nodes // max(counts.select("lang").distinct().count(), 1)
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("magnitude"))

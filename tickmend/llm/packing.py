@@ -97,7 +97,8 @@ def _place(pieces: DataFrame, capacity: int, lanes: int) -> DataFrame:
 
     What is left of a lane's classes, less than one sequence of each, is laid end to end and cut to capacity.
     """
-    classed = pieces.selectExpr("*", f"pmod(xxhash64(doc_id, start), {lanes}) AS lane", f"{capacity} DIV length AS class")
+    dealt = f"pmod(xxhash64(doc_id, start), {lanes}) AS lane"
+    classed = pieces.selectExpr("*", dealt, f"{capacity} DIV length AS class")
     lane = Window.partitionBy("lane").orderBy("class", "doc_id", "start", "length")
     so_far = lane.rowsBetween(Window.unboundedPreceding, 0)
     by_class = Window.partitionBy("lane").orderBy("class")

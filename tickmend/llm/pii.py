@@ -120,7 +120,8 @@ def _spans(
 
 def _term_spans(texts: DataFrame, mentions: DataFrame, risky: DataFrame) -> DataFrame:
     """Every occurrence of a `risky` term in the documents that mention its entity."""
-    exposed = stage(look_up(mentions, risky.select("entity").distinct(), "entity").select("doc_id", "entity").distinct())
+    exposed = look_up(mentions, risky.select("entity").distinct(), "entity")
+    exposed = stage(exposed.select("doc_id", "entity").distinct())
     exposed_texts = attach(texts, exposed.select("doc_id"), "doc_id", "left_semi")
     terms = _locate(exposed_texts, {"term": _TERM}, F.lower("value")).withColumnRenamed("details", "term")
     telling = look_up(terms, risky, "term").join(exposed, ["doc_id", "entity"], "left_semi")
@@ -150,7 +151,12 @@ def _locate(texts: DataFrame, patterns: Mapping[str, str], details: Column) -> D
     each = "transform(matches, (value, index) -> struct(index, value, gaps[index] AS before, gaps[index + 1] AS after))"
     matches = texts.select("doc_id", F.inline(F.array(*scans))).select("doc_id", "kind", F.inline(F.expr(each)))
     sized = matches.select(
-        "doc_id", "kind", "index", F.length("before").alias("gap"), F.length("value").alias("size"), details.alias("details")
+        "doc_id",
+        "kind",
+        "index",
+        F.length("before").alias("gap"),
+        F.length("value").alias("size"),
+        details.alias("details"),
     )
     in_order = Window.partitionBy("doc_id", "kind").orderBy("index")
     once = sized.withColumn("previous", F.lag("index", 1, -1).over(in_order)).where("index > previous")
@@ -182,7 +188,9 @@ def _replaced() -> Column:
     """`text` with its `edits` applied. Slices are cut from a fixed-width encoding, which needs no seeking."""
 
     def between(start: str, end: str) -> str:
-        return f"decode(concat(X'0000FEFF', substring(wide, int(4 * {start} + 1), int(4 * ({end} - {start})))), 'UTF-32')"
+        characters = f"substring(wide, int(4 * {start} + 1), int(4 * ({end} - {start})))"
+        # The decoder swallows a leading byte order mark, so it is given one that is not the text's.
+        return f"decode(concat(X'0000FEFF', {characters}), 'UTF-32')"
 
     pieces = f"transform(edits, edit -> concat({between('edit.covered', 'edit.start')}, edit.replacement))"
     rebuilt = f"concat(array_join({pieces}, ''), {between('last_end', 'length(text)')})"

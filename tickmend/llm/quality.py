@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.llm.batches import enumerate_sizes, flat_bytes, slabs
-from tickmend.llm.frames import text_or_empty
+from tickmend.llm.frames import identified_texts, text_or_empty
 
 CHUNK_BYTES, CHUNK_STEP = 128, 112
 _PADDING = 0xFF  # No UTF-8 text holds this byte.
@@ -98,7 +98,7 @@ def fit_quality(
             chunks = np.split(_chunks(_padded(data), starts, bounds[text + 1]), np.flatnonzero(np.diff(text)) + 1)
             yield slab.drop_columns("text").append_column("chunks", pa.array(own.tobytes() for own in chunks))
 
-    labelled = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    labelled = identified_texts(docs).join(F.broadcast(chosen), "doc_id")
     excerpts = labelled.mapInArrow(excerpt, "doc_id long, label int, chunks binary")
     sample = sorted(excerpts.groupBy("doc_id", "label").agg(F.min("chunks").alias("chunks")).collect())
     return train([bytes(row.chunks) for row in sample], np.array([row.label for row in sample], np.float32), steps)

@@ -86,7 +86,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text and its length."""
     pages = spread(read_table(spark, data_dir, "pages"))
-    return pages.select("page_id", "url", main_text().alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = pages.select("page_id", "url", main_text().alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +123,6 @@ def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
     """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     docs = spread(read_table(spark, data_dir, "documents"))
     pieces = pack_documents(docs, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT)
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

@@ -92,5 +92,5 @@ def _splits_before_words(tokenizer: Tokenizer) -> bool:
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     is_plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
     added = tokenizer.get_added_tokens_decoder().values()
-    are_uncut = (re.fullmatch(r"[<>|\w]+", token.content, re.ASCII) and not token.lstrip | token.rstrip for token in added)
+    are_uncut = (re.fullmatch(r"[<>|\w]+", one.content, re.ASCII) and not (one.lstrip or one.rstrip) for one in added)
     return is_plain and tokenizer.normalizer is None and all(are_uncut)
