@@ -21,6 +21,8 @@ from tickmend.llm.frames import text_or_empty
 from tickmend.llm.tokens import TextEncoder
 
 ID_BYTES = 4
+# What a document weighs in its lane besides its text.
+_ROW_BYTES = 64
 
 
 def pack_documents(
@@ -29,7 +31,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     max_padding: float = 0.02,
-    lane_docs: int = 4096,
+    lane_bytes: int = 2**24,
 ) -> DataFrame:
     """Tokenise, cut and place all documents. One row per piece:
 
@@ -38,7 +40,7 @@ def pack_documents(
     - `sequence_id`, and the `offset` in that sequence, gapless from 0.
 
     At most the share `max_padding` of a sequence stays empty, except in the last one of each lane of about
-    `lane_docs` documents. A larger share means fewer cuts. Sequence ids are unique but not consecutive.
+    `lane_bytes` of text. A larger share means fewer cuts. Sequence ids are unique but not consecutive.
 
     A null or empty text is the `end_id` alone. Every row is a document, also a repeated one or one without an
     id. Only `doc_id` and `text` are read, and only the process that plans the job reads `tokenizer_file`.
@@ -66,7 +68,8 @@ def pack_documents(
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     pieces = texts.mapInArrow(cut, "doc_id long, doc_tokens long, start long, length long, ids binary")
-    return _place(pieces, capacity, lanes=max(math.ceil(docs.count() / lane_docs), 1))
+    (n_bytes,) = docs.select(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()
+    return _place(pieces, capacity, lanes=math.ceil((n_bytes or 1) / lane_bytes))
 
 
 def sequences(pieces: DataFrame, padding_id: int, capacity: int = 2048) -> DataFrame:
