@@ -114,7 +114,7 @@ def quality_score(network: ByteConvNet, column: str = "text") -> Column:
     return score(text_or_empty(column))
 
 
-def train(excerpts: list[bytes], labels: np.ndarray, steps: int, learning_rate: float = 0.01) -> ByteConvNet:
+def train(excerpts: list[bytes], labels: np.ndarray, steps: int, learning_rate: float = 0.003) -> ByteConvNet:
     """Fit a network with Adam. Each excerpt is some whole chunks of one document, and documents weigh the same."""
     random = np.random.default_rng(0)
     network = untrained(random)
