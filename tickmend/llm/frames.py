@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from contextvars import copy_context
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -13,6 +13,7 @@ from tickmend.session import session_defaults, short_lived_stages, stage
 
 MAX_BROADCAST_VALUES = "spark.tickmend.maxBroadcastValues"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STEP_CONF = {
     # Every step ends in a staged table, after which nothing reads its shuffle files.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -20,6 +21,15 @@ _STEP_CONF = {
 }
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand 4 MB at a time to Python, unless it has a choice of its own.
+
+    Each task holds a batch several times over outside the heap, and by default a batch of texts has 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -49,7 +49,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for slab in slabs(batches, "text", 2**22):
+        for slab in slabs(batches, "text", 2**21):
             encoder = encoder or TextEncoder(definition.value)
             ids, bounds = encoder.encode(slab["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds))

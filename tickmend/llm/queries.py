@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickmend.llm import neighbours, pii
 from tickmend.llm.decontamination import flag_contaminated
+from tickmend.llm.frames import use_small_batches
 from tickmend.llm.html_text import main_text
 from tickmend.llm.jaccard_join import Similarity, near_duplicate_groups
 from tickmend.llm.language_id import fit_languages, identify_languages
@@ -25,6 +26,8 @@ END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the folder, in a session that is set up for batches of long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
