@@ -20,6 +20,9 @@ CASES = {
         f"<div><p>{LONG}</p></div><div><p>Buy now</p></div><div><p>{LONG}</p><p>End.</p></div>",
         f"{LONG}\n{LONG}\nEnd.",
     ),
+    "a menu right before the text": (f"<ul>{LINKS}</ul><h1>Title</h1><p>{LONG}</p><ul>{LINKS}</ul>", f"Title\n{LONG}"),
+    "a table as layout": (f"<table><tr><td>Buy now<td><h1>Title</h1><p>{LONG}<td>Imprint</table>", f"Title\n{LONG}"),
+    "a marked main part": (f"<div><p>{LONG}</p></div><main><h1>Title</h1><p>Short.</p></main>", "Title\nShort."),
     "paragraphs as divs": (f"<div>Menu</div><div><div>Hi.</div><div>{LONG}<br>Bye.</div></div>", f"Hi.\n{LONG}\nBye."),
     "furniture": (
         f'<body class="has-sidebar"><header>{LONG}</header><div class="cookie-notice">{LONG}</div><article><header>'

@@ -9,7 +9,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import dropwhile, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,14 +27,14 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_LAYOUT_LABEL = re.compile(r"\b(?:has|with|no)[-_][\w-]*")
+_LAYOUT_LABEL = re.compile(r"\b(?:has|with|no|category|tag)[-_][\w-]*")
 _HIDDEN = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
 
 # HTML elements by what they mean for lines.
-_WRAPPERS = set("article aside body dialog div footer form header html main menu nav section".split())
+_WRAPPERS = set("article aside body dialog div footer form header html main menu nav section td".split())
 _BLOCKS = _WRAPPERS | set(
     "address blockquote br caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p "
-    "pre summary table td th tr ul".split()
+    "pre summary table th tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_SIBLING = set("a dd dt li option td th tr".split())
@@ -82,26 +82,29 @@ def hills(lines: list[Line], window: int, surge_chars: int, surge_share: float)
     for is_hill, stretch in groupby(zip(blocks, lines), key=lambda point: point[0] > 0):
         heights, own_lines = zip(*stretch)
         if is_hill and max(heights) >= surge:
-            yield from (line.text for line in own_lines if line.text)
+            yield from (line.text for line in dropwhile(lambda line: not line.weight, own_lines))
 
 
 def strip_markup(page: str, gap: int) -> list[Line]:
     """The lines of a page, with `gap` blank ones between blocks that lie in different wrappers.
 
-    Link text has no weight outside an article. If the page marks its article, as the only one or by a
-    headline, nothing outside has any.
+    If the page marks its article, as the only one or by a headline, or else its main part, nothing outside has
+    any weight. Link text counts against a line unless it is in that article.
     """
     blocks = list(_blocks(page))
     articles = {place.article for _, _, place in blocks} - {None}
     if len(articles) > 1:
         articles = {place.article for _, _, place in blocks if place.tag == "h1"} - {None}
+    has_main = any(place.in_main for _, _, place in blocks)
     lines, region = [], None
     for text, link_chars, place in blocks:
         if place.region != region:
             lines += [_BLANK] * gap
         region = place.region
-        weight = len(text) * (place.article in articles) if articles else max(len(text) - 2 * link_chars, 0)
-        lines.append(Line(text, weight))
+        if articles:
+            lines.append(Line(text, len(text) * (place.article in articles)))
+        else:
+            lines.append(Line(text, max(len(text) - 2 * link_chars, 0) * (place.in_main == has_main)))
     return lines
 
 
@@ -112,6 +115,7 @@ class _Place(NamedTuple):
     tag: str = ""
     is_furniture: bool = False
     is_link: bool = False
+    in_main: bool = False
     article: int | None = None
     wrapper: int = -1
     region: int = -1
@@ -126,7 +130,7 @@ class _Place(NamedTuple):
         wrapper = offset if name in _WRAPPERS else self.wrapper
         tag = name if name in _BLOCKS else self.tag
         is_link = name == "a" or self.is_link and name != "main"
-        return _Place(name, tag, is_furniture, is_link, article, wrapper, region)
+        return _Place(name, tag, is_furniture, is_link, self.in_main or name == "main", article, wrapper, region)
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
