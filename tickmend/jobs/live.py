@@ -58,7 +58,8 @@ def load_captured_days(spark: SparkSession, data_dir: str, settings: Settings =
     store, events = Warehouse(spark, warehouse.path(CAPTURED_FOLDER)), warehouse.read(capture.EVENTS)
     schedule = look_up(inputs["event_schedule"], events.select("feed_day").distinct(), "feed_day", "left_semi")
     roster = look_up(inputs["roster_entries"], schedule.select("event_id", "feed_day"), "event_id")
-    due = progress.pending(LOADED_CAPTURES, progress.checksums("feed_day", events, schedule, roster), store)
+    deserted = store.read(LOADED_CAPTURES).select("feed_day").join(events, "feed_day", "left_anti")
+    due = progress.pending(LOADED_CAPTURES, progress.checksums("feed_day", events, schedule, roster, deserted), store)
     if not due.isEmpty():
         days = due.select("feed_day")
         due_events = look_up(events, days, "feed_day", "left_semi")
