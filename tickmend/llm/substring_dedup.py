@@ -25,7 +25,7 @@ from tickmend.llm.batches import as_lists, enumerate_sizes, flat_bytes, flat_lis
 from tickmend.llm.frames import attach, identified_texts, staged_result
 from tickmend.llm.hashing import substring_hashes
 from tickmend.llm.suffix_array import longest_previous_factors
-from tickmend.operators.frames import union_all
+from tickmend.operators.frames import look_up, union_all
 from tickmend.session import stage
 
 # The anchor's length as a share of the window's, in the first passes. Later passes hash whole windows.
@@ -52,15 +52,20 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_segments: int
         raise ValueError("min_length must be at least 1 and bucket_segments at least 2.")
     texts = identified_texts(docs).selectExpr("doc_id", "CAST(text AS BINARY) AS data")
     repeats = _repeated_spans(texts.selectExpr("doc_id", "0 AS start", "data"), min_length, bucket_segments)
-    cleaned = attach(texts, repeats, "doc_id", "left").mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    runs = (F.coalesce(name, F.array()).cast("array<long>").alias(name) for name in ("starts", "ends"))
+    marked = attach(texts, repeats, "doc_id", "left").select("doc_id", F.length("data").alias("n_bytes"), *runs, "data")
+    return marked.mapInArrow(_cut_out, marked.drop("data").schema.add("kept", "binary").toNullable()).selectExpr(
+        "doc_id",
+        "bigint(n_bytes)",
+        "zip_with(starts, ends, (start, end) -> struct(start, end)) AS removed",
+        "kept",
+        "make_valid_utf8(string(kept)) AS text",
     )
-    return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
 @staged_result
 def _repeated_spans(pieces: DataFrame, min_length: int, bucket_segments: int) -> DataFrame:
-    """The spans that repeated windows cover, in order and possibly overlapping, of each document that has any."""
+    """The `starts` and `ends` of the maximal runs that repeated windows cover, for each document that has any."""
     verdicts = []
     for share in chain(_ANCHOR_SHARES, repeat(1)):
         segments = _shared_segments(pieces, min_length, max(round(share * min_length), 1), bucket_segments)
@@ -71,13 +76,19 @@ def _repeated_spans(pieces: DataFrame, min_length: int, bucket_segments: int) ->
         if not pieces.count():
             break
     repeats = union_all(verdicts).where("data IS NULL")
-    return repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    # All windows are equally long, so spans that are ordered by start are ordered by end too.
+    return spans.selectExpr(
+        "doc_id",
+        "filter(spans, (span, i) -> (span.start <= get(spans, i - 1).end) IS NOT TRUE).start AS starts",
+        "filter(spans, (span, i) -> (get(spans, i + 1).start <= span.end) IS NOT TRUE).end AS ends",
+    )
 
 
 def _shared_segments(pieces: DataFrame, min_length: int, anchor_length: int, bucket_segments: int) -> DataFrame:
     """The segments of `pieces` (`doc_id`, `start`, `data`) whose anchor occurs more than once, with their bytes."""
     cuts = _shared_cuts(pieces, min_length, anchor_length, bucket_segments)
-    return attach(pieces, cuts, ["doc_id", "start"]).mapInArrow(
+    return pieces.join(cuts, ["doc_id", "start"]).mapInArrow(
         partial(_cut_segments, min_length=min_length),
         "bucket long, is_sliced boolean, doc_id long, start int, data binary",
     )
@@ -91,7 +102,7 @@ def _shared_cuts(pieces: DataFrame, min_length: int, anchor_length: int, bucket_
     segments = stage(pieces.mapInArrow(describe, layout)).select("doc_id", "start", F.inline("segments"))
     counts = segments.groupBy("anchor").agg(F.expr("count(*) AS n"), F.expr("any(echoes) AS echoes"))
     buckets = counts.where("n > 1 OR echoes").selectExpr("anchor", f"ceil(n / {bucket_segments}) AS slices")
-    shared = attach(segments, stage(buckets), "anchor")
+    shared = look_up(segments, stage(buckets), "anchor")
     bucket = "xxhash64(anchor, pmod(xxhash64(doc_id, start + offset), slices)) AS bucket"
     cut = F.expr(f"struct({bucket}, slices > 1 AS is_sliced, offset, windows)")
     return shared.groupBy("doc_id", "start").agg(F.collect_set(cut).alias("cuts"))
@@ -190,19 +201,9 @@ def _judge(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.Re
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each document's spans, which are ordered by start and end alike, and drop the bytes in them."""
     for slab in slabs(batches, "data"):
-        spans = slab["spans"].flatten()
-        doc, index = enumerate_sizes(slab["spans"].value_lengths().fill_null(0).to_numpy())
-        starts, ends = (spans.field(name).to_numpy().astype(np.int64) for name in ("start", "end"))
-        opens = (index == 0) | (starts > np.roll(ends, 1))
-        starts, ends = starts[opens], ends[np.roll(opens, -1)]
-        bounds = np.searchsorted(doc[opens], np.arange(slab.num_rows + 1))
-        texts = slab["data"].to_pylist()
         kept = [
-            b"".join(text[a:b] for a, b in zip([0, *ends[first:stop]], [*starts[first:stop], None]))
-            for text, first, stop in zip(texts, bounds, bounds[1:])
+            b"".join(data[first:stop] for first, stop in zip([0, *ends], [*starts, None]))
+            for data, starts, ends in zip(*(slab[name].to_pylist() for name in ("data", "starts", "ends")))
         ]
-        removed = as_lists(pa.record_batch({"start": starts, "end": ends}).to_struct_array(), bounds)
-        sizes = [len(text) for text in texts]
-        yield pa.record_batch({"doc_id": slab["doc_id"], "n_bytes": sizes, "removed": removed, "kept": kept})
+        yield slab.drop_columns("data").append_column("kept", pa.array(kept))
