@@ -42,6 +42,7 @@ CASES = {
     "an unclosed menu": ("<nav><a href=/>Home<main><p>Text", "Text"),
     "cut off in a tag": ("<p>Text</p><a href='x", "Text"),
     "cut off in a script": ("<p>Text</p><script>var a", "Text"),
+    "an absurd reference": (f"a&#{'9' * 5000};b", "a\ufffdb"),
     "no markup": ("just text", "just text"),
     "no text": (f"<ul>{LINKS}</ul>", ""),
     "empty": ("", ""),

@@ -26,6 +26,8 @@ _MARKUP = re.compile(
       | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# No code point has so many digits, and `html.unescape` raises on some thousands of them.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _LAYOUT_LABEL = re.compile(r"\b(?:has|with|no|category|tag)[-_][\w-]*")
 _HIDDEN = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
@@ -154,6 +156,7 @@ def _blocks(page: str) -> Iterator[tuple[str, int, _Place]]:
 
 def _fragments(page: str) -> Iterator[tuple[int, str, _Place]]:
     """The decoded text between tags, with the number of its block and the element that it is in."""
+    page = _OVERLONG_REFERENCE.sub("\ufffd", page)
     stack, n_open, block, position = [_Place()], Counter(), 0, 0
 
     def close(name: str) -> None:
