@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.llm.batches import flat_lists, slabs
+from tickmend.llm.batches import bounds_of, slabs
 from tickmend.llm.components import connected_components
 from tickmend.llm.frames import attach, identified_texts, staged_result
 from tickmend.llm.hashing import ngram_hashes, word_hashes
@@ -64,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     to. Crowded homes are first compared with their smallest document alone. The sets that this connects need
     no comparing with each other, which keeps the work for a large group of near copies linear.
     """
-    classes, members, sets = _candidates(docs, similarity)
+    classes, members, texts = _candidates(docs, similarity)
     homes = stage(_homes(members))
     loads = homes.groupBy("home").agg(F.sum("load").alias("load"))
     crowded = loads.where(F.col("load") > similarity.tile_shingles).selectExpr("home", "home.id AS doc_id")
@@ -72,9 +72,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     if crowded.count():
         residents = look_up(homes, crowded.select("home"), "home", "left_semi")
         founders = crowded.join(homes.drop("home"), "doc_id").withColumn("at_home", F.lit(False))
-        known = connected_components(_verify(residents, founders, sets, similarity, spanning=True))
+        known = connected_components(_verify(residents, founders, texts, similarity, spanning=True))
         homes = stage(_resettle(homes, known))
-    links = _verify(homes, _visits(members, homes), sets, similarity, spanning=True)
+    links = _verify(homes, _visits(members, homes), texts, similarity, spanning=True)
     components = connected_components(links.select("doc_id", "other_id").union(known))
     groups = attach(classes, components.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
     return groups.selectExpr("doc_id", "n_shingles", "class_id", "coalesce(component_id, class_id) AS component_id")
@@ -94,9 +94,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 @staged_result
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between two classes, each named by its smallest document: `doc_id` > `other_id`, and `jaccard`."""
-    _, members, sets = _candidates(docs, similarity)
+    _, members, texts = _candidates(docs, similarity)
     homes = stage(_homes(members))
-    links = _verify(homes, _visits(members, homes), sets, similarity, spanning=False)
+    links = _verify(homes, _visits(members, homes), texts, similarity, spanning=False)
     ends = ("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
     return links.selectExpr(*ends, "jaccard").distinct()
 
@@ -114,7 +114,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 
 
 def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every document's class, the members of the buckets that hold several classes, and those members' sets."""
+    """Every document's class, the members of the buckets that hold several classes, and those members' texts."""
     scheme = PartEnum(similarity.ratio, similarity.parts, similarity.omitted)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +129,6 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
                 }
             )
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, "text"):
-            sets = [shingles.view(np.int64) for shingles in shingle_sets(slab["text"], similarity.shingle_words)]
-            yield pa.record_batch({"doc_id": slab["doc_id"], "shingles": pa.array(sets, _HASH_LISTS)})
-
     texts = identified_texts(docs)
     sketches = texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
     sketches = stage(sketches.withColumn("row_no", F.monotonically_increasing_id()))
@@ -141,9 +136,9 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     classified = attach(sketches, copies, "row_no", "left")
     signed = classified.where("class_id IS NULL").select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     members = stage(attach(signed, stage(_shared_buckets(signed)), "bucket"))
-    sets = attach(texts, stage(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    candidates = attach(texts, stage(members.select("doc_id").distinct()), "doc_id", "left_semi")
     classes = classified.selectExpr("doc_id", "n_shingles", "coalesce(class_id, doc_id) AS class_id")
-    return classes, members, stage(sets.mapInArrow(shingle, "doc_id long, shingles array<long>"))
+    return classes, members, stage(candidates)
 
 
 def _later_copies(sketches: DataFrame) -> DataFrame:
@@ -188,34 +183,35 @@ def _visits(members: DataFrame, homes: DataFrame) -> DataFrame:
     return stage(away.unionByName(homes.where("home.is_open").withColumn("at_home", F.lit(True))))
 
 
-def _verify(homes: DataFrame, visits: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """The links between the residents and the visitors of each home, found tile by tile."""
+def _verify(homes: DataFrame, visits: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    """The links between each home's residents and visitors. Texts travel to the tiles, being smaller than sets."""
     guests = visits.withColumn("visiting", F.lit(True))
     guests = guests.unionByName(homes.selectExpr("*", "true AS at_home", "false AS visiting"))
     grids = guests.groupBy("home").agg(
         F.expr(f"ceil(sum(load) FILTER (WHERE NOT visiting) / {similarity.tile_shingles}) AS height"),
         F.expr(f"ceil(sum(load) FILTER (WHERE visiting) / {similarity.tile_shingles}) AS width"),
     )
-    placed = look_up(look_up(guests, grids.where("width > 0"), "home"), sets, "doc_id")
+    placed = attach(texts, stage(look_up(guests, grids.where("width > 0"), "home").drop("load")), "doc_id")
     # A resident fills one row of its home's grid of tiles, and a visitor one column.
     row, column = "pmod(xxhash64(doc_id), height)", "pmod(xxhash64(doc_id), width)"
     in_row = f"sequence({row} * width, {row} * width + width - 1)"
     in_column = f"sequence({column}, height * width - 1, width)"
     tiles = placed.selectExpr(
-        "home", "doc_id", "visiting", "at_home", "shingles", f"explode(IF(visiting, {in_column}, {in_row})) AS tile"
+        "home", "doc_id", "visiting", "at_home", "text", f"explode(IF(visiting, {in_column}, {in_row})) AS tile"
     )
     return tiles.groupBy("home", "tile").applyInArrow(
-        lambda tile: _links_in_tile(tile, similarity.ratio, spanning), "doc_id long, other_id long, jaccard double"
+        lambda tile: _links_in_tile(tile, similarity, spanning), "doc_id long, other_id long, jaccard double"
     )
 
 
-def _links_in_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
+def _links_in_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     """The links of a tile's visitors with its residents; if `spanning`, only as many as connect the same sets."""
     tile = tile.sort_by([("visiting", "ascending"), ("doc_id", "ascending")])
     ids, at_home = tile["doc_id"].to_numpy(), tile["at_home"].to_numpy()
-    shingles, bounds = flat_lists(tile["shingles"].combine_chunks())
-    codes = shingles.dictionary_encode().indices.to_numpy().astype(np.intp)
-    sizes = np.diff(bounds)
+    sets = list(shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words))
+    codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy().astype(np.intp)
+    sizes, threshold = np.array([len(shingles) for shingles in sets]), similarity.ratio
+    bounds = bounds_of(sizes)
     n_residents = len(ids) - np.count_nonzero(tile["visiting"].to_numpy())
     trees = np.arange(n_residents)
     marked = np.zeros(len(codes), np.int32)
