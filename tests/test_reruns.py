@@ -64,7 +64,8 @@ def test_a_day_whose_only_file_turns_unreadable_is_emptied(spark, tables, settin
         assert job(spark, tables(landing_files=files), settings).count() == 2
         again = job(spark, tables(landing_files=[landed(1, feed, "a", "<html>")]), settings)
         assert_rows(again.select("feed_day"), [(OTHER_DAY,)])
-    assert spark.read.text(f"{settings.output}/daily_captures").count() == 2
+    records = spark.read.text(f"{settings.output}/daily_captures").where("value != 'collected_at'")
+    assert_rows(records, [("5", "rates", OTHER_DAY)])
 
 
 def test_a_file_that_has_been_loaded_is_not_parsed_again(spark, tables, settings):
