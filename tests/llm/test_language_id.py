@@ -3,12 +3,11 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, read_rows
 from tickmend.llm import queries
-from tickmend.llm.language_id import fit_languages, identify_languages
+from tickmend.llm.language_id import code_lengths, fit_languages, identify_languages
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -42,22 +41,24 @@ def training_rows():
     return rows + [rows[0], (None, "abc", "aa"), (20, None, "cc"), (21, "", "cc"), (22, "zzz", None)]
 
 
-@pytest.mark.parametrize("order", [0, 3])
-def test_code_lengths_are_exact(spark, training_rows, order):
-    models = fit_languages(documents(spark, training_rows, SCHEMA), order)
-    texts = ["a", "", "abcé dd cab", "zz😀\x00abab", training_rows[1][1]]
-    assert list(models.trees) == ["aa", "bb"]
-    for lang, found in zip(models.trees, models.code_lengths(pa.array(texts)).T):
-        own = [text for _, text, label in training_rows if label == lang]
-        assert found == pytest.approx([plain_code_length(own, text, order) for text in texts])
+@pytest.mark.parametrize("order, broadcast_nodes", [(0, 10**6), (3, 10**6), (4, 200), (1, 0)])
+def test_code_lengths_are_exact_however_little_is_broadcast(spark, training_rows, order, broadcast_nodes):
+    models = fit_languages(documents(spark, training_rows, SCHEMA), order, broadcast_nodes)
+    texts = dict(enumerate(["a", "", None, "zz😀\x00abab", training_rows[1][1]])) | {None: "abcé dd cab"}
+    found = code_lengths(documents(spark, [*texts.items()] * 2), models).collect()
+    assert models.languages == ["aa", "bb"]
+    assert Counter(row.doc_id for row in found) == dict.fromkeys(texts, 2)
+    corpora = [[text for _, text, label in training_rows if label == lang] for lang in models.languages]
+    for doc_id, lengths in found:
+        assert lengths == pytest.approx([plain_code_length(own, texts[doc_id] or "", order) for own in corpora])
 
 
-def test_a_pruned_tree_keeps_its_bound_and_is_still_a_distribution(spark, training_rows):
-    models = fit_languages(documents(spark, training_rows, SCHEMA), order=3, max_nodes=200)
-    assert 20 < sum(len(tree.nodes) for tree in models.trees.values()) <= 200
+def test_the_broadcast_trees_keep_their_bound_and_are_still_distributions(spark, training_rows):
+    trees = fit_languages(documents(spark, training_rows, SCHEMA), order=3, broadcast_nodes=200).common.trees
+    assert 20 < sum(len(tree.nodes) for tree in trees) <= 200
     for context in (b"bbb", b"cab", b"xyz"):
         nodes = int.from_bytes(b"\x01" + context + b"\x00") + np.arange(256)
-        assert np.exp2(-models.trees["bb"].code_lengths(nodes, 3)).sum() == pytest.approx(1)
+        assert np.exp2(-trees[1].code_lengths(nodes, 3)).sum() == pytest.approx(1)
 
 
 def test_odd_and_very_long_texts(spark, training_rows):

@@ -3,9 +3,13 @@
 Each language has a tree of byte contexts. A byte is coded in the longest context in which it was seen, after an
 escape from each longer one (escape method C, with exclusions). The statistics are frozen after training, so a
 text's code length under each tree is exact and does not depend on other texts. The shortest code wins.
+
+The trees grow with the corpus and are never pruned. Their commonest contexts are broadcast and code most bytes
+where the texts lie. The bytes in any other context are coded by the shard of the trees that holds it.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,18 +17,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.llm.batches import flat_bytes, slabs
+from tickmend.llm.batches import as_lists, flat_bytes, slabs
 from tickmend.llm.frames import staged_result, text_or_empty
 from tickmend.llm.hashing import octets
-from tickmend.operators.frames import look_up
+from tickmend.operators.frames import compute_once, look_up
 from tickmend.session import stage
 
 UNDETERMINED = "und"
 _ROOT = 1
 _STRIP_BYTES = 2**22
+_SHARD_NODES = 500_000
 
 
 class ContextTree:
@@ -63,40 +68,58 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModels:
-    """The context trees by language, and the length of their longest contexts."""
+class CommonContexts:
+    """The part of all `trees` that is broadcast. It is whole in `contexts`, or everywhere if that is None."""
 
-    trees: dict[str, ContextTree]
+    trees: Sequence[ContextTree]
+    contexts: np.ndarray | None
     order: int
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each non-null text (row) takes in each language (column)."""
+    def code(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """For each non-null text, the bits by language of its bytes in these contexts, and the nodes of the rest."""
         bits = np.zeros((len(texts), len(self.trees)))
+        rest, rest_bounds = [np.empty(0, np.int64)], np.zeros(len(texts) + 1, np.int64)
         for nodes, bounds in _nodes_by_strip(texts, self.order):
             encoded = pa.array(nodes).dictionary_encode()
             distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            is_common = self._holds(distinct >> 8)
             present = np.flatnonzero(np.diff(bounds))
-            for column, tree in enumerate(self.trees.values()):
-                byte_bits = tree.code_lengths(distinct, self.order).take(codes)
-                bits[present, column] += np.add.reduceat(byte_bits, bounds[present])
-        return bits
+            for column, tree in enumerate(self.trees):
+                node_bits = np.zeros(len(distinct))
+                node_bits[is_common] = tree.code_lengths(distinct[is_common], self.order)
+                bits[present, column] += np.add.reduceat(node_bits.take(codes), bounds[present])
+            uncoded = np.flatnonzero(~is_common.take(codes))
+            rest.append(nodes[uncoded])
+            rest_bounds += np.searchsorted(uncoded, bounds)
+        return _rows_as_lists(bits), as_lists(np.concatenate(rest), rest_bounds)
+
+    def _holds(self, contexts: np.ndarray) -> np.ndarray:
+        return np.full(len(contexts), True) if self.contexts is None else _find(self.contexts, contexts)[0]
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """The `languages` in alphabetical order, all their `nodes` (`lang`, `node`, count `n`), and the common ones."""
 
+    languages: Sequence[str]
+    nodes: DataFrame
+    common: CommonContexts
 
-def fit_languages(docs: DataFrame, order: int = 4, max_nodes: int = 2_000_000) -> LanguageModels:
+
+def fit_languages(docs: DataFrame, order: int = 4, broadcast_nodes: int = 2_000_000) -> LanguageModels:
     """Count every byte of every `text` under its `lang`, in its contexts of up to `order` bytes.
 
-    Rows with a null language or a null or empty text add nothing; repeated rows count each time. The trees are
-    broadcast, so they hold at most `max_nodes` nodes together. A language with more than its equal share of them
-    loses its rarest contexts, and codes those bytes in shorter ones.
+    Rows with a null language or a null or empty text add nothing; repeated rows count each time. At most
+    `broadcast_nodes` nodes are broadcast, which changes the work of coding and never a code length.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6.")
-    nodes = _frequent_nodes(docs, order, max_nodes).toArrow()
-    trees = {}
-    for lang in sorted(nodes["lang"].unique().to_pylist()):
-        own = nodes.filter(pc.equal(nodes["lang"], lang))
-        trees[lang] = ContextTree(own["node"].to_numpy(), own["n"].to_numpy())
-    return LanguageModels(trees, order)
+    nodes = _node_counts(docs, order)
+    sizes = dict(nodes.groupBy("lang").count().collect())
+    languages, all_fit = sorted(sizes), sum(sizes.values()) <= broadcast_nodes
+    common = (nodes if all_fit else _in_commonest_contexts(nodes, broadcast_nodes)).toArrow()
+    contexts = None if all_fit else np.unique(common["node"].to_numpy() >> 8)
+    return LanguageModels(languages, nodes, CommonContexts(_trees(common, languages), contexts, order))
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -106,43 +129,101 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     alphabetical order. A null text, a text without a letter, and any text when no language was learned give
     `und`, a score of 0 and null bits. Only `doc_id`, which may be null or repeated, and `text` are read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(models))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = cloudpickle.loads(shared.value)
-        languages = pa.array(list(own.trees) or [UNDETERMINED])
+    with_letters = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
+    coded = compute_once(code_lengths(with_letters, models), bits=F.expr("nullif(array_min(lengths), 0)"))
+    languages = F.lit(list(models.languages)).cast("array<string>")
+    best = F.get(languages, F.expr("int(array_position(lengths, bits)) - 1"))
+    odds = "aggregate(lengths, 0D, (total, own) -> total + pow(2, bits - own))"
+    return coded.select(
+        "doc_id",
+        F.coalesce(best, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.expr(f"IF(bits IS NULL, 0D, 1 / {odds}) AS score"),
+        "bits",
+    )
+
+
+def code_lengths(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """One row per input row: `doc_id`, and the `lengths` in bits of its text (null: empty) in each language."""
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(models.common))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = cloudpickle.loads(shared.value)
         for slab in slabs(batches, "text", _STRIP_BYTES):
-            bits = own.code_lengths(slab["text"]) if own.trees else np.zeros((slab.num_rows, 1))
-            shortest = bits.min(axis=1)
-            unknown = shortest == 0
-            yield pa.record_batch(
-                {
-                    "doc_id": slab["doc_id"],
-                    "lang_pred": pc.if_else(unknown, UNDETERMINED, languages.take(bits.argmin(axis=1))),
-                    "score": np.where(unknown, 0, 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)),
-                    "bits": pa.array(shortest, mask=unknown),
-                }
-            )
-
-    with_letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).otherwise("").alias("text")
-    texts = docs.select(F.col("doc_id").cast("long"), with_letters)
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double, bits double")
+            yield pa.record_batch([slab["doc_id"], *common.code(slab["text"])], ["doc_id", "lengths", "rest"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    coded = texts.mapInArrow(code, "doc_id long, lengths array<double>, rest array<long>")
+    return coded.drop("rest") if models.common.contexts is None else _code_the_rest(coded, models)
 
 
 @staged_result
-def _frequent_nodes(docs: DataFrame, order: int, max_nodes: int) -> DataFrame:
-    """`lang`, `node` and its count `n`. A shorter form is never rarer, so a cut by count leaves whole trees."""
+def _code_the_rest(coded: DataFrame, models: LanguageModels) -> DataFrame:
+    """Add the bits of the nodes in each row's `rest` to its `lengths`."""
+    rows = stage(coded.withColumn("row_no", F.monotonically_increasing_id()))
+    uncoded = rows.select("row_no", F.explode("rest").alias("node"))
+    priced = look_up(uncoded, _node_lengths(stage(uncoded.select("node").distinct()), models), "node")
+    parts = rows.drop("rest").unionByName(priced.drop("node"), allowMissingColumns=True)
+    sums = (F.sum(F.col("lengths")[column]) for column in range(len(models.languages)))
+    return parts.groupBy("row_no").agg(F.max("doc_id").alias("doc_id"), F.array(*sums).alias("lengths")).drop("row_no")
+
+
+def _node_lengths(wanted: DataFrame, models: LanguageModels) -> DataFrame:
+    """The `lengths` by language of each distinct `node`.
+
+    Shards go by the last two bytes of a context, so all that a byte can escape to is in its own. The few
+    contexts that are shorter than that are in every shard.
+    """
+    languages, order = models.languages, models.common.order
+    cores = wanted.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil((models.nodes.count() + wanted.count()) / _SHARD_NODES), cores)
+
+    def code(asked: pa.Table, own: pa.Table) -> pa.Table:
+        bits = [tree.code_lengths(asked["wanted"].to_numpy(), order) for tree in _trees(own, languages)]
+        return pa.table({"node": asked["wanted"], "lengths": _rows_as_lists(np.column_stack(bits))})
+
+    shard = f"pmod(hash(shiftright(node, 8) & {256**2 - 1}), {shards})"
+    holders = F.expr(f"explode(IF(node < {256**3}, sequence(0, {shards - 1}), array({shard})))")
+    asking = wanted.selectExpr("node AS wanted", f"{shard} AS shard").repartition(shards, "shard")
+    holding = models.nodes.withColumn("shard", holders).repartition(shards, "shard")
+    by_shard = asking.groupBy("shard").cogroup(holding.groupBy("shard"))
+    return stage(by_shard.applyInArrow(code, "node long, lengths array<double>"))
+
+
+@staged_result
+def _node_counts(docs: DataFrame, order: int) -> DataFrame:
     texts = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     longest = texts.mapInArrow(partial(_count_nodes, order=order), "lang string, node long, n long")
     longest = longest.groupBy("lang", "node").agg(F.sum("n").alias("n"))
     forms = F.array(*(F.col("node") % 256**length + 256**length for length in range(1, order + 2)))
     nodes = longest.select("lang", F.explode(forms).alias("node"), "n")
-    counts = nodes.groupBy("lang", "node").agg(F.sum("n").alias("n"))
-    counts = stage(counts.withColumn("magnitude", F.floor(F.log2("n"))))
-    share = max_nodes // max(counts.select("lang").distinct().count(), 1)
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("magnitude"))
-    sizes = counts.groupBy("lang", "magnitude").count().withColumn("size", F.sum("count").over(commonest_first))
-    return look_up(counts, sizes.where(F.col("size") <= share), ["lang", "magnitude"], "left_semi").drop("magnitude")
+    return nodes.groupBy("lang", "node").agg(F.sum("n").alias("n"))
+
+
+@staged_result
+def _in_commonest_contexts(nodes: DataFrame, most: int) -> DataFrame:
+    """At `most` so many nodes: all those, of all languages, whose context is used more than some number of times.
+
+    A shorter context is never rarer, so whatever these contexts escape to is among them.
+    """
+    placed = nodes.withColumn("context", F.shiftright("node", 8))
+    contexts = stage(placed.groupBy("context").agg(F.count("*").alias("size"), _magnitude(F.sum("n"))))
+    sizes = dict(contexts.groupBy("magnitude").sum("size").collect())
+    fitting = [least for least in sizes if sum(size for own, size in sizes.items() if own >= least) <= most]
+    return look_up(placed, contexts.where(F.col("magnitude").isin(fitting)), "context", "left_semi").drop("context")
+
+
+def _magnitude(count: Column) -> Column:
+    """A count in quarters of a doubling, of which there are at most 252."""
+    return F.floor(4 * F.log2(count)).alias("magnitude")
+
+
+def _trees(nodes: pa.Table, languages: Sequence[str]) -> list[ContextTree]:
+    by_language = (nodes.filter(pc.equal(nodes["lang"], lang)) for lang in languages)
+    return [ContextTree(own["node"].to_numpy(), own["n"].to_numpy()) for own in by_language]
+
+
+def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def _count_nodes(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -180,6 +261,6 @@ def _length(nodes: np.ndarray) -> np.ndarray:
 
 def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of `wanted` are in `ordered`, and where those are."""
-    at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
-    found = ordered[at] == wanted
+    at = np.searchsorted(ordered, wanted)
+    found = ordered.take(at, mode="clip") == wanted if len(ordered) else np.full(len(wanted), False)
     return found, at[found]
