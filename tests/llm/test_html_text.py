@@ -40,6 +40,21 @@ CASES = {
         "yes",
     ),
     "an unclosed menu": ("<nav><a href=/>Home<main><p>Text", "Text"),
+    "a form around the whole page": (
+        f"<form><nav>{LONG}</nav><div><h1>Title</h1><p>{LONG}</p></div><footer>{LONG}</footer></form>",
+        f"Title\n{LONG}",
+    ),
+    "a layout named like furniture": (
+        f'<nav>Home</nav><div class="content-sidebar-wrap"><article><h1>Title</h1><p>Short.</p></article>'
+        f'<div class="sidebar">{LONG}</div></div>',
+        "Title\nShort.",
+    ),
+    "a teaser beside the text": (
+        f"<div><h1>Title</h1><p>Short.</p></div><aside><article><h1>Teaser</h1><p>{LONG}</article></aside>",
+        "Title\nShort.",
+    ),
+    "only furniture": (f"<nav>Home</nav><form><h1>Sign in</h1><p>{LONG}</form>", ""),
+    "a notice longer than the text": (f"<div><p>Short.</p></div><div><p>&copy; 2024 {LONG}</p></div>", "Short."),
     "cut off in a tag": ("<p>Text</p><a href='x", "Text"),
     "cut off in a script": ("<p>Text</p><script>var a", "Text"),
     "an absurd reference": (f"a&#{'9' * 5000};b", "a\ufffdb"),
@@ -66,6 +81,14 @@ def test_an_empty_table_stays_empty(spark):
     assert documents(spark, [], "html string").select(main_text()).collect() == []
 
 
+def test_the_distribution_alone_finds_the_sample_articles(spark, sample_dir):
+    hints = r"<(/?)(?:article|aside|div|footer|form|header|main|nav|section)\b[^>]*>"
+    bare = [(page["page_id"], re.sub(hints, r"<\1div>", page["html"])) for page in read_rows(sample_dir, "pages")]
+    found = documents(spark, bare, "page_id long, html string").select("page_id", main_text()).collect()
+    marked = by_id(queries.html_extraction(spark, sample_dir), "page_id")
+    assert sum(text == marked[page_id].text for page_id, text in found) >= 0.99 * len(bare)
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     found = by_id(queries.html_extraction(spark, sample_dir), "page_id")
     for page in read_rows(sample_dir, "pages"):

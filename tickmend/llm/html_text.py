@@ -31,6 +31,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _LAYOUT_LABEL = re.compile(r"\b(?:has|with|no|category|tag)[-_][\w-]*")
 _HIDDEN = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
+_LEGAL_NOTICE = re.compile(r"©|(?:copyright|\(c\)) (?:©|\(c\)|[0-9]{4})|all rights reserved", re.IGNORECASE)
 
 # HTML elements by what they mean for lines.
 _WRAPPERS = set("article aside body dialog div footer form header html main menu nav section td".split())
@@ -91,7 +92,7 @@ def strip_markup(page: str, gap: int) -> list[Line]:
     """The lines of a page, with `gap` blank ones between blocks that lie in different wrappers.
 
     If the page marks its article, as the only one or by a headline, or else its main part, nothing outside has
-    any weight. Link text counts against a line unless it is in that article.
+    any weight. Unless it is in that article, link text counts against a line and a copyright notice is left out.
     """
     blocks = list(_blocks(page))
     articles = {place.article for _, _, place in blocks} - {None}
@@ -105,17 +106,18 @@ def strip_markup(page: str, gap: int) -> list[Line]:
         region = place.region
         if articles:
             lines.append(Line(text, len(text) * (place.article in articles)))
-        else:
+        elif not _LEGAL_NOTICE.match(text):
             lines.append(Line(text, max(len(text) - 2 * link_chars, 0) * (place.in_main == has_main)))
     return lines
 
 
 class _Place(NamedTuple):
-    """An open element. Other elements are named by their offset in the page."""
+    """An open element. Other elements, such as the innermost `furniture`, are named by their offset in the page."""
 
     name: str = ""
     tag: str = ""
-    is_furniture: bool = False
+    furniture: int | None = None
+    outer_furniture: int | None = None
     is_link: bool = False
     in_main: bool = False
     article: int | None = None
@@ -126,13 +128,15 @@ class _Place(NamedTuple):
         is_article = self.article is None and name == "article"
         article = offset if is_article else self.article
         # A form or an unclosed menu may wrap the whole page.
-        is_furniture = name != "main" and (self.is_furniture or _is_furniture(name, attributes, article is not None))
+        furniture, outer = (None, None) if name == "main" else (self.furniture, self.outer_furniture)
+        if name != "main" and _is_furniture(name, attributes, article is not None):
+            furniture, outer = offset, offset if outer is None else outer
         # An article is one region. Elsewhere, a wrapper that holds bare text is a paragraph of the one around it.
         region = article if article is not None else self.wrapper if name in _BLOCKS else self.region
         wrapper = offset if name in _WRAPPERS else self.wrapper
         tag = name if name in _BLOCKS else self.tag
         is_link = name == "a" or self.is_link and name != "main"
-        return _Place(name, tag, is_furniture, is_link, self.in_main or name == "main", article, wrapper, region)
+        return _Place(name, tag, furniture, outer, is_link, self.in_main or name == "main", article, wrapper, region)
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
@@ -146,9 +150,24 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return bool(names - {"header"} if in_article else names)
 
 
+def _frame(places: list[_Place]) -> int | None:
+    """The element that only looks like furniture: it holds a headline, and either the article or the whole page."""
+    if any(place.article is not None and place.furniture is None for place in places):
+        return None
+    headlines = [place for place in places if place.tag == "h1"]
+    if any(place.furniture is None for place in headlines):
+        return None
+    outermost = {place.outer_furniture for place in places}
+    framed = (place for place in headlines if place.article is not None or outermost == {place.furniture})
+    return next((place.furniture for place in framed), None)
+
+
 def _blocks(page: str) -> Iterator[tuple[str, int, _Place]]:
     """The text of each block that is not furniture, how much of it is in links, and where it lies."""
-    for _, run in groupby(_fragments(page), key=lambda fragment: fragment[0]):
+    fragments = list(_fragments(page))
+    frame = _frame([place for _, text, place in fragments if text.strip()])
+    content = (fragment for fragment in fragments if fragment[2].furniture in (None, frame))
+    for _, run in groupby(content, key=lambda fragment: fragment[0]):
         _, texts, places = zip(*run)
         if text := " ".join("".join(texts).split()):
             yield text, sum(len(part.strip()) for part, place in zip(texts, places) if place.is_link), places[0]
@@ -166,7 +185,7 @@ def _fragments(page: str) -> Iterator[tuple[int, str, _Place]]:
                 break
 
     for markup in _MARKUP.finditer(page + "<p>"):
-        if position < markup.start() and not stack[-1].is_furniture:
+        if position < markup.start():
             yield block, html.unescape(page[position : markup.start()]), stack[-1]
         position = markup.end()
         if not markup[3]:
