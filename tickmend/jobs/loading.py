@@ -110,8 +110,7 @@ def load_amount_ticks(spark: SparkSession, data_dir: str, settings: Settings = D
     landing, warehouse = Inputs(spark, data_dir)["landing_files"], Warehouse(spark, settings.output)
     with landed.new_files(landing, "amounts", landed.AMOUNTS, warehouse) as files:
         records = stage(captures.read_amount_records(files).drop("combinaison", "update_ms", "offset_ms"))
-        malformed = landed.UNREADABLE.check(records.where("reason IS NOT NULL"))
-        unreadable = unreadable_files(files, "amounts").unionByName(malformed)
+        unreadable = records.where("reason IS NOT NULL")
         return landed.store(landed.AMOUNTS, records.where("reason IS NULL"), unreadable, warehouse)
 
 

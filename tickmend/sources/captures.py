@@ -8,7 +8,14 @@ from tickmend.functions.feed import WITHDRAWN_NUMBER, combination_text, pool
 from tickmend.functions.numbers import read_double, read_integer
 from tickmend.functions.times import wall_time
 from tickmend.operators.frames import compute_once
-from tickmend.sources.landing import event_files, feed_files, named_records, number_in_name, readable_files
+from tickmend.sources.landing import (
+    checked_files,
+    event_files,
+    feed_files,
+    named_records,
+    number_in_name,
+    readable_files,
+)
 
 # Tick columns and the capture headers that they are read from.
 _TICK_HEADERS = {
@@ -47,25 +54,26 @@ def _tick_columns(update_ms: Column) -> dict[str, Column]:
     }
 
 
-def _amount_records(landing: DataFrame, headers: dict[str, str]) -> DataFrame:
-    records = named_records(feed_files(landing, "amounts"), headers)
-    return records.withColumns({name: read_integer(F.col(name)) for name in _CLOCK_HEADERS})
+def _amount_records(files: DataFrame, headers: dict[str, str]) -> DataFrame:
+    return named_records(files, headers).withColumns({name: read_integer(F.col(name)) for name in _CLOCK_HEADERS})
 
 
 def read_amount_records(landing: DataFrame) -> DataFrame:
     """One row per amount record, localised by its own offset.
 
     A record is a tick if its `reason` is null. Otherwise its cell could not be unpacked and is kept as `detail`.
+    So that no body is read twice, an unreadable file gets a row too: `row_no` 0, a `reason`, and its name as `detail`.
     """
     cell = F.col("cell")
     listed = F.regexp_replace(F.regexp_extract(cell, _AMOUNT_CELL, 1), r"\.0*| ", "")
     unpacked = compute_once(
-        _amount_records(landing, AMOUNT_HEADERS),
+        _amount_records(checked_files(landing, "amounts"), AMOUNT_HEADERS),
         listed=F.when(cell.rlike(_AMOUNT_CELL), F.replace(listed, F.lit("'NP'"), F.lit(str(WITHDRAWN_NUMBER)))),
         amount_text=F.expr("btrim(substring_index(cell, ':', -1), ' }')"),
     )
     members = "if(listed = '', array(), try_cast(split(listed, ',') AS array<int>))"
     reason = """CASE
+        WHEN row_no = 0 THEN problem
         WHEN cell IS NULL THEN 'missing_combination'
         WHEN combinaison IS NULL OR exists(combinaison, member -> member IS NULL) THEN 'malformed_combination' END"""
     derived = {
@@ -80,13 +88,13 @@ def read_amount_records(landing: DataFrame) -> DataFrame:
     return (
         unpacked.selectExpr("*", f"{members} AS combinaison")
         .withColumns(derived)
-        .selectExpr(*kept, "if(reason IS NULL, NULL, cell) AS detail")
+        .selectExpr(*kept, "CASE WHEN row_no = 0 THEN file_name WHEN reason IS NOT NULL THEN cell END AS detail")
     )
 
 
 def read_clocks(landing: DataFrame) -> DataFrame:
     """For each amount file and `offset_ms` in it, the earliest `update_ms`: all that `day_offsets` needs."""
-    records = _amount_records(landing, _CLOCK_HEADERS)
+    records = _amount_records(feed_files(landing, "amounts"), _CLOCK_HEADERS)
     return records.groupBy("feed_day", "file_id", "offset_ms").agg(F.expr("min(update_ms) AS update_ms"))
 
 

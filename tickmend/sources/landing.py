@@ -57,6 +57,11 @@ def feed_files(landing: DataFrame, feed: str) -> DataFrame:
     return spread(landing.where(F.col("feed") == feed))
 
 
+def checked_files(landing: DataFrame, feed: str) -> DataFrame:
+    """All files of one feed, with the `problem` that makes each unreadable, or null."""
+    return compute_once(feed_files(landing, feed), problem=_problem(feed))
+
+
 def readable_files(landing: DataFrame, feed: str) -> DataFrame:
     """The files of one feed that have the name and the form that the feed calls for."""
     return feed_files(landing, feed).where(_problem(feed).isNull())
@@ -84,9 +89,14 @@ def event_files(landing: DataFrame, feed: str) -> DataFrame:
 
 
 def numbered_records(files: DataFrame) -> DataFrame:
-    """One row per CSV record in place of each `body`, with its `row_no` from 1 and its raw `cells`."""
-    records = files.select("*", F.posexplode(csv_records(F.col("body"))).alias("row_no", "record")).where("row_no > 0")
-    return compute_once(records, cells=csv_cells(F.col("record"))).drop("body", "record")
+    """One row per CSV record in place of each `body`, with its `row_no` from 1 and its raw `cells`.
+
+    Each of `checked_files` that has a `problem` also gets a row 0, even if it is empty.
+    """
+    is_listed = "row_no > 0 OR problem IS NOT NULL" if "problem" in files.columns else "row_no > 0"
+    records = files.select("*", F.posexplode_outer(csv_records(F.col("body"))).alias("row_no", "record"))
+    records = records.fillna(0, "row_no").where(is_listed)
+    return compute_once(records, cells=F.when(F.col("row_no") > 0, csv_cells(F.col("record")))).drop("body", "record")
 
 
 def named_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
