@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tickmend.jobs import monitoring, reconciliation, ticks
+from tickmend.jobs import loading, monitoring, reconciliation, ticks
 from tickmend.operators.frames import look_up
 from tickmend.operators.keys import day_key
 from tickmend.session import session_defaults
@@ -37,6 +37,12 @@ def test_a_lookup_is_an_inner_join_that_never_broadcasts_the_rows(spark):
     assert sorted(joined.collect()) == [(0,), (2,)]
 
 
+@pytest.mark.parametrize("how, expected", [("inner", [1]), ("left_semi", [1]), ("left_anti", [0])])
+def test_a_lookup_matches_integers_of_different_widths(spark, how, expected):
+    joined = look_up(spark.range(2).selectExpr("int(id) AS id"), spark.range(1, 3), "id", how)
+    assert [row.id for row in joined.collect()] == expected
+
+
 def test_pool_b_shuffles_its_ticks_once_and_filters_them_in_the_scan(spark, rough_dir):
     with session_defaults(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(reconciliation.reconcile_pool_b(spark, rough_dir))
@@ -79,6 +85,22 @@ def test_ticks_are_read_once_and_aggregated_before_their_first_shuffle(all_plans
     assert "partial_" in plan.rpartition("Exchange")[2]
 
 
+def test_amount_files_are_read_once_for_their_ticks_and_their_problems(spark, rough_dir, monkeypatch):
+    plans = []
+
+    def planning(write):
+        def plan_and_write(writer, path):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, path)
+
+        return plan_and_write
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, planning(getattr(DataFrameWriter, method)))
+    loading.load_amount_ticks(spark, rough_dir)
+    assert len(re.findall(r"FileScan parquet \[[^]]*body", "".join(plans))) == 1
+
+
 def test_generated_keys_are_unique_however_the_rows_are_partitioned(spark):
     def keys(partitions):
         rows = spark.range(0, 150_000, 1, partitions).selectExpr("id", "DATE'2024-01-01' + int(id % 2) AS feed_day")

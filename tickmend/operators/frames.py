@@ -13,6 +13,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _key_hash(side: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of `keys` which, like a join, takes equal integers of different widths as equal."""
+    narrow = {name for name, data_type in side.dtypes if data_type in ("tinyint", "smallint", "int")}
+    widened = (f"bigint({key})" if key in narrow else key for key in keys)
+    return f"hash({', '.join(widened)})"
+
+
 def matching(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which only `lookup` can be broadcast.
 
@@ -20,9 +27,8 @@ def matching(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFra
     `rows` for the small side. An outer join leaves it no such choice, and stays one under a filter that
     compares both sides.
     """
-    mark = f"hash({', '.join(keys)})"
-    joined = rows.join(lookup.selectExpr("*", f"{mark} AS _match"), list(keys), "left")
-    return joined.where(f"_match <=> {mark}").drop("_match")
+    joined = rows.join(lookup.selectExpr("*", f"{_key_hash(lookup, keys)} AS _match"), list(keys), "left")
+    return joined.where(f"_match <=> {_key_hash(rows, keys)}").drop("_match")
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,7 +40,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how:
     derived column as well, which gives it a shuffle of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    left, right = (side.selectExpr("*", f"hash({', '.join(keys)}) AS _route") for side in (rows, lookup))
+    left, right = (side.selectExpr("*", f"{_key_hash(side, keys)} AS _route") for side in (rows, lookup))
     keys.append("_route")
     return (matching(left, right, keys) if how == "inner" else left.join(right, keys, how)).drop("_route")
 
