@@ -56,6 +56,38 @@ def test_order_batches_and_stops_do_not_matter(feed_in_pieces, job, streamed, ta
     feed_in_pieces(job, streamed, table)
 
 
+def test_appended_files_are_compacted_and_no_row_changes(spark, rough_dir, tmp_path, settings, warehouse):
+    ticks_in, folder = read_rows(rough_dir, "rate_ticks"), Path(warehouse.path(ticks.DISTINCT_RATES.name))
+    settings, most_files = replace(settings, stream_batches_per_compaction=3), []
+    for piece in range(3):
+        add_file(tmp_path, "rate_ticks", ticks_in[piece::3])
+        stored = live.stream_distinct_rates(spark, str(tmp_path), settings)
+        most_files.append(max(len(file_times(partition)) for partition in folder.glob("*=*")))
+    assert most_files == [1, 2, 1]
+    assert_matches_sql(stored, duck(rough_dir), definition("stream_distinct_rates"))
+    compacted = file_times(folder)
+    warehouse.compact(ticks.DISTINCT_RATES)
+    assert file_times(folder) == compacted
+
+
+def test_compaction_leaves_tidy_folders_and_empty_tables_alone(spark, warehouse):
+    table = capture.CAPTURED["status"]
+
+    def append(*event_ids):
+        rows = [{"feed_day": DAY, "event_id": event_id, "poll_id": 1} for event_id in event_ids]
+        warehouse.append(table, spark.createDataFrame(rows, table.schema))
+
+    append()
+    warehouse.compact(table)
+    append(1, 2)
+    append(2)
+    before = file_times(warehouse.path(table.name))
+    warehouse.compact(table)
+    after = file_times(warehouse.path(table.name))
+    assert [path.parent.name for path in before.keys() ^ after.keys()] == ["event_id=2"] * 3
+    assert sorted(row.event_id for row in warehouse.read(table).collect()) == [1, 2, 2]
+
+
 def test_unreadable_payloads_are_quarantined_once(feed_in_pieces, rough_dir, warehouse):
     feed_in_pieces(live.stream_amount_ticks, ["live_polls"], "live_amounts")
     expected = f"SELECT poll_id FROM ({definition('distinct_polls')}) WHERE feed = 'amounts' AND document IS NULL"

@@ -106,6 +106,7 @@ class Settings:
     # Unset, a stream works off what has landed and stops; else it keeps polling, e.g. every "30 seconds".
     stream_interval: str | None = None
     stream_files_per_batch: int = 10_000
+    stream_batches_per_compaction: int = 50
 
     jdbc_url: str | None = None
     jdbc_properties: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -55,3 +55,8 @@ def load(spark: SparkSession, path: str, file_format: str, schema: StructType, *
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with session_defaults(spark, listing):
         return spark.read.format(file_format).schema(schema).options(**options).load(path).select(*schema.names)
+
+
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """The `length` of each file under `path`, with the folder levels that any of them has. No file is opened."""
+    return spark.read.format("binaryFile").load(path).drop("path", "modificationTime", "content")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmend.operators.frames import look_up
-from tickmend.session import path_exists, scratch_folder, stage
+from tickmend.session import path_exists, scratch_folder, session_defaults, stage
 from tickmend.sinks import folders
 
 logger = logging.getLogger(__name__)
@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 # change to some of them touches few folders, each of a bounded number of events.
 EVENT_BUCKET = "event_bucket"
 _BUCKET_BITS = 16
+_SMALL_FILE_BYTES = 4 * 2**20
+_FULL_FILES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
 
 
 @dataclass(frozen=True)
@@ -148,6 +150,22 @@ class Warehouse:
         retained = look_up(touched, scope.distinct(), scope.columns, "left_anti")
         self._supersede(table, touched, rows.unionByName(retained))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the partitions that consist of several files of a small average size, without changing a row.
+
+        The larger a partition, the more files it takes for that, so the work per appended file stays bounded.
+        """
+        if not self.holds(table):
+            return
+        files = folders.file_sizes(self.spark, self.path(table.name))
+        if not set(table.partition_by) <= set(files.columns):
+            return
+        is_scattered = F.expr(f"count(*) > 1 AND avg(length) < {_SMALL_FILE_BYTES} AS is_scattered")
+        scattered = stage(files.groupBy(*table.partition_by).agg(is_scattered).where("is_scattered"))
+        if not scattered.isEmpty():
+            with session_defaults(self.spark, _FULL_FILES):
+                self._save(table, self.read_partitions(table, scattered), replace=True)
+
     def _scan(self, table: Table) -> DataFrame:
         return folders.load(self.spark, self.path(table.name), "parquet", table.stored_schema)
 

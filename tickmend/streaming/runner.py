@@ -29,12 +29,19 @@ def run(
     handle_batch: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     settings: Settings,
+    appends_to: Sequence[Table] = (),
 ) -> None:
-    """Hand each micro-batch and its number to `handle_batch`, resuming from the warehouse's checkpoint for `name`."""
+    """Hand each micro-batch and its number to `handle_batch`, resuming from the warehouse's checkpoint for `name`.
+
+    The tables that it `appends_to` gain files with each micro-batch, so they are compacted between some of them.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with short_lived_stages(warehouse.spark):
             handle_batch(batch, batch_id)
+            if (batch_id + 1) % settings.stream_batches_per_compaction == 0:
+                for table in appends_to:
+                    warehouse.compact(table)
 
     trigger = {"processingTime": settings.stream_interval} if settings.stream_interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
@@ -60,6 +67,7 @@ def run_scheduled(
     inputs: Inputs,
     warehouse: Warehouse,
     settings: Settings,
+    appends_to: Sequence[Table] = (),
 ) -> None:
     """`run` a stream of polls, handing on each batch's distinct polls with the schedule's columns for their event.
 
@@ -85,4 +93,4 @@ def run_scheduled(
 
     with short_lived_stages(warehouse.spark):
         release()
-    run(polls, name, admit, warehouse, settings)
+    run(polls, name, admit, warehouse, settings, [parked, *appends_to])

@@ -45,7 +45,8 @@ def append_distinct_rates(inputs: Inputs, warehouse: Warehouse, settings: Settin
     def store(batch: DataFrame, _: int) -> None:
         warehouse.append_new(DISTINCT_RATES, batch.distinct())
 
-    run(DISTINCT_RATES.check(inputs.stream("rate_ticks")), DISTINCT_RATES.name, store, warehouse, settings)
+    ticks = DISTINCT_RATES.check(inputs.stream("rate_ticks"))
+    run(ticks, DISTINCT_RATES.name, store, warehouse, settings, appends_to=[DISTINCT_RATES])
     return warehouse.read(DISTINCT_RATES)
 
 
