@@ -41,5 +41,14 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, folder).collect()} == present
 
 
+def test_narrow_ids_are_dropped_without_broadcasts_too(spark, no_broadcasts, tmp_path):
+    random = Random(0)
+    text, item = prose(random, 50), prose(random, 30)
+    docs = documents(spark, [(1, text), (2, text), (3, item)], "doc_id int, text string")
+    folder = write_folder(spark, tmp_path, [], [], [(0, item)])
+    unique = corpus_pipeline.keep_one_of_each_group(spark, docs, folder)
+    assert [row.doc_id for row in corpus_pipeline.drop_benchmark_leaks(spark, unique, folder).collect()] == [1]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []
