@@ -29,6 +29,8 @@ def build_session(master: str | None = None, **conf: str) -> SparkSession:
         map={
             "spark.ui.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
+            # Ticks compress to a few bytes each, so far less than a megabyte of them is worth a task of its own.
+            "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **conf,
