@@ -100,7 +100,8 @@ def _place(pieces: DataFrame, capacity: int, lanes: int) -> DataFrame:
 
     What is left of a lane's classes, less than one sequence of each, is laid end to end and cut to capacity.
     """
-    dealt = f"pmod(xxhash64(doc_id, start), {lanes}) AS lane"
+    # Documents without an id are dealt by their content, or they would all crowd one lane.
+    dealt = f"pmod(xxhash64(doc_id, start, IF(doc_id IS NULL, ids, NULL)), {lanes}) AS lane"
     classed = pieces.selectExpr("*", dealt, f"{capacity} DIV length AS class")
     lane = Window.partitionBy("lane").orderBy("class", "doc_id", "start", "length")
     so_far = lane.rowsBetween(Window.unboundedPreceding, 0)
