@@ -1,9 +1,13 @@
 """All addresses, card numbers, phone numbers and names in these tests are made up."""
 
 import re
+from collections import defaultdict
 from hashlib import sha256
+from math import log2
 from random import Random
 
+import pytest
+
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, read_texts
 from tickmend.llm import queries
 from tickmend.llm.pii import sanitise
@@ -71,6 +75,53 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     assert (strict[0].text, strict[4].text, lax[0].text) == ("[NAME] hin*", "hint", "[NAME] hint")
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (f"Dear Marwick, {'and so on ' * 50}jo@example.org", f"Dear mar*, {'and so on ' * 50}[EMAIL]"),
+        ("Marwick, flat 12, card 4111 1111 1111 1111", "mar*, flat 12, card [CARD]"),
+        ("Dear Marwick, marwick@example.org", "Dear mar*, [EMAIL]"),
+        ("Marwick, card x4111 1111 1111 1111x", "mar*, card [CARD]"),
+    ],
+    ids=["far from the entity", "behind a failing match", "also within the entity", "overlapping the entity"],
+)
+def test_a_revealing_term_is_hidden_wherever_it_stands(spark, text, expected):
+    texts = [text] * 2 + ["dear marble and so on, flat 12, card x41, 111"] * 30
+    found = by_id(sanitise(documents(spark, enumerate(texts))))
+    assert [found[i].text for i in range(3)] == [expected, expected, texts[2]]
+
+
+@pytest.mark.parametrize(("max_disclosure", "min_documents"), [(0.9, 2), (0.55, 3), (0.8, 1)])
+def test_term_spans_match_a_count_of_every_pair(spark, no_broadcasts, max_disclosure, min_documents):
+    random, texts, holders = Random(0), [], defaultdict(set)
+    for doc_id in range(150):
+        people = random.choices(range(40), [1 / (1 + i) for i in range(40)], k=random.randint(0, 2))
+        words = [f"w{random.randrange(random.choice([20, 900]))}" for _ in range(60)]
+        words += [f"p{i}@example.org" for i in people] + [f"name{i}" for i in people if random.random() < 0.8]
+        texts.append(" ".join(random.sample(words, len(words))))
+        for word in words:
+            holders[word].add(doc_id)
+
+    def reveals(term, entity):
+        both, bits = len(holders[term] & holders[entity]), log2(len(texts) / len(holders[entity]))
+        return both >= min_documents and 1 - log2(len(holders[term]) / both) / bits >= max_disclosure
+
+    def revealing(text):
+        entities = [word for word in text.split() if "@" in word]
+        words = (word for word in re.finditer(r"\S+", text) if word[0] not in entities)
+        return [word.span() for word in words if any(reveals(word[0], entity) for entity in entities)]
+
+    found = by_id(sanitise(documents(spark, enumerate(texts)), (), max_disclosure, min_documents))
+    spans = [[(s.start, s.end) for s in found[i].spans if s.kind == "term"] for i in range(len(texts))]
+    assert any(spans) and spans == [revealing(text) for text in texts]
+
+
+def test_a_copied_directory_stays_fast(spark):
+    directory = "".join(f"name{i} p{i}@example.org;" for i in range(10_000))
+    found = by_id(sanitise(documents(spark, enumerate([directory] * 2 + ["other"] * 30))))
+    assert found[0].text == found[1].text == " [EMAIL];" * 10_000
+
+
 def test_long_runs_and_many_matches_stay_fast(spark):
     texts = ["a" * 500_000 + " x@y.z", "1" * 500_000, "1 " * 200_000, "é 1.2.3.4;" * 20_000]
     found = by_id(sanitise(documents(spark, enumerate(texts))))

@@ -1,12 +1,12 @@
 """Find personal data, and the terms that would still give it away, with built-in functions only.
 
-Patterns find the protected entities themselves. Masking those is not enough if a word next to them occurs
+Patterns find the protected entities themselves. Masking those is not enough if a word in their documents occurs
 hardly anywhere else. As in C-sanitised documents (Sanchez and Batet, 2016), a term's *disclosure* of an entity is
 their pointwise mutual information as a share of the entity's information content:
 
     disclosure = log(p(entity, term) / (p(entity) p(term))) / -log p(entity)
 
-It is 1 if the term only ever occurs beside the entity and 0 if they are independent. Probabilities are shares
+It is 1 if the term only ever occurs with the entity and 0 if they are independent. Probabilities are shares
 of all documents. A term that discloses too much is generalised to its first letters if that is safe, and is
 removed otherwise.
 """
@@ -41,7 +41,6 @@ def sanitise(
     protected_names: Sequence[str] = (),
     max_disclosure: float = 0.9,
     min_documents: int = 2,
-    context_terms: int = 10,
 ) -> DataFrame:
     """One row per document: `doc_id`, its `spans` of personal data, and the `text` with them replaced.
 
@@ -52,8 +51,8 @@ def sanitise(
       digits) are the leftmost matches of `PATTERNS`. Spans of different kinds may overlap.
     - `name` is one of `protected_names`, as whole words in any case.
     - `term` is a word whose disclosure of an entity in the same document is at least `max_disclosure`. The two
-      co-occur where the word is within `context_terms` words of the entity, short of the pattern's next match,
-      and must do so in at least `min_documents` documents. Documents without an entity are left alone.
+      must share at least `min_documents` documents, however far apart they stand in them. A word that lies within
+      an entity is masked with it and has no span of its own. Documents without an entity are left alone.
 
     A null text counts as empty. Only `doc_id` and `text` are read. Repeated rows get the same result and are no
     evidence of co-occurrence; rows without a `doc_id` are left out.
@@ -62,33 +61,39 @@ def sanitise(
     if names := sorted(filter(None, protected_names), key=len, reverse=True):
         patterns["name"] = f"(?iu)(?<!{_TERM_CHARACTER})(?:{'|'.join(map(re.escape, names))})(?!{_TERM_CHARACTER})"
     texts = identified_texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    spans = _spans(texts, patterns, max_disclosure, min_documents, context_terms)
+    spans = _spans(texts, patterns, max_disclosure, min_documents)
     found = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
     return found.select("doc_id", "spans", _replaced().alias("text"))
 
 
-def disclosures(texts: DataFrame, mentions: DataFrame, min_documents: int) -> DataFrame:
-    """`entity`, `term` and `disclosure` for the terms and generalised terms that co-occur often enough."""
-    terms = compute_once(texts, terms=F.array_distinct(_terms(F.col("text"))))
-    term_docs = terms.select(F.explode(_with_general_forms("terms")).alias("term")).groupBy("term").count()
-    entity_docs = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
+def disclosures(texts: DataFrame, mentions: DataFrame, max_disclosure: float, min_documents: int) -> DataFrame:
+    """`entity`, `term` and `disclosure` for the terms and generalised terms that reach `max_disclosure`.
+
+    All counts cover whole documents. A pair shares no more documents than the rarer of the two has, so it is not
+    counted if even that many would fall short. Of entities with the very same documents, one stands for all.
+    """
+    entity_bits = F.log2(texts.count() / F.col("with_entity"))
+
+    def disclosure(with_both: Column) -> Column:
+        return 1 - F.try_divide(F.log2(F.col("with_term") / with_both), entity_bits)
+
+    entities = stage(_recurring_entities(mentions, min_documents))
+    term_docs = _document_terms(texts).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = _document_terms(attach(texts, entities.select("doc_id"), "doc_id", "left_semi"))
+    terms = look_up(terms, term_docs.where(F.col("with_term") >= min_documents), "term")
     together = (
-        mentions.select("doc_id", "entity", F.explode(_with_general_forms("context")).alias("term"))
-        .groupBy("entity", "term")
+        look_up(terms, entities, "doc_id")
+        .where(disclosure(F.least("with_entity", "with_term")) >= max_disclosure)
+        .groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.count_distinct("doc_id").alias("with_both"))
         .where(F.col("with_both") >= min_documents)
     )
-    counts = look_up(look_up(together, term_docs, "term"), entity_docs, "entity")
-    entity_bits = F.log2(texts.count() / F.col("with_entity"))
-    bits_left = F.log2(F.greatest("count", "with_both") / F.col("with_both"))
-    return counts.select("entity", "term", (1 - F.try_divide(bits_left, entity_bits)).alias("disclosure"))
+    scored = together.select("entity", "term", disclosure(F.col("with_both")).alias("disclosure"))
+    return scored.where(F.col("disclosure") >= max_disclosure)
 
 
-def entity_mentions(texts: DataFrame, patterns: Mapping[str, str], context_terms: int) -> DataFrame:
-    """The valid matches of `patterns`: `doc_id`, `kind`, `start`, `end`, a hash of the `entity`, and its `context`."""
-    context = F.concat(
-        F.slice(F.reverse(_terms(F.col("before"))), 1, context_terms), F.slice(_terms(F.col("after")), 1, context_terms)
-    )
+def entity_mentions(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """The valid matches of `patterns`: `doc_id`, `kind`, `start`, `end` and a hash of the `entity`."""
     digits = F.regexp_replace("value", "[^0-9]", "")
     is_valid = (
         F.when(F.col("kind") == "ip", F.col("value").rlike(rf"^({_OCTET}\.){{3}}{_OCTET}$"))
@@ -97,22 +102,47 @@ def entity_mentions(texts: DataFrame, patterns: Mapping[str, str], context_terms
         .otherwise(True)
     )
     entity = F.xxhash64("kind", F.when(F.col("kind").isin("card", "phone"), digits).otherwise(F.lower("value")))
-    details = F.when(is_valid, F.struct(entity.alias("entity"), context.alias("context")))
-    return _locate(texts, patterns, details).where("details IS NOT NULL").select("*", "details.*").drop("details")
+    matches = _locate(texts, patterns, F.when(is_valid, entity))
+    return matches.where("details IS NOT NULL").withColumnRenamed("details", "entity")
+
+
+def _recurring_entities(mentions: DataFrame, min_documents: int) -> DataFrame:
+    """Each `entity` that has at least `min_documents` documents, their number `with_entity`, and each `doc_id`.
+
+    Entities with the same documents are revealed by the same terms, so one of them is enough. Otherwise a copied
+    directory would pair each of its addresses with each of its words.
+    """
+    held = mentions.select("doc_id", "entity").distinct()
+    docs = F.bit_xor(F.xxhash64("doc_id"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity"), docs.alias("docs"))
+    recurring = entities.where(F.col("with_entity") >= min_documents)
+    firsts = recurring.groupBy("with_entity", "docs").agg(F.min("entity").alias("entity"))
+    return look_up(held, firsts.drop("docs"), "entity")
+
+
+def _document_terms(texts: DataFrame) -> DataFrame:
+    """`doc_id` and `term` for each distinct term and generalised term of each text."""
+    terms = compute_once(texts, terms=F.array_distinct(_terms(F.col("text"))))
+    return terms.select("doc_id", F.explode(_with_general_forms("terms")).alias("term"))
 
 
 @staged_result
-def _spans(
-    texts: DataFrame, patterns: Mapping[str, str], max_disclosure: float, min_documents: int, context_terms: int
-) -> DataFrame:
+def _spans(texts: DataFrame, patterns: Mapping[str, str], max_disclosure: float, min_documents: int) -> DataFrame:
     """The ordered `spans` of each document that has any, and the `edits` that apply them without overlap."""
-    mentions = stage(entity_mentions(texts, patterns, context_terms))
-    risky = stage(disclosures(texts, mentions, min_documents).where(F.col("disclosure") >= max_disclosure))
+    mentions = stage(entity_mentions(texts, patterns))
+    risky = stage(disclosures(texts, mentions, max_disclosure, min_documents))
     masked = mentions.selectExpr("doc_id", "start", "end", "kind", "concat('[', upper(kind), ']') AS replacement")
     spans = masked.unionByName(_term_spans(texts, mentions, risky.drop("disclosure")))
     spans = spans.withColumn("kind_no", F.array_position(F.lit(list(KINDS)), F.col("kind")))
-    earlier = Window.partitionBy("doc_id").orderBy("start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    in_order = Window.partitionBy("doc_id").orderBy("start", "kind_no")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumns(
+        {"covered": F.coalesce(F.max("end").over(earlier), F.lit(0)), "next_start": F.lead("start").over(in_order)}
+    )
+    # A general form must not give back characters that an entity's mask hides.
+    unmasks = f"kind = 'term' AND (covered > start OR next_start < least(end, start + {_GENERAL_LETTERS}))"
+    spans = spans.where("kind != 'term' OR end > covered")
+    spans = spans.withColumn("replacement", F.expr(f"IF({unmasks}, '', replacement)"))
     ordered = F.sort_array(F.collect_list(F.struct("start", "kind_no", "end", "kind", "replacement", "covered")))
     by_doc = spans.groupBy("doc_id").agg(ordered.alias("edits"), F.max("end").alias("last_end"))
     return by_doc.withColumn("spans", F.transform("edits", lambda edit: edit.dropFields("kind_no", "covered")))
@@ -134,8 +164,8 @@ def _term_spans(texts: DataFrame, mentions: DataFrame, risky: DataFrame) -> Data
 def _locate(texts: DataFrame, patterns: Mapping[str, str], details: Column) -> DataFrame:
     """One row per match: `doc_id`, `kind`, `start`, `end` and `details`.
 
-    `details` may use the matched `value`, and the text `before` and `after` it up to the neighbouring matches.
-    Offsets are running sums of those lengths, so no text is shuffled.
+    `details` may use the matched `value`. Offsets are running sums of the lengths of the matches and of the gaps
+    between them, so no text is shuffled.
     """
     scans = (
         F.when(
@@ -148,7 +178,7 @@ def _locate(texts: DataFrame, patterns: Mapping[str, str], details: Column) -> D
         )
         for kind, pattern in patterns.items()
     )
-    each = "transform(matches, (value, index) -> struct(index, value, gaps[index] AS before, gaps[index + 1] AS after))"
+    each = "transform(matches, (value, index) -> struct(index, value, gaps[index] AS before))"
     matches = texts.select("doc_id", F.inline(F.array(*scans))).select("doc_id", "kind", F.inline(F.expr(each)))
     sized = matches.select(
         "doc_id",
