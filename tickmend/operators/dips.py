@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.operators.series import Series, last_before
+from tickmend.operators.stairs import entering_stairs
 from tickmend.operators.sweep import State, sweep
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
@@ -28,7 +29,7 @@ def lift_small_dips(rows: DataFrame, series: Series, value: str, tolerance: floa
     Adds `after_one_pass`, `repaired` and `corrections`: how often the row was lifted after the first pass.
     If `value` is an array, of one non-zero length within a series, each index is repaired on its own.
     """
-    return sweep(rows, series, DipLift(value, dict(rows.dtypes)[value], tolerance))
+    return sweep(rows, series, DipLift(value, dict(rows.dtypes)[value], tolerance), entering_stairs)
 
 
 def repay_dips_backward(rows: DataFrame, series: Series, value: str, floor: int) -> DataFrame:
@@ -172,20 +173,17 @@ def _by_element(carry: State, summary: State) -> Iterator[tuple[np.ndarray, list
 def _slice_summary(cells: np.ndarray) -> State:
     """What one element's rows in a slice do to incoming stairs.
 
-    That is the slice's own last stairs; up to its first null, the running peaks under which the least reach
-    falls, and the last one, with that reach; and whether the own stairs lead all the way up to the peak, without
-    which no incoming stair gets through.
+    That is the slice's own last stairs; up to its first null, the running peaks, each with the least reach so far;
+    and whether every row is lifted all the way to its running peak, without which no incoming stair gets through.
     """
     values, known, reach = cells
     stairs = _Stairs([], [])
     nulls = np.flatnonzero(known == 0)
-    for row in cells[::2, nulls.max(initial=-1) + 1 :].T.tolist():
-        stairs.descend(*row)
+    repaired = [stairs.descend(*row)[0] for row in cells[::2, nulls.max(initial=-1) + 1 :].T.tolist()]
     head = nulls.min(initial=len(values))
     peaks, reaches = np.maximum.accumulate(values[:head]), np.minimum.accumulate(reach[:head])
     lasts = np.flatnonzero(np.diff(peaks, append=peaks[-1:] - 1))
-    lasts = lasts[(np.diff(reaches[lasts], prepend=reaches[:1] + 1) < 0) | (lasts == head - 1)]
-    is_open = not len(nulls) and stairs.heights()[0] == peaks[-1]
+    is_open = not len(nulls) and np.array_equal(repaired, peaks)
     return [stairs.heights(), peaks[lasts].tolist(), reaches[lasts].tolist(), [int(is_open)]]
 
 

@@ -50,8 +50,17 @@ class Kernel(Protocol):
         """As much of the carry as the slice needs for `run`."""
 
 
-def sweep(rows: DataFrame, series: Series, kernel: Kernel) -> DataFrame:
-    """Add the kernel's columns to `rows`. Every column crosses to Python, so select only what is needed."""
+def sweep(
+    rows: DataFrame,
+    series: Series,
+    kernel: Kernel,
+    carries: Callable[[DataFrame, Series, Kernel], DataFrame] | None = None,
+) -> DataFrame:
+    """Add the kernel's columns to `rows`. Every column crosses to Python, so select only what is needed.
+
+    A series' summaries are folded in one task. If they grow with the rows, pass `carries` to find each slice's
+    `carry` another way.
+    """
     schema = _extend(rows.schema, kernel.adds)
     if not series.slices:
         return _sweep_whole(rows, series, kernel, schema)
@@ -61,7 +70,7 @@ def sweep(rows: DataFrame, series: Series, kernel: Kernel) -> DataFrame:
         return _append(table.drop_columns(SLICE), kernel.run(table, starts, carry))
 
     rows = series.cut(rows)
-    return _per_slice(rows, _carries(rows, series, kernel), series, kernel, finish, schema)
+    return _per_slice(rows, (carries or _carries)(rows, series, kernel), series, kernel, finish, schema)
 
 
 def entering_carries(kernel: Kernel, summaries: Iterable[State]) -> Iterator[State]:
