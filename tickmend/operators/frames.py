@@ -13,6 +13,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def like(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """The columns of `rows` that `model` has, in its order, whatever characters their names hold."""
+    return rows.select(*("`{}`".format(name.replace("`", "``")) for name in model.columns))
+
+
+def _unused_name(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _key_hash(side: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a hash of `keys` which, like a join, takes equal integers of different widths as equal."""
     narrow = {name for name, data_type in side.dtypes if data_type in ("tinyint", "smallint", "int")}
@@ -27,8 +39,9 @@ def matching(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFra
     `rows` for the small side. An outer join leaves it no such choice, and stays one under a filter that
     compares both sides.
     """
-    joined = rows.join(lookup.selectExpr("*", f"{_key_hash(lookup, keys)} AS _match"), list(keys), "left")
-    return joined.where(f"_match <=> {_key_hash(rows, keys)}").drop("_match")
+    match = _unused_name("_match", rows, lookup)
+    joined = rows.join(lookup.selectExpr("*", f"{_key_hash(lookup, keys)} AS {match}"), list(keys), "left")
+    return joined.where(f"{match} <=> {_key_hash(rows, keys)}").drop(match)
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,9 +53,10 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how:
     derived column as well, which gives it a shuffle of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    left, right = (side.selectExpr("*", f"{_key_hash(side, keys)} AS _route") for side in (rows, lookup))
-    keys.append("_route")
-    return (matching(left, right, keys) if how == "inner" else left.join(right, keys, how)).drop("_route")
+    route = _unused_name("_route", rows, lookup)
+    left, right = (side.selectExpr("*", f"{_key_hash(side, keys)} AS {route}") for side in (rows, lookup))
+    keys.append(route)
+    return (matching(left, right, keys) if how == "inner" else left.join(right, keys, how)).drop(route)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
