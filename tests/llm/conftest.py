@@ -1,5 +1,8 @@
+import os
+
 import pytest
 
+from tickmend.llm import queries
 from tickmend.llm.frames import MAX_BROADCAST_VALUES
 
 
@@ -8,6 +11,13 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tokenizer_file():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of vocabularies")
+    return queries.tokenizer_file()
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Send every join down the path that large tables take, in Arrow batches of a few rows."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 ODD_TEXTS = [None, "", " \n\t ", "x", "é😀 \x00 ß\r\n", "﻿word"]
 # Names that the operators use for columns of their own.
 CLASHING = "start end data doc lines removed n_removed line_hash site bucket home spans kind term score label".split()
+CLASHING += ["_route", "_match", "row", "count", "size", "copies", "weight", "path", "depth", "meta.url", "a`b"]
 
 
 def words(random, count, vocabulary=5000):
