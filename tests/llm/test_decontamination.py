@@ -40,6 +40,7 @@ def test_no_leak_is_lost_before_the_tiling(spark, no_broadcasts, filter_words):
     random = Random(0)
     stock = words(random, 7, 9)
     items = [stock * (i % 2) + words(random, random.randint(3, 14), 9) for i in range(24)]
+    items += [words(random, 2, 9), items[3]]
     texts = []
     for _ in range(70):
         quoted = [item[random.randrange(4) :][: random.randint(3, 20)] for item in random.sample(items, 2)]
@@ -47,7 +48,7 @@ def test_no_leak_is_lost_before_the_tiling(spark, no_broadcasts, filter_words):
     expected = {}
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
-            tiles = plain_tiles(item, text, 3)
+            tiles = plain_tiles(item, text, min(3, len(item)))
             if sum(tile[2] for tile in tiles) >= max(len(item) / 2, min(8, len(item))):
                 expected[doc_id, item_id] = sorted(tiles)
     docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), enumerate(map(" ".join, items))
@@ -68,7 +69,25 @@ def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
     benchmark = [(7, " ".join(item)), (9, " ".join(item)), (None, prose(random, 9)), *((1, text) for text in ODD_TEXTS)]
     found = flag_contaminated(documents(spark, rows), documents(spark, benchmark, ITEMS)).collect()
     assert len(found) == len(texts) + 1
-    assert {tuple(row) for row in found if row.contaminated} == {(0, True, 1, 7, 1.0, 3), (1, True, 1, 7, 0.5, 1)}
+    passages = {(0, 2, 7, 1.0, 3), (1, 2, 7, 0.5, 1)}
+    short_items = {(doc_id, 1, 1, 1.0, 1) for doc_id in (6, 7, 8)}
+    assert {(row.doc_id, *row[2:6]) for row in found if row.contaminated} == passages | short_items
+
+
+def test_short_and_unspaced_items_are_caught(spark):
+    items = ["Quantum entanglement?", "中国的首都是哪座城市？", "เมืองหลวงของไทยคืออะไร", "yes", "中国的首都是哪座城市"]
+    texts = {
+        "on QUANTUM, entanglement and more": [0],
+        "entanglement of quantum states, yes": None,
+        "请回答：中国的首都是哪座城市呢。Quantum entanglement": [0, 1],
+        "中国有很多城市": None,
+        "คำถามเมืองหลวงของไทยคืออะไรครับ": [2],
+        "Yes!": [3],
+    }
+    docs, benchmark = documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEMS)
+    found = sorted(flag_contaminated(docs, benchmark).collect())
+    assert [row.item_ids for row in found] == list(texts.values())
+    assert [row.n_items for row in found] == [1, 0, 3, 0, 1, 1]
 
 
 def test_empty_tables(spark):

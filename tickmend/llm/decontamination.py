@@ -1,6 +1,8 @@
 """Find documents that hold benchmark items, also with their parts reordered or a few words changed.
 
-Tokens are lower-cased runs of letters and digits, and a *seed* is `min_match` tokens in a row.
+Tokens are lower-cased runs of letters and digits, or single characters in scripts that are written without spaces.
+A *seed* is `min_match` tokens in a row. A shorter item is one seed and must be found whole; a single token is no
+passage, so such an item leaks only into documents that consist of it.
 
 1. A Bloom filter of the benchmark's seeds, of a fixed size, reduces each document to the fragments that can match.
    A benchmark too large for the filter lets more fragments through and changes no result.
@@ -8,14 +10,15 @@ Tokens are lower-cased runs of letters and digits, and a *seed* is `min_match` t
    as long as they alone could not reach the threshold, so a stock phrase pairs nothing.
 3. Each pair is tiled greedily. It is a leak if the tiles cover enough of the item.
 
-Only `doc_id`, `item_id` and `text` are read. Null texts, and items shorter than a seed, match nothing. Items with
-the same tokens count once, under their smallest id. Repeated rows get the same result, and documents without a
-`doc_id` are left out.
+Only `doc_id`, `item_id` and `text` are read. Texts that are null or have no token match nothing, so nothing leaks if
+either table is empty. Items with the same tokens are tiled once and all count. Repeated rows get the same result,
+and documents without a `doc_id` are left out.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +27,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmend.llm.batches import as_lists, slabs
+from tickmend.llm.batches import as_lists, bounds_of, slabs
 from tickmend.llm.frames import attach, identified_texts, staged_result, text_or_empty
 from tickmend.llm.hashing import ngram_hashes, word_hashes
 from tickmend.llm.tiling import greedy_tiles
-from tickmend.operators.frames import look_up
+from tickmend.operators.frames import like, look_up
 from tickmend.session import stage
 
 _IS_TOKEN_BYTE = np.array([value >= 128 or bytes([value]).isalnum() for value in range(256)])
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]"
 _TILE = pa.struct([(name, pa.int64()) for name in ("item_start", "doc_start", "length")])
 
 
@@ -53,61 +58,81 @@ class Overlap:
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per document: `doc_id`, `contaminated` and `n_items`, the number of items that it leaks.
 
-    For the item covered most, the smallest of equals, also `item_id`, `coverage` and `n_tiles`; null if clean.
+    For the item covered most, the smallest of equals, also `item_id`, `coverage` and `n_tiles`. `item_ids` has the
+    smallest id of each different text that is leaked. These four are null for a clean document.
     """
     worst_first = F.struct(-F.col("coverage"), "item_id")
-    worst = F.min_by(F.struct("item_id", "coverage", F.size("tiles").alias("n_tiles")), worst_first)
-    by_doc = find_leaks(docs, benchmark, overlap).groupBy("doc_id").agg(F.count("*").alias("n"), worst.alias("worst"))
+    worst = F.min_by(F.struct("item_id", "coverage", F.size("tiles").alias("n_tiles")), worst_first).alias("worst")
+    listed = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    by_doc = _leaked_texts(docs, benchmark, overlap).groupBy("doc_id").agg(F.sum("n_items").alias("n"), worst, listed)
     flagged = identified_texts(docs).select("doc_id").join(by_doc, "doc_id", "left")
-    return flagged.selectExpr("doc_id", "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS n_items", "worst.*")
+    counted = "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS n_items"
+    return flagged.selectExpr("doc_id", *counted, "worst.*", "item_ids")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows of `docs` that leak no item."""
-    leaking = find_leaks(docs, benchmark, overlap).select("doc_id")
-    return attach(docs.where("doc_id IS NOT NULL"), leaking, "doc_id", "left_anti")
+    leaking = _leaked_texts(docs, benchmark, overlap).select("doc_id")
+    return like(attach(docs.where("doc_id IS NOT NULL"), leaking, "doc_id", "left_anti"), docs)
 
 
-@staged_result
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per document and item that it leaks: `doc_id`, `item_id`, `coverage`, and the `tiles` in tokens."""
+    ids = _read_items(benchmark, overlap.min_match).select("item", "item_id").distinct()
+    leaks = look_up(_leaked_texts(docs, benchmark, overlap).drop("item_id"), ids, "item")
+    return leaks.select("doc_id", "item_id", "coverage", "tiles")
+
+
+@staged_result
+def _leaked_texts(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Like `find_leaks`, with one row for all `n_items` that have the same tokens."""
     items = stage(_items(benchmark, overlap))
     bloom = docs.sparkSession.sparkContext.broadcast(_seed_filter(items, overlap.filter_words))
+    lengths = {overlap.min_match, *(length for (length,) in items.select("seed_length").distinct().collect())}
     texts = identified_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     layout = "doc_id long, seeds array<long>, positions array<long>, doc_tokens array<long>"
-    fragments = stage(texts.mapInArrow(partial(_fragments, bloom=bloom, min_match=overlap.min_match), layout))
+    fragments = stage(texts.mapInArrow(partial(_fragments, bloom=bloom, lengths=lengths), layout))
     doc_seeds = fragments.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = look_up(doc_seeds, _telling_seeds(items, overlap.min_match), "seed").select("doc_id", "item").distinct()
+    pairs = look_up(doc_seeds, _telling_seeds(items), "seed").select("doc_id", "item").distinct()
     both = look_up(pairs.join(fragments.drop("seeds"), "doc_id"), items.drop("seeds"), "item")
     tiled = both.mapInArrow(
-        partial(_tile, min_match=overlap.min_match),
-        "doc_id long, item long, item_id long, coverage double, "
+        _tile,
+        "doc_id long, item long, item_id long, n_items long, coverage double, "
         "tiles array<struct<item_start: long, doc_start: long, length: long>>",
     )
-    return tiled.distinct().drop("item")
+    return tiled.distinct()
 
 
-def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The distinct items: a key, the id, `tokens`, `seeds` by position, and the tokens `needed` for a leak."""
+def _read_items(benchmark: DataFrame, min_match: int) -> DataFrame:
+    """Each row that has tokens: its `item_id`, the `tokens`, their hash `item`, and the `seeds` by position."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "text"):
             tokens, bounds = _tokens(slab["text"])
-            seeds = ngram_hashes(tokens, overlap.min_match)
-            starts = _within_texts(np.arange(len(seeds)), bounds, overlap.min_match)
+            each = (tokens[first:stop] for first, stop in pairwise(bounds))
+            seeds = [ngram_hashes(own, max(min(min_match, len(own)), 1)) for own in each]
             yield pa.record_batch(
                 {
                     "item_id": slab["item_id"],
                     "tokens": as_lists(tokens.view(np.int64), bounds),
-                    "seeds": as_lists(seeds[starts].view(np.int64), np.searchsorted(starts, bounds)),
+                    "seeds": as_lists(np.concatenate(seeds).view(np.int64), bounds_of([len(own) for own in seeds])),
                 }
             )
 
     texts = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    items = texts.mapInArrow(read, "item_id long, tokens array<long>, seeds array<long>").where("size(seeds) > 0")
+    items = texts.mapInArrow(read, "item_id long, tokens array<long>, seeds array<long>")
+    return items.where("size(tokens) > 0").withColumn("item", F.xxhash64("tokens"))
+
+
+def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The distinct items with their smallest id, their number of ids, and the tokens `needed` for a leak."""
     needed = f"greatest(ceil({overlap.min_coverage}BD * size(tokens)), least({overlap.min_tokens}, size(tokens)))"
-    distinct = items.groupBy("tokens", "seeds").agg(F.min("item_id").alias("item_id"))
-    return distinct.selectExpr("xxhash64(tokens) AS item", "*", f"bigint({needed}) AS needed")
+    return (
+        _read_items(benchmark, overlap.min_match)
+        .groupBy("item", "tokens", "seeds")
+        .agg(F.min("item_id").alias("item_id"), F.count_distinct(F.struct("item_id")).alias("n_items"))
+        .selectExpr("*", f"bigint({needed}) AS needed", "size(tokens) - size(seeds) + 1 AS seed_length")
+    )
 
 
 def _seed_filter(items: DataFrame, n_words: int) -> np.ndarray:
@@ -127,14 +152,14 @@ def _may_be_seeds(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return ((word >> (hashes & 63)) & (word >> ((hashes >> 6) & 63)) & 1).astype(bool)
 
 
-def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
+def _telling_seeds(items: DataFrame) -> DataFrame:
     """Seeds such that every document which leaks an `item` has at least one of its `seed`s.
 
     Seeds are withheld commonest first, for as long as all the withheld ones cover fewer tokens than are needed.
     """
-    placed = items.select("item", "needed", F.posexplode("seeds").alias("start", "seed"))
+    placed = items.select("item", "needed", "seed_length", F.posexplode("seeds").alias("start", "seed"))
     placed = look_up(placed, placed.groupBy("seed").agg(F.count("*").alias("uses")), "seed")
-    covers = placed.withColumn("token", F.explode(F.sequence("start", F.col("start") + (min_match - 1))))
+    covers = placed.withColumn("token", F.explode(F.sequence("start", F.expr("start + seed_length - 1"))))
     firsts = covers.groupBy("item", "needed", "token").agg(F.max("uses").alias("uses"))
     covered = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("uses")))
     limits = firsts.withColumn("covered", covered).where("covered = needed").selectExpr("item", "uses AS most_uses")
@@ -142,7 +167,8 @@ def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _IS_TOKEN_BYTE)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"{_OTHER_SEPARATORS}|({_UNSPACED})", r" \1 ")
+    return word_hashes(spaced, _IS_TOKEN_BYTE)
 
 
 def _within_texts(starts: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
@@ -150,36 +176,47 @@ def _within_texts(starts: np.ndarray, bounds: np.ndarray, length: int) -> np.nda
     return starts[starts + length <= bounds[np.searchsorted(bounds, starts, "right")]]
 
 
-def _fragments(batches: Iterator[pa.RecordBatch], bloom: Broadcast, min_match: int) -> Iterator[pa.RecordBatch]:
+def _passing_seeds(
+    tokens: np.ndarray, bounds: np.ndarray, words: np.ndarray, lengths: set[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each seed length: the starts of the seeds that pass the filter, those seeds, and the positions under them."""
+    for length in lengths:
+        seeds = ngram_hashes(tokens, length)
+        starts = _within_texts(np.flatnonzero(_may_be_seeds(seeds, words)), bounds, length)
+        if length == 1 < max(lengths):
+            starts = np.intersect1d(starts, bounds[:-1][np.diff(bounds) == 1])
+        yield starts, seeds[starts], (starts[:, None] + np.arange(length)).ravel()
+
+
+def _fragments(batches: Iterator[pa.RecordBatch], bloom: Broadcast, lengths: set[int]) -> Iterator[pa.RecordBatch]:
     """The seeds of each document that pass the filter, and the tokens under them with their positions."""
     for slab in slabs(batches, "text"):
         tokens, bounds = _tokens(slab["text"])
-        seeds = ngram_hashes(tokens, min_match)
-        starts = _within_texts(np.flatnonzero(_may_be_seeds(seeds, bloom.value)), bounds, min_match)
-        positions = np.unique(starts[:, None] + np.arange(min_match))
+        starts, seeds, covered = map(np.concatenate, zip(*_passing_seeds(tokens, bounds, bloom.value, lengths)))
+        order, positions = starts.argsort(), np.unique(covered)
         token_bounds = np.searchsorted(positions, bounds)
         columns = {
             "doc_id": slab["doc_id"],
-            "seeds": as_lists(seeds[starts].view(np.int64), np.searchsorted(starts, bounds)),
+            "seeds": as_lists(seeds[order].view(np.int64), np.searchsorted(starts[order], bounds)),
             "positions": as_lists(positions - np.repeat(bounds[:-1], np.diff(token_bounds)), token_bounds),
             "doc_tokens": as_lists(tokens[positions].view(np.int64), token_bounds),
         }
         yield pa.record_batch(columns).filter(np.diff(token_bounds) > 0)
 
 
-def _tile(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:
+def _tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, coverages, tilings = [], [], []
         for row in range(batch.num_rows):
             (pair,) = batch.slice(row, 1).to_pylist()
             # A token of 0, which matches nothing, stands for each gap between fragments.
             gaps = np.flatnonzero(np.diff(pair["positions"]) > 1) + 1
-            tiles = greedy_tiles(pair["tokens"], np.insert(pair["doc_tokens"], gaps, 0).tolist(), min_match)
+            tiles = greedy_tiles(pair["tokens"], np.insert(pair["doc_tokens"], gaps, 0).tolist(), pair["seed_length"])
             if (covered := sum(tile.length for tile in tiles)) >= pair["needed"]:
                 positions = np.insert(pair["positions"], gaps, -1).tolist()
                 rows.append(row)
                 coverages.append(covered / len(pair["tokens"]))
                 tilings.append([(start, positions[at], length) for start, at, length in sorted(tiles)])
         if rows:
-            leaks = batch.select(["doc_id", "item", "item_id"]).take(rows).append_column("coverage", coverages)
-            yield leaks.append_column("tiles", pa.array(tilings, pa.list_(_TILE)))
+            leaks = batch.select(["doc_id", "item", "item_id", "n_items"]).take(rows)
+            yield leaks.append_column("coverage", coverages).append_column("tiles", pa.array(tilings, pa.list_(_TILE)))
