@@ -6,7 +6,15 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, read_rows
 from tickmend.llm import queries
-from tickmend.llm.quality import CHUNK_BYTES, ByteConvNet, chunk_starts, fit_quality, quality_score, untrained
+from tickmend.llm.quality import (
+    CHUNK_BYTES,
+    ByteConvNet,
+    chunk_starts,
+    drawn_chunks,
+    fit_quality,
+    quality_score,
+    untrained,
+)
 
 LABELS = "doc_id long, label int"
 
@@ -24,6 +32,30 @@ def test_chunks_overlap_and_cover_every_text():
         assert own[0] == first and own[-1] + CHUNK_BYTES >= stop and all(np.diff(own) < CHUNK_BYTES)
 
 
+def test_training_chunks_start_anywhere_in_a_long_text():
+    text = Random(0).randbytes(5000)
+    starts = {text.index(chunk.tobytes()) for chunk in np.unique(drawn_chunks(text, 64_000, -1), axis=0)}
+    assert starts == set(range(len(text) - CHUNK_BYTES + 1))
+
+
+def test_scores_match_a_plain_forward_pass(spark):
+    random = np.random.default_rng(0)
+    network = ByteConvNet(*(layer + random.normal(0, 0.3, layer.shape) for layer in untrained(random)))
+
+    def plain_score(text):
+        data, log_odds = (text or "").encode(), []
+        for start in chunk_starts(np.array([0, len(data)]))[1]:
+            chunk = data[start : start + CHUNK_BYTES].ljust(CHUNK_BYTES, b"\xff")
+            patches = [network.embeddings[list(chunk[at : at + 6])].ravel() for at in range(0, CHUNK_BYTES - 5, 2)]
+            pooled = [max(patch @ weights for patch in patches) for weights in network.filters.T]
+            hidden = np.tanh(pooled @ network.hidden_weights + network.hidden_bias)
+            log_odds.append(hidden @ network.output_weights + network.output_bias[0])
+        return 1 / (1 + np.exp(-np.mean(log_odds)))
+
+    texts = [*ODD_TEXTS, *(prose(Random(size), size) for size in (20, 23, 1500))]
+    assert scores(spark, network, texts) == pytest.approx([plain_score(text) for text in texts])
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     network = ByteConvNet(*(layer + random.normal(0, 0.1, layer.shape) for layer in untrained(random)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickmend.llm.batches import enumerate_sizes, flat_bytes, slabs
 from tickmend.llm.frames import identified_texts, text_or_empty
+from tickmend.session import stage
 
 CHUNK_BYTES, CHUNK_STEP = 128, 112
 _PADDING = 0xFF  # No UTF-8 text holds this byte.
@@ -77,31 +78,36 @@ class ByteConvNet(NamedTuple):
         return hidden, hidden @ self.output_weights + self.output_bias
 
 
-def fit_quality(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 4096, sample_chunks: int = 16, steps: int = 1000
-) -> ByteConvNet:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 4096, steps: int = 1000) -> ByteConvNet:
     """Fit the network to `labels` (`doc_id`, `label` 0 or 1) of `docs` (`doc_id`, `text`).
 
-    The fit uses a bounded sample: the `sample_docs` labelled documents whose ids hash lowest, and of each up to
-    `sample_chunks` chunks spread evenly over the whole text; 8 MB by default. Null ids, other labels and labels
-    of unknown documents are ignored, and a document labelled twice counts once, by its lower label. Without any
-    label every text scores 0.5. The same rows give the same network, in whatever order they come.
+    The fit uses the `sample_docs` labelled documents whose ids hash lowest, and their whole texts: each of the `steps`
+    learns from 64 fresh chunks, which may start at any byte. Executors draw them, so no text reaches the driver. Null
+    ids, other labels and labels of unknown documents are ignored, and a document labelled twice counts once, by its
+    lower label. Without any label every text scores 0.5. The same rows give the same network, in whatever order.
     """
     usable = labels.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     by_doc = usable.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
-    chosen = by_doc.orderBy(F.xxhash64("doc_id")).limit(sample_docs)
+    chosen = stage(by_doc.orderBy(F.xxhash64("doc_id")).limit(sample_docs))
+    n_draws = -(-steps * _CHUNKS_AT_ONCE // max(chosen.count(), 1))
 
-    def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "text"):
-            data, bounds = flat_bytes(slab["text"])
-            text, starts = chunk_starts(bounds, sample_chunks)
-            chunks = np.split(_chunks(_padded(data), starts, bounds[text + 1]), np.flatnonzero(np.diff(text)) + 1)
-            yield slab.drop_columns("text").append_column("chunks", pa.array(own.tobytes() for own in chunks))
+            texts = zip(slab["text"].cast(pa.binary()).to_pylist(), slab["doc_id"].to_pylist())
+            chunks = pa.array(drawn_chunks(text, n_draws, doc_id).tobytes() for text, doc_id in texts)
+            yield slab.drop_columns("text").append_column("chunks", chunks)
 
     labelled = identified_texts(docs).join(F.broadcast(chosen), "doc_id")
-    excerpts = labelled.mapInArrow(excerpt, "doc_id long, label int, chunks binary")
-    sample = sorted(excerpts.groupBy("doc_id", "label").agg(F.min("chunks").alias("chunks")).collect())
-    return train([bytes(row.chunks) for row in sample], np.array([row.label for row in sample], np.float32), steps)
+    texts = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    sample = sorted(texts.mapInArrow(draw, "doc_id long, label int, chunks binary").collect())
+    chunks = np.frombuffer(b"".join(row.chunks for row in sample), np.uint8).reshape(-1, CHUNK_BYTES)
+    return train(chunks, np.repeat([row.label for row in sample], n_draws).astype(np.float32), steps)
+
+
+def drawn_chunks(text: bytes, count: int, seed: int) -> np.ndarray:
+    """`count` chunks from random places of the whole text."""
+    starts = np.random.default_rng(seed % 2**64).integers(max(len(text) - CHUNK_BYTES, 0) + 1, size=count)
+    return _chunks(_padded(np.frombuffer(text, np.uint8)), starts, np.full(count, len(text)))
 
 
 def quality_score(network: ByteConvNet, column: str = "text") -> Column:
@@ -114,18 +120,15 @@ def quality_score(network: ByteConvNet, column: str = "text") -> Column:
     return score(text_or_empty(column))
 
 
-def train(excerpts: list[bytes], labels: np.ndarray, steps: int, learning_rate: float = 0.003) -> ByteConvNet:
-    """Fit a network with Adam. Each excerpt is some whole chunks of one document, and documents weigh the same."""
+def train(chunks: np.ndarray, labels: np.ndarray, steps: int, learning_rate: float = 0.003) -> ByteConvNet:
+    """Fit a network with Adam, in one pass over the labelled chunks in random order."""
     random = np.random.default_rng(0)
     network = untrained(random)
-    if not excerpts:
+    if not len(chunks):
         return network
-    chunks = np.frombuffer(b"".join(excerpts), np.uint8).reshape(-1, CHUNK_BYTES)
-    bounds = np.cumsum([0, *map(len, excerpts)]) // CHUNK_BYTES
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1):
-        drawn = random.integers(len(labels), size=_CHUNKS_AT_ONCE)
-        gradient = network.gradient(chunks[random.integers(bounds[drawn], bounds[drawn + 1])], labels[drawn])
+    for step, drawn in enumerate(np.array_split(random.permutation(len(chunks)), steps), 1):
+        gradient = network.gradient(chunks[drawn], labels[drawn])
         rate = learning_rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)
@@ -147,10 +150,10 @@ def untrained(random: np.random.Generator) -> ByteConvNet:
     return ByteConvNet(*(layer.astype(np.float32) for layer in weights))
 
 
-def chunk_starts(bounds: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the start of evenly spaced chunks: enough to cover each text with overlaps, or `most`."""
+def chunk_starts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the start of evenly spaced chunks, enough to cover each text with overlaps."""
     last_starts = np.maximum(np.diff(bounds) - CHUNK_BYTES, 0)
-    counts = np.clip(-(-last_starts // CHUNK_STEP) + 1, 1, most)
+    counts = -(-last_starts // CHUNK_STEP) + 1
     text, index = enumerate_sizes(counts)
     return text, bounds[text] + index * last_starts[text] // np.maximum(counts - 1, 1)[text]
 
