@@ -1,11 +1,12 @@
 import html
 import re
+from random import Random
 
 import pytest
 
 from tests.llm.corpora import by_id, documents, read_rows
-from tickmend.llm import queries
-from tickmend.llm.html_text import main_text
+from tickmend.llm import html_text, queries
+from tickmend.llm.html_text import main_text, page_text
 
 LONG = " ".join(["The story goes on at some length."] * 8)
 LINKS = "".join(f'<li><a href="/{i}">Another page with a fairly long title</a></li>' for i in range(30))
@@ -53,6 +54,36 @@ CASES = {
         f"<div><h1>Title</h1><p>Short.</p></div><aside><article><h1>Teaser</h1><p>{LONG}</article></aside>",
         "Title\nShort.",
     ),
+    "a short section after a long one": (
+        f"<main><div><p>{LONG * 9}</p></div><div><p>{LONG}</p></div><div><p>Buy now</p></div></main>",
+        f"{LONG * 9}\n{LONG}",
+    ),
+    "an article open to comments": (
+        f'<article class="post comments-open"><h2>Title</h2><p>{LONG}</p></article>',
+        f"Title\n{LONG}",
+    ),
+    "a skip link before the layout": (
+        f'<a href="#go">Skip</a><div class="site right-sidebar"><h2>Title</h2><p>{LONG}</p></div>',
+        f"Title\n{LONG}",
+    ),
+    "a teaser article beside a story": (
+        f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h2>Teaser</h2><p>Read this too.</p></article>",
+        f"{LONG}\n{LONG}",
+    ),
+    "labels that only sound like furniture": (
+        '<article><section id="related-work"><p>Work.</p></section><h2 id="social-history">History</h2>'
+        '<p>x <span class="hljs-comment"># note</span></p><pre><i class="comment">y</i></pre></article>',
+        "Work.\nHistory\nx # note\ny",
+    ),
+    "bare menus and comments in an article": (
+        f"<article><p><a href=/>Home</a> | <a href=/a>About</a></p><h1>Title</h1><ul>{LINKS}</ul><p>{LONG}</p>"
+        f'<p>See <a href=/b>this page</a> and <a href=/c>that one</a>.</p><div class="commentlist">{LONG * 50}</div>',
+        f"Title\n{LONG}\nSee this page and that one.",
+    ),
+    "an advert within a story": (
+        f'<div><div><h1>Title</h1></div><p>{LONG}</p><div class="ad-slot">{LONG}</div><p>End.</p></div>',
+        f"Title\n{LONG}\nEnd.",
+    ),
     "only furniture": (f"<nav>Home</nav><form><h1>Sign in</h1><p>{LONG}</form>", ""),
     "a notice longer than the text": (f"<div><p>Short.</p></div><div><p>&copy; 2024 {LONG}</p></div>", "Short."),
     "cut off in a tag": ("<p>Text</p><a href='x", "Text"),
@@ -77,6 +108,35 @@ def test_main_text(extracted, name):
     assert extracted[name].text == CASES[name][1]
 
 
+def plain_line_blocks(page, window=3, surge=100):
+    """The method on source lines, in which each tag that ends a wrapper leaves blank ones."""
+    lines = re.sub("<[^>]*>", "", page.replace("</p>", "\n").replace("</div>", "\n" * window)).split("\n")
+    sums = [len("".join(lines[first : first + window])) for first in range(len(lines))]
+    kept, foot = [], 0
+    for dive, height in enumerate(sums):
+        if not height:
+            kept += lines[foot:dive] if max(sums[foot : dive + 1]) >= min(surge, max(sums)) else []
+            foot = dive
+    return "\n".join(filter(None, kept))
+
+
+def test_pages_without_hints_match_a_plain_line_block_version():
+    random = Random(0)
+    for _ in range(500):
+        page = ""
+        for letter in "abcdef"[: random.randrange(7)]:
+            sizes = random.choices([3, 9, 30, 45, 99, 100, 900], k=random.randrange(6))
+            page += "<div>" + "".join(f"<p>{letter * size}</p>" for size in sizes) + "</div>"
+        assert page_text(page) == plain_line_blocks(page)
+
+
+def test_the_surges_are_what_rids_the_sample_pages_of_their_furniture(sample_dir, monkeypatch):
+    pages = [page["html"] for page in read_rows(sample_dir, "pages")]
+    texts = list(map(page_text, pages))
+    monkeypatch.setattr(html_text, "hills", lambda weights, *_: (line for line, weight in enumerate(weights) if weight))
+    assert all(len(page_text(page)) > len(text) for page, text in zip(pages, texts))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert documents(spark, [], "html string").select(main_text()).collect() == []
 

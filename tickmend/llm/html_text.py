@@ -1,203 +1,124 @@
 """Extract the main text of web pages by their line-block distribution (Chen, 2010).
 
-Stripping the markup leaves one line per block of text, and blank lines where layout and page furniture were.
-The text lengths are summed over a sliding window of lines. Main text shows as a hill in that curve: it starts
-where the sum surges and ends where it dives back to zero.
+Stripping the markup leaves one line per block of text, and blank lines where the layout changes. The text lengths are
+summed over a sliding window of lines. Main text shows as a hill in that curve: it starts where the sum surges and ends
+where it dives back to zero. Only the curve decides what is kept. Link text adds nothing to it, and tags and labels
+scale a line's length up or down.
 """
 
-import html
 import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import dropwhile, groupby
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickmend.llm.frames import text_or_empty
+from tickmend.llm.html_blocks import HEADINGS, Block, read_blocks
 
-# Comments, elements whose content is never page text, declarations, and tags with their name and attributes.
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|template|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
-      | <[!?][^>]*>?
-      | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-# No code point has so many digits, and `html.unescape` raises on some thousands of them.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_LAYOUT_LABEL = re.compile(r"\b(?:has|with|no|category|tag)[-_][\w-]*")
-_HIDDEN = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
 _LEGAL_NOTICE = re.compile(r"©|(?:copyright|\(c\)) (?:©|\(c\)|[0-9]{4})|all rights reserved", re.IGNORECASE)
+# What a character weighs in the page's article, in its main part, beside those, and in furniture.
+_IN_ARTICLE, _IN_MAIN, _BESIDE, _IN_FURNITURE = 100, 4, 0.05, 0.01
+# A block counts as a link if no more than this share of it is outside links.
+_LINK_PROSE = 0.2
 
-# HTML elements by what they mean for lines.
-_WRAPPERS = set("article aside body dialog div footer form header html main menu nav section td".split())
-_BLOCKS = _WRAPPERS | set(
-    "address blockquote br caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p "
-    "pre summary table th tr ul".split()
-)
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_ENDED_BY_SIBLING = set("a dd dt li option td th tr".split())
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg".split())
-# Words with which class, id and role attributes commonly name page furniture.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disclaimer footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
-)
 
-
-class Line(NamedTuple):
-    """A block of text, and how many characters it adds to the distribution."""
-
-    text: str
-    weight: int
-
-
-_BLANK = Line("", 0)
-
-
-def main_text(column: str = "html", window: int = 3, surge_chars: int = 100, surge_share: float = 0.25) -> Column:
+def main_text(column: str = "html", window: int = 3, surge_chars: int = 100) -> Column:
     """The main text of the page in `column`: its blocks in page order, joined by `\\n`.
 
     Character references are decoded, and white space within a block becomes one space. A hill is kept if its sum
-    over `window` lines reaches both `surge_chars` and `surge_share` of the page's peak; the highest always is.
-    Null, empty and textless pages give the empty text. Broken markup is read as far as it goes, in linear time.
+    over `window` lines reaches `surge_chars`, however high the others are; on a page without one, the highest is.
+    Null, empty and textless pages give the empty text. Each row is read whole and on its own, so repeated rows get
+    the same text and an empty table stays empty.
     """
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        lines = (strip_markup(page.as_py(), window) for page in pages)
-        return pa.array(["\n".join(hills(own, window, surge_chars, surge_share)) for own in lines], pa.string())
+        return pa.array([page_text(page.as_py(), window, surge_chars) for page in pages], pa.string())
 
     return extract(F.make_valid_utf8(text_or_empty(column)))
 
 
-def hills(lines: list[Line], window: int, surge_chars: int, surge_share: float) -> Iterator[str]:
-    """The texts between the foot of each surge of the line-block distribution and the dive that follows it."""
-    weights = [line.weight for line in lines]
-    blocks = [sum(weights[first : first + window]) for first in range(len(lines))]
-    peak = max(blocks, default=0)
-    surge = min(peak, max(surge_chars, surge_share * peak))
-    for is_hill, stretch in groupby(zip(blocks, lines), key=lambda point: point[0] > 0):
-        heights, own_lines = zip(*stretch)
+def page_text(page: str, window: int = 3, surge_chars: int = 100) -> str:
+    """The main text of one page.
+
+    Furniture is laid out after all else, so that an advert does not part the text around it. No blank lines follow a
+    heading, which belongs to the text below it.
+    """
+    blocks = read_blocks(page)
+    scales, in_menu = list(_scales(blocks)), set(_menus(blocks))
+    numbers, weights, previous = [], [], None
+    for number in sorted(range(len(blocks)), key=lambda number: scales[number] < 1):
+        block, scale = blocks[number], scales[number]
+        is_parted = not previous or scale != scales[numbers[-1]] or not _continues(previous, block)
+        previous = block if scale and number not in in_menu else None
+        if is_parted or not previous:
+            numbers += [None] * window
+            weights += [0] * window
+        if previous:
+            is_read = not _is_link(block) or scale == _IN_ARTICLE or block.place.tag in HEADINGS
+            numbers.append(number)
+            weights.append(scale * max(block.prose, 1) * is_read)
+    trusted = [weight if weight and scales[number] >= 1 else 0 for number, weight in zip(numbers, weights)]
+    surge = min(max(block_sums(trusted, window), default=0) or surge_chars, surge_chars)
+    kept = sorted(numbers[line] for line in hills(weights, window, surge))
+    return "\n".join(blocks[number].text for number in kept)
+
+
+def block_sums(weights: list[float], window: int) -> list[float]:
+    """The line-block distribution: for each line, the sum over `window` lines from it on."""
+    return [sum(weights[first : first + window]) for first in range(len(weights))]
+
+
+def hills(weights: list[float], window: int, surge: float) -> Iterator[int]:
+    """The lines from the foot of each rise of the distribution to `surge`, up to the dive that follows it."""
+    for is_hill, stretch in groupby(enumerate(block_sums(weights, window)), key=lambda point: point[1] > 0):
+        lines, heights = zip(*stretch)
         if is_hill and max(heights) >= surge:
-            yield from (line.text for line in dropwhile(lambda line: not line.weight, own_lines))
+            yield from dropwhile(lambda line: not weights[line], lines)
+
+
+def _is_link(block: Block) -> bool:
+    return block.prose <= _LINK_PROSE * len(block.text)
+
+
+def _continues(previous: Block, block: Block) -> bool:
+    return block.place.region == previous.place.region or previous.place.tag in HEADINGS
+
+
+def _menus(blocks: list[Block]) -> Iterator[int]:
+    """The numbers of the blocks in each run of several links with hardly anything between them."""
+    for (is_link, _), run in groupby(enumerate(blocks), key=lambda item: (_is_link(item[1]), item[1].place.region)):
+        numbers, own = zip(*run)
+        if is_link and sum(block.n_links for block in own) > 1:
+            yield from numbers
+
+
+def _scales(blocks: list[Block]) -> Iterator[float]:
+    """What each block's characters weigh. Reader comments weigh nothing, as they can be as long as any article."""
+    content = [block for block in blocks if not block.place.box.is_furniture]
+    has_main = any(block.place.in_main for block in content)
+    articles = _leading_articles([block for block in content if block.place.in_main == has_main])
+    for text, _, _, place in blocks:
+        is_leading = place.article in articles
+        is_beside = articles or place.article is not None or place.in_main != has_main
+        scale = _IN_ARTICLE if is_leading else _BESIDE if is_beside else _IN_MAIN if place.in_main else 1
+        is_furniture = place.box.is_furniture or not is_leading and _LEGAL_NOTICE.match(text)
+        yield 0 if place.box.is_comment else min(scale, 1) * _IN_FURNITURE if is_furniture else scale
 
 
-def strip_markup(page: str, gap: int) -> list[Line]:
-    """The lines of a page, with `gap` blank ones between blocks that lie in different wrappers.
+def _leading_articles(content: list[Block]) -> set[int]:
+    """The articles that are no mere teasers: they have half the prose of the page's fullest article or region.
 
-    If the page marks its article, as the only one or by a headline, or else its main part, nothing outside has
-    any weight. Unless it is in that article, link text counts against a line and a copyright notice is left out.
+    One with a top-level heading needs only a tenth.
     """
-    blocks = list(_blocks(page))
-    articles = {place.article for _, _, place in blocks} - {None}
-    if len(articles) > 1:
-        articles = {place.article for _, _, place in blocks if place.tag == "h1"} - {None}
-    has_main = any(place.in_main for _, _, place in blocks)
-    lines, region = [], None
-    for text, link_chars, place in blocks:
-        if place.region != region:
-            lines += [_BLANK] * gap
-        region = place.region
-        if articles:
-            lines.append(Line(text, len(text) * (place.article in articles)))
-        elif not _LEGAL_NOTICE.match(text):
-            lines.append(Line(text, max(len(text) - 2 * link_chars, 0) * (place.in_main == has_main)))
-    return lines
-
-
-class _Place(NamedTuple):
-    """An open element. Other elements, such as the innermost `furniture`, are named by their offset in the page."""
-
-    name: str = ""
-    tag: str = ""
-    furniture: int | None = None
-    outer_furniture: int | None = None
-    is_link: bool = False
-    in_main: bool = False
-    article: int | None = None
-    wrapper: int = -1
-    region: int = -1
-
-    def child(self, name: str, attributes: str, offset: int) -> "_Place":
-        is_article = self.article is None and name == "article"
-        article = offset if is_article else self.article
-        # A form or an unclosed menu may wrap the whole page.
-        furniture, outer = (None, None) if name == "main" else (self.furniture, self.outer_furniture)
-        if name != "main" and _is_furniture(name, attributes, article is not None):
-            furniture, outer = offset, offset if outer is None else outer
-        # An article is one region. Elsewhere, a wrapper that holds bare text is a paragraph of the one around it.
-        region = article if article is not None else self.wrapper if name in _BLOCKS else self.region
-        wrapper = offset if name in _WRAPPERS else self.wrapper
-        tag = name if name in _BLOCKS else self.tag
-        is_link = name == "a" or self.is_link and name != "main"
-        return _Place(name, tag, furniture, outer, is_link, self.in_main or name == "main", article, wrapper, region)
-
-
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    names = {name} & _FURNITURE_TAGS
-    if attributes and name not in ("html", "body"):
-        attributes = attributes.lower()
-        if _HIDDEN.search(attributes):
-            return True
-        labels = _LAYOUT_LABEL.sub("", " ".join(_LABELS.findall(attributes)))
-        names |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", labels))
-    return bool(names - {"header"} if in_article else names)
-
-
-def _frame(places: list[_Place]) -> int | None:
-    """The element that only looks like furniture: it holds a headline, and either the article or the whole page."""
-    if any(place.article is not None and place.furniture is None for place in places):
-        return None
-    headlines = [place for place in places if place.tag == "h1"]
-    if any(place.furniture is None for place in headlines):
-        return None
-    outermost = {place.outer_furniture for place in places}
-    framed = (place for place in headlines if place.article is not None or outermost == {place.furniture})
-    return next((place.furniture for place in framed), None)
-
-
-def _blocks(page: str) -> Iterator[tuple[str, int, _Place]]:
-    """The text of each block that is not furniture, how much of it is in links, and where it lies."""
-    fragments = list(_fragments(page))
-    frame = _frame([place for _, text, place in fragments if text.strip()])
-    content = (fragment for fragment in fragments if fragment[2].furniture in (None, frame))
-    for _, run in groupby(content, key=lambda fragment: fragment[0]):
-        _, texts, places = zip(*run)
-        if text := " ".join("".join(texts).split()):
-            yield text, sum(len(part.strip()) for part, place in zip(texts, places) if place.is_link), places[0]
-
-
-def _fragments(page: str) -> Iterator[tuple[int, str, _Place]]:
-    """The decoded text between tags, with the number of its block and the element that it is in."""
-    page = _OVERLONG_REFERENCE.sub("\ufffd", page)
-    stack, n_open, block, position = [_Place()], Counter(), 0, 0
-
-    def close(name: str) -> None:
-        while n_open[name]:
-            n_open[closed := stack.pop().name] -= 1
-            if closed == name:
-                break
-
-    for markup in _MARKUP.finditer(page + "<p>"):
-        if position < markup.start():
-            yield block, html.unescape(page[position : markup.start()]), stack[-1]
-        position = markup.end()
-        if not markup[3]:
-            continue
-        is_end, name, attributes = markup[2], markup[3].lower(), markup[4]
-        block += name in _BLOCKS
-        if is_end:
-            close(name)
-        elif name not in _VOID and (name in _BLOCKS or name == "a" or not attributes.endswith("/")):
-            if name in _BLOCKS:
-                close("p")
-            if name in _ENDED_BY_SIBLING and name in (stack[-1].name, stack[-1].tag):
-                close(name)
-            stack.append(stack[-1].child(name, attributes, markup.start()))
-            n_open[name] += 1
+    prose, headed = Counter(), set()
+    for block in content:
+        article = block.place.article
+        prose[article, block.place.region if article is None else None] += block.prose
+        headed |= {article} if block.place.tag == "h1" else set()
+    most = max(prose.values(), default=0)
+    shares = {article: 0.1 if article in headed and None not in headed else 0.5 for article, _ in prose}
+    return {article for article in shares if article is not None and prose[article, None] >= shares[article] * most}
