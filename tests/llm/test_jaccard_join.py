@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read_texts, words
-from tickmend.llm import queries
+from tickmend.llm import jaccard_join, queries
 from tickmend.llm.components import connected_components
 from tickmend.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
 from tickmend.llm.partenum import PartEnum
@@ -65,6 +65,25 @@ def test_groups_match_brute_force(spark, no_broadcasts, n, percent, tile_shingle
     assert set(found) == brute_force(texts, n, percent)[2]
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    random = Random(5)
+    template = prose(random, 100)
+    texts = [f"{template} {prose(random, random.randint(12, 14), 10**6)}" for _ in range(600)]
+    texts += [f"{template} {prose(random, own, 10**6)}" for own in range(12)] + [texts[7] + " x", texts[8] + " x y"]
+    texts = dict(enumerate(texts))
+    compared, links_in_tile = spark.sparkContext.accumulator(0), jaccard_join._links_in_tile
+
+    def counting(tile, *args):
+        visitors = sum(tile["visiting"].to_pylist())
+        compared.add(visitors * (tile.num_rows - visitors))
+        return links_in_tile(tile, *args)
+
+    monkeypatch.setattr(jaccard_join, "_links_in_tile", counting)
+    found = similar_pairs(documents(spark, texts.items()), Similarity(3, 0.9, tile_shingles=8000)).collect()
+    assert sorted((row.other_id, row.doc_id) for row in found) == brute_force(texts, 3, 90)[1]
+    assert 0 < compared.value < len(texts) ** 2 / 8
+
+
 def test_pairs_hold_every_link_between_different_sets(spark):
     texts = drifting_copies()
     sets, links, _ = brute_force(texts, 3, 80)

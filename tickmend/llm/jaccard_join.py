@@ -5,10 +5,13 @@
 3. A set's *home* is the smallest document in any of its buckets. It *visits* its own home and the lower homes of
    its bucket mates, so it travels once per home and the pairs within a bucket are never listed.
 4. A home's residents and visitors are cut into tiles of bounded size, in which intersections are counted exactly.
+   In a large home, sets with too many shingles of their own to link with each other are first kept apart, so pages
+   that only share a template are not compared.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
 has one shingle of them all; a null text or one without words has an empty set and is linked with nothing. Only
-`doc_id` and `text` are read. Repeated rows get the same result, and rows without a `doc_id` are left out.
+`doc_id` and `text` are read. Repeated rows get the same result, rows without a `doc_id` are left out, and an empty
+table stays empty.
 """
 
 from collections.abc import Iterator
@@ -28,13 +31,15 @@ from tickmend.llm.components import connected_components
 from tickmend.llm.frames import attach, identified_texts, staged_result
 from tickmend.llm.hashing import ngram_hashes, word_hashes
 from tickmend.llm.partenum import PartEnum
-from tickmend.operators.frames import look_up
+from tickmend.operators.frames import like, look_up
 from tickmend.session import stage
 
 _IS_WORD_BYTE = np.array([not bytes([value]).isspace() for value in range(256)])
 _HASH_LISTS = pa.list_(pa.int64())
 # What a set costs in a tile besides its shingles, in shingles.
 _SET_OVERHEAD = 256
+# Beyond this many tiles in both directions, counting a home's shingles costs less than comparing all its sets.
+_SMALL_GRID = 3
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = attach(docs.where("doc_id IS NOT NULL"), surplus, "doc_id", "left_anti")
     if (repeated := surplus.where("stays")).count():
         kept = kept.unionByName(attach(docs, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(*docs.columns)
+    return like(kept, docs)
 
 
 @staged_result
@@ -187,11 +192,10 @@ def _verify(homes: DataFrame, visits: DataFrame, texts: DataFrame, similarity: S
     """The links between each home's residents and visitors. Texts travel to the tiles, being smaller than sets."""
     guests = visits.withColumn("visiting", F.lit(True))
     guests = guests.unionByName(homes.selectExpr("*", "true AS at_home", "false AS visiting"))
-    grids = guests.groupBy("home").agg(
-        F.expr(f"ceil(sum(load) FILTER (WHERE NOT visiting) / {similarity.tile_shingles}) AS height"),
-        F.expr(f"ceil(sum(load) FILTER (WHERE visiting) / {similarity.tile_shingles}) AS width"),
-    )
-    placed = attach(texts, stage(look_up(guests, grids.where("width > 0"), "home").drop("load")), "doc_id")
+    large = stage(_grids(guests, similarity).where(f"least(height, width) > {_SMALL_GRID}").select("home"))
+    if not large.isEmpty():
+        guests = _in_rooms(guests, _distinctive(look_up(guests, large, "home", "left_semi"), texts, similarity))
+    placed = attach(texts, stage(look_up(guests, _grids(guests, similarity), "home").drop("load")), "doc_id")
     # A resident fills one row of its home's grid of tiles, and a visitor one column.
     row, column = "pmod(xxhash64(doc_id), height)", "pmod(xxhash64(doc_id), width)"
     in_row = f"sequence({row} * width, {row} * width + width - 1)"
@@ -204,6 +208,47 @@ def _verify(homes: DataFrame, visits: DataFrame, texts: DataFrame, similarity: S
     )
 
 
+def _grids(guests: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `height` and `width`, in tiles, of each home that has both residents and visitors."""
+    grids = guests.groupBy("home").agg(
+        F.expr(f"ceil(sum(load) FILTER (WHERE NOT visiting) / {similarity.tile_shingles}) AS height"),
+        F.expr(f"ceil(sum(load) FILTER (WHERE visiting) / {similarity.tile_shingles}) AS width"),
+    )
+    return grids.where("height > 0 AND width > 0")
+
+
+def _distinctive(guests: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`home` and `doc_id` of guests of which no two can link.
+
+    Shingles that no other guest has count in a union and in no intersection. Two sets with `own` such shingles and
+    `rest` others need `own1 + own2 <= (1 / threshold - 1) * min(rest1, rest2)`, so one of them stays within half.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([own.view(np.int64) for own in shingle_sets(texts, similarity.shingle_words)], _HASH_LISTS)
+
+    present = stage(guests.select("home", "doc_id", "load").distinct())
+    holders = (
+        attach(texts, present, "doc_id")
+        .select("home", "doc_id", F.explode(shingles("text")).alias("shingle"))
+        .groupBy("home", "shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
+    )
+    counted = holders.where("doc_id = last_id").groupBy("home", "doc_id").agg(F.count("*").alias("own"))
+    common, union = similarity.ratio.as_integer_ratio()
+    is_beyond_half = f"2 * own * {common} > {union - common} * (load - {_SET_OVERHEAD} - own)"
+    return stage(counted.join(present, ["home", "doc_id"]).where(is_beyond_half).select("home", "doc_id"))
+
+
+def _in_rooms(guests: DataFrame, distinctive: DataFrame) -> DataFrame:
+    """Give the `distinctive` residents of each home a room of their own, which only the other visitors enter."""
+    marked = guests.join(distinctive.withColumn("apart", F.lit(True)), ["home", "doc_id"], "left")
+    rooms = "IF(visiting, IF(apart, array(0), array(0, 1)), array(IF(apart, 1, 0)))"
+    placed = marked.selectExpr("* EXCEPT (apart)", f"explode({rooms}) AS room")
+    return placed.withColumn("home", F.col("home").withField("room", F.col("room"))).drop("room")
+
+
 def _links_in_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     """The links of a tile's visitors with its residents; if `spanning`, only as many as connect the same sets."""
     tile = tile.sort_by([("visiting", "ascending"), ("doc_id", "ascending")])
