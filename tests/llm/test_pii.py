@@ -67,6 +67,12 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     assert all(found[i].text == texts[i] and not found[i].spans for i in range(60))
 
 
+def test_repeating_rows_changes_no_span(spark):
+    rows = list(enumerate(["Hi Marwick jo@example.org"] * 2 + ["hi marble"] * 30))
+    once, repeated = (by_id(sanitise(documents(spark, table))) for table in (rows, rows + rows[1:3] * 9))
+    assert once == repeated and once[0].text == "Hi mar* [EMAIL]"
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # The name is in 4 of 64 documents, which is 4 bits. A term that is beside it half of the time tells 3 of them.
     texts = ["Jo Doe hint"] * 4 + ["hint"] * 4 + ["hinge"] * 56
@@ -141,3 +147,4 @@ def test_the_sample_corpus(spark, sample_dir):
         assert [row[f"n_{kind}"] for kind in RULES] == [sum(span.startswith(kind) for span in base) for kind in RULES]
         assert [span for span in row.spans.split(",") if span and not span.startswith("term")] == base
         assert base or not row.spans
+        assert (row.text == text) == (not base)

@@ -1,32 +1,41 @@
-"""Binary codes for vectors, and exact search among them by multi-index hashing (Norouzi et al., 2012)."""
+"""Binary codes for vectors, and exact search among them by multi-index hashing (Norouzi et al., 2012).
 
-from collections.abc import Iterator
+A code is cut into `m` substrings and each has a table of its own. Two codes within Hamming radius `r` differ, for some
+table `t`, in at most `(r - t) div m` bits of that substring, so probing that far in each table finds them all.
+"""
+
+import math
 from dataclasses import dataclass
+from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
 
-from tickmend.llm.batches import bounds_of, enumerate_sizes
+from tickmend.llm.batches import enumerate_sizes
 
-SUBSTRING_BITS = 16
-_KEYS = 2**SUBSTRING_BITS
+# So many vectors of the sample, each with so many of its nearest, show how far codes stray from angles.
+_TRIAL_VECTORS, _TRIAL_NEIGHBOURS = 512, 4
 
 
 @dataclass(frozen=True)
 class BinaryCoder:
-    """Codes a vector by the signs of its coordinates under several learned rotations.
+    """Codes a unit vector by the signs of its coordinates around `centre` under several learned rotations.
 
-    Vectors are not centred, so the share of bits in which two codes differ estimates their angle over pi.
+    The share of bits in which two codes differ estimates their *turn*: their angle at the centre, over pi. Learned
+    bits are not independent, so the `excesses` over that estimate are measured, in binomial standard deviations.
     """
 
+    centre: np.ndarray
     projection: np.ndarray
+    excesses: np.ndarray
 
     @classmethod
     def fit(cls, unit_vectors: np.ndarray, bits: int, iterations: int = 20) -> "BinaryCoder":
         """Learn each rotation by iterative quantisation (Gong and Lazebnik, 2011) from its own random start."""
         if bits <= 0 or bits % 64:
             raise ValueError("bits must be a positive multiple of 64.")
-        dimension = unit_vectors.shape[1]
-        spread = unit_vectors - unit_vectors.sum(axis=0) / max(len(unit_vectors), 1)
+        dimension, centre = unit_vectors.shape[1], unit_vectors.sum(axis=0) / (len(unit_vectors) + 1)
+        spread = unit_vectors - centre
         random, rotations = np.random.default_rng(0), []
         for first_bit in range(0, bits, dimension):
             rotation, _ = np.linalg.qr(random.normal(size=(dimension, min(dimension, bits - first_bit))))
@@ -36,42 +45,90 @@ class BinaryCoder:
                 left, _, right = np.linalg.svd(aligned, full_matrices=False)
                 rotation = left @ right
             rotations.append(rotation)
-        return cls(np.hstack(rotations))
-
-    def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """One code per vector, as a row of 16-bit substrings."""
-        return np.packbits(vectors @ self.projection > 0, axis=1).view(np.uint16)
-
-
-class MultiIndex:
-    """One hash table per substring of some codes."""
-
-    def __init__(self, codes: np.ndarray):
-        self._words = np.ascontiguousarray(codes).view(np.uint64)
-        self._table_starts = np.arange(codes.shape[1]) * _KEYS
-        slots = (codes + self._table_starts).ravel()
-        self._rows = slots.argsort(kind="stable") // codes.shape[1]
-        self._sizes = np.bincount(slots, minlength=codes.shape[1] * _KEYS).astype(np.int32)
-        self._starts, self._is_filled = bounds_of(self._sizes), self._sizes > 0
-        weights = np.bitwise_count(np.arange(_KEYS))
-        self._flips = [np.flatnonzero(weights == flipped) for flipped in range(SUBSTRING_BITS + 1)]
-
-    def shells(self, code: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows at Hamming distance 0, 1, 2 and so on from `code`, each shell complete, probed only on demand.
-
-        Shell `r` probes table `r mod m` with `r div m` bits flipped. A code that none of the first `r + 1` probes
-        has found differs by one more bit for each of them, so it lies beyond radius `r`.
-        """
-        words, is_found = code.view(np.uint64), np.zeros(len(self._words), bool)
-        rows, distances, count = np.empty(len(is_found), np.int64), np.empty(len(is_found), np.int16), 0
-        for radius in range(len(code) * SUBSTRING_BITS + 1):
-            flipped, table = divmod(radius, len(code))
-            slots = self._flips[flipped] ^ (self._table_starts[table] + code[table])
-            slots = slots[self._is_filled.take(slots)]
-            slot, index = enumerate_sizes(self._sizes.take(slots))
-            hits = self._rows.take(self._starts.take(slots).take(slot) + index)
-            hits = hits[~is_found.take(hits)]
-            is_found[hits] = True
-            new = slice(count, count := count + len(hits))
-            rows[new], distances[new] = hits, np.bitwise_count(self._words.take(hits, axis=0) ^ words).sum(axis=1)
-            yield rows[:count][distances[:count] == radius]
+        coder = cls(centre, np.hstack(rotations), np.zeros(1))
+        return cls(centre, coder.projection, np.append(coder._measured_excesses(np.unique(unit_vectors, axis=0)), 0))
+
+    @property
+    def bits(self) -> int:
+        return self.projection.shape[1]
+
+    def encode(self, unit_vectors: np.ndarray) -> np.ndarray:
+        """One code per vector, as a row of bytes."""
+        return np.packbits((unit_vectors - self.centre) @ self.projection > 0, axis=1)
+
+    def turns(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The turn between unit vectors, row by row."""
+        some, others = (vectors[..., : len(self.centre)] - self.centre for vectors in (some, others))
+        lengths = np.linalg.norm(some, axis=-1) * np.linalg.norm(others, axis=-1)
+        return np.arccos(np.clip((some * others).sum(axis=-1) / np.maximum(lengths, 1e-300), -1, 1)) / np.pi
+
+    def margin(self, confidence: float) -> float:
+        """The excess that the share `confidence` of near pairs stays within; at least that of independent bits."""
+        return max(float(np.quantile(self.excesses, confidence)), NormalDist().inv_cdf(confidence))
+
+    def _measured_excesses(self, sample: np.ndarray) -> np.ndarray:
+        trials = sample[:: len(sample) // _TRIAL_VECTORS + 1]
+        nearest = np.argsort(-(trials @ sample.T), axis=1)[:, 1 : _TRIAL_NEIGHBOURS + 1]
+        some, others = trials.repeat(nearest.shape[1], axis=0), sample[nearest.ravel()]
+        turns, distances = self.turns(some, others), np.bitwise_count(self.encode(some) ^ self.encode(others)).sum(1)
+        return (distances - self.bits * turns) / np.sqrt(self.bits * turns * (1 - turns) + 1)
+
+
+def flips_allowed(radius: int | np.ndarray, table: np.ndarray, n_tables: int) -> np.ndarray:
+    """The most bits to flip in a `table` so that all codes within `radius` are found; -1 if it is not needed."""
+    return (radius - table) // n_tables
+
+
+class Flips(dict):
+    """`Flips(bits)[n]` holds every number of `bits` bits of which at most `n` are set."""
+
+    def __init__(self, bits: int):
+        self.bits = bits
+
+    def __missing__(self, most: int) -> np.ndarray:
+        chosen = (places for count in range(most + 1) for places in combinations(range(self.bits), count))
+        return self.setdefault(most, np.array([sum(1 << place for place in places) for places in chosen], np.int64))
+
+    def count(self, most: int) -> int:
+        return sum(math.comb(self.bits, count) for count in range(most + 1))
+
+
+class SubstringTable:
+    """The buckets of some `codes`, given as rows of substrings, by their substring number `table`."""
+
+    def __init__(self, codes: np.ndarray, table: int):
+        self._table, self._flips = table, Flips(8 * codes.itemsize)
+        self._rows = codes[:, table].argsort(kind="stable")
+        self._codes = codes[self._rows]
+        self._keys, self._starts, self._sizes = np.unique(self._codes[:, table], return_index=True, return_counts=True)
+
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """The rows within `radius` of `code` that this is the first table to find."""
+        allowed = flips_allowed(radius, np.arange(len(code)), len(code))
+        hits = self._probe(code, int(allowed[self._table]))
+        hits = hits[self._distances(hits, code) <= radius]
+        is_found = np.bitwise_count(self._codes[hits] ^ code) <= allowed
+        return self._rows[hits[is_found.argmax(axis=1) == self._table]]
+
+    def closest(self, code: np.ndarray, count: int, among: int) -> np.ndarray:
+        """The `count` rows closest to `code` in the nearest buckets that together hold at least `among`."""
+        for flipped in range(self._flips.bits + 1):
+            if len(hits := self._probe(code, flipped)) >= min(among, len(self._rows)):
+                break
+        return self._rows[hits[self._distances(hits, code).argsort(kind="stable")[:count]]]
+
+    def _probe(self, code: np.ndarray, flipped: int) -> np.ndarray:
+        """The codes in the buckets within `flipped` bits. Keys are looked up or compared, whichever is less work."""
+        key = code[self._table]
+        if self._flips.count(flipped) * len(self._keys).bit_length() < len(self._keys):
+            sought = (self._flips[flipped] ^ key).astype(key.dtype)
+            buckets = self._keys.searchsorted(sought).clip(max=len(self._keys) - 1)
+            buckets = buckets[self._keys[buckets] == sought]
+        else:
+            buckets = np.flatnonzero(np.bitwise_count(self._keys ^ key) <= flipped)
+        bucket, index = enumerate_sizes(self._sizes[buckets])
+        return self._starts[buckets][bucket] + index
+
+    def _distances(self, hits: np.ndarray, code: np.ndarray) -> np.ndarray:
+        differing = self._codes.view(np.uint64).take(hits, axis=0) ^ code.view(np.uint64)
+        return np.bitwise_count(differing).sum(axis=1)

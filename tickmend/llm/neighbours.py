@@ -1,31 +1,40 @@
 """Approximate nearest neighbours by cosine: multi-index hashing of binary codes, then exact reranking.
 
-Vectors are dealt by id into shards and queries into blocks, both of bounded size, so that no cluster of equal
-vectors can crowd a task. Each task indexes one shard and answers one block. A query's Hamming radius grows until
-a vector nearer than its k-th best so far would most likely have turned up. That takes few probes where neighbours
-are close, and approaches a scan of the codes where the data has no structure.
+Each substring table is dealt over the cluster in *cells* of bounded size, by the leading bits of its keys. Cells hold
+only ids and codes, and a query travels only to the cells that its probes can reach. A search has two passes:
+
+1. Each query takes a few close codes from its own cell in every table. Reranked, the `k` best of them show how far
+   away its true neighbours can be at most, which gives its Hamming radius.
+2. Pigeonhole probing retrieves every code within that radius, and those are reranked.
+
+Where neighbours are close, a query visits a few cells whatever the size of the table. Where the data has no structure,
+the radius comes near half of the bits and it visits most of them.
 
 Tables have `vec_id` and `embedding`; other columns are ignored. Rows without an id, and vectors that are null,
-zero, or hold a null or non-finite component, take no part. Short vectors count as padded with zeros, and
-repeated rows count once.
+zero, or hold a null or non-finite component, take no part. Short vectors count as padded with zeros, repeated rows
+count once, and empty tables give no rows.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmend.llm.batches import enumerate_sizes, flat_bytes, flat_lists
-from tickmend.llm.multi_index import SUBSTRING_BITS, BinaryCoder, MultiIndex
+from tickmend.llm.batches import as_lists, bounds_of, enumerate_sizes, flat_bytes, flat_lists
+from tickmend.llm.frames import staged_result
+from tickmend.llm.multi_index import BinaryCoder, Flips, SubstringTable, flips_allowed
+from tickmend.operators.frames import look_up
+from tickmend.session import stage
 
 _BLOCK_QUERIES = 16384
 _SHARD_VALUES = 2**22
-_Answers = Iterator[tuple[np.ndarray, np.ndarray]]
+# The first pass compares a query with at least this many codes of each table, per neighbour that is wanted.
+_FIRST_CODES = 16
+_SCORED = "query_id long, vec_id long, score double"
 
 
 def fit_coder(vectors: DataFrame, bits: int = 256, sample_rows: int = 4096) -> BinaryCoder:
@@ -47,103 +56,183 @@ def encode(vectors: DataFrame, coder: BinaryCoder) -> DataFrame:
     return _usable(vectors).withColumn("code", code("embedding"))
 
 
+@staged_result
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 5, confidence: float = 0.95, shard_values: int = _SHARD_VALUES
+    index: DataFrame,
+    queries: DataFrame,
+    coder: BinaryCoder,
+    k: int = 5,
+    confidence: float = 0.95,
+    shard_values: int = _SHARD_VALUES,
 ) -> DataFrame:
     """Each query's `k` nearest found in `index`, itself excepted: `query_id`, `rank`, `vec_id` and `score`.
 
-    Both tables come from `encode`. `score` is the exact cosine in double precision, and ties go to the smaller
-    id. Each true neighbour is found with a probability of about `confidence` or more. A shard holds about
-    `shard_values` vector components.
+    Both tables come from `encode` with `coder`. `score` is the exact cosine in double precision, and ties go to the
+    smaller id. The radius is set so that about the share `confidence` of the neighbours at the edge of a query's
+    `k` nearest are found. A task holds as many codes or vectors as have about `shard_values` components.
     """
-    search = partial(_probe, k=k, deviations=NormalDist().inv_cdf(confidence))
-    return _search_in_blocks(index, queries, k, search, shard_values)
+    index, queries = stage(index), stage(queries.dropDuplicates(["vec_id"]).withColumnRenamed("vec_id", "query_id"))
+    n_vectors, dimension = _sizes(index, queries)
+    dimension = max(dimension, len(coder.centre))
+    cells = _Cells(_first_copies(index, k + 1), n_vectors, coder.bits, max(shard_values // dimension, 1))
+    rerank = partial(_rerank, index, queries, coder, k, dimension, n_vectors * dimension // shard_values + 1)
+
+    first = cells.search(queries, lambda table, code, _: table.closest(code, 2 * k + 1, _FIRST_CODES * k))
+    guesses = stage(rerank(first))
+    spread = f"sqrt({coder.bits} * max(turn) * (1 - max(turn)) + 1)"
+    reach = f"ceil({coder.bits} * max(turn) + {coder.margin(confidence)}D * {spread})"
+    radii = guesses.groupBy("query_id").agg(F.expr(f"IF(count(*) = {k}, {reach}, NULL) AS radius"))
+    reaching = queries.join(radii, "query_id", "left").withColumn("radius", F.least("radius", F.lit(coder.bits)))
+    return rerank(cells.search(reaching, SubstringTable.within).union(guesses.select(*first.columns))).drop("turn")
 
 
 def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 5) -> float:
-    """The share of the true `k` nearest, by brute force, that `found` holds. It is 1 if there are none."""
-    exact = _search_in_blocks(_usable(vectors), _usable(queries), k, partial(_scan, k=k), _SHARD_VALUES)
-    hits = exact.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
-    return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
+    """The share of the true `k` nearest that `found` holds, or 1 if there are none.
 
+    Those are found by brute force: every block of the queries meets every shard of the vectors.
+    """
+    vectors, queries = _usable(vectors), _usable(queries)
+    n_vectors, dimension = _sizes(vectors, queries)
+    shards, blocks = math.ceil((n_vectors + 1) * dimension / _SHARD_VALUES), queries.count() // _BLOCK_QUERIES + 1
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    finite = "forall(embedding, x -> abs(x) < double('infinity'))"
-    usable = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    return usable.select(F.col("vec_id").cast("long"), "embedding")
+    def scan(shard_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
+        shard, block = _Shard(shard_rows, dimension), _Shard(query_rows, dimension)
+        return shard.best(block.ids, block.units, [np.arange(len(shard.ids))] * len(block.ids), k)[0]
+
+    def deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        cells = f"pmod(xxhash64(vec_id), {n_own}) AS {own}", f"explode(sequence(0L, {n_other - 1}L)) AS {other}"
+        return rows.toDF(*rows.columns).selectExpr("*", *cells).groupBy("shard", "block")
+
+    paired = deal(vectors, "shard", shards, "block", blocks).cogroup(deal(queries, "block", blocks, "shard", shards))
+    exact = _ranked(paired.applyInArrow(scan, _SCORED), k)
+    hits = exact.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
+    return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
-class _Block:
-    """The distinct rows of a shard or of a block of queries, in id order."""
+class _Cells:
+    """The substring tables of some codes, cut by the leading bits of their keys. A crowded cell is split by id."""
+
+    def __init__(self, codes: DataFrame, count: int, bits: int, cell_codes: int):
+        # Substrings prune best if they have about as many values as there are codes.
+        width = 16 if count < 2**24 else 32
+        self._n_tables, self._layout = bits // width, np.dtype(f">u{width // 8}")
+        self._prefix_bits = min((count // cell_codes).bit_length(), width)
+        key = f"bigint(conv(hex(substring(code, table_no * {width // 8} + 1, {width // 8})), 16, 10))"
+        self._prefix = f"shiftright({key}, {width - self._prefix_bits}) AS prefix"
+        placed = self._in_own_cells(stage(codes))
+        parts = F.expr(f"ceil(count(*) / {2 * cell_codes}) AS n_parts")
+        self._parts = stage(placed.groupBy("table_no", "prefix").agg(parts))
+        self._codes = look_up(placed, self._parts, ["table_no", "prefix"]).selectExpr(
+            "vec_id", "code", "struct(table_no, prefix, pmod(xxhash64(vec_id), n_parts) AS part) AS cell"
+        )
+
+    def search(self, queries: DataFrame, find: Callable[[SubstringTable, np.ndarray, int], np.ndarray]) -> DataFrame:
+        """The pairs of `query_id` and `vec_id` that `find` gives in a query's own cells, or within its `radius`."""
+        layout = self._layout
+
+        def substrings(rows: pa.Table) -> np.ndarray:
+            data, _ = flat_bytes(rows["code"].combine_chunks())
+            return data.view(layout).astype(layout.newbyteorder("=")).reshape(rows.num_rows, -1)
+
+        def answer(held: pa.Table, probes: pa.Table) -> pa.Table:
+            ids, found = held["vec_id"].to_numpy(), []
+            if probes.num_rows:
+                table = SubstringTable(substrings(held), held["cell"][0]["table_no"].as_py())
+                found = [find(table, *probe) for probe in zip(substrings(probes), probes["radius"].to_pylist())]
+            rows, bounds = np.concatenate([np.empty(0, np.intp), *found]), bounds_of([len(own) for own in found])
+            return pa.table({"query_id": probes["query_id"], "found": as_lists(ids[rows], bounds)})
+
+        radius = "radius" if "radius" in queries.columns else f"{self._n_tables - 1}L"
+        own = self._in_own_cells(queries.selectExpr("query_id", "code", f"{radius} AS radius"))
+        reached = own.mapInArrow(partial(_reached_cells, n_tables=self._n_tables, bits=self._prefix_bits), own.schema)
+        probes = (
+            look_up(reached, self._parts, ["table_no", "prefix"])
+            .selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS part")
+            .selectExpr("query_id", "code", "radius", "struct(table_no, prefix, part) AS cell")
+        )
+        paired = self._codes.groupBy("cell").cogroup(probes.groupBy("cell"))
+        answers = paired.applyInArrow(answer, "query_id long, found array<long>")
+        return answers.selectExpr("query_id", "explode(found) AS vec_id")
+
+    def _in_own_cells(self, coded: DataFrame) -> DataFrame:
+        tables = coded.selectExpr("*", f"explode(sequence(0, {self._n_tables - 1})) AS table_no")
+        return tables.selectExpr("*", self._prefix)
+
+
+def _reached_cells(batches: Iterator[pa.RecordBatch], n_tables: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Repeat each query's row for a table under every prefix that its flips in that table can reach."""
+    flips = Flips(bits)
+    for batch in batches:
+        allowed = np.minimum(flips_allowed(batch["radius"].to_numpy(), batch["table_no"].to_numpy(), n_tables), bits)
+        for most in np.unique(allowed[allowed >= 0]).tolist():
+            rows, masks = np.flatnonzero(allowed == most), flips[most]
+            for some in np.array_split(rows, min(len(rows), len(rows) * len(masks) // _BLOCK_QUERIES + 1)):
+                prefixes = (batch["prefix"].to_numpy()[some, None] ^ masks).ravel()
+                yield batch.take(some.repeat(len(masks))).set_column(batch.num_columns - 1, "prefix", prefixes)
+
+
+class _Shard:
+    """Distinct vectors in id order, scaled to length 1."""
 
     def __init__(self, table: pa.Table, dimension: int):
         self.ids, first_rows = np.unique(table["vec_id"].to_numpy(), return_index=True)
-        self._table = table.take(first_rows)
-        self.units = _unit_rows(self._table["embedding"].combine_chunks(), dimension)
-
-    def codes(self) -> np.ndarray:
-        data, _ = flat_bytes(self._table["code"].combine_chunks())
-        return data.view(np.uint16).reshape(len(self.ids), -1)
-
-    def best(self, rows: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` of `rows` nearest to a query, and their cosines. Equal vectors score exactly alike."""
-        rows = rows[self.ids[rows] != query_id]
-        cosines = (self.units[rows] * query).sum(axis=1)
-        order = np.lexsort((rows, -cosines))[:k]
-        return rows[order], cosines[order]
-
-
-def _probe(shard: _Block, queries: _Block, k: int, deviations: float) -> _Answers:
-    index = MultiIndex(shard.codes())
-    for query_id, query, code in zip(queries.ids, queries.units, queries.codes()):
-        bits = reach = len(code) * SUBSTRING_BITS
-        rows, cosines = np.empty(0, np.int64), np.empty(0)
-        for radius, shell in enumerate(index.shells(code)):
-            if len(shell):
-                rows, cosines = shard.best(np.concatenate([rows, shell]), query_id, query, k)
-                if len(rows) == k:
-                    differing = math.acos(min(max(cosines[-1], -1), 1)) / math.pi
-                    reach = bits * differing + deviations * math.sqrt(bits * differing * (1 - differing))
-            if radius >= reach:
-                break
-        yield rows, cosines
-
-
-def _scan(shard: _Block, queries: _Block, k: int) -> _Answers:
-    for query_id, query in zip(queries.ids, queries.units):
-        yield shard.best(np.arange(len(shard.ids)), query_id, query, k)
-
-
-def _search_in_blocks(
-    vectors: DataFrame, queries: DataFrame, k: int, search: Callable[[_Block, _Block], _Answers], shard_values: int
+        self.units = _unit_rows(table["embedding"].take(first_rows).combine_chunks(), dimension)
+
+    def best(
+        self, query_ids: np.ndarray, queries: np.ndarray, candidates: list[np.ndarray], k: int
+    ) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """Each query's `k` nearest candidate rows, scored, and both vectors of each pair. Equal vectors score alike."""
+        chosen = [np.empty(0, np.intp)]
+        for query_id, query, rows in zip(query_ids, queries, candidates):
+            rows = rows[self.ids[rows] != query_id]
+            chosen.append(rows[np.lexsort((rows, -(self.units[rows] * query).sum(axis=1)))[:k]])
+        asking, rows = enumerate_sizes(np.array([len(own) for own in chosen]))[0] - 1, np.concatenate(chosen)
+        some, others = queries[asking], self.units[rows]
+        scored = {"query_id": query_ids[asking], "vec_id": self.ids[rows], "score": (others * some).sum(axis=1)}
+        return pa.table(scored), some, others
+
+
+def _rerank(
+    index: DataFrame, queries: DataFrame, coder: BinaryCoder, k: int, dimension: int, shards: int, pairs: DataFrame
 ) -> DataFrame:
-    """Let every block of queries meet every shard, and keep each query's `k` best answers."""
-    sizes = ("count(*)", "coalesce(max(size(embedding)), 1)")
-    (n_vectors, width), (n_queries, query_width) = (side.selectExpr(*sizes).first() for side in (vectors, queries))
-    dimension = max(width, query_width)
-    shards = max(math.ceil(n_vectors * dimension / shard_values), 1)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(n_queries / _BLOCK_QUERIES), math.ceil(cores / shards))
-
-    def answer(shard_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
-        shard, block = _Block(shard_rows, dimension), _Block(query_rows, dimension)
-        answers = list(search(shard, block)) if len(shard.ids) and len(block.ids) else []
-        query, _ = enumerate_sizes(np.array([len(rows) for rows, _ in answers], np.int64))
-        rows, cosines = map(np.concatenate, zip((np.empty(0, np.int64), np.empty(0)), *answers))
-        return pa.table({"query_id": block.ids[query], "vec_id": shard.ids[rows], "score": cosines})
+    """The `k` best of each query's `pairs`, with their `turn`. Queries go only to the shards of their candidates."""
 
-    def deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        cells = f"pmod(xxhash64(vec_id), {n_own}) AS {own}", f"explode(sequence(0L, {n_other - 1}L)) AS {other}"
-        return rows.toDF(*rows.columns).selectExpr("*", *cells)
-
-    answers = (
-        deal(vectors, "shard", shards, "block", blocks)
-        .groupBy("shard", "block")
-        .cogroup(deal(queries, "block", blocks, "shard", shards).groupBy("shard", "block"))
-        .applyInArrow(answer, "query_id long, vec_id long, score double")
-    )
+    def score(vectors: pa.Table, asking: pa.Table) -> pa.Table:
+        shard, (ids, bounds) = _Shard(vectors, dimension), flat_lists(asking["found"].combine_chunks())
+        candidates = np.split(shard.ids.searchsorted(ids.to_numpy()), bounds[1:-1])
+        units = _unit_rows(asking["embedding"].combine_chunks(), dimension)
+        scored, some, others = shard.best(asking["query_id"].to_numpy(), units, candidates, k)
+        return scored.append_column("turn", [coder.turns(some, others)])
+
+    shard = F.pmod(F.xxhash64("vec_id"), max(shards, index.sparkSession.sparkContext.defaultParallelism)).alias("shard")
+    listed = pairs.groupBy("query_id", shard).agg(F.collect_set("vec_id").alias("found"))
+    asking = listed.join(queries.select("query_id", "embedding"), "query_id").groupBy("shard")
+    paired = index.select("vec_id", "embedding", shard).groupBy("shard").cogroup(asking)
+    return _ranked(paired.applyInArrow(score, f"{_SCORED}, turn double"), k)
+
+
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return scored.select("query_id", rank.alias("rank"), *scored.columns[1:]).where(F.col("rank") <= k)
+
+
+def _first_copies(index: DataFrame, count: int) -> DataFrame:
+    """`vec_id` and `code` of the `count` smallest ids of each vector. Later copies lose every tie to those."""
+    digests = index.selectExpr("vec_id", "code", "xxhash64(embedding) AS digest").distinct()
+    place = F.row_number().over(Window.partitionBy("digest", "code").orderBy("vec_id"))
+    return digests.withColumn("place", place).where(F.col("place") <= count).select("vec_id", "code")
+
+
+def _sizes(vectors: DataFrame, queries: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the largest dimension on either side."""
+    sides = (side.selectExpr(f"{n} AS n", "size(embedding) AS width") for n, side in enumerate((queries, vectors)))
+    return next(sides).union(next(sides)).selectExpr("coalesce(sum(n), 0)", "coalesce(max(width), 1)").first()
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    finite = "forall(embedding, x -> abs(x) < double('infinity'))"
+    usable = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+    return usable.select(F.col("vec_id").cast("long"), "embedding")
 
 
 def _unit_rows(embeddings: pa.Array, dimension: int) -> np.ndarray:

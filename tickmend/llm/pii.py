@@ -54,8 +54,8 @@ def sanitise(
       must share at least `min_documents` documents, however far apart they stand in them. A word that lies within
       an entity is masked with it and has no span of its own. Documents without an entity are left alone.
 
-    A null text counts as empty. Only `doc_id` and `text` are read. Repeated rows get the same result and are no
-    evidence of co-occurrence; rows without a `doc_id` are left out.
+    A null text counts as empty. Only `doc_id` and `text` are read. Repeated rows get the same result and count
+    once in every statistic. Rows without a `doc_id` are left out, and an empty table stays empty.
     """
     patterns = dict(PATTERNS)
     if names := sorted(filter(None, protected_names), key=len, reverse=True):
@@ -120,6 +120,15 @@ def _recurring_entities(mentions: DataFrame, min_documents: int) -> DataFrame:
     return look_up(held, firsts.drop("docs"), "entity")
 
 
+def _each_once(texts: DataFrame) -> DataFrame:
+    """The distinct rows. Only the texts of repeated ids are compared."""
+    repeated = stage(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return texts
+    single, several = (attach(texts, repeated, "doc_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(stage(several.distinct()))
+
+
 def _document_terms(texts: DataFrame) -> DataFrame:
     """`doc_id` and `term` for each distinct term and generalised term of each text."""
     terms = compute_once(texts, terms=F.array_distinct(_terms(F.col("text"))))
@@ -129,6 +138,7 @@ def _document_terms(texts: DataFrame) -> DataFrame:
 @staged_result
 def _spans(texts: DataFrame, patterns: Mapping[str, str], max_disclosure: float, min_documents: int) -> DataFrame:
     """The ordered `spans` of each document that has any, and the `edits` that apply them without overlap."""
+    texts = _each_once(texts)
     mentions = stage(entity_mentions(texts, patterns))
     risky = stage(disclosures(texts, mentions, max_disclosure, min_documents))
     masked = mentions.selectExpr("doc_id", "start", "end", "kind", "concat('[', upper(kind), ']') AS replacement")

@@ -16,6 +16,7 @@ from tickmend.llm.html_text import main_text
 from tickmend.llm.jaccard_join import Similarity, near_duplicate_groups
 from tickmend.llm.language_id import fit_languages, identify_languages
 from tickmend.llm.line_dedup import remove_boilerplate
+from tickmend.llm.mixing import cyclic_weights, plan_mix
 from tickmend.llm.packing import pack_documents
 from tickmend.llm.quality import ByteConvNet, fit_quality, quality_score
 from tickmend.llm.substring_dedup import remove_repeats
@@ -24,6 +25,29 @@ from tickmend.session import spread
 MIN_QUALITY = 0.7
 END_OF_DOCUMENT = 1
 
+# `source_mix` in DuckDB SQL. The level is the highest that any set of the sources that fill up first leaves the rest.
+SOURCE_MIX_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source),
+levels AS (
+    SELECT *, (2 * sum(source_size) OVER rest - 0.5::DOUBLE * sum(source_size) OVER ()) / sum(weight) OVER rest AS level
+    FROM sources WINDOW rest AS (ORDER BY source_size / weight DESC)),
+targets AS (
+    SELECT source, source_size, least(weight * max(level) OVER (), 2 * source_size) AS target,
+           ('0x' || left(md5(concat_ws(':', '0', source)), 15))::BIGINT % 1000000000000 AS start
+    FROM levels),
+stretches AS (
+    SELECT *, coalesce(round(target / nullif(source_size, 0) * 1e12), 0)::HUGEINT AS expected,
+           start + sum(expected) OVER (PARTITION BY sized.source ORDER BY size, doc_id ROWS UNBOUNDED PRECEDING) AS stop
+    FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source)
+SELECT doc_id, size, source_size, target,
+       (size * (stop // 1000000000000 - (stop - expected) // 1000000000000))::BIGINT AS taken
+FROM stretches"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, in a session that is set up for batches of long texts."""
@@ -56,8 +80,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors by cosine of each vector whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
-    index = neighbours.encode(vectors, neighbours.fit_coder(vectors))
-    return neighbours.nearest_neighbours(index, index.where("vec_id % 50 = 0"), k=5)
+    coder = neighbours.fit_coder(vectors)
+    index = neighbours.encode(vectors, coder)
+    return neighbours.nearest_neighbours(index, index.where("vec_id % 50 = 0"), coder, k=5)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +126,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pii_sanitisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's personal data: counts and a hash of the pattern matches, and all spans as `kind:start:end`."""
+    """Every document's sanitised text, counts and a hash of its pattern matches, and all spans as `kind:start:end`."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -114,6 +139,7 @@ def pii_sanitisation(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERNS),
         F.sha2(listed(of_kind(*pii.PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        "text",
     )
 
 
@@ -129,3 +155,13 @@ def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from every document when the sources, weighing 3, 1, 2, 3 and so on, fill 150% of the corpus.
+
+    No document is taken more than twice.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    plan = plan_mix(docs, cyclic_weights(docs, (3, 1, 2)), volume=1.5, max_repeats=2)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken")
