@@ -2,6 +2,9 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before has kept and `sf_dir` is the
 folder with the `documents`, `labels` and `benchmark` tables. All but the last return the columns of `docs`.
+
+Every stage reads whole texts, takes a null text as empty and gives an empty table for an empty one. Further columns,
+whatever their names, pass through unchanged, and nulls in them do not matter.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +20,39 @@ from tickmend.session import spread, stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Each row is judged by its text alone, even if empty."""
     return spread(docs).where(quality_score(quality_network(docs, sf_dir)) >= MIN_QUALITY)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each cross-site line in its first document only, and drop the documents that have nothing else."""
-    cleaned = remove_boilerplate(docs, keep_first=True).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Leave each cross-site line in its first document only, and drop the documents that have nothing else.
+
+    `n_chars` is counted again. Empty and null texts stay, repeated rows are cleaned alike, and rows without an id go.
+    """
+    packed = docs.select("doc_id", "source", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    cleaned = remove_boilerplate(packed, keep_first=True).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are linked at 80% similarity."""
+    """Keep the first document of each group whose five-word shingles are linked at 80% similarity.
+
+    Texts without words link with nothing and all stay. Of repeated rows one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, with all their repeats, and the rows without an id."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into pieces and place those in sequences of 2,048."""
+    """Cut the documents' token ids into pieces and place those in sequences of 2,048.
+
+    Every row is packed, also a repeated one. An empty text is the end token alone.
+    """
     return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT)
 
 

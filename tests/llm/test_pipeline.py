@@ -1,7 +1,9 @@
 from random import Random
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose
 from tickmend.session import stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -14,10 +16,12 @@ def write_folder(spark, folder, rows, labels, items):
     return str(folder)
 
 
-def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("joins", ["spark", "no_broadcasts"])
+def test_each_stage_removes_what_it_should_and_nothing_else(spark, tokenizer_file, tmp_path, request, joins):
+    request.getfixturevalue(joins)
     random = Random(0)
     item = prose(random, 30)
-    clean = {i: prose(random, 200) for i in range(40)}
+    clean = {i: prose(random, 200) for i in range(39)} | {39: prose(random, 200_000)}
     # Deliberately corrupted text, made up for the test.
     junk = {i: prose(random, 50).replace(" ", "$$ ") for i in range(40, 60)}
     odd = dict(enumerate(ODD_TEXTS, 70))
@@ -33,6 +37,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         docs = stage(apply(spark, docs, folder))
         assert docs.columns == columns
         kept = docs.collect()
+        assert {row[name] for row in kept for name in CLASHING} == {"extra"}
         dropped[name] = present - {row.doc_id for row in kept}
         present -= dropped[name]
     assert list(dropped.values()) == [set(junk), {60, None}, {61, 62, 63}, {64}]
@@ -50,5 +55,5 @@ def test_narrow_ids_are_dropped_without_broadcasts_too(spark, no_broadcasts, tmp
     assert [row.doc_id for row in corpus_pipeline.drop_benchmark_leaks(spark, unique, folder).collect()] == [1]
 
 
-def test_empty_tables_give_no_sequences(spark, tmp_path):
+def test_empty_tables_give_no_sequences(spark, tokenizer_file, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []

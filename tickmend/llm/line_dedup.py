@@ -30,8 +30,8 @@ def remove_boilerplate(
 
     `n_lines` and `n_removed` are added, or replace columns of those names; other columns pass through. Blank
     lines always stay. A null text stays null and has no lines; a text that loses all its lines becomes empty. A
-    null site counts as no site, but its documents are cleaned too. Repeated rows are cleaned alike, and rows
-    without a `doc_id` are left out.
+    null site counts as no site, but its documents are cleaned too. Repeated rows are cleaned alike, rows
+    without a `doc_id` are left out, and an empty table stays empty.
     """
     docs = docs.where("doc_id IS NOT NULL")
     removals = _removals(docs, site, min_sites, precision, keep_first)

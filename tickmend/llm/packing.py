@@ -43,7 +43,8 @@ def pack_documents(
     `lane_bytes` of text. A larger share means fewer cuts. Sequence ids are unique but not consecutive.
 
     A null or empty text is the `end_id` alone. Every row is a document, also a repeated one or one without an
-    id. Only `doc_id` and `text` are read, and only the process that plans the job reads `tokenizer_file`.
+    id, and an empty table gives no pieces. Only `doc_id` and `text` are read, and only the process that plans the
+    job reads `tokenizer_file`.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
