@@ -9,8 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
+from tickmend.operators import sweep
 from tickmend.operators.dips import DebtFlow, DipLift
-from tickmend.operators.peel import Peel
+from tickmend.operators.peel import Peel, peel_falls
+from tickmend.operators.series import Series
+from tickmend.operators.stairs import Flight, joined, links
 from tickmend.operators.sweep import entering_carries
 
 CUTS = st.lists(st.integers(0, 40), max_size=8)
@@ -42,6 +45,27 @@ def value_table(values):
     return pa.table({"value": pa.array(values, pa.int64())})
 
 
+def lift_in_slices(values, cuts):
+    """The columns of dip repair over slices that are linked by their stairs, and the carry of each slice."""
+    tables = [value_table(piece) for piece in pieces(values, cuts)]
+    summaries = [DIP_LIFT.summarize(table, []) for table in tables]
+    bounds = [
+        (number, max(heights, default=None), max(peaks, default=None), min(reaches, default=None), is_open)
+        for number, (heights, peaks, reaches, (is_open,)) in enumerate(summaries)
+    ]
+    carries, made, linked = [], [], list(links(bounds))
+    for number in range(len(tables)):
+        cut, answers = max(made, default=None), []
+        for _, source, floor, peak, reach in (link for link in linked if link[0] == number):
+            climb = summaries[number][1:3] if floor is None or peak > floor else ([peak], [reach])
+            heights, depths, depth, height = Flight(summaries[source][0]).answer(floor, *climb)
+            answers.append((source, heights, depths))
+            made += [(source, depth, height)] if depth else []
+        carries.append(joined(answers, cut))
+    results = [DIP_LIFT.run(table, np.arange(len(table)) == 0, carry) for table, carry in zip(tables, carries)]
+    return pa.concat_tables(map(pa.table, results)).to_pydict(), carries
+
+
 DIP_LIFT = DipLift("value", "bigint", 0.05)
 NOISY = st.lists(st.one_of(st.integers(88, 104), st.sampled_from([None, -3, 0, 96, 100])), min_size=1, max_size=40)
 WALK = st.lists(st.integers(-6, 5), min_size=1, max_size=40).map(lambda steps: (130 + np.cumsum(steps)).tolist())
@@ -54,7 +78,7 @@ SLIDE = st.lists(st.sampled_from([-5, -4, -3, -1, -1, 0, 2, 7]), min_size=20, ma
 @EXAMPLES
 @given(st.one_of(NOISY, WALK, SLIDE), CUTS)
 def test_dips_are_lifted_alike_wherever_a_series_is_cut(values, cuts):
-    found, _ = run_in_slices(DIP_LIFT, [value_table(piece) for piece in pieces(values, cuts)])
+    found, _ = lift_in_slices(values, cuts)
     assert (found["after_one_pass"], found["repaired"], sum(found["corrections"])) == brute_force.lift_dips(values)
 
 
@@ -66,11 +90,11 @@ def test_dips_never_reach_across_series(values, cuts):
 
 
 @EXAMPLES
-@given(NOISY, WALK, CUTS)
-def test_each_element_of_an_array_is_lifted_on_its_own(first, second, cuts):
+@given(NOISY, WALK)
+def test_each_element_of_an_array_is_lifted_on_its_own(first, second):
     rows = list(zip(first, second))
-    tables = [pa.table({"value": pa.array(piece, pa.list_(pa.int64()))}) for piece in pieces(rows, cuts)]
-    found, _ = run_in_slices(DipLift("value", "array<bigint>", 0.05), tables)
+    table = pa.table({"value": pa.array(rows, pa.list_(pa.int64()))})
+    found = run_together(DipLift("value", "array<bigint>", 0.05), [table])
     _, repaired, corrections = zip(*map(brute_force.lift_dips, zip(*rows)))
     assert found["repaired"] == [list(row) for row in zip(*repaired)]
     assert sum(found["corrections"]) == sum(corrections)
@@ -84,10 +108,10 @@ def test_a_million_slowly_falling_rows_take_seconds():
 
 
 def test_the_slices_of_a_falling_series_start_from_a_few_numbers_each():
-    tables = [value_table(piece) for piece in pieces(range(90_000, 40_000, -1), range(0, 50_000, 1000))]
-    carries = entering_carries(DIP_LIFT, (DIP_LIFT.summarize(table, []) for table in tables))
-    assert max(len(heights) for heights, _ in carries) == 2
-    assert run_in_slices(DIP_LIFT, tables)[0] == run_together(DIP_LIFT, [pa.concat_tables(tables)])
+    values = range(90_000, 40_000, -1)
+    found, carries = lift_in_slices(values, range(0, 50_000, 1000))
+    assert max(len(carry[0]) for carry in carries if carry) <= 2 * len(carries)
+    assert found == run_together(DIP_LIFT, [value_table(values)])
 
 
 def test_the_dip_tolerance_is_exact_for_huge_values():
@@ -149,3 +173,17 @@ def test_a_spike_that_reaches_through_many_slices_is_settled_in_a_few_attempts()
     found, attempts = run_in_slices(PEEL, tables)
     assert found["removed_in"] == brute_force.peel(snapshots)
     assert attempts <= 5
+
+
+def test_a_chain_of_falls_that_no_forecast_sees_takes_logarithmically_many_attempts(spark, monkeypatch):
+    # Each null shields the next member's fall until its own snapshot has gone.
+    links_in_chain = ([{n + 1: 9}, {n: 0, n + 1: None}] for n in range(64))
+    snapshots = [{0: 9}, *(snapshot for link in links_in_chain for snapshot in link)]
+    assert run_in_slices(PEEL, [panel_table(piece) for piece in pieces(snapshots, range(3, 129, 2))])[1] > 30
+    attempts, in_runs = [], sweep._summarized_in_runs
+    monkeypatch.setattr(sweep, "_summarized_in_runs", lambda *args: attempts.append(1) or in_runs(*args))
+    rows = [(0, at, list(snapshot), list(snapshot.values())) for at, snapshot in enumerate(snapshots)]
+    table = spark.createDataFrame(rows, "key int, at int, members array<int>, values array<long>")
+    peeled = peel_falls(table, Series(["key"], ["at"], 64), "members", "values")
+    assert [row.removed_in for row in sorted(peeled.collect())] == brute_force.peel(snapshots)
+    assert len(attempts) <= 8

@@ -2,35 +2,18 @@
 
 from random import Random
 
-import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import GroupedData, PandasCogroupedOps
 
 from tests import brute_force
-from tests.test_kernels import CUTS, DIP_LIFT, EXAMPLES, NOISY, SLIDE, WALK, pieces, run_together, value_table
+from tests.test_kernels import CUTS, DIP_LIFT, EXAMPLES, NOISY, SLIDE, WALK, lift_in_slices, run_together, value_table
 from tickmend.operators.dips import lift_small_dips
 from tickmend.operators.series import Series
-from tickmend.operators.stairs import Flight, joined, links
 
 
 def assert_slices_agree_with_the_whole(values, cuts):
-    tables = [value_table(piece) for piece in pieces(values, cuts)]
-    summaries = [DIP_LIFT.summarize(table, []) for table in tables]
-    bounds = [
-        (number, max(heights, default=None), max(peaks, default=None), min(reaches, default=None), is_open)
-        for number, (heights, peaks, reaches, (is_open,)) in enumerate(summaries)
-    ]
-    results, made, linked = [], [], list(links(bounds))
-    for number, table in enumerate(tables):
-        cut, answers = max(made, default=None), []
-        for _, source, floor, peak, reach in (link for link in linked if link[0] == number):
-            climb = summaries[number][1:3] if floor is None or peak > floor else ([peak], [reach])
-            heights, depths, depth, height = Flight(summaries[source][0]).answer(floor, *climb)
-            answers.append((source, heights, depths))
-            made += [(source, depth, height)] if depth else []
-        results.append(pa.table(DIP_LIFT.run(table, [row == 0 for row in range(len(table))], joined(answers, cut))))
-    assert pa.concat_tables(results).to_pydict() == run_together(DIP_LIFT, [value_table(values)])
+    assert lift_in_slices(values, cuts)[0] == run_together(DIP_LIFT, [value_table(values)])
 
 
 def slide(random, size):

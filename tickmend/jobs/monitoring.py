@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmend.plans import observed, panels, quality, reconcile
+from tickmend.plans import observed, quality, reconcile
 from tickmend.plans.feeds import Feeds
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sources.tables import Inputs
 
 
 def _raw_and_figures(feeds: Feeds, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    raw = panels.raw_snapshots(feeds.amounts, feeds.rates)
-    return raw, quality.figures_by_event(reconcile.pool_figures(reconcile.audited_snapshots(feeds, raw, settings)))
+    raw, audited = reconcile.audited_snapshots(feeds, settings)
+    return raw, quality.figures_by_event(reconcile.pool_figures(audited))
 
 
 def close_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -54,7 +54,7 @@ def reconcile_pool_a(spark: SparkSession, data_dir: str, settings: Settings = DE
 def reconciliation_error(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each completed series with the totals that the feed reported, and count its repairs."""
     feeds = Feeds.read(Inputs(spark, data_dir))
-    audited = reconcile.audited_snapshots(feeds, panels.raw_snapshots(feeds.amounts, feeds.rates), settings)
+    _, audited = reconcile.audited_snapshots(feeds, settings)
     return reconcile.pool_figures(audited).selectExpr(*reconcile.POOL, *quality.POOL_FIGURES)
 
 

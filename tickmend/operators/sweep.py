@@ -7,6 +7,7 @@ to a summary, and folding the summaries yields the small state (the carry) that
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, count, pairwise
 from typing import Any, Protocol
 
 import numpy as np
@@ -24,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 State = list[Sequence[int]]
 _STATE = "array<array<bigint>>"
+_RUN = "_run"
 
 
 class Kernel(Protocol):
@@ -34,7 +36,8 @@ class Kernel(Protocol):
     # Whether the recurrence runs from the newest row to the oldest.
     backward: bool
     # Whether `advance` is right for any carry. If not, it need only be right for the carry that the
-    # summary was made with, and slices are summarised again until every carry has been confirmed.
+    # summary was made with, slices are summarised again until every carry has been confirmed, and
+    # `excerpt` must keep the whole carry.
     closed_form: bool
 
     def run(self, rows: pa.Table, starts: np.ndarray, carry: State) -> dict[str, pa.Array]:
@@ -59,17 +62,16 @@ def sweep(
     """Add the kernel's columns to `rows`. Every column crosses to Python, so select only what is needed.
 
     A series' summaries are folded in one task. If they grow with the rows, pass `carries` to find each slice's
-    `carry` another way.
+    `carry` another way; the kernel then needs neither `advance` nor `excerpt`.
     """
-    schema = _extend(rows.schema, kernel.adds)
     if not series.slices:
-        return _sweep_whole(rows, series, kernel, schema)
+        return sweep_whole(rows, series, kernel)
 
     def finish(table: pa.Table, carry: State) -> pa.Table:
         starts = np.arange(table.num_rows) == 0
         return _append(table.drop_columns(SLICE), kernel.run(table, starts, carry))
 
-    rows = series.cut(rows)
+    schema, rows = _extend(rows.schema, kernel.adds), series.cut(rows)
     return _per_slice(rows, (carries or _carries)(rows, series, kernel), series, kernel, finish, schema)
 
 
@@ -106,14 +108,18 @@ def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _sweep_whole(rows: DataFrame, series: Series, kernel: Kernel, schema: StructType) -> DataFrame:
+def sweep_whole(rows: DataFrame, series: Series, *kernels: Kernel) -> DataFrame:
+    """`sweep` unsliced series with several kernels of one direction in turn, in a single crossing to Python."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_series(batches):
-            added = kernel.run(table, table["_starts"].to_numpy(), [])
-            yield from _append(table.drop_columns("_starts"), added).combine_chunks().to_batches()
+            for kernel in kernels:
+                table = _append(table, kernel.run(table, table["_starts"].to_numpy(), []))
+            yield from table.drop_columns("_starts").combine_chunks().to_batches()
 
+    schema = _extend(rows.schema, ", ".join(kernel.adds for kernel in kernels))
     # The window also makes Spark deliver each series together and in order, shuffling only if it must.
-    order = ", ".join(f"{name} {'DESC' if kernel.backward else 'ASC'}" for name in series.order)
+    order = ", ".join(f"{name} {'DESC' if kernels[0].backward else 'ASC'}" for name in series.order)
     starts = f"row_number() OVER (PARTITION BY {', '.join(series.keys)} ORDER BY {order}) = 1 AS _starts"
     return rows.selectExpr("*", starts).mapInArrow(run, schema)
 
@@ -143,8 +149,7 @@ def _carries(rows: DataFrame, series: Series, kernel: Kernel) -> DataFrame:
     summary_schema = _extend(rows.select(*slice_keys).schema, f"assumed {_STATE}, summary {_STATE}")
 
     def summarize(table: pa.Table, carry: State) -> pa.Table:
-        summary = kernel.summarize(table, carry)
-        return _append(table.select(slice_keys).take([0]), {"assumed": _states([carry]), "summary": _states([summary])})
+        return _summary_row(table.select(slice_keys), carry, kernel.summarize(table, carry))
 
     def fold(table):
         table = table.sort_by([(SLICE, "descending" if kernel.backward else "ascending")])
@@ -156,12 +161,44 @@ def _carries(rows: DataFrame, series: Series, kernel: Kernel) -> DataFrame:
 
     no_carries = rows.selectExpr(*slice_keys, f"CAST(NULL AS {_STATE}) AS carry").limit(0)
     carries = folded(_per_slice(rows, no_carries, series, kernel, summarize, summary_schema))
-    while not kernel.closed_form:
-        carries = stage(carries)
-        unconfirmed = carries.where("carry != assumed")
+    if kernel.closed_form:
+        return carries
+    # Forecasts settle most series at once. Ever longer runs bound the attempts by the logarithm of the slices.
+    for span in chain([1], (2**doubling for doubling in count())):
+        run, run_keys = F.expr(f"{SLICE} DIV {span}"), [*series.keys, _RUN]
+        carries = stage(carries).withColumn(_RUN, run)
+        unconfirmed = carries.where("carry != assumed").select(*run_keys)
         if unconfirmed.isEmpty():
-            break
-        affected = rows.join(unconfirmed, slice_keys, "left_semi")
-        renewed = _per_slice(affected, unconfirmed, series, kernel, summarize, summary_schema)
-        carries = folded(carries.where("carry = assumed").drop("carry").unionByName(renewed))
-    return carries
+            return carries
+        affected = (side.join(unconfirmed, run_keys, "left_semi") for side in (rows.withColumn(_RUN, run), carries))
+        settled = carries.join(unconfirmed, run_keys, "left_anti").select(*summary_schema.names)
+        carries = folded(settled.unionByName(_summarized_in_runs(*affected, series, kernel, summary_schema)))
+
+
+def _summary_row(slice_keys: pa.Table, assumed: State, summary: State) -> pa.Table:
+    return _append(slice_keys.take([0]), {"assumed": _states([assumed]), "summary": _states([summary])})
+
+
+def _summarized_in_runs(
+    rows: DataFrame, carries: DataFrame, series: Series, kernel: Kernel, schema: StructType
+) -> DataFrame:
+    """Summarise each run's slices in order, each with the exact carry of the one before. A task holds one slice."""
+    slice_keys, run_keys = [*series.keys, SLICE], [*series.keys, _RUN]
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, carry = None, []
+        for table in _whole_series(batches):
+            for first, stop in pairwise([*np.flatnonzero(table["_starts"].to_numpy()), table.num_rows]):
+                head = table.slice(first, 1)
+                if run != (run := head.select(run_keys).to_pylist()):
+                    carry = head["carry"][0].as_py()
+                summary = kernel.summarize(table.slice(first + 1, stop - first - 1), carry)
+                yield from _summary_row(head.select(slice_keys), carry, summary).to_batches()
+                carry = kernel.advance(carry, summary)
+
+    # Each slice is headed by a row with its carry.
+    heads = carries.select(*slice_keys, _RUN, "carry", F.lit(True).alias("_starts"))
+    headed = heads.unionByName(rows.withColumn("_starts", F.lit(False)), allowMissingColumns=True)
+    direction = F.desc if kernel.backward else F.asc
+    order = [*series.keys, direction(SLICE), F.desc("_starts"), *map(direction, series.order)]
+    return headed.repartition(*run_keys).sortWithinPartitions(*order).mapInArrow(summarize, schema)

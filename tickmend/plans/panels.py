@@ -7,7 +7,7 @@ A panel has one row per snapshot, with arrays that run parallel to the event's `
 wide as the field, sums over a snapshot need no shuffle, and what is sorted by time is a tenth as many rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.functions.arrays import array_sum
@@ -55,25 +55,34 @@ def by_snapshot(ticks: DataFrame) -> DataFrame:
 
     `listed` maps each member to its best amount and total and the weight of its best rate. Aggregating the union
     aligns both feeds like a full outer join. `first_tick` and `feed_day` are those of the amounts.
+
+    Ticks are gathered by snapshot before they are shuffled, copies once, and the best are chosen within each array.
     """
-    cell = "(num_service, struct(tick.amount, tick.pool_total, weight))"
+
+    def competing(is_of_feed: str, value: str, *also: str) -> Column:
+        tick = ", ".join(["num_service", f"{tick_rank(value)} AS rank", *also])
+        return F.expr(f"sort_array(collect_set(struct({tick})) FILTER (WHERE {is_of_feed} AND {_IS_USABLE}))")
+
+    def best(ranked: str) -> Column:
+        return F.expr(f"filter({ranked}, (tick, i) -> NOT tick.num_service <=> get({ranked}, i + 1).num_service)")
+
+    sides = "map_from_arrays(won.num_service, won.rank), map_from_arrays(quoted.num_service, quoted.weight)"
     return (
-        ticks.groupBy(*SNAPSHOT, "num_service", "pool")
+        ticks.withColumn("weight", rate_weight(F.col("return_rate")))
+        .groupBy(*SNAPSHOT, "pool")
         .agg(
-            F.expr(f"max(if(is_rate, NULL, {tick_rank('amount')})) AS tick"),
-            F.expr(f"max(if(is_rate, {tick_rank('return_rate')}, NULL)) AS quote"),
+            competing("NOT is_rate", "amount").alias("ticks"),
+            competing("is_rate", "return_rate", "weight").alias("quotes"),
+            F.expr("bool_or(NOT is_rate) AS in_amounts"),
+            F.expr("bool_or(is_rate) AS in_rates"),
             F.expr("min(if(is_rate, NULL, struct(collected_at, typeoperation))) AS first_tick"),
             F.expr("min(feed_day) AS feed_day"),
         )
-        .withColumn("weight", rate_weight(F.col("quote.return_rate")))
-        .groupBy(*SNAPSHOT, "pool")
-        .agg(
-            F.expr(f"map_from_entries(collect_list({cell}) FILTER (WHERE {_IS_USABLE})) AS listed"),
-            F.expr("min_by(tick.pool_total, if(tick.pool_total IS NULL, NULL, num_service)) AS first_total"),
-            F.expr("count(tick) > 0 AS in_amounts"),
-            F.expr("count(quote) > 0 AS in_rates"),
-            F.expr("min(first_tick) AS first_tick"),
-            F.expr("min(feed_day) AS feed_day"),
+        .transform(compute_once, won=best("ticks"), quoted=best("quotes"))
+        .selectExpr(
+            "* EXCEPT (ticks, quotes, won, quoted)",
+            f"map_zip_with({sides}, (member, tick, weight) -> struct(tick.amount, tick.pool_total, weight)) AS listed",
+            "get(array_compact(won.rank.pool_total), 0) AS first_total",
         )
     )
 

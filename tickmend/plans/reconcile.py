@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from tickmend.functions.arrays import array_sum
 from tickmend.functions.numbers import whole_units
 from tickmend.operators.align import borrow_earliest, fill_null_arrays, fill_null_elements
-from tickmend.operators.dips import lift_small_dips, repay_dips_backward
+from tickmend.operators.dips import DipLift, lift_small_dips, repay_dips_backward
 from tickmend.operators.frames import compute_once, unpack
-from tickmend.operators.peel import peel_falls
+from tickmend.operators.peel import Peel, peel_falls
 from tickmend.operators.series import Lane, Series, by_lane, max_before
+from tickmend.operators.sweep import sweep_whole
 from tickmend.plans.feeds import Feeds
-from tickmend.plans.panels import SNAPSHOT, active_fields, by_snapshot, panel, pool_ticks
+from tickmend.plans.panels import SNAPSHOT, active_fields, by_snapshot, panel, pool_ticks, raw_snapshots
 from tickmend.plans.quality import closing_times
-from tickmend.session import stage
+from tickmend.session import concurrently, stage
 from tickmend.settings import DEFAULTS, Settings
 
 POOL = ["event_id", "pool"]
@@ -139,25 +140,31 @@ def completed_series(feeds: Feeds, pool: str, settings: Settings = DEFAULTS) ->
     return member_series(completed_snapshots(feeds, pool, settings))
 
 
-def audited_snapshots(feeds: Feeds, raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Both pools' `completed_snapshots` with the traces of their repair, from the feeds' `raw_snapshots`.
+def audited_snapshots(feeds: Feeds, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """The feeds' `raw_snapshots`, and both pools' `completed_snapshots` with the traces of their repair.
 
     Dropped snapshots stay, with `kept` false and no estimates. `corrections` counts a snapshot's lifts
     after the first pass, and `removed_in` is set if it would still have to go to make every member monotone.
     """
-    fields = _closed_fields(feeds)
+    raw, fields = concurrently(
+        feeds.roster.sparkSession,
+        lambda: raw_snapshots(feeds.amounts, feeds.rates),
+        lambda: stage(_closed_fields(feeds)),
+    )
 
     def audit(snapshots: DataFrame, lane: Lane) -> DataFrame:
         pool_b = stage(_impute_b(snapshots, fields, lane))
         pool_a = _impute_a(snapshots, fields, pool_b, lane, settings)
         both = pool_b.selectExpr("*", "'B' AS pool").union(pool_a.selectExpr("*", "'A' AS pool"))
         estimates = "if(kept, estimates, array_repeat(bigint(NULL), size(members))) AS estimates"
-        rows = lane.gather(both.selectExpr(*_FIELD, "pool", "kept", "totals", estimates))
-        series = _snapshots(lane, "pool", "kept")
-        lifted = lift_small_dips(rows, series, "estimates", settings.dip_tolerance)
-        return peel_falls(lifted.drop("estimates", "after_one_pass"), series, "members", "repaired")
-
-    return by_lane(raw.where("size(listed) > 0"), ["event_id"], audit, weight="size(listed)")
+        rows, series = both.selectExpr(*_FIELD, "pool", "kept", "totals", estimates), _snapshots(lane, "pool", "kept")
+        if lane.slices:
+            lifted = lift_small_dips(rows, series, "estimates", settings.dip_tolerance)
+            return peel_falls(lifted.drop("estimates", "after_one_pass"), series, "members", "repaired")
+        kernels = DipLift("estimates", "array<bigint>", settings.dip_tolerance), Peel("members", "repaired")
+        return sweep_whole(rows, series, *kernels).drop("estimates", "after_one_pass")
+
+    return raw, by_lane(raw.where("size(listed) > 0"), ["event_id"], audit, weight="size(listed)")
 
 
 def pool_figures(audited: DataFrame) -> DataFrame:
