@@ -1,5 +1,6 @@
 """Input tables for tests. All rows, names and file contents that the tests write out are made up."""
 
+import json
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -31,13 +32,13 @@ def read_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
-def add_file(data_dir, name, rows):
-    """Add the rows to the table as one more file, which a running stream sees only once it is whole."""
+def add_file(data_dir, name, rows, part=None):
+    """Add the rows as one more file, or in place of the named `part`. A running stream sees it only when whole."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
     pq.write_table(table, folder / "_landing")
-    (folder / "_landing").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    (folder / "_landing").rename(folder / f"part-{part or len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(folder, tables):
@@ -91,6 +92,12 @@ def flag(event_id, seconds, is_open):
     return {"event_id": event_id, "polled_at": at(seconds), "available_flag": is_open}
 
 
+def poll(poll_id, feed, seconds, payload, event_id=1):
+    """A poll that lands at once."""
+    times = {"polled_at": at(seconds), "landed_at": at(seconds)}
+    return {"poll_id": poll_id, "event_id": event_id, "feed": feed, "payload": json.dumps(payload)} | times
+
+
 def landed(file_id, feed, file_name, body, day=DAY):
     shared = {"collector": "one", "modified_at": at(0.9995)}
     return shared | {"file_id": file_id, "feed": feed, "feed_day": day, "file_name": file_name, "body": body}

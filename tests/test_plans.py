@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tickmend.jobs import loading, monitoring, reconciliation, ticks
 from tickmend.operators.frames import look_up
-from tickmend.operators.keys import day_key
+from tickmend.operators.keys import next_key, packed_key
 from tickmend.session import session_defaults
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -85,6 +85,11 @@ def test_ticks_are_read_once_and_aggregated_before_their_first_shuffle(all_plans
     assert "partial_" in plan.rpartition("Exchange")[2]
 
 
+def test_the_report_shuffles_its_ticks_once_and_chooses_among_them_without_sorting(all_plans):
+    (plan,) = (plan for plan in all_plans(monitoring.event_quality_report) if "amount_ticks" in plan)
+    assert plan.count("Exchange") == 1 and "SortAggregate" not in plan
+
+
 def test_amount_files_are_read_once_for_their_ticks_and_their_problems(spark, rough_dir, monkeypatch):
     plans = []
 
@@ -103,8 +108,14 @@ def test_amount_files_are_read_once_for_their_ticks_and_their_problems(spark, ro
 
 def test_generated_keys_are_unique_however_the_rows_are_partitioned(spark):
     def keys(partitions):
-        rows = spark.range(0, 150_000, 1, partitions).selectExpr("id", "DATE'2024-01-01' + int(id % 2) AS feed_day")
-        return rows.select("id", day_key(["id"]).alias("key")).toArrow().sort_by("id")["key"]
+        rows = spark.range(0, 150_000, 1, partitions)
+        return rows.select("id", next_key(rows, "id", ["id"]).alias("key")).toArrow().sort_by("id")["key"]
 
     assert keys(1) == keys(7)
     assert len(keys(3).unique()) == 150_000
+
+
+def test_packed_keys_are_dense_and_odd_numbers_get_keys_of_their_own(spark):
+    numbers = spark.range(400).selectExpr("id DIV 20 - 2 AS high", "int(id % 20) - 2 AS low")
+    keys = sorted(key for (key,) in numbers.select(packed_key({"high": 4, "low": 3})).collect())
+    assert len(set(keys)) == 400 and [key for key in keys if key >= 0] == list(range(128))

@@ -56,6 +56,21 @@ def test_a_renumbered_event_leaves_its_old_export_folder(spark, tables, settings
         assert_rows(storage.export_event_files(spark, folder, settings), expected)
 
 
+def test_emptying_export_folders_takes_the_same_jobs_however_many_they_are(spark, tables, settings):
+    def jobs_for(count):
+        own = replace(settings, output=f"{settings.output}/{count}")
+        for session in (1, 2):
+            schedule = [event(number, num_session=session) for number in range(count)]
+            folder = tables(event_schedule=schedule, roster_entries=[entry(number, 1) for number in range(count)])
+            spark.sparkContext.setJobGroup(group := f"export {count} {session}", "export")
+            exported = storage.export_event_files(spark, folder, own)
+        n_jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        assert_rows(exported.groupBy("num_session").count(), [(2, count)])
+        return n_jobs
+
+    assert jobs_for(150) <= jobs_for(40) < 20
+
+
 def test_a_day_whose_only_file_turns_unreadable_is_emptied(spark, tables, settings):
     bodies = {"rates": "collected_at\n5\n", "programme": '{"programme": {"sessions": [{"events": [{"numOrdre": 1}]}]}}'}
     jobs = {"rates": storage.compact_daily_captures, "programme": loading.build_event_lists}

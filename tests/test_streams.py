@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_rows, duck
-from tests.tables import DAY, add_file, at, entry, event, file_times, quotes, read_rows, snapshot
+from tests.joint import captured_tables
+from tests.tables import DAY, add_file, at, entry, event, file_times, poll, quotes, read_rows, snapshot
 from tickmend.jobs import live
 from tickmend.jobs.definitions import definition
 from tickmend.sources.tables import SCHEMAS
@@ -56,18 +57,25 @@ def test_order_batches_and_stops_do_not_matter(feed_in_pieces, job, streamed, ta
     feed_in_pieces(job, streamed, table)
 
 
-def test_appended_files_are_compacted_and_no_row_changes(spark, rough_dir, tmp_path, settings, warehouse):
-    ticks_in, folder = read_rows(rough_dir, "rate_ticks"), Path(warehouse.path(ticks.DISTINCT_RATES.name))
-    settings, most_files = replace(settings, stream_batches_per_compaction=3), []
-    for piece in range(3):
-        add_file(tmp_path, "rate_ticks", ticks_in[piece::3])
-        stored = live.stream_distinct_rates(spark, str(tmp_path), settings)
-        most_files.append(max(len(file_times(partition)) for partition in folder.glob("*=*")))
-    assert most_files == [1, 2, 1]
-    assert_matches_sql(stored, duck(rough_dir), definition("stream_distinct_rates"))
-    compacted = file_times(folder)
-    warehouse.compact(ticks.DISTINCT_RATES)
-    assert file_times(folder) == compacted
+@pytest.mark.parametrize(
+    ("job", "streamed", "table", "expected"),
+    [
+        (live.stream_status_flags, "live_polls", "live_status", [1, 2, 1, 2]),
+        (live.stream_distinct_rates, "rate_ticks", ticks.DISTINCT_RATES.name, [1, 2, 3, 2]),
+    ],
+)
+def test_appended_files_are_compacted_and_no_row_changes(
+    spark, rough_dir, tmp_path, settings, warehouse, job, streamed, table, expected
+):
+    rows, first_partitions, most_files = read_rows(rough_dir, streamed), [], []
+    settings = replace(settings, stream_batches_per_compaction=3, range_rows=10**9)
+    for piece in range(4):
+        add_file(tmp_path, streamed, rows[piece::4])
+        stored = job(spark, str(tmp_path), settings)
+        first_partitions = first_partitions or list(Path(warehouse.path(table)).glob("*=*"))
+        most_files.append(max(len(file_times(partition)) for partition in first_partitions))
+    assert most_files == expected
+    assert_matches_sql(stored, duck(rough_dir), definition(job.__name__))
 
 
 def test_compaction_leaves_tidy_folders_and_empty_tables_alone(spark, warehouse):
@@ -127,33 +135,7 @@ def test_captured_polls_reconcile_like_staged_ticks(spark, rough_dir, settings):
 
 
 def test_captured_days_go_through_files_and_load_whole_after_a_stop(spark, rough_dir, settings, stop_after):
-    def kept(name):
-        captured = f"SEMI JOIN ({definition('live_capture')}) USING (poll_id)"
-        return f"({definition(name)}) {captured} JOIN owners USING (poll_id)"
-
-    connection = duck(rough_dir)
-    connection.execute(
-        f"""CREATE TABLE owners AS
-        SELECT poll_id, own.feed_day, min(other.event_id) AS owner,
-               any_value(TRY_CAST(document ->> '$.pools[0].updateTimeOffset' AS BIGINT)) AS offset_ms
-        FROM ({definition("distinct_polls")}) JOIN event_schedule own USING (event_id)
-        JOIN event_schedule other ON other.feed_day = own.feed_day
-         AND other.num_session = if(feed = 'status', own.num_session, (document ->> 'numerosession')::BIGINT)
-         AND other.num_event = if(feed = 'status', own.num_event, (document ->> 'numeroCourse')::INT)
-        GROUP BY ALL"""
-    )
-    for name, sql in {
-        "amount_ticks": f"""SELECT * REPLACE (owner AS event_id),
-                TRY_CAST(regexp_extract_all(replace(combination, 'NP', '99'), '[0-9]+') AS INT[]) AS combinaison
-            FROM {kept("stream_amount_ticks")} WHERE regexp_full_match(combination, '(([0-9]+|NP)(-([0-9]+|NP))*)?')""",
-        "rate_ticks": f"""SELECT * REPLACE (owner AS event_id), epoch_ms(update_epoch_ms + day_offset) AS update_time
-            FROM {kept("stream_rate_ticks")} LEFT JOIN (
-                SELECT feed_day, arg_min(offset_ms, update_time) AS day_offset FROM amount_ticks GROUP BY ALL
-            ) USING (feed_day)""",
-        "flag_polls": f"""SELECT owner AS event_id, date_trunc('second', polled_at) AS polled_at, available_flag
-            FROM {kept("stream_status_flags")}""",
-    }.items():
-        connection.execute(f"DROP VIEW {name}; CREATE TABLE {name} AS {sql}")
+    connection = captured_tables(rough_dir)
     expected = f"""
         FROM (
             SELECT event_id, count(combinaison) AS n_amounts, count(is_rate) AS n_rates, count(polled_at) AS n_flags,
@@ -171,12 +153,6 @@ def test_captured_days_go_through_files_and_load_whole_after_a_stop(spark, rough
     assert file_times(settings.output) == written
 
 
-def poll(poll_id, feed, seconds, payload, event_id=1):
-    """A made-up poll that lands at once."""
-    times = {"polled_at": at(seconds), "landed_at": at(seconds)}
-    return {"poll_id": poll_id, "event_id": event_id, "feed": feed, "payload": json.dumps(payload)} | times
-
-
 def test_capture_keeps_early_polls_appends_to_open_events_and_obeys_a_late_close(spark, tables, settings, warehouse):
     def rates(number):
         return poll(number, "rates", 10 * number, {"return_ratesentity": [{"num_service": 1}]})
@@ -284,12 +260,14 @@ def test_a_running_stream_sees_new_polls_and_new_events(spark, tables, settings)
 
 
 def test_a_batch_rewrites_only_its_own_partitions_and_leaves_no_state(spark, tables, settings, warehouse):
-    folder = tables(rate_ticks=quotes(1, 0, [2.0]) + quotes(1_000_000, 0, [3.0]))
+    folder = tables(rate_ticks=[tick for event_id in range(1000) for tick in quotes(event_id, 0, [2.0, 3.0])])
+    settings = replace(settings, range_rows=100)
     live.stream_align_feeds(spark, folder, settings)
-    other_event = file_times(f"{warehouse.path(ticks.ALIGNED.name)}/event_bucket=15")
-    add_file(folder, "amount_ticks", snapshot(1, "B", 0, [500], 500))
+    written = file_times(warehouse.root)
+    add_file(folder, "amount_ticks", snapshot(500, "B", 0, [500], 500))
     live.stream_align_feeds(spark, folder, settings)
     stored = spark.read.parquet(warehouse.path(ticks.ALIGNED.name))
-    assert_rows(stored.select("event_id", "found_in"), [(1, "both"), (1_000_000, "rates")])
-    assert other_event and other_event.items() < file_times(warehouse.root).items()
+    assert_rows(stored.groupBy("found_in").count(), [("both", 1), ("rates", 1999)])
+    (rewritten,) = file_times(warehouse.root).keys() - written.keys()
+    assert spark.read.parquet(str(rewritten)).count() < 500
     assert not list(Path(warehouse.path("stream_checkpoints")).rglob("state"))

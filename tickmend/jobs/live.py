@@ -9,14 +9,13 @@ from tickmend.models.store import ModelRun
 from tickmend.operators.frames import look_up
 from tickmend.plans import captured_days, progress, series_store
 from tickmend.settings import DEFAULTS, Settings
-from tickmend.sinks.warehouse import Table, Warehouse
+from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
 from tickmend.streaming import alerts, capture, polls, predictions, ticks
 
 RECONCILED_CAPTURES = progress.event_ledger("reconciled_captures")
-# The subfolder of the output for the days that are loaded from captured polls, and the record of those loads.
+# The subfolder of the output for the days that are loaded from captured polls.
 CAPTURED_FOLDER = "captured_days"
-LOADED_CAPTURES = Table("loaded_captures", "feed_day date, checksum bigint", ["feed_day"])
 
 
 def _open(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Inputs, Warehouse]:
@@ -54,18 +53,8 @@ def load_captured_days(spark: SparkSession, data_dir: str, settings: Settings =
     on days that have both pools and rates, the outcome of its reconciliation.
     """
     inputs, warehouse = _open(spark, data_dir, settings)
-    capture.capture(inputs, warehouse, replace(settings, stream_interval=None))
-    store, events = Warehouse(spark, warehouse.path(CAPTURED_FOLDER)), warehouse.read(capture.EVENTS)
-    schedule = look_up(inputs["event_schedule"], events.select("feed_day").distinct(), "feed_day", "left_semi")
-    roster = look_up(inputs["roster_entries"], schedule.select("event_id", "feed_day"), "event_id")
-    deserted = store.read(LOADED_CAPTURES).select("feed_day").join(events, "feed_day", "left_anti")
-    due = progress.pending(LOADED_CAPTURES, progress.checksums("feed_day", events, schedule, roster, deserted), store)
-    if not due.isEmpty():
-        days = due.select("feed_day")
-        due_events = look_up(events, days, "feed_day", "left_semi")
-        kept = capture.kept_polls(warehouse.read_partitions(capture.ARCHIVE, due_events), due_events)
-        captured_days.load_captured(kept, days, schedule, roster.drop("feed_day"), store, settings)
-        progress.record(LOADED_CAPTURES, due, store)
+    store = Warehouse(spark, warehouse.path(CAPTURED_FOLDER))
+    capture.load_days(inputs, warehouse, store, settings)
     reconciled = series_store.with_stored_totals(series_store.stored_outcomes(store), store)
     return captured_days.loaded_counts(store).join(reconciled, "event_id", "left")
 

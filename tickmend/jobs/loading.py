@@ -85,15 +85,29 @@ def load_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def load_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the roster files' members under standardised party names, and one link per party behind them."""
+    """Store the new roster files' members under standardised party names, and one link per party behind them.
+
+    Quotes are on the clock of the day's programme, and follow it if that lands later.
+    """
     landing, warehouse = Inputs(spark, data_dir)["landing_files"], Warehouse(spark, settings.output)
-    members = event_files.read_members(landing, programme.read_events(landing))
-    named = parties.with_clean_names(members, settings.stop_words)
-    stored = landed.store(landed.MEMBERS, named, unreadable_files(landing, "roster"), warehouse)
-    of_landed_days = warehouse.read_partitions(landed.MEMBERS, landing)
-    links = parties.split_parties(parties.by_role(of_landed_days, parties.LINKED_ROLES, "clean_name"))
-    warehouse.append_new(landed.MEMBER_PARTIES, links)
-    return stored.drop("metric_b_time", "margin_text", "form_text", *(f"{role}_name" for role in parties.ROLES))
+    with landed.new_files(landing, "programme", landed.PROGRAMME_CLOCKS, warehouse) as files:
+        clocks = landed.PROGRAMME_CLOCKS.check(programme.read_events(files)).distinct()
+        warehouse.append_new(landed.PROGRAMME_CLOCKS, clocks)
+        offsets = programme.day_offsets(warehouse.read(landed.PROGRAMME_CLOCKS))
+        landed.localise_again(landed.MEMBERS, files, offsets, event_files.localise_members, warehouse)
+    with landed.new_files(landing, "roster", landed.MEMBERS, warehouse) as files:
+        members = event_files.localise_members(event_files.read_members(files), offsets)
+        named = stage(parties.with_clean_names(members, settings.stop_words))
+        links = parties.split_parties(parties.by_role(named, parties.LINKED_ROLES, "clean_name"))
+        stored, _ = concurrently(
+            spark,
+            lambda: landed.store(landed.MEMBERS, named, unreadable_files(files, "roster"), warehouse),
+            lambda: warehouse.append_new(landed.MEMBER_PARTIES, links),
+        )
+    return stored.select(
+        *("file_id", "row_no", "feed_day", "num_session", "num_event", "reference_id", "num_service", "subject_name"),
+        *("withdrawn", "result_order", "metric_a_return_rate", "metric_a_time", "collected_at"),
+    )
 
 
 def load_payouts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -115,13 +129,16 @@ def load_amount_ticks(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def load_rate_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the rates of the new capture files, on the same local clock as the day's amounts."""
+    """Store the rates of the new capture files, on the local clock of the day's amounts, even if those land later."""
     landing, warehouse = Inputs(spark, data_dir)["landing_files"], Warehouse(spark, settings.output)
-    with landed.new_files(landing, "amounts", landed.CLOCKS, warehouse) as files:
-        warehouse.append_new(landed.CLOCKS, captures.read_clocks(files))
+    with landed.new_files(landing, "amounts", landed.AMOUNT_CLOCKS, warehouse) as files:
+        warehouse.append_new(landed.AMOUNT_CLOCKS, captures.read_clocks(files))
+        offsets = captures.day_offsets(warehouse.read(landed.AMOUNT_CLOCKS))
+        landed.localise_again(landed.RATES, files, offsets, captures.localise_rates, warehouse)
     with landed.new_files(landing, "rates", landed.RATES, warehouse) as files:
-        ticks = captures.read_rate_ticks(files, warehouse.read(landed.CLOCKS))
-        return landed.store(landed.RATES, ticks, unreadable_files(files, "rates"), warehouse)
+        ticks = captures.localise_rates(captures.read_rate_records(files), offsets)
+        stored = landed.store(landed.RATES, ticks, unreadable_files(files, "rates"), warehouse)
+    return stored.drop("update_ms", "collected_ms", "offset_ms")
 
 
 def load_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,6 +13,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def differing(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two frames with the same columns has. Null equals null."""
+    sides = some.withColumn("_side", F.lit(1)).unionByName(others.withColumn("_side", F.lit(2)))
+    return sides.groupBy(*some.columns).agg(F.bit_or("_side").alias("_side")).where("_side != 3").drop("_side")
+
+
 def like(rows: DataFrame, model: DataFrame) -> DataFrame:
     """The columns of `rows` that `model` has, in its order, whatever characters their names hold."""
     return rows.select(*("`{}`".format(name.replace("`", "``")) for name in model.columns))

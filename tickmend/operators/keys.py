@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tickmend.operators.frames import look_up
 
 _BUCKETS = 2**16
-_KEYS_PER_DAY = 2**40
 
 
-def _serial(identity: Sequence[str], *within: str) -> str:
+def _serial(identity: Sequence[str]) -> str:
     """SQL for a number from 1 that differs for each row, and is the same whenever the same rows are numbered.
 
     A hash alone would collide among billions of rows. Here it only picks a bucket, and the buckets
@@ -20,7 +19,7 @@ def _serial(identity: Sequence[str], *within: str) -> str:
     """
     columns = ", ".join(identity)
     bucket = f"pmod(xxhash64({columns}), {_BUCKETS})"
-    place = f"row_number() OVER (PARTITION BY {', '.join([*within, bucket])} ORDER BY {columns})"
+    place = f"row_number() OVER (PARTITION BY {bucket} ORDER BY {columns})"
     return f"({place} - 1L) * {_BUCKETS} + {bucket} + 1"
 
 
@@ -30,9 +29,16 @@ def next_key(stored: DataFrame, key: str, identity: Sequence[str]) -> Column:
     return F.expr(f"{highest}L + {_serial(identity)}")
 
 
-def day_key(identity: Sequence[str]) -> Column:
-    """A key from the range of the row's `feed_day`, so that days can be loaded in any order or at once."""
-    return F.expr(f"unix_date(feed_day) * {_KEYS_PER_DAY}L + {_serial(identity, 'feed_day')}")
+def packed_key(bits: Mapping[str, int]) -> Column:
+    """A key that depends on nothing but a row's own whole numbers, given as SQL with the bits that each may take.
+
+    Numbers that fit are written side by side, so neighbours get neighbouring keys and none collide. The odd row with
+    a number that does not fit gets a hash of them all, among the negative keys.
+    """
+    packed, fits = "0L", " AND ".join(f"{number} BETWEEN 0 AND {2**width - 1}" for number, width in bits.items())
+    for number, width in bits.items():
+        packed = f"(shiftleft({packed}, {width}) | {number})"
+    return F.expr(f"IF({fits}, {packed}, xxhash64({', '.join(bits)}) | shiftleft(1L, 63))")
 
 
 class KeyRule(NamedTuple):

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.operators.frames import union_all
+from tickmend.operators.frames import look_up, union_all
 from tickmend.operators.keys import KeyRule, next_key
 from tickmend.sinks.warehouse import Table, Warehouse
 from tickmend.sources.tables import SCHEMAS
@@ -29,6 +29,13 @@ def dimension_key(key: str, dim_name: str, column: str) -> KeyRule:
     return KeyRule(key, DIMENSIONS.name, "dim_id", {"natural_key": column}, where=f"dim_name = '{dim_name}'")
 
 
+def with_name(rows: DataFrame, dimension: str, warehouse: Warehouse) -> DataFrame:
+    """Add as `<dimension>_name` the text that `<dimension>_id` stands for."""
+    texts = warehouse.read(DIMENSIONS).where(F.col("dim_name") == dimension)
+    texts = texts.selectExpr(f"dim_id AS {dimension}_id", f"natural_key AS {dimension}_name")
+    return look_up(rows, texts, f"{dimension}_id", "left")
+
+
 def seen_values(rules: Sequence[ValueRule], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per use of a dimension value, from a single scan of each table."""
     uses = []

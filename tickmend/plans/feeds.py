@@ -1,10 +1,11 @@
 """The five staged tables that reconciliation reads, kept together."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmend.functions.feed import pool
 from tickmend.operators.frames import look_up
 from tickmend.sources.tables import Inputs
 
@@ -12,6 +13,12 @@ from tickmend.sources.tables import Inputs
 _MAX_LISTED_EVENTS = 200
 
 
+def complete_days(rows: DataFrame) -> DataFrame:
+    """The days that can be reconciled: among their `rows`, `pool` is 'B', 'A' and 'rates'."""
+    counted = rows.groupBy("feed_day").agg(F.expr("count(DISTINCT pool) AS n_pools"))
+    return counted.where("n_pools = 3").select("feed_day")
+
+
 @dataclass(frozen=True)
 class Feeds:
     """Rows shaped like `event_schedule`, `roster_entries`, `amount_ticks`, `rate_ticks` and `flag_polls`."""
@@ -27,6 +34,13 @@ class Feeds:
         names = ("event_schedule", "roster_entries", "amount_ticks", "rate_ticks", "flag_polls")
         return cls(*(inputs[name] for name in names))
 
+    def on_complete_days(self) -> "Feeds":
+        """These feeds with the ticks of only their `complete_days`."""
+        amounts = self.amounts.select("feed_day", pool().alias("pool"))
+        days = complete_days(amounts.union(self.rates.selectExpr("feed_day", "'rates'")))
+        is_complete = F.col("feed_day").isin([day for (day,) in days.collect()])
+        return replace(self, amounts=self.amounts.where(is_complete), rates=self.rates.where(is_complete))
+
     def only(self, events: DataFrame) -> "Feeds":
         """The feeds of the events whose `event_id` occurs in `events`, which should be cheap to scan."""
         ids = events.select("event_id")

@@ -1,13 +1,18 @@
-"""Landed files as typed tables, one per feed, that keep every record under its file and position."""
+"""Landed files as typed tables, one per feed, that keep every record under its file and position.
 
-from collections.abc import Iterator
+Rosters and rates take their offset from UTC from another feed of their day, which may land later or be overruled by a
+later file. Their rows therefore keep their UTC instants and the offset that was applied, and are localised again,
+without being parsed again, when that is no longer their day's. Any order of landing gives the same tables.
+"""
+
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.plans import progress
-from tickmend.session import concurrently
+from tickmend.session import concurrently, stage
 from tickmend.sinks.warehouse import Table, Warehouse
 
 RECORD = ["file_id", "row_no"]
@@ -38,7 +43,8 @@ MEMBERS = Table(
     """file_id bigint, row_no int, feed_day date, num_session bigint, num_event int, reference_id string,
     num_service int, subject_name string, withdrawn boolean, result_order int, metric_a_return_rate double,
     metric_a_time timestamp_ntz, collected_at timestamp_ntz, metric_b_time timestamp_ntz, margin_text string,
-    form_text string, operator_name string, supervisor_name string, owner_name string, organization_name string""",
+    form_text string, operator_name string, supervisor_name string, owner_name string, organization_name string,
+    metric_a_ms bigint, metric_b_ms bigint, offset_ms bigint""",
     RECORD,
 )
 MEMBER_PARTIES = Table(
@@ -63,7 +69,8 @@ AMOUNTS = Table(
 RATES = Table(
     "landed_rates",
     """file_id bigint, row_no int, feed_day date, num_session bigint, num_event int, num_service int,
-    update_time timestamp_ntz, collected_at timestamp_ntz, return_rate double, pool_total bigint""",
+    update_time timestamp_ntz, collected_at timestamp_ntz, return_rate double, pool_total bigint,
+    update_ms bigint, collected_ms bigint, offset_ms bigint""",
     RECORD,
 )
 FLAGS = Table(
@@ -71,9 +78,11 @@ FLAGS = Table(
     "file_id bigint, feed_day date, num_session bigint, num_event int, polled_epoch_s bigint, available_flag boolean",
     ["file_id"],
 )
-CLOCKS = Table(
+# What each amount file and each programme says about its day's offset.
+AMOUNT_CLOCKS = Table(
     "landed_clocks", "feed_day date, file_id bigint, offset_ms bigint, update_ms bigint", ["file_id", "offset_ms"]
 )
+PROGRAMME_CLOCKS = Table("landed_programme_clocks", "feed_day date, file_id bigint, offset_ms bigint", ["file_id"])
 
 
 @contextmanager
@@ -89,6 +98,23 @@ def new_files(landing: DataFrame, feed: str, table: Table, warehouse: Warehouse)
     warehouse.append(ledger, listed)
 
 
+def localise_again(
+    table: Table,
+    days: DataFrame,
+    offsets: DataFrame,
+    localise: Callable[[DataFrame, DataFrame], DataFrame],
+    warehouse: Warehouse,
+) -> None:
+    """Rewrite those of `days` whose stored rows were localised with another offset than the one in `offsets`."""
+    warehouse.recover(table)
+    if not warehouse.holds(table):
+        return
+    applied = warehouse.read_partitions(table, days).selectExpr("feed_day", "offset_ms AS applied_ms").distinct()
+    stale = stage(applied.join(offsets, "feed_day", "left").where("applied_ms IS DISTINCT FROM offset_ms"))
+    if not stale.isEmpty():
+        warehouse.rewrite(table, localise(warehouse.read_partitions(table, stale), offsets))
+
+
 def store(table: Table, rows: DataFrame, unreadable: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the records that the table lacks, quarantine what was `unreadable`, and return the table."""
     concurrently(

@@ -15,10 +15,10 @@ from tickmend.functions.times import days_between
 from tickmend.operators.frames import look_up, union_all
 from tickmend.operators.keys import resolve
 from tickmend.plans import dimensions, history, model
-from tickmend.plans.dimensions import DIMENSIONS
+from tickmend.plans.candidates import EVENT_KEY
+from tickmend.plans.dimensions import DIMENSIONS, with_name
 from tickmend.plans.events import is_payout_due
 from tickmend.plans.features import standing
-from tickmend.plans.load import EVENT_KEY
 from tickmend.plans.parties import party_key
 from tickmend.session import stage
 from tickmend.settings import Settings
@@ -80,16 +80,10 @@ def _loaded_appearances(schedule: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def joint_standing(schedule: DataFrame, roster: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """`standing` of the entries of both sources, with `event_ref` as `event_id`, and `is_loaded` to tell them apart."""
-
-    def named(rows: DataFrame, dimension: str) -> DataFrame:
-        texts = warehouse.read(DIMENSIONS).where(F.col("dim_name") == dimension)
-        texts = texts.selectExpr(f"dim_id AS {dimension}_id", f"natural_key AS {dimension}_name")
-        return look_up(rows, texts, f"{dimension}_id", "left")
-
-    events = named(own_events(schedule, warehouse), "category")
+    events = with_name(own_events(schedule, warehouse), "category", warehouse)
     events = stage(events.withColumn("category_code", mapped(settings.category_codes, F.col("category_name"))))
     members = look_up(completed(model.MEMBER, warehouse), events.select("event_id", "event_ref"), "event_id")
-    members = named(members, "subject")
+    members = with_name(members, "subject", warehouse)
     of_event = [*EVENT_KEY, "category_code"]
     of_entry = ["num_service", "statut", "subject_name", "form_text", "result_order", "metric_a_return_rate"]
     all_events = union_all(

@@ -7,7 +7,7 @@ from tickmend.functions.feed import in_pools
 from tickmend.operators.frames import look_up
 from tickmend.plans import quality, reconcile
 from tickmend.plans.feeds import Feeds
-from tickmend.plans.panels import HAS_ONE_MEMBER, raw_snapshots
+from tickmend.plans.panels import HAS_ONE_MEMBER
 from tickmend.session import concurrently, stage
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sinks.warehouse import EVENT_BUCKET, Table, Warehouse
@@ -43,18 +43,18 @@ def unusable_ticks(amounts: DataFrame) -> DataFrame:
 
 
 def store_reconciled(
-    feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS, days: DataFrame | None = None
+    feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS, scope: DataFrame | None = None
 ) -> DataFrame:
     """Reconcile the events of `feeds` in place of whatever is stored for them on any day; return the outcomes.
 
     An event gets both series and its report, or a row among the skipped events. The report is written
-    last, so an event that has one is complete. With `days`, all else that is stored for those days goes too.
+    last, so an event that has one is complete. With `scope`, all that is stored for its days or events is replaced.
     """
-    spark, raw = warehouse.spark, raw_snapshots(feeds.amounts, feeds.rates)
-    audited = stage(reconcile.audited_snapshots(feeds, raw, settings))
+    raw, audited = reconcile.audited_snapshots(feeds, settings)
+    spark, audited = warehouse.spark, stage(audited)
     figures = stage(quality.figures_by_event(reconcile.pool_figures(audited)))
     scheduled = feeds.schedule.select("feed_day", "event_id")
-    scope = scheduled.select("event_id").union(raw.select("event_id")) if days is None else days
+    scope = scheduled.select("event_id").union(raw.select("event_id")) if scope is None else scope
     report, outcomes, _ = concurrently(
         spark,
         lambda: stage(quality.report(feeds, raw, figures).join(scheduled, "event_id")),

@@ -74,17 +74,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tickmend-{label}-{uuid.uuid4().hex}"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # The JVM is asked for all names as one text, as a call per name would be slow.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listed.splitlines())
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a new scratch table and return a scan of it.
 
@@ -93,7 +105,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.deleteOnExit(location)
     _staged_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -108,7 +120,7 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _staged_folders.reset(token)
-        for file_system, location in (_locate(spark, folder) for folder in folders):
+        for file_system, location in (locate(spark, folder) for folder in folders):
             file_system.cancelDeleteOnExit(location)
             file_system.delete(location, True)
 

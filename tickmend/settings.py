@@ -57,6 +57,8 @@ class Settings:
 
     # Folder for the tables, exports, models and stream checkpoints. Unset, each run takes a new scratch folder.
     output: str | None = None
+    # Whether jobs on the main warehouse first load and reconcile what has arrived.
+    update_warehouse: bool = True
 
     # History is loaded from `history_floor` through `today - delay_days`.
     today: date = date(2024, 4, 13)
@@ -102,11 +104,17 @@ class Settings:
     # Models learn from events before this day and score the rest.
     train_before: date = date(2024, 3, 1)
     forecast_lead_s: int = 900
+    # The backtest scores the months from this day's on, and trains anew after so many of them.
+    backtest_from: date = date(2024, 2, 1)
+    retrain_months: int = 1
 
     # Unset, a stream works off what has landed and stops; else it keeps polling, e.g. every "30 seconds".
     stream_interval: str | None = None
     stream_files_per_batch: int = 10_000
     stream_batches_per_compaction: int = 50
+    # The mean number of rows that a stream reads and rewrites around one changed key. Each such range is a folder, so
+    # raise it for tables of billions of rows. It may be changed at any time.
+    range_rows: int = 16_384
 
     jdbc_url: str | None = None
     jdbc_properties: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -1,14 +1,16 @@
 """Data sets whose files lie in one folder level per partition column."""
 
-from collections.abc import Iterable, Sequence
-from urllib.parse import quote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmend.operators.frames import no_rows
 from tickmend.session import path_exists, session_defaults
 
+# The folder level of tables that are filed by ranges of their key.
+KEY_RANGE = "from_key"
 # Opening a file costs more than filling a small one, so many folders are written in parallel however little they get.
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -32,20 +34,24 @@ def save_sorted(
 ) -> None:
     """`save` in few, evenly sized files, sorted so that their statistics let readers skip.
 
-    Days are many, so each day's rows are brought together and only a large day is split. Other levels
+    Days and key ranges are many, so the rows of each are brought together and only a large one is split. Other levels
     (roles, feeds, one batch) are so few that every task may write to all of them.
     """
-    together = levels if "feed_day" in levels else ()
+    together = levels if {"feed_day", KEY_RANGE} & set(levels) else ()
     arranged = rows.hint("rebalance", *together).sortWithinPartitions(*dict.fromkeys([*levels, *order]))
     with session_defaults(rows.sparkSession, _MANY_FOLDERS if together else {}):
         save(arranged, path, file_format, levels, replace, **options)
 
 
-def vacate(spark: SparkSession, path: str, file_format: str, schema: StructType, partitions: Iterable[Row]) -> None:
-    """Supersede `partitions`, given as rows of folder levels, with a file of no rows, which `save` cannot do."""
-    for levels in map(Row.asDict, partitions):
-        folder = "/".join(f"{level}={quote(str(value), safe='')}" for level, value in levels.items())
-        no_rows(spark, schema).drop(*levels).write.format(file_format).mode("overwrite").save(f"{path}/{folder}")
+def vacate(partitions: DataFrame, path: str, blank: bytes) -> None:
+    """Supersede the folders that the distinct rows of `partitions` name with `blank`, a file of no rows, in one job.
+
+    Spark writes no file for a partition without rows, so the file's bytes go through the text writer as one line.
+    """
+    spark, levels = partitions.sparkSession, partitions.columns
+    lines = partitions.withColumn("line", F.lit(blank[:-1]).cast("string"))
+    options = {"lineSep": blank[-1:].decode(), "compression": "none"}
+    save(lines.repartition(spark.sparkContext.defaultParallelism), path, "text", levels, replace=True, **options)
 
 
 def load(spark: SparkSession, path: str, file_format: str, schema: StructType, **options: object) -> DataFrame:

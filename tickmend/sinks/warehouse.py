@@ -1,21 +1,25 @@
 """A folder of plain Parquet tables with declared columns, and writes that are safe to repeat.
 
 Each table has one writer at a time. Spark's commit protocol hides the files of failed or retried tasks,
-and every write here gives the same table when it is run again after a stop.
+and every write here gives the same table when it is run again after a stop. Rows that a write only carries over are
+kept in a safety copy until it has ended, so not even a stop inside Spark's commit loses them.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickmend.operators.frames import look_up
+from tickmend.operators.frames import look_up, no_rows
 from tickmend.session import path_exists, scratch_folder, session_defaults, stage
-from tickmend.sinks import folders
+from tickmend.sinks import folders, redo
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +27,8 @@ logger = logging.getLogger(__name__)
 # change to some of them touches few folders, each of a bounded number of events.
 EVENT_BUCKET = "event_bucket"
 _BUCKET_BITS = 16
+# Up to so many partitions or events are named in a filter, which lets a scan skip the others.
+_MAX_NAMED_PARTITIONS, _MAX_NAMED_EVENTS = 10_000, 200
 _SMALL_FILE_BYTES = 4 * 2**20
 _FULL_FILES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
 
@@ -63,6 +69,12 @@ class Table:
         is_derived = EVENT_BUCKET in self.partition_by and "event_id" in rows.columns
         return rows.withColumn(EVENT_BUCKET, F.shiftright("event_id", _BUCKET_BITS)) if is_derived else rows
 
+    def blank_file(self) -> bytes:
+        """A Parquet file for a partition without rows."""
+        columns = StructType([field for field in self.schema if field.name not in self.partition_by])
+        pq.write_table(to_arrow_schema(columns).empty_table(), sink := pa.BufferOutputStream())
+        return sink.getvalue().to_pybytes()
+
     def partitions(self, rows: DataFrame) -> DataFrame:
         """The distinct values of those folder levels that `rows` determine."""
         located = self.with_levels(rows)
@@ -87,51 +99,54 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it has never been written."""
-        return self._scan(table).drop(EVENT_BUCKET)
+        return self._scan(table).selectExpr(*table.schema.names)
 
-    def read_partitions(self, table: Table, scope: DataFrame) -> DataFrame:
-        """The stored partitions in which `scope` has rows, without scanning the others.
+    def read_folders(self, table: Table, names: Sequence[str]) -> DataFrame:
+        """The rows in some folders of a table whose only level is a derived one. The others are not even listed."""
+        paths = [f"{self.path(table.name)}/{name}" for name in names]
+        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table.schema)
 
-        Their names become literal filters. There are no more of them than folders, which Spark lists here anyway.
-        """
+    def read_partitions(self, table: Table, scope: DataFrame) -> DataFrame:
+        """The stored partitions in which `scope` has rows. Unless those are very many, the others are not scanned."""
         stored, wanted = self._scan(table), table.partitions(scope)
         if wanted.columns and self.holds(table):
-            names = wanted.collect()
-            for level in wanted.columns:
+            names = wanted.take(_MAX_NAMED_PARTITIONS + 1)
+            are_named = len(names) <= _MAX_NAMED_PARTITIONS
+            for level in wanted.columns if are_named else ():
                 stored = stored.where(F.col(level).isin({name[level] for name in names}))
-            if wanted.columns[1:]:
+            if wanted.columns[1:] or not are_named:
                 stored = look_up(stored, wanted, wanted.columns, "left_semi")
         return stored.selectExpr(*table.schema.names)
 
     def read_rows(self, table: Table, scope: DataFrame) -> DataFrame:
         """The stored rows that match a row of `scope` on all its columns."""
-        return look_up(self.read_partitions(table, scope), scope.distinct(), scope.columns, "left_semi")
+        stored = self.read_partitions(table, scope)
+        if "event_id" in scope.columns and self.holds(table):
+            events = [event_id for (event_id,) in scope.select("event_id").distinct().take(_MAX_NAMED_EVENTS + 1)]
+            stored = stored.where(F.col("event_id").isin(events)) if len(events) <= _MAX_NAMED_EVENTS else stored
+        return look_up(stored, scope.distinct(), scope.columns, "left_semi")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`, which the caller knows to be new."""
-        self._save(table, rows, replace=False)
+        self.recover(table)
+        self._save(table, table.with_levels(table.check(rows)), replace=False)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not yet stored in their partition. In keys, null equals null."""
+        self.recover(table)
         if self.holds(table):
             rows, key = stage(table.check(rows)), F.struct(*table.key).alias("_key")
             rows = rows.select("*", key).join(self.read_partitions(table, rows).select(key), "_key", "left_anti")
         self.append(table, rows)
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold `rows` into the partitions that they belong to. `combine` reduces any rows to one per key."""
-        rows = combine(rows)
-        if self.holds(table):
-            rows = stage(table.check(rows))
-            rows = combine(self.read_partitions(table, rows).unionByName(rows))
-        self._save(table, rows, replace=True)
-
     def replace_partitions(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Make `rows` the content of their partitions, and empty any other partition that `scope` names."""
+        self.recover(table)
+        rows = table.check(rows)
         if scope is not None and self.holds(table):
-            self._supersede(table, self.read_partitions(table, scope), rows)
-        else:
-            self._save(table, rows, replace=True)
+            rows = stage(rows)
+            self._vacate(table, self.read_partitions(table, scope), rows)
+        self._save(table, table.with_levels(rows), replace=True)
 
     def replace_all(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the content of the table."""
@@ -140,21 +155,36 @@ class Warehouse:
     def replace_rows(self, table: Table, rows: DataFrame, scope: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `scope` on all its columns, wherever those lie.
 
-        Only partitions that gain or lose a row are rewritten. `scope` is scanned more than once.
+        If there are none, `rows` are only appended. Otherwise the partitions that gain or lose a row are rewritten.
+        `scope` is scanned more than once.
         """
-        if not self.holds(table):
-            self._save(table, rows, replace=True)
+        self.recover(table)
+        if not self.holds(table) or (losing := stage(table.partitions(self.read_rows(table, scope)))).isEmpty():
+            self.append(table, rows)
             return
         rows = stage(table.check(rows))
-        touched = self.read_partitions(table, stage(table.partitions(self.read_rows(table, scope).unionByName(rows))))
-        retained = look_up(touched, scope.distinct(), scope.columns, "left_anti")
-        self._supersede(table, touched, rows.unionByName(retained))
+        touched = self.read_partitions(table, stage(losing.unionByName(table.partitions(rows))))
+        self.rewrite(table, rows.unionByName(look_up(touched, scope.distinct(), scope.columns, "left_anti")), losing)
+
+    def rewrite(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """`replace_partitions` for rows that have been read from the table itself, which must follow a `recover`."""
+        with redo.safety_copy(table.with_levels(table.check(rows)), self._copies(table)) as copy:
+            self._save(table, copy, replace=True)
+            if scope is not None:
+                self._vacate(table, scope, copy)
+
+    def recover(self, table: Table) -> None:
+        """Complete a `rewrite` that was stopped. Only the table's writer may call this; all other writes do."""
+        for copy in redo.unfinished(self.spark, self._copies(table), table.stored_schema):
+            logger.warning("Completing a stopped write of %s", table.name)
+            self._save(table, copy, replace=True)
 
     def compact(self, table: Table) -> None:
         """Rewrite the partitions that consist of several files of a small average size, without changing a row.
 
         The larger a partition, the more files it takes for that, so the work per appended file stays bounded.
         """
+        self.recover(table)
         if not self.holds(table):
             return
         files = folders.file_sizes(self.spark, self.path(table.name))
@@ -164,18 +194,18 @@ class Warehouse:
         scattered = stage(files.groupBy(*table.partition_by).agg(is_scattered).where("is_scattered"))
         if not scattered.isEmpty():
             with session_defaults(self.spark, _FULL_FILES):
-                self._save(table, self.read_partitions(table, scattered), replace=True)
+                self.rewrite(table, self.read_partitions(table, scattered))
+
+    def _copies(self, table: Table) -> str:
+        return self.path(f"safety_copies/{table.name}")
 
     def _scan(self, table: Table) -> DataFrame:
         return folders.load(self.spark, self.path(table.name), "parquet", table.stored_schema)
 
-    def _supersede(self, table: Table, stored: DataFrame, rows: DataFrame) -> None:
-        """Write `rows` in place of the whole partitions that hold `stored`."""
-        rows = stage(table.check(rows))
-        vacated = table.partitions(stored).subtract(table.partitions(rows)).collect()
-        self._save(table, rows, replace=True)
-        folders.vacate(self.spark, self.path(table.name), "parquet", table.schema, vacated)
+    def _vacate(self, table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
+        """Empty the partitions of `outgoing` in which `incoming` has no rows."""
+        vacated = table.partitions(outgoing).subtract(table.partitions(incoming))
+        folders.vacate(vacated, self.path(table.name), table.blank_file())
 
-    def _save(self, table: Table, rows: DataFrame, replace: bool) -> None:
-        located = table.with_levels(table.check(rows))
+    def _save(self, table: Table, located: DataFrame, replace: bool) -> None:
         folders.save_sorted(located, self.path(table.name), "parquet", table.partition_by, table.key, replace)

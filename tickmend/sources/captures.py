@@ -10,11 +10,12 @@ from tickmend.functions.times import wall_time
 from tickmend.operators.frames import compute_once
 from tickmend.sources.landing import (
     checked_files,
-    event_files,
     feed_files,
     named_records,
     number_in_name,
+    numbers_in_name,
     readable_files,
+    with_day_offset,
 )
 
 # Tick columns and the capture headers that they are read from.
@@ -42,59 +43,68 @@ _AMOUNT_CELL = (
 )
 
 
-def _tick_columns(update_ms: Column) -> dict[str, Column]:
-    offset = F.col("offset_ms")
-    collected_ms = F.rint(read_double(F.col("collected_s")) * 1000).try_cast("bigint")
+def _tick_columns() -> dict[str, Column]:
     return {
         "num_session": read_integer(F.col("num_session")),
         "num_event": read_integer(F.col("num_event"), "int"),
         "pool_total": read_integer(F.col("pool_total")),
-        "update_time": wall_time(update_ms, offset),
-        "collected_at": wall_time(collected_ms, offset),
+        "collected_ms": F.rint(read_double(F.col("collected_s")) * 1000).try_cast("bigint"),
     }
 
 
-def _amount_records(files: DataFrame, headers: dict[str, str]) -> DataFrame:
-    return named_records(files, headers).withColumns({name: read_integer(F.col(name)) for name in _CLOCK_HEADERS})
+def _clock_columns() -> dict[str, Column]:
+    return {name: read_integer(F.col(name)) for name in _CLOCK_HEADERS}
+
+
+def _wall_times() -> dict[str, Column]:
+    instants = {"update_time": "update_ms", "collected_at": "collected_ms"}
+    return {name: wall_time(F.col(instant), F.col("offset_ms")) for name, instant in instants.items()}
 
 
 def read_amount_records(landing: DataFrame) -> DataFrame:
-    """One row per amount record, localised by its own offset.
+    """The `typed_amounts` of the landed files. A cell that could not be unpacked is kept as `detail`.
 
-    A record is a tick if its `reason` is null. Otherwise its cell could not be unpacked and is kept as `detail`.
     So that no body is read twice, an unreadable file gets a row too: `row_no` 0, a `reason`, and its name as `detail`.
     """
+    records = typed_amounts(named_records(checked_files(landing, "amounts"), AMOUNT_HEADERS))
+    return records.selectExpr(
+        *("file_id", "row_no", "feed_day", "feed", "typeoperation", "combinaison", *_CLOCK_HEADERS),
+        *("num_session", "num_event", "pool_total", *_wall_times(), "pool", "combination", "num_service", "amount"),
+        "IF(row_no = 0, problem, reason) AS reason",
+        "CASE WHEN row_no = 0 THEN file_name WHEN reason IS NOT NULL THEN cell END AS detail",
+    )
+
+
+def typed_amounts(texts: DataFrame) -> DataFrame:
+    """Convert records with a text under each name of `AMOUNT_HEADERS`, and localise each by its own offset.
+
+    A record is a tick if its `reason` is null.
+    """
     cell = F.col("cell")
     listed = F.regexp_replace(F.regexp_extract(cell, _AMOUNT_CELL, 1), r"\.0*| ", "")
     unpacked = compute_once(
-        _amount_records(checked_files(landing, "amounts"), AMOUNT_HEADERS),
+        texts.withColumns(_tick_columns() | _clock_columns()),
         listed=F.when(cell.rlike(_AMOUNT_CELL), F.replace(listed, F.lit("'NP'"), F.lit(str(WITHDRAWN_NUMBER)))),
         amount_text=F.expr("btrim(substring_index(cell, ':', -1), ' }')"),
     )
     members = "if(listed = '', array(), try_cast(split(listed, ',') AS array<int>))"
     reason = """CASE
-        WHEN row_no = 0 THEN problem
         WHEN cell IS NULL THEN 'missing_combination'
         WHEN combinaison IS NULL OR exists(combinaison, member -> member IS NULL) THEN 'malformed_combination' END"""
     derived = {
-        **_tick_columns(F.col("update_ms")),
+        **_wall_times(),
         "pool": pool(),
         "combination": combination_text(F.col("combinaison")),
         "num_service": F.expr("if(size(combinaison) = 1, get(combinaison, 0), NULL)"),
         "amount": read_integer(F.col("amount_text")),
         "reason": F.expr(reason),
     }
-    kept = ["file_id", "row_no", "feed_day", "feed", "typeoperation", "combinaison", *_CLOCK_HEADERS, *derived]
-    return (
-        unpacked.selectExpr("*", f"{members} AS combinaison")
-        .withColumns(derived)
-        .selectExpr(*kept, "CASE WHEN row_no = 0 THEN file_name WHEN reason IS NOT NULL THEN cell END AS detail")
-    )
+    return unpacked.selectExpr("*", f"{members} AS combinaison").withColumns(derived)
 
 
 def read_clocks(landing: DataFrame) -> DataFrame:
     """For each amount file and `offset_ms` in it, the earliest `update_ms`: all that `day_offsets` needs."""
-    records = _amount_records(feed_files(landing, "amounts"), _CLOCK_HEADERS)
+    records = named_records(feed_files(landing, "amounts"), _CLOCK_HEADERS).withColumns(_clock_columns())
     return records.groupBy("feed_day", "file_id", "offset_ms").agg(F.expr("min(update_ms) AS update_ms"))
 
 
@@ -109,33 +119,43 @@ def day_offsets(amount_records: DataFrame) -> DataFrame:
     )
 
 
-def read_rate_ticks(landing: DataFrame, amount_records: DataFrame) -> DataFrame:
-    """One row per rate record. Rate files carry no offset, so the `day_offsets` of the amount records apply."""
+def read_rate_records(landing: DataFrame) -> DataFrame:
+    """The `typed_rates` of the landed files."""
+    return typed_rates(named_records(readable_files(landing, "rates"), RATE_HEADERS), "file_id", "row_no")
+
+
+def typed_rates(texts: DataFrame, *also: str) -> DataFrame:
+    """Convert records with a text under each name of `RATE_HEADERS`. Their times stay UTC milliseconds."""
     typed = {
-        **_tick_columns(F.coalesce(read_integer(F.col("update_ms")), read_integer(F.col("direct_ms")))),
+        **_tick_columns(),
+        "update_ms": F.coalesce(read_integer(F.col("update_ms")), read_integer(F.col("direct_ms"))),
         "num_service": read_integer(F.col("num_service"), "int"),
         "return_rate": read_double(F.col("return_rate")),
     }
-    records = named_records(readable_files(landing, "rates"), RATE_HEADERS)
-    # One row per calendar day, so the size of the broadcast does not grow with the data.
-    localised = records.join(F.broadcast(day_offsets(amount_records)), "feed_day", "left").withColumns(typed)
-    return localised.selectExpr("file_id", "row_no", "feed_day", *typed)
+    return texts.withColumns(typed).selectExpr(*also, "feed_day", *typed)
+
+
+def localise_rates(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Set the wall times of `typed_rates`. Rate files carry no offset, so the `day_offsets` of the amounts apply."""
+    return with_day_offset(records, offsets).withColumns(_wall_times())
 
 
 def read_flags(landing: DataFrame) -> DataFrame:
     """One reading per status file: the flag of its first record, at the whole epoch seconds in its name."""
     body = F.col("body")
     place = F.array_position(csv_header(body), "available_flag").cast("int")
-    word = F.lower(unquote(F.col("cell")))
-    return (
-        event_files(landing, "flags")
-        .withColumn("cell", F.get(csv_cells(csv_first_record(body)), place - 1))
-        .select(
-            "file_id",
-            "feed_day",
-            "num_session",
-            "num_event",
-            number_in_name(2, "bigint").alias("polled_epoch_s"),
-            F.when(word == "true", True).when(word == "false", False).alias("available_flag"),
-        )
+    cells = readable_files(landing, "flags").withColumn("cell", F.get(csv_cells(csv_first_record(body)), place - 1))
+    return typed_flags(cells.withColumn("cell", unquote(F.col("cell"))), "file_id")
+
+
+def typed_flags(texts: DataFrame, *also: str | Column) -> DataFrame:
+    """Convert the flag in each row's `cell`, and take its event and time from the status file's `file_name`."""
+    word = F.lower("cell")
+    return texts.withColumns(numbers_in_name()).select(
+        *also,
+        "feed_day",
+        "num_session",
+        "num_event",
+        number_in_name(2, "bigint").alias("polled_epoch_s"),
+        F.when(word == "true", True).when(word == "false", False).alias("available_flag"),
     )

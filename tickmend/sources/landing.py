@@ -82,10 +82,20 @@ def number_in_name(position: int, data_type: str) -> Column:
     return F.expr(f"try_cast(get(regexp_extract_all(file_name, '[0-9]+', 0), {position}) AS {data_type})")
 
 
+def numbers_in_name() -> dict[str, Column]:
+    """`num_session` and `num_event` from the name of an event's file."""
+    return {"num_session": number_in_name(0, "bigint"), "num_event": number_in_name(1, "int")}
+
+
 def event_files(landing: DataFrame, feed: str) -> DataFrame:
-    """The readable files of a per-event feed, with `num_session` and `num_event` from their names."""
-    numbers = {"num_session": number_in_name(0, "bigint"), "num_event": number_in_name(1, "int")}
-    return readable_files(landing, feed).withColumns(numbers)
+    """The readable files of a per-event feed, with the `numbers_in_name`."""
+    return readable_files(landing, feed).withColumns(numbers_in_name())
+
+
+def with_day_offset(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Give records the `offset_ms` of their day, in place of any that they have; null if the day has none."""
+    # One row per calendar day, so the size of the broadcast does not grow with the data.
+    return records.drop("offset_ms").join(F.broadcast(offsets), "feed_day", "left")
 
 
 def numbered_records(files: DataFrame) -> DataFrame:

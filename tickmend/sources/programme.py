@@ -93,6 +93,11 @@ def read_events(landing: DataFrame) -> DataFrame:
     )
 
 
+def day_offsets(events: DataFrame) -> DataFrame:
+    """Each day's `offset_ms`: that of its first programme with events."""
+    return events.groupBy("feed_day").agg(F.expr("min_by(offset_ms, file_id) AS offset_ms"))
+
+
 def read_event_lists(landing: DataFrame) -> DataFrame:
     """One row per listed event with what fetching needs: its UTC start, its kind and its first operation."""
     return (

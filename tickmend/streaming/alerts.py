@@ -24,12 +24,13 @@ def keep_alerts(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> Dat
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = logs.window_counts(batch, settings.alert_window_s)
         counts = stage(counts.selectExpr("*", "date(window_start) AS feed_day", f"{batch_id}L AS last_batch"))
+        warehouse.recover(WINDOWS)
         stored = warehouse.read_partitions(WINDOWS, counts)
         unseen = counts.join(stored, [*_WINDOW, "last_batch"], "left_anti")
         sums = (F.sum(name).alias(name) for name in _COUNTS)
         windows = stored.unionByName(unseen).groupBy("feed_day", *_WINDOW)
         totals = stage(windows.agg(*sums, F.max("last_batch").alias("last_batch")))
-        warehouse.replace_partitions(WINDOWS, totals)
+        warehouse.rewrite(WINDOWS, totals)
         warehouse.replace_partitions(ALERTS, totals.where(f"n_errors >= {settings.alert_errors} OR n_critical > 0"))
 
     run(inputs.stream("log_lines"), ALERTS.name, add, warehouse, settings)

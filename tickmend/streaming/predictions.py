@@ -9,12 +9,13 @@ from tickmend.plans.events import event_labels
 from tickmend.plans.features import standing
 from tickmend.session import stage
 from tickmend.settings import Settings
+from tickmend.sinks.ranges import RangedTable, Reach
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
 from tickmend.streaming import polls
-from tickmend.streaming.runner import event_table, run_scheduled
+from tickmend.streaming.runner import Arrivals, event_table, run_scheduled
 
-ROSTERS = event_table("prediction_rosters", polls.ROSTERS.ddl, polls.ROSTERS.key)
+ROSTERS = RangedTable("prediction_rosters", polls.ROSTERS.ddl, polls.ROSTERS.key)
 SCORES = event_table(
     "prediction_scores",
     """event_id bigint, item_no int, poll_id bigint, event_name string, start_text string, n_active bigint,
@@ -45,14 +46,15 @@ def card_texts(scores: DataFrame) -> DataFrame:
 def keep_cards(model: Model, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Keep the scores and the card of every event from `settings.train_before` on current, and return the scores."""
 
-    def rescore(scheduled_polls: DataFrame) -> None:
-        upcoming = scheduled_polls.where(F.col("feed_day") >= settings.train_before)
+    def rescore(arrivals: Arrivals) -> None:
+        upcoming = arrivals.polls.where(F.col("feed_day") >= settings.train_before)
         polls.merge_rosters(upcoming, ROSTERS, warehouse, settings)
         events = upcoming.select("event_id")
-        scores = stage(ranked_members(warehouse.read_rows(ROSTERS, events), inputs["event_schedule"], model, settings))
+        rosters = Reach(ROSTERS, events, warehouse, settings).stored().join(events, "event_id", "left_semi")
+        scores = stage(ranked_members(rosters, inputs["event_schedule"], model, settings))
         warehouse.replace_rows(SCORES, scores, events)
         warehouse.replace_rows(CARDS, card_texts(scores), events)
 
     rosters = inputs.stream("live_polls").where("feed = 'roster'")
-    run_scheduled(rosters, CARDS.name, rescore, inputs, warehouse, settings)
+    run_scheduled(rosters, CARDS.name, rescore, inputs, warehouse, settings, appends_to=[SCORES, CARDS])
     return warehouse.read(SCORES)

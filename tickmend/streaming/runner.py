@@ -1,28 +1,53 @@
 """Running a stream into warehouse tables so that a restart neither loses nor doubles a row.
 
-The streams hold no state of their own. Each micro-batch is merged into the stored partitions that it touches,
-so a table always has one current row per key, `Warehouse.read` is all that a reader needs, and no row is ever too
-late. Spark replays the last micro-batch if it stopped before committing it, so every merge is safe to repeat.
+No row is ever too late, so Spark's state store could never forget a key and would only be a second copy of a table.
+The streams keep their state in the tables instead, filed by key ranges: a micro-batch reads and writes the ranges that
+it falls into, however large the table is, and `Warehouse.read` is all that a reader needs.
+
+Spark replays the last micro-batch if it stopped before committing it. Merges ignore repeats, sums remember the last
+batch that they include, and appends check for their own rows if the batch has been begun before.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickmend.operators.frames import look_up
 from tickmend.session import concurrently, short_lived_stages, stage
 from tickmend.settings import Settings
+from tickmend.sinks import ranges
+from tickmend.sinks.ranges import RangedTable, Reach
 from tickmend.sinks.warehouse import EVENT_BUCKET, Table, Warehouse
 from tickmend.sources.tables import SCHEMAS, Inputs
 
 POLL = ["event_id", "poll_id"]
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """Distinct `polls` with the `batch_id` of their first delivery. Only in a replay can any be stored already."""
+
+    polls: DataFrame
+    is_replay: bool
+    warehouse: Warehouse
+
+    def store(self, table: Table, rows: DataFrame) -> None:
+        """Append rows that derive from these polls exactly once. Outside a replay, the table is not read."""
+        (self.warehouse.append_new if self.is_replay else self.warehouse.append)(table, rows)
+
+
 def event_table(name: str, ddl: str, key: Sequence[str]) -> Table:
-    """A table that is filed by ranges of event ids."""
+    """A table that mostly gains rows, filed by blocks of event ids."""
     return Table(name, ddl, key, [EVENT_BUCKET])
 
 
+def seen_polls(name: str) -> RangedTable:
+    """The index of all polls that the stream called `name` has been given, with the batch that first had each."""
+    return RangedTable(f"{name}_seen", "poll_id bigint, batch_id bigint", ["poll_id"])
+
+
 def run(
     stream: DataFrame,
     name: str,
@@ -43,6 +68,8 @@ def run(
                 for table in appends_to:
                     warehouse.compact(table)
 
+    for table in appends_to:
+        warehouse.recover(table)
     trigger = {"processingTime": settings.stream_interval} if settings.stream_interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     query = writer.option("checkpointLocation", warehouse.path(f"stream_checkpoints/{name}")).start()
@@ -53,44 +80,83 @@ def run(
 
 
 def upsert(
-    stream: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame], warehouse: Warehouse, settings: Settings
+    stream: DataFrame,
+    table: RangedTable,
+    combine: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    settings: Settings,
 ) -> DataFrame:
     """Keep `table` equal to `combine` over the whole stream, and return it. `combine` must ignore repeated rows."""
-    run(stream, table.name, lambda batch, _: warehouse.merge(table, batch, combine), warehouse, settings)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        ranges.merge(table, batch, combine, warehouse, settings)
+
+    run(stream, table.name, merge, warehouse, settings)
     return warehouse.read(table)
 
 
+def run_polls(
+    polls: DataFrame,
+    name: str,
+    handle: Callable[[Arrivals], None],
+    warehouse: Warehouse,
+    settings: Settings,
+    appends_to: Sequence[Table] = (),
+) -> None:
+    """`run` a stream of polls, handing on those that no earlier batch has delivered, however long ago."""
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        number, delivered = F.lit(batch_id).cast("bigint"), stage(batch.distinct())
+        index = Reach(seen_polls(name), delivered, warehouse, settings)
+        unlisted, is_replay = delivered, False
+        if index.hit:
+            listed = delivered.join(index.stored(), "poll_id", "left")
+            delivered = stage(listed.where(F.coalesce("batch_id", number) == number))
+            unlisted, is_replay = delivered.where("batch_id IS NULL"), not delivered.dropna(subset="batch_id").isEmpty()
+        # The index is written first, which is how a replay knows that the tables may have been written too.
+        index.append(unlisted.withColumn("batch_id", number))
+        handle(Arrivals(delivered.withColumn("batch_id", number), is_replay, warehouse))
+
+    run(polls, name, admit, warehouse, settings, appends_to)
+
+
 def run_scheduled(
     polls: DataFrame,
     name: str,
-    handle_polls: Callable[[DataFrame], None],
+    handle: Callable[[Arrivals], None],
     inputs: Inputs,
     warehouse: Warehouse,
     settings: Settings,
     appends_to: Sequence[Table] = (),
 ) -> None:
-    """`run` a stream of polls, handing on each batch's distinct polls with the schedule's columns for their event.
+    """`run_polls`, and add to each poll the schedule's columns for its event.
 
-    The schedule is read anew each time. A poll whose event it lacks is parked, and handed on at the first start
-    or micro-batch after the event has appeared.
+    The schedule is read anew each time. A poll whose event it lacks is parked. Once the event has appeared, the poll
+    is handed on with the next micro-batch or when the stream has caught up and stops, so never after a later batch.
     """
-    parked = event_table(f"{name}_parked", SCHEMAS["live_polls"], POLL)
+    parked = event_table(f"{name}_parked", f"{SCHEMAS['live_polls']}, batch_id bigint", POLL)
+
+    def released(schedule: DataFrame) -> DataFrame | None:
+        due = look_up(warehouse.read(parked), schedule, "event_id")
+        return due if warehouse.holds(parked) and not (due := stage(due)).isEmpty() else None
 
-    def release() -> None:
-        due = look_up(warehouse.read(parked), inputs["event_schedule"], "event_id")
-        if warehouse.holds(parked) and not (due := stage(due)).isEmpty():
-            handle_polls(due)
-            warehouse.replace_rows(parked, due.limit(0), due.select("event_id"))
+    def unpark(due: DataFrame) -> None:
+        warehouse.replace_rows(parked, due.limit(0), due.select("event_id"))
 
-    def admit(batch: DataFrame, _: int) -> None:
-        release()
-        joined = stage(look_up(batch.distinct(), inputs["event_schedule"], "event_id", "left"))
+    def admit(arrivals: Arrivals) -> None:
+        schedule = inputs["event_schedule"]
+        joined = stage(look_up(arrivals.polls, schedule, "event_id", "left"))
+        ready = replace(arrivals, polls=joined.where("feed_day IS NOT NULL"))
+        if (due := released(schedule)) is not None:
+            ready = Arrivals(stage(ready.polls.unionByName(due).distinct()), True, warehouse)
         concurrently(
-            warehouse.spark,
-            lambda: warehouse.append_new(parked, joined.where("feed_day IS NULL")),
-            lambda: handle_polls(joined.where("feed_day IS NOT NULL")),
+            warehouse.spark, lambda: arrivals.store(parked, joined.where("feed_day IS NULL")), lambda: handle(ready)
         )
+        if due is not None:
+            unpark(due)
 
+    run_polls(polls, name, admit, warehouse, settings, [parked, *appends_to])
     with short_lived_stages(warehouse.spark):
-        release()
-    run(polls, name, admit, warehouse, settings, [parked, *appends_to])
+        if not settings.stream_interval and (due := released(inputs["event_schedule"])) is not None:
+            handle(Arrivals(due, True, warehouse))
+            unpark(due)

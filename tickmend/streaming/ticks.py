@@ -6,36 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.functions.feed import tick_rank
+from tickmend.functions.times import EPOCH
 from tickmend.plans.feeds import Feeds
 from tickmend.plans.observed import COMBINATION, combination_ticks
 from tickmend.plans.panels import pool_ticks
 from tickmend.plans.series_store import SERIES_DDL, SERIES_KEY, pool_b_by_day
 from tickmend.session import stage
 from tickmend.settings import Settings
+from tickmend.sinks import ranges
+from tickmend.sinks.ranges import RangedTable, Reach
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
 from tickmend.streaming.runner import event_table, run, upsert
 
-DISTINCT_RATES = event_table(
+# Filed by time within an event, the newest ticks of even the densest one share a few ranges.
+_MICROS = f"CAST(update_time - {EPOCH} AS decimal(18, 6)) * 1000000"
+
+DISTINCT_RATES = RangedTable(
     "distinct_rates",
     "event_id bigint, num_service int, update_time timestamp_ntz, return_rate double, pool_total bigint",
     ["event_id", "num_service", "update_time", "return_rate", "pool_total"],
+    then_by=[f"coalesce(bigint({_MICROS}), pool_total, 0)"],
+    rows_per_position=8,
 )
-BOARD = event_table(
+BOARD = RangedTable(
     "latest_amounts",
     """event_id bigint, typeoperation string, combination string, update_time timestamp_ntz, amount bigint,
     pool_total bigint, peak_amount bigint, collected_at timestamp_ntz""",
     COMBINATION,
+    then_by=["xxhash64(typeoperation, combination)"],
 )
 # A side that has not been delivered has no collection time.
-ALIGNED = event_table(
+ALIGNED = RangedTable(
     "aligned_feeds",
     """event_id bigint, update_time timestamp_ntz, num_service int, amount bigint, pool_total bigint,
     return_rate double, found_in string, collected_at timestamp_ntz, rate_total bigint,
     rate_collected_at timestamp_ntz""",
     SERIES_KEY,
+    then_by=[_MICROS, "num_service"],
 )
-CLOSINGS = event_table("closed_events", "event_id bigint, real_start timestamp_ntz", ["event_id"])
+CLOSINGS = RangedTable("closed_events", "event_id bigint, real_start timestamp_ntz", ["event_id"])
 CLOSED_SERIES = event_table("closed_pool_b_series", SERIES_DDL, SERIES_KEY)
 
 
@@ -43,10 +53,10 @@ def append_distinct_rates(inputs: Inputs, warehouse: Warehouse, settings: Settin
     """Append each rate reading the first time that it is seen, and return all readings."""
 
     def store(batch: DataFrame, _: int) -> None:
-        warehouse.append_new(DISTINCT_RATES, batch.distinct())
+        ranges.append_new(DISTINCT_RATES, batch.distinct(), warehouse, settings)
 
     ticks = DISTINCT_RATES.check(inputs.stream("rate_ticks"))
-    run(ticks, DISTINCT_RATES.name, store, warehouse, settings, appends_to=[DISTINCT_RATES])
+    run(ticks, DISTINCT_RATES.name, store, warehouse, settings)
     return warehouse.read(DISTINCT_RATES)
 
 
@@ -101,15 +111,16 @@ def reconcile_on_close(inputs: Inputs, warehouse: Warehouse, settings: Settings)
 
     def reconcile(batch: DataFrame, _: int) -> None:
         closings = stage(earliest(batch))
-        closed_now = stage(closings.join(warehouse.read_partitions(CLOSINGS, closings), "event_id", "left_anti"))
+        known = Reach(CLOSINGS, closings, warehouse, settings)
+        closed_now = stage(closings.join(known.stored(), "event_id", "left_anti"))
         feeds = Feeds.read(inputs).only(closed_now)
         readings = closed_now.selectExpr("event_id", "real_start AS polled_at", "false AS available_flag")
         series = pool_b_by_day(replace(feeds, flags=readings), settings)
         warehouse.replace_rows(CLOSED_SERIES, series, closed_now.select("event_id"))
-        warehouse.merge(CLOSINGS, closings, earliest)
+        known.update(closings, lambda stored: earliest(stored.unionByName(closings)))
 
     closed = inputs.stream("flag_polls").where("NOT available_flag").selectExpr("event_id", "polled_at AS real_start")
-    run(closed, CLOSED_SERIES.name, reconcile, warehouse, settings)
+    run(closed, CLOSED_SERIES.name, reconcile, warehouse, settings, appends_to=[CLOSED_SERIES])
     return (
         warehouse.read(CLOSED_SERIES)
         .groupBy("event_id", "num_service")
