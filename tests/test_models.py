@@ -7,11 +7,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, duck
+from tests.compare import assert_matches_sql, assert_rows, duck
 from tests.tables import DAY, at, entry, event, read_rows, snapshot
 from tickmend.jobs import learning
 from tickmend.jobs.definitions import definition
 from tickmend.models.attention import PARAMETERS, WEIGHTS
+from tickmend.models.backtest import MONTHS
 from tickmend.models.store import REPORTS
 from tickmend.settings import Countdown
 
@@ -48,6 +49,43 @@ def test_win_probabilities_beat_equal_chances(spark, large_dir, settings, wareho
     assert_rows(warehouse.read(REPORTS).select("value", "baseline"), [(loss, equal_loss)])
 
 
+def test_backtested_picks_are_settled_as_defined_and_beat_chance(spark, large_dir, settings, warehouse):
+    picks = learning.backtest_picks(spark, large_dir, settings)
+    connection = with_scores(large_dir, picks)
+    connection.execute(f"CREATE TABLE bets AS FROM ({definition('settled_entrants')}) WHERE feed_day >= '2024-02-01'")
+    expected = """
+        SELECT events.*, pick_id, pick_probability, pick.won AS pick_won, pick.reward AS pick_reward,
+               favourite.entity_id AS favourite_id, favourite.won AS favourite_won, favourite.reward AS favourite_reward
+        FROM (SELECT DISTINCT event_id, feed_day FROM bets) events LEFT JOIN scores USING (event_id)
+        LEFT JOIN bets pick ON pick.event_id = events.event_id AND pick.entity_id = pick_id
+        LEFT JOIN bets favourite ON favourite.event_id = events.event_id AND favourite.is_favourite"""
+    assert_matches_sql(picks, connection, expected)
+    (by_chance,) = connection.sql("SELECT sum(avg(won::INT)) OVER () FROM bets GROUP BY event_id").fetchall()[0]
+    assert picks.where("pick_won").count() > 1.5 * by_chance
+    months = """SELECT date_trunc('month', feed_day)::DATE AS month, count(*) FILTER (won) AS n_wins,
+        sum(reward) AS total_reward FROM bets WHERE is_favourite GROUP BY ALL"""
+    report = warehouse.read(MONTHS).where("choice = 'favourite'").select("month", "n_wins", "total_reward")
+    assert_matches_sql(report, connection, months)
+
+
+def test_the_backtest_learns_only_from_earlier_periods(spark, tables, settings):
+    # The lowest rate wins in January and the highest in all later months, which have many more events.
+    months = dict(enumerate([1] * 10 + [2] * 60 + [3, 4]))
+    schedule = [event(number, feed_day=DAY.replace(month=month)) for number, month in months.items()]
+    roster = [
+        entry(number, n, result_order=n if month == 1 else 4 - n, metric_a_return_rate=2.0 * n)
+        for number, month in months.items()
+        for n in (1, 2, 3)
+    ]
+    unquoted = [entry(99, n, result_order=n) for n in (1, 2)]
+    folder = tables(event_schedule=[*schedule, event(99)], roster_entries=roster + unquoted)
+    for retrain_months, wins_in_march in ((1, True), (2, False)):
+        picks = learning.backtest_picks(spark, folder, replace(settings, retrain_months=retrain_months))
+        outcomes = picks.selectExpr("month(feed_day)", "pick_won", "favourite_won", "pick_reward").distinct()
+        quoted = [(2, False, False, None), (3, wins_in_march, False, None), (4, True, False, None)]
+        assert_rows(outcomes, [*quoted, (3, True, None, None)])
+
+
 def test_outcome_probabilities_beat_their_frequencies(spark, large_dir, settings):
     scores = learning.predict_member_outcomes(spark, large_dir, settings)
     assert all(0 <= row.p_win <= row.p_top_three <= 1 - row.p_no_result for row in scores.collect())

@@ -5,7 +5,7 @@ Each saves its model, scores with the saved copy and adds its held-out figures t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmend.models import attention, closing_share, outcomes, policy
+from tickmend.models import attention, backtest, closing_share, outcomes, policy
 from tickmend.plans.feeds import Feeds
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sinks.warehouse import Warehouse
@@ -24,6 +24,12 @@ def predict_member_outcomes(spark: SparkSession, data_dir: str, settings: Settin
     return outcomes.outcome_probabilities(inputs["roster_entries"], inputs["event_schedule"], warehouse, settings)
 
 
+def backtest_picks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replay history month by month, retraining on the way, and settle each event's pick beside its favourite."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, settings.output)
+    return backtest.backtest(inputs["roster_entries"], inputs["event_schedule"], inputs["payouts"], warehouse, settings)
+
+
 def forecast_closing_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say `settings.forecast_lead_s` before the start how pool B will be split at the close."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, settings.output)

@@ -1,4 +1,4 @@
--- uses: active_members, countdown_labels, pool_b_ticks, load_combinations
+-- uses: active_members, countdown_labels, pool_b_ticks, paying_rates
 WITH steps AS (
     SELECT event_id, num_service, start_time, unnest((SELECT seconds FROM countdown_labels)) AS seconds_before
     FROM event_schedule JOIN active_members USING (event_id)
@@ -11,15 +11,7 @@ WITH steps AS (
     QUALIFY row_number() OVER (
         PARTITION BY event_id, num_service, seconds_before
         ORDER BY update_time DESC, pool_total DESC NULLS LAST, collected_at, amount DESC) = 1
-), paying AS (
-    SELECT event_id, num_service, max(payout_rate) AS rate
-    FROM payouts JOIN (
-        SELECT payout_id, min(num_service) AS num_service FROM load_combinations GROUP BY ALL HAVING count(*) = 1
-    ) USING (payout_id)
-    WHERE typeoperation IN ('option_type_B', 'option_type_B_INTERNATIONAL')
-      AND isfinite(payout_rate) AND payout_rate > 0
-    GROUP BY ALL
 )
 SELECT known.*, amount / nullif(sum(amount) OVER (PARTITION BY event_id, seconds_before), 0) AS known_share,
-       if(event_id IN (SELECT event_id FROM paying), coalesce(rate, 0) - 1, NULL) AS reward
-FROM known LEFT JOIN paying USING (event_id, num_service)
+       if(event_id IN (SELECT event_id FROM paying_rates), coalesce(rate, 0) - 1, NULL) AS reward
+FROM known LEFT JOIN paying_rates USING (event_id, num_service)

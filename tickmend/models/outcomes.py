@@ -46,9 +46,9 @@ def entrants(entries: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def staged_entrants(roster: DataFrame, schedule: DataFrame, settings: Settings) -> DataFrame:
-    """The `entrants` of known events, reduced to what training and scoring read."""
-    columns = ["entity_id", "event_id", "feed_day", "is_past", "n_active", "n_winners", "class"]
+def staged_entrants(roster: DataFrame, schedule: DataFrame, settings: Settings, *also: str) -> DataFrame:
+    """The `entrants` of known events, reduced to what training and scoring read and the columns in `also`."""
+    columns = ["entity_id", "event_id", "feed_day", "is_past", "n_active", "n_winners", "class", *also]
     return stage(entrants(standing(roster, schedule, settings), settings).select(*columns, "edge", "field", "form"))
 
 
