@@ -18,10 +18,11 @@ from tickmend.jobs import (
     service,
     storage,
     ticks,
+    warehouse,
 )
 
 _MODULES = (
-    *(service, loading, holdings, storage, reconciliation, ticks),
+    *(service, loading, holdings, warehouse, storage, reconciliation, ticks),
     *(monitoring, parties, features, reports, live, learning),
 )
 
