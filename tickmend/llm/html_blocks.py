@@ -130,7 +130,7 @@ def read_blocks(page: str) -> list[Block]:
 def _label_hints(attributes: str, is_strict: bool) -> set[str]:
     """The furniture words in an element's labels; if strict, only of labels that have no word of their own."""
     hints = set()
-    for label in re.findall(r"[\w-]+", " ".join(_LABELS.findall(attributes))):
+    for label in attributes and re.findall(r"[\w-]+", " ".join(_LABELS.findall(attributes))):
         if not _KNOWN_WORD.sub("", label).strip("-_0123456789"):
             hints.update(_KNOWN_WORD.findall(label))
         elif not is_strict and not label.startswith(("has-", "with-", "no-", "category-", "tag-")):

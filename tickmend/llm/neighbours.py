@@ -136,11 +136,11 @@ class _Cells:
 
         def answer(held: pa.Table, probes: pa.Table) -> pa.Table:
             ids, found = held["vec_id"].to_numpy(), []
-            if probes.num_rows:
+            if held.num_rows and probes.num_rows:
                 table = SubstringTable(substrings(held), held["cell"][0]["table_no"].as_py())
                 found = [find(table, *probe) for probe in zip(substrings(probes), probes["radius"].to_pylist())]
             rows, bounds = np.concatenate([np.empty(0, np.intp), *found]), bounds_of([len(own) for own in found])
-            return pa.table({"query_id": probes["query_id"], "found": as_lists(ids[rows], bounds)})
+            return pa.table({"query_id": probes["query_id"][: len(found)], "found": as_lists(ids[rows], bounds)})
 
         radius = "radius" if "radius" in queries.columns else f"{self._n_tables - 1}L"
         own = self._in_own_cells(queries.selectExpr("query_id", "code", f"{radius} AS radius"))
