@@ -8,7 +8,9 @@ only ids and codes, and a query travels only to the cells that its probes can re
 2. Pigeonhole probing retrieves every code within that radius, and those are reranked.
 
 Where neighbours are close, a query visits a few cells whatever the size of the table. Where the data has no structure,
-the radius comes near half of the bits and it visits most of them.
+the radius passes a quarter of the bits. Such a query would visit most cells and bring back a share of all ids, so it
+goes to every shard of the vectors instead, which probes tables of its own codes and reranks in place. Both ways
+retrieve the same codes.
 
 Tables have `vec_id` and `embedding`; other columns are ignored. Rows without an id, and vectors that are null,
 zero, or hold a null or non-finite component, take no part. Short vectors count as padded with zeros, repeated rows
@@ -16,8 +18,8 @@ count once, and empty tables give no rows.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +85,9 @@ def nearest_neighbours(
     reach = f"ceil({coder.bits} * max(turn) + {coder.margin(confidence)}D * {spread})"
     radii = guesses.groupBy("query_id").agg(F.expr(f"IF(count(*) = {k}, {reach}, NULL) AS radius"))
     reaching = queries.join(radii, "query_id", "left").withColumn("radius", F.least("radius", F.lit(coder.bits)))
-    return rerank(cells.search(reaching, SubstringTable.within).union(guesses.select(*first.columns))).drop("turn")
+    is_wide = F.col("radius") > coder.bits // 4
+    near = cells.search(reaching.where(~is_wide), SubstringTable.within).union(guesses.select(*first.columns))
+    return rerank(near, reaching.where(is_wide)).drop("turn")
 
 
 def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 5) -> float:
@@ -130,15 +134,12 @@ class _Cells:
         """The pairs of `query_id` and `vec_id` that `find` gives in a query's own cells, or within its `radius`."""
         layout = self._layout
 
-        def substrings(rows: pa.Table) -> np.ndarray:
-            data, _ = flat_bytes(rows["code"].combine_chunks())
-            return data.view(layout).astype(layout.newbyteorder("=")).reshape(rows.num_rows, -1)
-
         def answer(held: pa.Table, probes: pa.Table) -> pa.Table:
             ids, found = held["vec_id"].to_numpy(), []
             if held.num_rows and probes.num_rows:
-                table = SubstringTable(substrings(held), held["cell"][0]["table_no"].as_py())
-                found = [find(table, *probe) for probe in zip(substrings(probes), probes["radius"].to_pylist())]
+                table = SubstringTable(_substrings(held, layout), held["cell"][0]["table_no"].as_py())
+                sought = zip(_substrings(probes, layout), probes["radius"].to_pylist())
+                found = [find(table, code, radius) for code, radius in sought]
             rows, bounds = np.concatenate([np.empty(0, np.intp), *found]), bounds_of([len(own) for own in found])
             return pa.table({"query_id": probes["query_id"][: len(found)], "found": as_lists(ids[rows], bounds)})
 
@@ -159,6 +160,11 @@ class _Cells:
         return tables.selectExpr("*", self._prefix)
 
 
+def _substrings(rows: pa.Table, layout: np.dtype = np.dtype(">u2")) -> np.ndarray:
+    data, _ = flat_bytes(rows["code"].combine_chunks())
+    return data.view(layout).astype(layout.newbyteorder("=")).reshape(rows.num_rows, -1)
+
+
 def _reached_cells(batches: Iterator[pa.RecordBatch], n_tables: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Repeat each query's row for a table under every prefix that its flips in that table can reach."""
     flips = Flips(bits)
@@ -176,10 +182,25 @@ class _Shard:
 
     def __init__(self, table: pa.Table, dimension: int):
         self.ids, first_rows = np.unique(table["vec_id"].to_numpy(), return_index=True)
-        self.units = _unit_rows(table["embedding"].take(first_rows).combine_chunks(), dimension)
+        self._rows = table.take(first_rows)
+        self.units = _unit_rows(self._rows["embedding"].combine_chunks(), dimension)
+
+    @cached_property
+    def _tables(self) -> list[SubstringTable]:
+        codes = _substrings(self._rows)
+        return [SubstringTable(codes, table) for table in range(codes.shape[1])]
+
+    def candidates(self, asking: pa.Table) -> Iterator[np.ndarray]:
+        """For each query, the rows of the ids that it has `found`, and those within its `radius` if it has one."""
+        for place, (found, radius) in enumerate(zip(asking["found"], asking["radius"].to_pylist())):
+            rows = self.ids.searchsorted(found.values.to_numpy())
+            if radius is not None and len(self.ids):
+                (code,) = _substrings(asking.slice(place, 1))
+                rows = np.union1d(rows, np.concatenate([table.within(code, radius) for table in self._tables]))
+            yield rows
 
     def best(
-        self, query_ids: np.ndarray, queries: np.ndarray, candidates: list[np.ndarray], k: int
+        self, query_ids: np.ndarray, queries: np.ndarray, candidates: Iterable[np.ndarray], k: int
     ) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         """Each query's `k` nearest candidate rows, scored, and both vectors of each pair. Equal vectors score alike."""
         chosen = [np.empty(0, np.intp)]
@@ -193,21 +214,36 @@ class _Shard:
 
 
 def _rerank(
-    index: DataFrame, queries: DataFrame, coder: BinaryCoder, k: int, dimension: int, shards: int, pairs: DataFrame
+    index: DataFrame,
+    queries: DataFrame,
+    coder: BinaryCoder,
+    k: int,
+    dimension: int,
+    shards: int,
+    pairs: DataFrame,
+    wide: DataFrame | None = None,
 ) -> DataFrame:
-    """The `k` best of each query's `pairs`, with their `turn`. Queries go only to the shards of their candidates."""
+    """Each query's `k` best, with their `turn`, of its `pairs` and, for `wide` queries, of all within their `radius`.
+
+    The other queries go only to the shards of their candidates.
+    """
 
     def score(vectors: pa.Table, asking: pa.Table) -> pa.Table:
-        shard, (ids, bounds) = _Shard(vectors, dimension), flat_lists(asking["found"].combine_chunks())
-        candidates = np.split(shard.ids.searchsorted(ids.to_numpy()), bounds[1:-1])
-        units = _unit_rows(asking["embedding"].combine_chunks(), dimension)
-        scored, some, others = shard.best(asking["query_id"].to_numpy(), units, candidates, k)
+        shard, units = _Shard(vectors, dimension), _unit_rows(asking["embedding"].combine_chunks(), dimension)
+        scored, some, others = shard.best(asking["query_id"].to_numpy(), units, shard.candidates(asking), k)
         return scored.append_column("turn", [coder.turns(some, others)])
 
-    shard = F.pmod(F.xxhash64("vec_id"), max(shards, index.sparkSession.sparkContext.defaultParallelism)).alias("shard")
-    listed = pairs.groupBy("query_id", shard).agg(F.collect_set("vec_id").alias("found"))
-    asking = listed.join(queries.select("query_id", "embedding"), "query_id").groupBy("shard")
-    paired = index.select("vec_id", "embedding", shard).groupBy("shard").cogroup(asking)
+    shards = max(shards, index.sparkSession.sparkContext.defaultParallelism)
+    shard = F.pmod(F.xxhash64("vec_id"), shards).alias("shard")
+    visits = pairs.select("*", shard, F.lit(None).cast("long").alias("radius"))
+    if wide is not None:
+        everywhere = wide.selectExpr("query_id", "radius", f"explode(sequence(0L, {shards - 1}L)) AS shard")
+        visits = visits.unionByName(everywhere, allowMissingColumns=True)
+    listed = visits.groupBy("query_id", "shard").agg(
+        F.collect_set("vec_id").alias("found"), F.max("radius").alias("radius")
+    )
+    asking = listed.join(queries.select("query_id", "embedding", "code"), "query_id").groupBy("shard")
+    paired = index.select("vec_id", "embedding", "code", shard).groupBy("shard").cogroup(asking)
     return _ranked(paired.applyInArrow(score, f"{_SCORED}, turn double"), k)
 
 
