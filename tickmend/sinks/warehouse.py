@@ -24,9 +24,10 @@ from tickmend.sinks import folders, redo
 logger = logging.getLogger(__name__)
 
 # A folder level that is derived from `event_id`. Events that are live together have neighbouring ids, so a
-# change to some of them touches few folders, each of a bounded number of events.
+# change to some of them touches few folders, each of a bounded number of events. Negative ids are taken for hashes
+# and share four folders.
 EVENT_BUCKET = "event_bucket"
-_BUCKET_BITS = 16
+_BUCKET = "shiftright(event_id, IF(event_id < 0, 61, 16))"
 # Up to so many partitions or events are named in a filter, which lets a scan skip the others.
 _MAX_NAMED_PARTITIONS, _MAX_NAMED_EVENTS = 10_000, 200
 _SMALL_FILE_BYTES = 4 * 2**20
@@ -67,7 +68,7 @@ class Table:
     def with_levels(self, rows: DataFrame) -> DataFrame:
         """`rows` with the derived folder level, if the table has it and the rows determine it."""
         is_derived = EVENT_BUCKET in self.partition_by and "event_id" in rows.columns
-        return rows.withColumn(EVENT_BUCKET, F.shiftright("event_id", _BUCKET_BITS)) if is_derived else rows
+        return rows.withColumn(EVENT_BUCKET, F.expr(_BUCKET)) if is_derived else rows
 
     def blank_file(self) -> bytes:
         """A Parquet file for a partition without rows."""
