@@ -1,6 +1,6 @@
 """Operators that turn a web corpus into training data for language models.
 
-`queries` applies each operator to a folder of tables. The package's task code travels with the tasks, so
+`queries` applies the operators to a folder of tables. The package's task code travels with the tasks, so
 executors need NumPy, PyArrow and `tokenizers` but not the package itself.
 """
 

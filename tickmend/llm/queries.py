@@ -1,4 +1,4 @@
-"""Each operator with its production parameters, applied to a folder that holds one `<name>.parquet` per table.
+"""Operators with their production parameters, applied to a folder that holds one `<name>.parquet` per table.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark`
 (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).

@@ -45,8 +45,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_segments: int
     - `kept`, the remaining bytes, and `text`, the same with U+FFFD for what is left of a character that was cut.
 
     A null text counts as empty. Only `doc_id` and `text` are read. A repeated row is the same document and not a
-    copy of it, and rows without a `doc_id` are left out. `bucket_segments` bounds the size of a suffix array and
-    does not change the result.
+    copy of it, rows without a `doc_id` are left out, and an empty table stays empty. `bucket_segments` bounds the
+    size of a suffix array and does not change the result.
     """
     if min_length < 1 or bucket_segments < 2:
         raise ValueError("min_length must be at least 1 and bucket_segments at least 2.")
