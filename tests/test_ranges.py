@@ -66,6 +66,18 @@ def test_a_stop_inside_the_commit_loses_no_row(merge, warehouse, monkeypatch):
     assert_rows(warehouse.read(PEAKS).selectExpr("count(*)", "sum(value)"), [(500, 6)])
 
 
+def test_ids_can_lose_their_rows_and_ranges_be_emptied(spark, warehouse, settings):
+    def replace_ids(ids, kept):
+        keys = spark.createDataFrame([(number, 0, 0) for number in ids], PEAKS.ddl)
+        reach = ranges.Reach(PEAKS, keys, warehouse, replace(settings, range_rows=5))
+        reach.replace_ids(keys, keys.where(F.col("id").isin(*kept)))
+
+    replace_ids(range(0, 90, 2), range(90))
+    replace_ids(range(60), [1, 58])
+    replace_ids(range(50), [7])
+    assert_rows(warehouse.read(PEAKS).select("id"), [(number,) for number in (7, *range(58, 90, 2))])
+
+
 def test_appended_rows_split_their_ranges_and_are_kept_once(spark, warehouse, settings):
     for steps in (range(0, 600, 3), range(-50, 600, 2), range(600)):
         rows = spark.createDataFrame([(1, step, None) for step in steps], PEAKS.ddl)

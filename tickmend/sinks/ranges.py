@@ -24,7 +24,7 @@ from tickmend.sinks.warehouse import Table, Warehouse
 
 @dataclass(frozen=True)
 class RangedTable(Table):
-    """A table whose key starts with a whole-number id. An id that has rows never loses all of them.
+    """A table whose key starts with a whole-number id.
 
     A row's position is its id and then `then_by`: SQL for non-null whole numbers that depend on the key alone. About
     `rows_per_position` rows share one. `bounds` are the ranges that a write deals its rows to.
@@ -101,7 +101,19 @@ class Reach:
 
     def replace(self, rows: DataFrame) -> None:
         """Put `rows`, which should be cheap to scan, in place of the stored rows with the same id."""
-        self.update(rows, lambda stored: rows.unionByName(stored.join(rows, self._table.key[0], "left_anti"), True))
+        self.update(rows, lambda stored: rows.unionByName(stored.join(rows, self._table.key[0], "left_anti")))
+
+    def replace_ids(self, ids: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in place of the stored rows of `ids`, some of which may get none.
+
+        The other writes rely on every range keeping its first key, so a table that needs this must use nothing else.
+        """
+        if self.hit:
+            stored = self._read(self.hit)
+            retained = stored.join(ids, self._table.key[0], "left_anti")
+            self._warehouse.rewrite(self._table, self._table.check(rows).unionByName(retained), scope=stored)
+        else:
+            self.append(rows)
 
     def update(self, rows: DataFrame, with_stored: Callable[[DataFrame], DataFrame]) -> None:
         """Give the ranges what `with_stored` makes of their rows, or just `rows` if they have none yet."""

@@ -13,16 +13,17 @@ from tickmend.sinks.ranges import RangedTable, Reach
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
 from tickmend.streaming import polls
-from tickmend.streaming.runner import Arrivals, event_table, run_scheduled
+from tickmend.streaming.runner import Arrivals, run_scheduled
 
 ROSTERS = RangedTable("prediction_rosters", polls.ROSTERS.ddl, polls.ROSTERS.key)
-SCORES = event_table(
+SCORES = RangedTable(
     "prediction_scores",
     """event_id bigint, item_no int, poll_id bigint, event_name string, start_text string, n_active bigint,
     num_service int, subject_name string, win_probability double, pick_rank int""",
     ["event_id", "item_no"],
+    rows_per_position=8,
 )
-CARDS = event_table("prediction_cards", "event_id bigint, poll_id bigint, card_text string", ["event_id"])
+CARDS = RangedTable("prediction_cards", "event_id bigint, poll_id bigint, card_text string", ["event_id"])
 
 
 def ranked_members(rosters: DataFrame, schedule: DataFrame, model: Model, settings: Settings) -> DataFrame:
@@ -52,9 +53,9 @@ def keep_cards(model: Model, inputs: Inputs, warehouse: Warehouse, settings: Set
         events = upcoming.select("event_id")
         rosters = Reach(ROSTERS, events, warehouse, settings).stored().join(events, "event_id", "left_semi")
         scores = stage(ranked_members(rosters, inputs["event_schedule"], model, settings))
-        warehouse.replace_rows(SCORES, scores, events)
-        warehouse.replace_rows(CARDS, card_texts(scores), events)
+        for table, rows in ((SCORES, scores), (CARDS, card_texts(scores))):
+            Reach(table, events, warehouse, settings).replace_ids(events, rows)
 
     rosters = inputs.stream("live_polls").where("feed = 'roster'")
-    run_scheduled(rosters, CARDS.name, rescore, inputs, warehouse, settings, appends_to=[SCORES, CARDS])
+    run_scheduled(rosters, CARDS.name, rescore, inputs, warehouse, settings)
     return warehouse.read(SCORES)
