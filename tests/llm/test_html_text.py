@@ -84,6 +84,8 @@ CASES = {
         f'<div><div><h1>Title</h1></div><p>{LONG}</p><div class="ad-slot">{LONG}</div><p>End.</p></div>',
         f"Title\n{LONG}\nEnd.",
     ),
+    "an empty article": (f'<div class="ad">{LONG}</div><article><h1></h1></article><footer>Imprint</footer>', ""),
+    "only an advert": ('<nav><a href=/>Home</a></nav><div class="ad">Buy now</div>', ""),
     "only furniture": (f"<nav>Home</nav><form><h1>Sign in</h1><p>{LONG}</form>", ""),
     "a notice longer than the text": (f"<div><p>Short.</p></div><div><p>&copy; 2024 {LONG}</p></div>", "Short."),
     "cut off in a tag": ("<p>Text</p><a href='x", "Text"),

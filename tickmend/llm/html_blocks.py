@@ -42,6 +42,8 @@ _QUALIFIERS = (
     "area|articles|bar|block|body|bottom|box|buttons|container|inline|item|left|links|list|main|page|posts|post|reader|"
     "right|section|site|slot|text|thread|top|unit|user|wrapper|wrap"
 )
+# With less text than this and no structure, an element is what its label says even on a page that has nothing else.
+_FRAME_PROSE = 200
 _KNOWN_WORD = re.compile(f"{_COMMENT_WORDS}|{_FURNITURE_WORDS}|{_QUALIFIERS}")
 _COMMENTS = set(_COMMENT_WORDS.split("|"))
 _FURNITURE = _COMMENTS | set(_FURNITURE_WORDS.split("|"))
@@ -55,6 +57,7 @@ class Box:
     has_furniture_tag: bool = False
     is_furniture: bool = True
     has_headline: bool = False
+    has_heading: bool = False
     prose: int = 0
     inner: list["Box"] = field(default_factory=list)
 
@@ -84,6 +87,7 @@ class Place(NamedTuple):
             is_comment = box.is_comment or not _COMMENTS.isdisjoint(_label_hints(attributes, is_strict=True))
             box = Box(is_comment, name in _FURNITURE_TAGS)
             self.box.inner.append(box)
+        box.has_headline |= name in ("article", "main")
         is_hidden = name in _CONTROLS or hints and not is_block or _HIDDEN.search(attributes)
         # The sections of marked content belong together. A wrapper with bare text is a paragraph of the one around it.
         wraps = name in _WRAPPERS and not (in_content and name in ("header", "section")) or box is not self.box
@@ -122,7 +126,8 @@ def read_blocks(page: str) -> list[Block]:
             prose = len(text) if not links else len(" ".join(re.findall(r"\w\S*", unlinked)))
             blocks.append(Block(text, prose, len(links), place := places[0]))
             place.box.prose += prose
-            place.box.has_headline |= place.tag == "h1" or place.article is not None or place.in_main
+            place.box.has_headline |= place.tag == "h1"
+            place.box.has_heading |= place.tag in HEADINGS
     _open_frames(root)
     return blocks
 
@@ -146,6 +151,8 @@ def _open_frames(outer: Box) -> None:
         if not (frame := max(boxes, key=held.get, default=None)):
             return
         is_laid_out = any(inner.prose for inner in frame.inner)
+        if not (is_laid_out or frame.has_headline or frame.has_heading or frame.prose >= _FRAME_PROSE):
+            return
         is_alone = outer.prose + sum(held.values()) == held[frame]
         if not (is_alone or 10 * outer.prose < held[frame] and (is_laid_out or not frame.has_furniture_tag)):
             return
