@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents
-from tickmend.llm.whitening import Blocking, fit_whitening, identity_error, whiten
+from tickmend.llm.whitening import Blocking, fit_and_whiten, fit_whitening, identity_error, whiten
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -31,6 +31,18 @@ def test_it_matches_a_plain_version_despite_a_large_offset(spark, no_broadcasts,
     assert identity_error(whitened) < 1e-9 < 1 < identity_error(table)
 
 
+def test_fitting_and_whitening_together_blocks_the_rows_once(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(300, 6)) * np.arange(1, 7) + 1e7
+    table = documents(spark, [*enumerate(vectors.tolist()), (300, None)], SCHEMA).withColumn("row", F.col("vec_id"))
+    blocked, rows = [], Blocking.rows
+    monkeypatch.setattr(Blocking, "rows", lambda *args: blocked.append(args) or rows(*args))
+    (whitening, whitened), (expected, explained) = fit_and_whiten(table, 4), plain_whitening(vectors, 4)
+    assert (len(blocked), whitened.columns) == (1, table.columns)
+    assert_equal_up_to_sign(whitened, expected)
+    assert whitening.explained == pytest.approx(explained)
+    assert identity_error(table) == pytest.approx(np.abs(np.cov(vectors.T, bias=True) - np.eye(6)).max())
+
+
 def test_odd_vectors_repeats_and_other_columns(spark):
     usable = [[1.0, 2.0, 5.0, 0.0], [3.0, 1.0, 5.0], [3.0, 1.0, 5.0], [0.0, 7.0, 5.0]]
     unusable = [None, [1.0, None], [float("nan")] * 9, [float("-inf"), 1.0]]
@@ -49,6 +61,6 @@ def test_odd_vectors_repeats_and_other_columns(spark):
 @pytest.mark.parametrize("vectors", [[], [[]], [[0.1, 0.7]] * 3])
 def test_vectors_that_do_not_vary_have_no_components(spark, vectors):
     table = documents(spark, enumerate(vectors), SCHEMA)
-    whitened = whiten(table, fit_whitening(table))
-    assert [row.embedding for row in whitened.collect()] == [[]] * len(vectors)
-    assert identity_error(whitened) == 0
+    for whitened in (whiten(table, fit_whitening(table)), fit_and_whiten(table)[1]):
+        assert [row.embedding for row in whitened.collect()] == [[]] * len(vectors)
+        assert identity_error(whitened) == 0

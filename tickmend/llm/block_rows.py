@@ -6,7 +6,7 @@ the square root of the tasks that it should have. `BlockRows` arranges both so t
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,15 +22,15 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tickmend.llm.batches import as_lists, flat_lists
 from tickmend.operators.frames import union_all
-from tickmend.session import stage
+from tickmend.session import session_defaults, stage
 
 # A row of the staged table is a whole block, so it has to be read and handed to Python a few rows at a time.
-BLOCK_CONF = {"spark.sql.parquet.columnarReaderBatchSize": "4", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_BLOCK_CONF = {"spark.sql.parquet.columnarReaderBatchSize": "4", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _BLOCKS_PER_TASK = 16
 
 
 class BlockRows:
-    """The vectors of a column, less their mean, in staged blocks of `height` rows. Use it under `BLOCK_CONF`.
+    """The vectors of a column, less their mean, in staged blocks of `height` rows.
 
     Each task blocks its own rows, so nothing is shuffled for this, and fills its last block up with zeros, which add
     nothing to any product. The other columns are stored beside each block. MLlib lists a product's blocks on the
@@ -50,18 +50,21 @@ class BlockRows:
     def scatter(self) -> np.ndarray:
         """The transpose of the matrix times the matrix. The long inner dimension is split over the tasks."""
         total = np.zeros((self._width, self._width))
-        for panel, n_blocks, tasks in self._panels():
-            tall = _block_matrix(panel, self._height, self._width, n_blocks, 1)
-            # Only the JVM's method takes the number of splits.
-            left, right = (matrix._java_matrix_wrapper._java_model for matrix in (tall.transpose(), tall))
-            total += BlockMatrix(left.multiply(right, tasks), self._width, self._width).toLocalMatrix().toArray()
+        with session_defaults(self._blocks.sparkSession, _BLOCK_CONF):
+            for panel, n_blocks, tasks in self._panels():
+                tall = _block_matrix(panel, self._height, self._width, n_blocks, 1)
+                # Only the JVM's method takes the number of splits.
+                left, right = (matrix._java_matrix_wrapper._java_model for matrix in (tall.transpose(), tall))
+                total += BlockMatrix(left.multiply(right, tasks), self._width, self._width).toLocalMatrix().toArray()
         return total
 
-    def times(self, factor: np.ndarray, name: str) -> DataFrame:
-        """The other columns of each row, and under `name` its product with `factor`.
+    def times(self, factor: np.ndarray, name: str, keep: Callable[[DataFrame], DataFrame] = stage) -> DataFrame:
+        """The other columns of each row, and under `name` its product with `factor`, staged by `keep`."""
+        with session_defaults(self._blocks.sparkSession, _BLOCK_CONF):
+            return keep(self._product(factor, name))
 
-        The column of blocks is folded into a square, and multiplied by a diagonal of copies of `factor`.
-        """
+    def _product(self, factor: np.ndarray, name: str) -> DataFrame:
+        """The column of blocks is folded into a square, and multiplied by a diagonal of copies of `factor`."""
         context, (_, width) = self._blocks.sparkSession.sparkContext, factor.shape
         copy = DenseMatrix(self._width, width, factor.ravel("F"))
         products = []
@@ -87,6 +90,15 @@ class BlockRows:
             yield panel.where(F.col("number").between(0, count - 1)), count, tasks
 
 
+def centred(vectors: pa.Array, mean: np.ndarray, height: int) -> np.ndarray:
+    """`height` rows: the `vectors`, padded with zeros to the length of `mean`, less `mean`, and then rows of zeros."""
+    values, bounds = flat_lists(vectors)
+    block = np.zeros((height, len(mean)))
+    block[: len(vectors)][np.arange(len(mean)) < np.diff(bounds)[:, None]] = values.to_numpy()
+    block[: len(vectors)] -= mean
+    return block
+
+
 def _block_matrix(blocks: DataFrame, height: int, width: int, n_down: int, n_across: int) -> BlockMatrix:
     """Numbered blocks, laid out row by row. Made from the table instead of an RDD, they do not pass through Python."""
     placed = blocks.selectExpr(f"struct(number DIV {n_across}, number % {n_across})", "matrix")
@@ -108,10 +120,7 @@ def _pack(
     batches: Iterator[pa.RecordBatch], column: str, mean: np.ndarray, height: int, layout: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for position, rows in enumerate(_in_portions(batches, height)):
-        values, bounds = flat_lists(rows[column])
-        block = np.zeros((height, len(mean)))
-        block[: rows.num_rows][np.arange(len(mean)) < np.diff(bounds)[:, None]] = values.to_numpy()
-        block[: rows.num_rows] -= mean
+        block = centred(rows[column], mean, height)
         others, sink = rows.drop_columns(column), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, others.schema) as writer:
             writer.write_batch(others)

@@ -1,8 +1,9 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import copy_context
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,21 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
+@contextmanager
+def scratch_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all scratch space of a block when it ends. It is given a function that stages a result which stays."""
+    caller = copy_context()
+    with session_defaults(spark, _STEP_CONF), short_lived_stages(spark):
+        yield partial(caller.run, stage)
+
+
 def staged_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function of a DataFrame so that its result is staged and all its scratch space is freed."""
 
     @wraps(steps)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        caller = copy_context()
-        with session_defaults(rows.sparkSession, _STEP_CONF), short_lived_stages(rows.sparkSession):
-            return caller.run(stage, steps(rows, *args, **kwargs))
+        with scratch_steps(rows.sparkSession) as keep:
+            return keep(steps(rows, *args, **kwargs))
 
     return run
 

@@ -10,15 +10,16 @@ variance and give no component, so fewer than two distinct vectors give none at
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmend.llm.block_rows import BLOCK_CONF, BlockRows
-from tickmend.llm.frames import staged_result
-from tickmend.session import session_defaults, short_lived_stages
+from tickmend.llm.block_rows import BlockRows, centred
+from tickmend.llm.frames import scratch_steps
 
 
 @dataclass(frozen=True)
@@ -57,40 +58,28 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / np.trace(self.moments.covariance)
 
+    @property
+    def matrix(self) -> np.ndarray:
+        """What centred rows are multiplied by to whiten them."""
+        return self.axes / np.sqrt(self.variances)
+
 
 def usable_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     """The rows whose vector is present and has only finite entries."""
     return vectors.where(F.forall(column, lambda entry: F.abs(entry.cast("double")) < math.inf))
 
 
-def moments(vectors: DataFrame, column: str = "embedding", blocking: Blocking = Blocking()) -> Moments:
-    """The moments of all usable vectors in `column`."""
-    spark = vectors.sparkSession
-    rows = usable_vectors(vectors, column).select(F.col(column).cast("array<double>").alias("vector"))
-    # The leading one counts the rows in the same pass.
-    entries = rows.select(F.posexplode(F.array_prepend("vector", 1.0)))
-    count, *sums = [total for _, total in sorted(entries.groupBy("pos").sum("col").collect())] or [0]
-    if not sums:
-        return Moments(int(count), np.zeros(0), np.zeros((0, 0)))
-    mean = np.array(sums) / count
-    with short_lived_stages(spark):
-        blocks = blocking.rows(rows, "vector", mean, int(count))
-        with session_defaults(spark, BLOCK_CONF):
-            return Moments(int(count), mean, blocks.scatter() / count)
-
-
 def fit_whitening(
     vectors: DataFrame, components: int | None = None, column: str = "embedding", blocking: Blocking = Blocking()
 ) -> Whitening:
     """Fit up to `components` components to all usable vectors. An axis's largest entry is positive."""
-    fitted = moments(vectors, column, blocking)
-    variances, axes = np.linalg.eigh(fitted.covariance)
-    # Below this, a variance is the rounding error of the decomposition or of the centring.
-    tolerance = len(variances) * np.finfo(float).eps
-    noise = tolerance * variances.max(initial=0) + (tolerance * np.linalg.norm(fitted.mean)) ** 2
-    chosen = np.flatnonzero(variances > noise)[::-1][:components]
-    signs = [np.sign(max(axes[:, index], key=abs)) for index in chosen]
-    return Whitening(fitted, axes[:, chosen] * signs, variances[chosen])
+    spark, rows = vectors.sparkSession, _taken_apart(vectors, column).select("vector")
+    count, mean = _count_and_mean(rows)
+    scatter = np.zeros((0, 0))
+    if len(mean):
+        with scratch_steps(spark):
+            scatter = blocking.rows(rows, "vector", mean, count).scatter()
+    return _principal_axes(Moments(count, mean, scatter / count), components)
 
 
 def whiten(
@@ -100,23 +89,80 @@ def whiten(
 
     The vectors need not be the fitted ones. Entries beyond the fitted dimension are ignored.
     """
-    usable, mean = usable_vectors(vectors, column), whitening.moments.mean
     if not len(whitening.variances):
-        return usable.withColumn(column, F.array().cast("array<double>"))
-    vector = F.slice(column, 1, len(mean)).cast("array<double>")
-    rows = usable.select(F.struct("*").withField(column, F.lit(0)).alias("row"), vector.alias("vector"))
-    with session_defaults(vectors.sparkSession, BLOCK_CONF):
-        projected = _projected(rows, whitening, blocking)
-    return projected.select(F.col("row").withField(column, F.col("vector")).alias("row")).select("row.*")
+        return _without_components(vectors, column)
+    mean = whitening.moments.mean
+    rows = _taken_apart(vectors, column).withColumn("vector", F.slice("vector", 1, len(mean)))
+    with scratch_steps(vectors.sparkSession) as keep:
+        blocks = blocking.rows(rows, "vector", mean, rows.count())
+        return _put_together(blocks.times(whitening.matrix, "vector", keep), column)
+
+
+def fit_and_whiten(
+    vectors: DataFrame, components: int | None = None, column: str = "embedding", blocking: Blocking = Blocking()
+) -> tuple[Whitening, DataFrame]:
+    """`fit_whitening`, and `whiten` the same vectors. They are centred and put into blocks once for both products."""
+    rows = _taken_apart(vectors, column)
+    count, mean = _count_and_mean(rows)
+    if not len(mean):
+        return _principal_axes(Moments(count, mean, np.zeros((0, 0))), components), _without_components(vectors, column)
+    with scratch_steps(vectors.sparkSession) as keep:
+        blocks = blocking.rows(rows, "vector", mean, count)
+        whitening = _principal_axes(Moments(count, mean, blocks.scatter() / count), components)
+        if not len(whitening.variances):
+            return whitening, _without_components(vectors, column)
+        return whitening, _put_together(blocks.times(whitening.matrix, "vector", keep), column)
+
+
+def identity_error(whitened: DataFrame, column: str = "embedding") -> float:
+    """The largest absolute entry of the vectors' measured covariance minus the identity matrix; 0 without any.
+
+    Each task sums the products of its own centred rows, so this check does not rely on the block matrices.
+    """
+    rows = _taken_apart(whitened, column).select("vector")
+    count, mean = _count_and_mean(rows)
+    if not len(mean):
+        return 0.0
 
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(mean), len(mean)))
+        for batch in batches:
+            block = centred(batch["vector"], mean, batch.num_rows)
+            total += block.T @ block
+        down, across = np.triu_indices(len(mean))
+        yield pa.record_batch({"down": down, "across": across, "product": total[down, across]})
 
-def identity_error(whitened: DataFrame, column: str = "embedding", blocking: Blocking = Blocking()) -> float:
-    """The largest absolute entry of the vectors' measured covariance minus the identity matrix; 0 without any."""
-    covariance = moments(whitened, column, blocking).covariance
-    return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+    entries = rows.mapInArrow(scatter, "down long, across long, product double").groupBy("down", "across")
+    errors = entries.agg(F.expr(f"abs(sum(product) / {count} - double(down = across)) AS error"))
+    return errors.agg(F.max("error")).first()[0]
 
 
-@staged_result
-def _projected(rows: DataFrame, whitening: Whitening, blocking: Blocking) -> DataFrame:
-    blocks = blocking.rows(rows, "vector", whitening.moments.mean, rows.count())
-    return blocks.times(whitening.axes / np.sqrt(whitening.variances), "vector")
+def _taken_apart(vectors: DataFrame, column: str) -> DataFrame:
+    """Each usable `vector`, and the rest of its `row` in a struct, where no name can clash."""
+    rest = F.struct("*").withField(column, F.lit(0)).alias("row")
+    return usable_vectors(vectors, column).select(rest, F.col(column).cast("array<double>").alias("vector"))
+
+
+def _put_together(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select(F.col("row").withField(column, F.col("vector")).alias("row")).select("row.*")
+
+
+def _without_components(vectors: DataFrame, column: str) -> DataFrame:
+    return usable_vectors(vectors, column).withColumn(column, F.array().cast("array<double>"))
+
+
+def _count_and_mean(rows: DataFrame) -> tuple[int, np.ndarray]:
+    # The leading one counts the rows in the same pass.
+    entries = rows.select(F.posexplode(F.array_prepend("vector", 1.0)))
+    count, *sums = [total for _, total in sorted(entries.groupBy("pos").sum("col").collect())] or [0]
+    return int(count), np.array(sums) / count
+
+
+def _principal_axes(fitted: Moments, components: int | None) -> Whitening:
+    variances, axes = np.linalg.eigh(fitted.covariance)
+    # Below this, a variance is the rounding error of the decomposition or of the centring.
+    tolerance = len(variances) * np.finfo(float).eps
+    noise = tolerance * variances.max(initial=0) + (tolerance * np.linalg.norm(fitted.mean)) ** 2
+    chosen = np.flatnonzero(variances > noise)[::-1][:components]
+    signs = [np.sign(max(axes[:, index], key=abs)) for index in chosen]
+    return Whitening(fitted, axes[:, chosen] * signs, variances[chosen])
