@@ -16,9 +16,9 @@ from tests.day_files import (
     rate_file,
     roster_file,
 )
-from tests.tables import DAY, file_times, landed
+from tests.tables import DAY, at, file_times, landed
 from tickmend.jobs import loading
-from tickmend.plans import candidates, load, model
+from tickmend.plans import amendments, candidates, load, model
 from tickmend.plans.landed import RATES, UNREADABLE
 from tickmend.plans.late_files import FILE_CONTENTS
 from tickmend.plans.series_store import QUALITY, SERIES, SKIPPED, UNUSABLE_TICKS
@@ -85,6 +85,32 @@ def test_one_late_flag_file_reconciles_one_event(spark, tables, settings, monkey
     assert_as_if_fresh(spark, folder, settings)
 
 
+def test_changed_rows_are_counted_with_their_repeats_and_nulls(spark):
+    def table(*rows):
+        return spark.createDataFrame([(DAY, *row) for row in rows], "feed_day date, event_id long, a int, b int")
+
+    old = table((1, 5, 5), (1, 5, 5), (1, 5, 5), (2, 7, None), (3, 1, 1), (4, 1, 1))
+    new = table((1, 5, 5), (2, None, 7), (3, 1, 1), (5, 1, 1), (5, 1, 1)).select("b", "a", "event_id", "feed_day")
+    versions = [("ticks", old, new), ("days", old.drop("event_id"), new.drop("event_id")), ("none", table(), table())]
+    expected = [("ticks", 1, 3, 2, 0), ("ticks", 2, 1, 1, 1), ("ticks", 4, 1, 1, 0), ("ticks", 5, 0, 0, 2)]
+    assert_rows(amendments.row_changes(versions).drop("feed_day"), [*expected, ("days", None, 6, 3, 2)])
+
+
+def test_late_files_are_logged_once_despite_a_stop(spark, tables, settings, stop_after):
+    late_time = at(3 * 86_400)
+    late = [roster_file(900, 2, (3,)), flag_file(901, 1, False), programme_file(902, [2])]
+    files = [programme_file(1, [1, 2]), *event_files(1), *event_files(2)]
+    folder = tables(landing_files=files + [file | {"modified_at": late_time} for file in late])
+    stop_after(amendments.AMENDMENTS.name)
+    with pytest.raises(InterruptedError):
+        loading.amend_loaded_days(spark, folder, settings)
+    log = loading.amend_loaded_days(spark, folder, settings)
+    first, second = sorted(row.event_id for row in model.warehouse(spark, settings.output).read(model.EVENT).collect())
+    # Member 3 joins the roster, so the payout that names it now finds it. The programme only repeats an event.
+    expected = [("flag", first, 1, 0, 1), ("member", second, 2, 0, 1), ("combination", second, 2, 1, 1)]
+    assert_rows(log, [(DAY, late_time, *row) for row in expected])
+
+
 def test_late_and_vanished_files_of_every_kind_end_as_a_fresh_load(spark, tables, settings):
     shared = [
         *(programme_file(10, [1, 2, 200]), *event_files(1), *event_files(2), *event_files(3), *event_files(200)),

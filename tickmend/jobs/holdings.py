@@ -9,7 +9,7 @@ from tickmend.models import outcomes
 from tickmend.models.store import ModelRun
 from tickmend.operators.frames import union_all
 from tickmend.operators.keys import resolve
-from tickmend.plans import load, loaded, model
+from tickmend.plans import integrity, load, loaded, model
 from tickmend.plans.parties import party_key
 from tickmend.session import stage
 from tickmend.settings import DEFAULTS, Settings
@@ -54,6 +54,18 @@ def score_loaded_members(spark: SparkSession, data_dir: str, settings: Settings
     return warehouse.read(loaded.SCORES)
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load what has landed, and count the rows that break each key and reference of the loaded tables and series.
+
+    Parquet enforces none of them. Without `settings.update_warehouse` nothing is loaded or written, which shows what
+    a stopped load or another writer has left behind.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), model.warehouse(spark, settings.output)
+    if settings.update_warehouse:
+        load.load_landed_days(inputs["landing_files"], inputs["dimension_rows"], warehouse, settings)
+    return integrity.loaded_faults(warehouse)
+
+
 def warehouse_day_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Backfill the days that are due, then `report_day_status`."""
     settings = replace(settings, output=Warehouse(spark, settings.output).root)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickmend.operators.frames import look_up
 from tickmend.operators.keys import next_key, resolve
 from tickmend.plans import calendar, dimensions, landed, load, model, parties
+from tickmend.plans.amendments import AMENDMENTS
 from tickmend.plans.dimensions import DIMENSIONS, ValueRule, dimension_key
 from tickmend.session import concurrently, stage
 from tickmend.settings import DEFAULTS, Settings
@@ -23,6 +24,21 @@ def load_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return load.row_counts(warehouse)
 
 
+def amend_loaded_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load what has landed, and count per event and table the rows that late files have changed in loaded days.
+
+    A warehouse that does not exist yet is first filled from the files that came in time, which is no more than
+    `settings.delay_days` after their day.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), model.warehouse(spark, settings.output)
+    landing, known = inputs["landing_files"], inputs["dimension_rows"]
+    if not warehouse.holds(model.LOADED_DAY):
+        in_time = landing.where(F.date_diff("modified_at", "feed_day") <= settings.delay_days)
+        load.load_landed_days(in_time, known, warehouse, settings)
+    load.load_landed_days(landing, known, warehouse, settings)
+    return warehouse.read(AMENDMENTS).drop("files_checksum")
+
+
 def backfill_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the days that the schedule lacks, back to the history floor, and tell how each of them fared."""
     inputs, warehouse = Inputs(spark, data_dir), model.warehouse(spark, settings.output)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmend.plans import observed, quality, reconcile
+from tickmend.plans import integrity, observed, quality, reconcile
 from tickmend.plans.feeds import Feeds
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sources.tables import Inputs
@@ -56,6 +56,11 @@ def daily_quality_summary(spark: SparkSession, data_dir: str, settings: Settings
     return quality.daily_summary(feeds, *_raw_and_figures(feeds, settings))
 
 
+def audit_staged_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the staged rows that repeat a key, refer to an unknown event or member, or hold an impossible value."""
+    return integrity.staged_faults(Inputs(spark, data_dir))
+
+
 def approx_daily_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Watch the number of snapshots per day and feed over the whole archive, without shuffling the ticks."""
     inputs = Inputs(spark, data_dir)

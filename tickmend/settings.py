@@ -57,7 +57,7 @@ class Settings:
 
     # Folder for the tables, exports, models and stream checkpoints. Unset, each run takes a new scratch folder.
     output: str | None = None
-    # Whether jobs on the main warehouse first load and reconcile what has arrived.
+    # Whether jobs on the main warehouse, and the audit of the loaded days, first load and reconcile what has arrived.
     update_warehouse: bool = True
 
     # History is loaded from `history_floor` through `today - delay_days`.
