@@ -99,14 +99,17 @@ def test_changed_rows_are_counted_with_their_repeats_and_nulls(spark):
 def test_late_files_are_logged_once_despite_a_stop(spark, tables, settings, stop_after):
     late_time = at(3 * 86_400)
     late = [roster_file(900, 2, (3,)), flag_file(901, 1, False), programme_file(902, [2])]
+    late.append(programme_file(903, [1], day=OTHER_DAY))
     files = [programme_file(1, [1, 2]), *event_files(1), *event_files(2)]
     folder = tables(landing_files=files + [file | {"modified_at": late_time} for file in late])
     stop_after(amendments.AMENDMENTS.name)
     with pytest.raises(InterruptedError):
         loading.amend_loaded_days(spark, folder, settings)
     log = loading.amend_loaded_days(spark, folder, settings)
-    first, second = sorted(row.event_id for row in model.warehouse(spark, settings.output).read(model.EVENT).collect())
-    # Member 3 joins the roster, so the payout that names it now finds it. The programme only repeats an event.
+    events = model.warehouse(spark, settings.output).read(model.EVENT)
+    first, second, _ = sorted(row.event_id for row in events.collect())
+    # Member 3 joins the roster, so the payout that names it now finds it. One programme only repeats an event, and the
+    # other opens a new day.
     expected = [("flag", first, 1, 0, 1), ("member", second, 2, 0, 1), ("combination", second, 2, 1, 1)]
     assert_rows(log, [(DAY, late_time, *row) for row in expected])
 

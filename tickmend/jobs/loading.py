@@ -28,13 +28,14 @@ def amend_loaded_days(spark: SparkSession, data_dir: str, settings: Settings = D
     """Load what has landed, and count per event and table the rows that late files have changed in loaded days.
 
     A warehouse that does not exist yet is first filled from the files that came in time, which is no more than
-    `settings.delay_days` after their day.
+    `settings.delay_days` after their day. Days without any have nothing to amend and are loaded in that same pass.
     """
     inputs, warehouse = Inputs(spark, data_dir), model.warehouse(spark, settings.output)
     landing, known = inputs["landing_files"], inputs["dimension_rows"]
     if not warehouse.holds(model.LOADED_DAY):
-        in_time = landing.where(F.date_diff("modified_at", "feed_day") <= settings.delay_days)
-        load.load_landed_days(in_time, known, warehouse, settings)
+        in_time = F.date_diff("modified_at", "feed_day") <= settings.delay_days
+        begun = [day for (day,) in landing.where(in_time).select("feed_day").distinct().collect()]
+        load.load_landed_days(landing.where(in_time | ~F.col("feed_day").isin(begun)), known, warehouse, settings)
     load.load_landed_days(landing, known, warehouse, settings)
     return warehouse.read(AMENDMENTS).drop("files_checksum")
 
