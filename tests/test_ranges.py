@@ -39,6 +39,17 @@ def test_one_row_rewrites_one_small_range_even_of_a_dense_id(merge, warehouse):
     assert_rows(warehouse.read(PEAKS).selectExpr("count(*)", "sum(value)"), [(4490, 1)])
 
 
+def test_only_ranges_in_which_a_row_changes_are_written(merge, warehouse):
+    rows = [(number, 0, None if number % 7 else 5) for number in range(300)]
+    merge(rows, range_rows=40)
+    before = file_times(warehouse.root)
+    merge([*rows, (7, 0, 4)], range_rows=40)
+    assert len(before) > 3 and file_times(warehouse.root) == before
+    merge([*rows, (8, 0, 9)], range_rows=40)
+    assert len(before.keys() ^ file_times(warehouse.root).keys()) == 2
+    assert_rows(warehouse.read(PEAKS), [*rows[:8], (8, 0, 9), *rows[9:]])
+
+
 def test_batches_of_any_keys_and_range_sizes_merge_alike(merge, warehouse):
     random, expected = Random(0), {}
     for ids, range_rows in [([5, 6], 9), ([], 9), ([2**63 - 1, 6], 3), ([-(2**63), -1, 0, 5], 30), ([0, 1, 6], 5)]:

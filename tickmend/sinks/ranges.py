@@ -139,13 +139,44 @@ def merge(
 ) -> None:
     """Fold `rows` into the table. `combine` reduces any rows to one per key, and must ignore repeats."""
     rows = stage(table.check(combine(rows)))
-    Reach(table, rows, warehouse, settings).update(rows, lambda stored: combine(stored.unionByName(rows)))
+    _write_changes(table, rows, lambda rivals: table.check(combine(rivals.unionByName(rows))), warehouse, settings)
+
+
+def upsert(table: RangedTable, rows: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
+    """Put `rows`, one per key and cheap to scan, in place of any stored rows with their keys."""
+    rows = table.check(rows)
+    _write_changes(table, rows, lambda _: rows, warehouse, settings)
 
 
 def append_new(table: RangedTable, rows: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
     """Add those of the distinct `rows` whose key the table lacks. In keys, null equals null."""
-    rows, key = stage(table.check(rows)), F.struct(*table.key).alias("_key")
+    rows = stage(table.check(rows))
     reach = Reach(table, rows, warehouse, settings)
     if reach.hit:
-        rows = stage(rows.select("*", key).join(reach.stored().select(key), "_key", "left_anti").drop("_key"))
+        rows = stage(_sifted(rows, reach.stored(), table.key, "left_anti"))
     reach.append(rows)
+
+
+def _write_changes(
+    table: RangedTable,
+    rows: DataFrame,
+    settle: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    settings: Settings,
+) -> None:
+    """Give the keys of `rows` what `settle` makes of their stored rows. A range in which none changes is not written.
+
+    Feeds deliver old rows again all the time, so a batch usually reaches more ranges than it changes.
+    """
+    reach, changed = Reach(table, rows, warehouse, settings), rows
+    if reach.hit:
+        rivals = _sifted(reach.stored(), rows, table.key, "left_semi")
+        changed = stage(_sifted(settle(rivals), reach.stored(), table.schema.names, "left_anti"))
+        reach = Reach(table, changed, warehouse, settings)
+    reach.update(changed, lambda stored: _sifted(stored, changed, table.key, "left_anti").unionByName(changed))
+
+
+def _sifted(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on `columns` in which null equals null."""
+    match = F.struct(*columns).alias("_match")
+    return rows.select("*", match).join(others.select(match), "_match", how).drop("_match")
