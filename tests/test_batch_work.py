@@ -4,13 +4,17 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, duck
-from tests.tables import add_file, at, event, poll
+from tests.compare import assert_matches_sql, assert_rows, duck
+from tests.tables import add_file, at, event, flag, poll, snapshot
 from tickmend.jobs import live
 from tickmend.jobs.definitions import definition
+from tickmend.sinks.ranges import RangedTable
 from tickmend.sinks.warehouse import Warehouse
-from tickmend.streaming import capture, polls
+from tickmend.sources.tables import Inputs
+from tickmend.streaming import capture, polls, ticks
+from tickmend.streaming.runner import keep_aggregate
 
 OPEN, CLOSED = ({"operations": [{"available_flag": is_open}]} for is_open in (True, False))
 RATES = {"return_ratesentity": [{"num_service": 1}]}
@@ -74,3 +78,29 @@ def test_counts_advance_from_the_batch_alone_until_a_start_moves(spark, tables,
         counts = live.stream_phase_counts(spark, folder, settings)
         assert_matches_sql(counts, duck(folder), definition("stream_phase_counts"))
         assert bool(rows_read[polls.POLL_TIMES.name]) == (start == 300)
+
+
+def test_the_board_advances_from_one_row_of_state_per_combination(spark, tables, settings, warehouse):
+    history = [tick for second in range(50) for tick in snapshot(1, "B", second, [second, 2 * second], 3 * second)]
+    folder = tables(amount_ticks=history)
+    live.stream_latest_amounts(spark, folder, settings)
+    add_file(folder, "amount_ticks", [*snapshot(1, "B", 10, [500], 600), *snapshot(1, "B", 60, [None, 90, 7], 150)])
+    board = live.stream_latest_amounts(spark, folder, settings).drop("event_id", "typeoperation")
+    assert_rows(board, [("1", at(49), 49, 147, 500), ("2", at(60), 90, 150, 98), ("3", at(60), 7, 150, 7)])
+    state = spark.read.format("statestore").load(warehouse.path(f"stream_checkpoints/{ticks.BOARD.name}"))
+    assert state.count() == 3
+
+
+def test_a_replayed_batch_is_counted_once(spark, tables, settings, warehouse, stop_after):
+    def count_flags():
+        return keep_aggregate(flags.groupBy("event_id").count(), table, warehouse, settings)
+
+    table = RangedTable("flag_counts", "event_id bigint, count bigint", ["event_id"])
+    folder = tables(flag_polls=[flag(1, 0, True), flag(2, 0, True)])
+    flags = Inputs(spark, folder).stream("flag_polls")
+    count_flags()
+    add_file(folder, "flag_polls", [flag(2, 1, True), flag(3, 1, True)])
+    stop_after(table.name)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        count_flags()
+    assert_rows(count_flags(), [(1, 1), (2, 2), (3, 1)])

@@ -97,12 +97,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listed.splitlines())
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a new scratch table and return a scan of it.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a new scratch table and return a scan of it, in their own session or in `reader`.
 
     The table outlives any executor. It is removed when the application ends.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
     file_system, location = locate(spark, folder)

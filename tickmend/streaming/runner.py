@@ -1,8 +1,9 @@
 """Running a stream into warehouse tables so that a restart neither loses nor doubles a row.
 
-No row is ever too late, so Spark's state store could never forget a key and would only be a second copy of a table.
-The streams keep their state in the tables instead, filed by key ranges: a micro-batch reads and writes the ranges that
-it falls into, however large the table is, and `Warehouse.read` is all that a reader needs.
+No row is ever too late, so Spark's state store can never forget a key. It serves aggregates that have far fewer keys
+than the stream has rows. State that grows with the rows is kept in the tables instead, filed by key ranges: a
+micro-batch reads the ranges that it falls into and writes those that it changes, however large the table is. Either
+way, `Warehouse.read` is all that a reader needs.
 
 Spark replays the last micro-batch if it stopped before committing it. Merges ignore repeats, sums remember the last
 batch that they include, and appends check for their own rows if the batch has been begun before.
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.operators.frames import look_up
-from tickmend.session import concurrently, short_lived_stages, stage
+from tickmend.session import concurrently, session_defaults, short_lived_stages, stage
 from tickmend.settings import Settings
 from tickmend.sinks import ranges
 from tickmend.sinks.ranges import RangedTable, Reach
@@ -23,6 +24,12 @@ from tickmend.sinks.warehouse import EVENT_BUCKET, Table, Warehouse
 from tickmend.sources.tables import SCHEMAS, Inputs
 
 POLL = ["event_id", "poll_id"]
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies outside the heap, and a micro-batch adds only its changes to the checkpoint.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -71,7 +78,7 @@ def run(
     for table in appends_to:
         warehouse.recover(table)
     trigger = {"processingTime": settings.stream_interval} if settings.stream_interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     query = writer.option("checkpointLocation", warehouse.path(f"stream_checkpoints/{name}")).start()
     try:
         query.awaitTermination()
@@ -95,6 +102,22 @@ def upsert(
     return warehouse.read(table)
 
 
+def keep_aggregate(aggregate: DataFrame, table: RangedTable, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Keep `table` equal to a streaming `aggregate` that is grouped by its key, and return it.
+
+    Spark holds one row of state per key and hands over the current rows of just the keys that a micro-batch has
+    touched. A replay starts from the state before that batch, so counts and sums are safe here too.
+    """
+
+    def store(updated: DataFrame, _: int) -> None:
+        # The session of a stateful stream has no adaptive execution, which the table's writes rely on.
+        ranges.upsert(table, stage(updated, reader=warehouse.spark), warehouse, settings)
+
+    with session_defaults(warehouse.spark, _STATE_CONF):
+        run(table.check(aggregate), table.name, store, warehouse, settings)
+    return warehouse.read(table)
+
+
 def run_polls(
     polls: DataFrame,
     name: str,

@@ -17,7 +17,7 @@ from tickmend.sinks import ranges
 from tickmend.sinks.ranges import RangedTable, Reach
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
-from tickmend.streaming.runner import event_table, run, upsert
+from tickmend.streaming.runner import event_table, keep_aggregate, run, upsert
 
 # Filed by time within an event, the newest ticks of even the densest one share a few ranges.
 _MICROS = f"CAST(update_time - {EPOCH} AS decimal(18, 6)) * 1000000"
@@ -32,7 +32,7 @@ DISTINCT_RATES = RangedTable(
 BOARD = RangedTable(
     "latest_amounts",
     """event_id bigint, typeoperation string, combination string, update_time timestamp_ntz, amount bigint,
-    pool_total bigint, peak_amount bigint, collected_at timestamp_ntz""",
+    pool_total bigint, peak_amount bigint""",
     COMBINATION,
     then_by=["xxhash64(typeoperation, combination)"],
 )
@@ -62,14 +62,14 @@ def append_distinct_rates(inputs: Inputs, warehouse: Warehouse, settings: Settin
 
 def keep_board(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Keep the newest and the largest amount of every combination current, and return them."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        tick = "struct(update_time, amount, pool_total, collected_at)"
-        newest = F.expr(f"max_by({tick}, struct(update_time, {tick_rank('amount')})) AS newest")
-        return rows.groupBy(*COMBINATION).agg(newest, F.expr("max(peak_amount) AS peak_amount")).select("*", "newest.*")
-
-    ticks = combination_ticks(inputs.stream("amount_ticks")).withColumn("peak_amount", F.col("amount"))
-    return upsert(BOARD.check(ticks), BOARD, combine, warehouse, settings).drop("collected_at")
+    newest = F.expr(f"max(struct(update_time, {tick_rank('amount')} AS tick)) AS newest")
+    board = (
+        combination_ticks(inputs.stream("amount_ticks"))
+        .groupBy(*COMBINATION)
+        .agg(newest, F.expr("max(amount) AS peak_amount"))
+        .select(*COMBINATION, "newest.update_time", "newest.tick.amount", "newest.tick.pool_total", "peak_amount")
+    )
+    return keep_aggregate(board, BOARD, warehouse, settings)
 
 
 def keep_aligned(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
