@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmend.plans import integrity, observed, quality, reconcile
+from tickmend.plans import clocks, integrity, observed, pace, quality, reconcile
 from tickmend.plans.feeds import Feeds
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sources.tables import Inputs
@@ -38,6 +38,18 @@ def snapshot_timeline(spark: SparkSession, data_dir: str, settings: Settings = D
     return quality.timeline(inputs["amount_ticks"], inputs["rate_ticks"])
 
 
+def poll_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List where a feed of an open event fell silent, and how many polls of the plan it missed there."""
+    inputs = Inputs(spark, data_dir)
+    tables = inputs["live_polls"], inputs["event_schedule"], inputs["poll_phases"]
+    return pace.poll_gaps(*tables, settings.gap_missed_polls)
+
+
+def borrowed_clocks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell per day whether its rosters and rates have an offset from UTC yet, and which file disputes it."""
+    return clocks.borrowed_clocks(Inputs(spark, data_dir)["landing_files"])
+
+
 def inactive_tick_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per event the feed rows of members who were withdrawn or never declared."""
     inputs = Inputs(spark, data_dir)

@@ -75,6 +75,8 @@ class Settings:
     capture_cutoff_s: int = 300
     roster_deadline_s: int = 300
     load_margin_s: int = 1800
+    # A silence of a live feed is reported if at least so many planned polls fell into it.
+    gap_missed_polls: int = 1
 
     # A fall of at most this fraction of a value is rounding noise and is repaired.
     dip_tolerance: float = 0.05
