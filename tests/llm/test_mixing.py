@@ -14,6 +14,7 @@ from tickmend.llm import queries
 from tickmend.llm.mixing import cyclic_weights, mixed_documents, plan_mix
 
 DOCS, WEIGHTS = "doc_id long, source string, text string", "source string, weight double"
+PLAN = "doc_id long, source string, size long, copies long"
 
 
 def plain_targets(sizes, weights, volume, max_repeats):
@@ -61,6 +62,18 @@ def test_the_mix_matches_plain_systematic_sampling(spark, no_broadcasts, volume,
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(row[0] for row in expected for _ in range(row[5]))
 
 
+@pytest.mark.parametrize("key_rows", [1000, 5])
+def test_texts_under_one_id_all_appear_and_many_copies_are_spread(spark, max_key_rows, key_rows):
+    rows = [(1, None, f"text {number}") for number in range(20)] + [(2, None, "the same")] * 600
+    plan = spark.createDataFrame([(row[0], None, 2, 1 + number % 2) for number, row in enumerate(rows)], PLAN)
+    max_key_rows(key_rows)
+    mixed = mixed_documents(documents(spark, rows, DOCS), plan, run_copies=16)
+    made = mixed.selectExpr("text", "spark_partition_id() AS task").collect()
+    copies = Counter(row.text for row in made)
+    assert copies.pop("the same") == 900 and sorted(copies.values()) == [1] * 10 + [2] * 10
+    assert max(Counter(row.task for row in made).values()) < 300
+
+
 def test_weights_follow_code_points_with_null_last(spark):
     docs = documents(spark, [(1, name, "") for name in (None, "😀", "￿", "a", "B", "", "a")], DOCS)
     expected = [("", 3.0), ("B", 1.0), ("a", 2.0), ("￿", 3.0), ("😀", 1.0), (None, 2.0)]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickmend.llm.frames import staged_result, text_or_empty
 from tickmend.operators.frames import look_up
-from tickmend.operators.series import Series, sum_before
+from tickmend.operators.series import Lane, Series, by_lane, sum_before
 from tickmend.session import stage
 
 # Expected copies are whole multiples of one over this.
@@ -50,16 +50,26 @@ def plan_mix(
     return summed.selectExpr("doc_id", "origin.source", "size", "source_size", "target", f"{copies} AS copies")
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: DataFrame, run_copies: int = 4096) -> DataFrame:
     """The rows of `docs`, each as often as `plan_mix` has decided.
 
-    Of rows that agree in `doc_id`, `source` and size, one stands for all.
+    The plan cannot tell rows apart that agree in `doc_id`, `source` and size, so their copies are dealt evenly over
+    their texts. Of rows that agree in the text too, one stands for all, and its copies are made in runs of
+    `run_copies`, which spread over the tasks.
     """
-    key = F.struct("doc_id", "source", "size").alias("key")
-    wanted = plan.where("copies > 0").groupBy(key).agg(F.sum("copies").alias("copies"))
-    keyed = docs.select(F.struct("*").alias("row"), "doc_id", "source", _size().alias("size")).select(key, "row")
-    chosen = keyed.dropDuplicates(["key"]).join(wanted, "key")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+    def deal(texts: DataFrame, lane: Lane) -> DataFrame:
+        summed = lane.series(["key"], "digest").scan(texts, {"before": sum_before("count")})
+        copies = "(before + count) * total DIV n_rows - before * total DIV n_rows AS copies"
+        return summed.selectExpr("key", "digest", copies).where("copies > 0")
+
+    key, digest = F.struct("doc_id", "source", "size").alias("key"), F.md5(text_or_empty()).alias("digest")
+    wanted = plan.groupBy(key).agg(F.expr("CAST(sum(copies) AS decimal(18)) AS total"), F.expr("count(*) AS n_rows"))
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", _size().alias("size"), digest)
+    keyed = sized.select(key, "digest", "row")
+    texts = stage(look_up(keyed.groupBy("key", "digest").count(), wanted.where("total > 0"), "key"))
+    chosen = keyed.dropDuplicates(["key", "digest"]).join(stage(by_lane(texts, ["key"], deal)), ["key", "digest"])
+    return _repeated(chosen.select("row", "copies"), run_copies).select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -74,14 +84,32 @@ def _size() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _in_ranges(rows: DataFrame, key: str, *order: str) -> Series:
-    return Series([key], order, slices=int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return Series([key], order, slices=_tasks(rows))
+
+
+def _repeated(rows: DataFrame, run_copies: int) -> DataFrame:
+    """Each `row` as many times as it has `copies`. Only those with more than one run are shuffled for that."""
+    runs = (
+        rows.where(F.col("copies") > run_copies)
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {run_copies}L)) AS made")
+        .repartition(_tasks(rows), "row.doc_id", "made")
+        .selectExpr("row", f"least(copies - made, {run_copies}) AS copies")
+    )
+    short = rows.where(F.col("copies") <= run_copies)
+    return short.unionByName(runs).selectExpr("row", "explode(sequence(1L, copies))").select("row")
 
 
 def _targets(sized: DataFrame, weights: DataFrame, volume: float, max_repeats: float) -> DataFrame:
     """Each `origin` with its `source_size` and `target`: its weight times a common level, or its limit if lower.
 
-    The level rises each time that the excess of the full sources is shared out, until no further one fills up.
+    The level rises each time that the excess of the full sources is shared out, until no further one fills up. Every
+    pass at least halves either that excess or the weight of the sources that are not full, so the passes are few
+    however many sources there are.
     """
     positive = weights.where("weight > 0 AND weight < double('infinity')")
     given = positive.groupBy(F.expr(_ORIGIN)).agg(F.sum("weight").alias("weight"))
