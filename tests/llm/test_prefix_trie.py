@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_rows, assert_scalable_plan
 from tests.llm.corpora import ODD_TEXTS, documents
 from tickmend.llm.digests import id_digests
-from tickmend.llm.prefix_trie import prefix_trie, shared_turns
+from tickmend.llm.prefix_trie import known_prefixes, prefix_trie, shared_turns
 from tickmend.llm.zfast import build_trie, find_exits, two_fattest
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -87,6 +87,20 @@ def test_nodes_match_a_plain_trie_and_give_the_conversations_back(spark, no_broa
     assert {conv_id: spelled(node) for conv_id, node in ends.collect()} == conversations
 
 
+def test_new_conversations_find_their_longest_stored_prefix(spark):
+    def size(turns):
+        return len(turns), sum(len((text or "").encode()) for _, text in turns)
+
+    made = forking(Random(3), 60, [("user", "hi"), ("user", "é😀"), ("assistant", None)], 20)
+    stored, new = dict(enumerate(made[:30])), dict(enumerate([*made[25:], [("stranger", "x" * 100_000)]]))
+    nodes = prefix_trie(turn_table(spark, stored)).nodes
+    prefixes = {tuple(turns[:depth]) for turns in stored.values() for depth in range(21)}
+    known = {i: max(prefixes & {tuple(turns[:depth]) for depth in range(21)}, key=len) for i, turns in new.items()}
+    found = known_prefixes(turn_table(spark, new), nodes).join(nodes.select("node", "depth"), "node").drop("node")
+    assert_rows(found, [(i, *size(turns), *size(known[i]), len(known[i])) for i, turns in new.items() if turns])
+    assert_rows(known_prefixes(turn_table(spark, new), nodes.limit(0)).selectExpr("max(known_turns)"), [(0,)])
+
+
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "x" * 3_000_000
     rows = [(1, 5, None, long), (1, None, "a", None), (2, -1, "a", ""), (2, 0, "", long), (2, 0, "", long)]

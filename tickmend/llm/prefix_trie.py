@@ -65,6 +65,24 @@ def shared_turns(turns: DataFrame, nodes: DataFrame) -> DataFrame:
     return look_up(first_uses, contents, ["conv_id", "digest"]).select("node", "parent", "depth", "role", "text")
 
 
+def known_prefixes(turns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How much of each conversation is among the `nodes` of an earlier trie, as a prefix cache would find it.
+
+    One row per `conv_id` with its `n_turns` and `n_bytes` of text, the deepest `node` that it starts with (the root if
+    there is no other), and that prefix's `known_turns` and `known_bytes`. A node's key depends on its prefix alone, so
+    the stored nodes suffice, without their texts.
+    """
+    steps = _prefixes(turns).selectExpr("conv_id", "depth", "after.key AS node", "after.n_bytes")
+    marked = look_up(steps, nodes.selectExpr("node", "true AS is_known"), "node", "left")
+    return marked.groupBy("conv_id").agg(
+        F.expr("max(depth) AS n_turns"),
+        F.expr("max(n_bytes) AS n_bytes"),
+        F.expr(f"coalesce(max_by(node, depth) FILTER (WHERE is_known), {_ROOT_KEY}) AS node"),
+        F.expr("max(IF(is_known, depth, 0)) AS known_turns"),
+        F.expr("max(IF(is_known, n_bytes, 0)) AS known_bytes"),
+    )
+
+
 def _contents(turns: DataFrame) -> DataFrame:
     role, text = text_or_empty("role"), text_or_empty()
     digest = F.unhex(F.substring(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256), 1, 32))
