@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents
-from tickmend.llm.whitening import Blocking, fit_and_whiten, fit_whitening, identity_error, whiten
+from tickmend.llm.whitening import Blocking, fit_and_whiten, fit_whitening, identity_error, restore, whiten
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -43,6 +43,18 @@ def test_fitting_and_whitening_together_blocks_the_rows_once(spark, monkeypatch)
     assert identity_error(table) == pytest.approx(np.abs(np.cov(vectors.T, bias=True) - np.eye(6)).max())
 
 
+@pytest.mark.parametrize("components", [0, 2, 5])
+def test_restoring_gives_the_best_approximation_and_with_all_components_the_vectors(spark, components):
+    vectors = np.random.default_rng(2).normal(size=(90, 5)) * np.arange(1, 6) + 1e6
+    table = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+    whitening, whitened = fit_and_whiten(table, components)
+    restored = restore(whitened, whitening)
+    left, singular, right = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
+    lost = (left * singular)[:, components:] @ right[components:]
+    assert restored.columns == table.columns
+    np.testing.assert_allclose([row.embedding for row in sorted(restored.collect())], vectors - lost, rtol=0, atol=1e-7)
+
+
 def test_odd_vectors_repeats_and_other_columns(spark):
     usable = [[1.0, 2.0, 5.0, 0.0], [3.0, 1.0, 5.0], [3.0, 1.0, 5.0], [0.0, 7.0, 5.0]]
     unusable = [None, [1.0, None], [float("nan")] * 9, [float("-inf"), 1.0]]

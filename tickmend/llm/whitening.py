@@ -114,6 +114,24 @@ def fit_and_whiten(
         return whitening, _put_together(blocks.times(whitening.matrix, "vector", keep), column)
 
 
+def restore(
+    whitened: DataFrame, whitening: Whitening, column: str = "embedding", blocking: Blocking = Blocking()
+) -> DataFrame:
+    """Undo `whiten`, for example for cluster centres that were found among the whitened vectors.
+
+    With all components this gives the vectors back. With fewer it gives the nearest points that those components span
+    around the mean, and with none the mean itself.
+    """
+    mean, n_components = F.lit(whitening.moments.mean.tolist()).cast("array<double>"), len(whitening.variances)
+    if not n_components:
+        return usable_vectors(whitened, column).withColumn(column, mean)
+    rows = _taken_apart(whitened, column).withColumn("vector", F.slice("vector", 1, n_components))
+    with scratch_steps(whitened.sparkSession) as keep:
+        blocks = blocking.rows(rows, "vector", np.zeros(n_components), rows.count())
+        spanned = blocks.times((whitening.axes * np.sqrt(whitening.variances)).T, "vector", keep)
+    return _put_together(spanned.withColumn("vector", F.zip_with("vector", mean, lambda x, y: x + y)), column)
+
+
 def identity_error(whitened: DataFrame, column: str = "embedding") -> float:
     """The largest absolute entry of the vectors' measured covariance minus the identity matrix; 0 without any.
 
