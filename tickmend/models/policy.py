@@ -13,13 +13,15 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.functions.feed import is_active, rate_weight
+from tickmend.functions.times import seconds_between
 from tickmend.models.store import ModelRun, examples, with_features
 from tickmend.operators.frames import look_up
-from tickmend.plans.decisions import known_states, with_reward
+from tickmend.operators.series import tasks_for
+from tickmend.plans.decisions import KNOWN_SHARE, by_step, known_spans, with_reward
 from tickmend.plans.feeds import Feeds
 from tickmend.plans.reconcile import MEMBER
 from tickmend.session import stage
@@ -45,25 +47,62 @@ WAITING = Table(
 PICK_FEATURES = ("value", "value * left", "momentum", "share", "left", "int(known_share IS NULL)")
 # Pick values from -1 to 1 fall into this many grades; the outer ones are open-ended.
 _GRADES = 20
+# A task holds its picks in this many sorts at once: by step, by member, and by step again to choose the best.
+_SORTS_PER_PICK = 3
 _EPISODE = "OVER (PARTITION BY event_id ORDER BY seconds_before DESC)"
 
 
-def _picks(feeds: Feeds, payouts: DataFrame, labels: Sequence[int]) -> DataFrame:
-    """Every active member at every step from its event's first known tick on, with the features of picking it."""
-    states = stage(known_states(feeds.amounts, feeds.schedule, feeds.roster, labels))
+def _entrants(feeds: Feeds, payouts: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """One row per active member with its `quotes`, its `reward` and the `spans` of its known amounts.
+
+    They cover the `n_played` steps from its event's first known tick on; until its own first, the amount is null.
+    """
+    known = stage(
+        known_spans(feeds.amounts, feeds.schedule, feeds.roster, labels)
+        .groupBy(*MEMBER)
+        .agg(
+            F.expr("max(n_steps) AS n_known"),
+            F.expr("collect_list(struct(n_steps, n_later, known.tick.amount)) AS spans"),
+        )
+    )
     quote = F.struct(F.col("metric_a_time").alias("at"), rate_weight(F.col("metric_a_return_rate")).alias("weight"))
-    entrants = feeds.roster.where(is_active() & F.col("num_service").isNotNull())
-    made = "filter(quotes, quote -> quote.at <= start_time - seconds_before * INTERVAL 1 SECOND)"
-    step = "OVER (PARTITION BY event_id, seconds_before)"
-    member = "PARTITION BY event_id, num_service ORDER BY seconds_before"
+    active = feeds.roster.where(is_active() & F.col("num_service").isNotNull())
+    unknown = "struct(n_played AS n_steps, coalesce(n_known, 0) AS n_later, bigint(NULL) AS amount)"
+
+    def timed(made: Column) -> Column:
+        lead = F.floor(seconds_between(made["at"], F.col("start_time"))).cast("bigint")
+        return F.struct(lead.alias("lead"), made["weight"].alias("weight"))
+
     return (
-        states.select("event_id", "seconds_before")
-        .distinct()
+        known.groupBy("event_id")
+        .agg(F.expr("max(n_known) AS n_played"))
         .join(feeds.schedule.select("event_id", "feed_day", "start_time"), "event_id")
-        .join(entrants.groupBy(*MEMBER).agg(F.collect_set(quote).alias("quotes")), "event_id")
-        .join(states.select(*MEMBER, "seconds_before", "known_share"), [*MEMBER, "seconds_before"], "left")
+        .join(active.groupBy(*MEMBER).agg(F.collect_set(quote).alias("quotes")), "event_id")
         .transform(with_reward, payouts)
-        .selectExpr("*", f"array_max({made}.weight) AS weight", "least(greatest(known_share, 0D), 1D) AS share")
+        .join(known.hint("merge"), MEMBER, "left")
+        .withColumn("quotes", F.transform("quotes", timed))
+        .withColumn("spans", F.expr(f"concat(array({unknown}), coalesce(spans, array()))"))
+    )
+
+
+def _picks(entrants: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """Each of the staged `entrants` of whole events at every step that it plays, with the features of picking it.
+
+    Events are dealt to tasks before their steps are laid out. Those far more numerous rows are then never shuffled,
+    and cost less to lay out again than to store.
+    """
+    (n_picks,) = entrants.selectExpr("coalesce(sum(n_played), 0)").first()
+    made = "filter(quotes, quote -> quote.lead >= seconds_before)"
+    step = "OVER (PARTITION BY event_id, seconds_before)"
+    member = "PARTITION BY event_id, num_service ORDER BY seconds_before DESC"
+    closing_level = f"last(level) OVER ({member} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return (
+        entrants.repartition(tasks_for(entrants.sparkSession, _SORTS_PER_PICK * n_picks), "event_id")
+        .selectExpr("* EXCEPT (spans)", "inline(spans)")
+        .transform(by_step, labels)
+        .selectExpr("*", f"array_max({made}.weight) AS weight")
+        .selectExpr("*", KNOWN_SHARE, f"try_divide(weight, sum(weight) {step}) AS quoted_share")
+        .selectExpr("*", "least(greatest(known_share, 0D), 1D) AS share")
         .selectExpr("*", "ln(share + 0.01) AS level")
         .selectExpr(
             *MEMBER,
@@ -72,10 +111,10 @@ def _picks(feeds: Feeds, payouts: DataFrame, labels: Sequence[int]) -> DataFrame
             "known_share",
             "share",
             f"seconds_before / {labels[-1]} AS left",
-            f"ln(try_divide(weight, sum(weight) {step}) + 0.01) - level AS value",
-            f"level - avg(level) OVER ({member} DESC) AS momentum",
+            "ln(quoted_share + 0.01) - level AS value",
+            f"level - avg(level) OVER ({member}) AS momentum",
             "reward AS profit",
-            f"reward + {SHAPING} * (first(level) OVER ({member}) - level) AS reward",
+            f"reward + {SHAPING} * ({closing_level} - level) AS reward",
         )
     )
 
@@ -107,14 +146,15 @@ def learn(feeds: Feeds, payouts: DataFrame, warehouse: Warehouse, settings: Sett
     The action is 'wait' or 'pick', and 'hold' once the pick has been made.
     """
     labels = settings.countdown.labels()
-    run, picks = ModelRun("decision_policy", warehouse), stage(_picks(feeds, payouts, labels))
+    run, entrants = ModelRun("decision_policy", warehouse), stage(_entrants(feeds, payouts, labels))
     is_past = F.col("feed_day") < settings.train_before
     in_training = is_past & F.col("reward").isNotNull()
     regression = LinearRegression(regParam=0.01, solver="normal")
-    pick_model = run.fit(regression, examples(picks.where(in_training), PICK_FEATURES, "reward"))
+    past_picks = _picks(entrants.where(is_past), labels).where(in_training)
+    pick_model = run.fit(regression, examples(past_picks, PICK_FEATURES, "reward"))
     grade = f"int(least(greatest(floor((pick_value + 1) / 2 * {_GRADES}), 0), {_GRADES - 1}))"
     states = stage(
-        pick_model.transform(with_features(picks, PICK_FEATURES))
+        pick_model.transform(with_features(_picks(entrants, labels), PICK_FEATURES))
         .groupBy("event_id", "feed_day", "seconds_before")
         .agg(
             F.expr("max(struct(round(prediction, 9) AS pick_value, num_service, profit, reward)) AS best"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmend.functions.feed import in_pools, member_numbers, tick_rank
@@ -19,16 +19,20 @@ STATES = Table(
     known_share double, reward double, feed_day date""",
     [*MEMBER, "seconds_before"],
 )
+KNOWN_SHARE = "try_divide(amount, sum(amount) OVER (PARTITION BY event_id, seconds_before)) AS known_share"
 
 
-def known_states(amounts: DataFrame, schedule: DataFrame, roster: DataFrame, labels: Sequence[int]) -> DataFrame:
-    """For each active member and each of the ascending `labels`, its newest pool B tick that was known by then.
+def _grid(labels: Sequence[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, labels))), ",").cast("array<int>")
+
+
+def known_spans(amounts: DataFrame, schedule: DataFrame, roster: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """Each active member's newest `known` pool B tick, once for the stretch `labels[n_later:n_steps]` that it lasts.
 
     A tick is known once it has both happened and been collected. Ticks are first reduced to the best one per step
     at which they become known, so however dense an event is, the windows that follow are bounded by the grid.
     """
-    grid = F.lit(",".join(map(str, labels)))
-    grid = F.split(grid, ",").cast("array<int>")
+    grid = _grid(labels)
     lead = F.floor(seconds_between(F.greatest("update_time", "collected_at"), F.col("start_time")))
     member = "OVER (PARTITION BY event_id, num_service ORDER BY n_steps DESC)"
     return (
@@ -40,9 +44,21 @@ def known_states(amounts: DataFrame, schedule: DataFrame, roster: DataFrame, lab
         .agg(F.expr("max(newest) AS newest"))
         .join(roster_members(roster).where("is_active"), MEMBER, "left_semi")
         .selectExpr("*", f"max(newest) {member} AS known", f"lead(n_steps, 1, 0) {member} AS n_later")
-        .withColumn("seconds_before", F.explode(F.slice(grid, F.expr("n_later + 1"), F.expr("n_steps - n_later"))))
+    )
+
+
+def by_step(spans: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """Repeat each of `spans` for every label in its stretch, as `seconds_before`."""
+    stretch = F.slice(_grid(labels), F.expr("n_later + 1"), F.expr("n_steps - n_later"))
+    return spans.withColumn("seconds_before", F.explode(stretch))
+
+
+def known_states(amounts: DataFrame, schedule: DataFrame, roster: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """For each active member and each of the ascending `labels`, its newest pool B tick that was known by then."""
+    return (
+        by_step(known_spans(amounts, schedule, roster, labels), labels)
         .selectExpr(*MEMBER, "feed_day", "seconds_before", "known.update_time", "known.tick.amount")
-        .selectExpr("*", "try_divide(amount, sum(amount) OVER (PARTITION BY event_id, seconds_before)) AS known_share")
+        .selectExpr("*", KNOWN_SHARE)
     )
 
 
