@@ -4,6 +4,9 @@ from pathlib import Path
 
 from tests.tables import event, poll
 from tickmend.jobs import live
+from tickmend.plans.model import RATE_TICK
+from tickmend.sources.tables import Inputs
+from tickmend.streaming import capture
 
 RATES = {"return_ratesentity": [{"num_service": 1}]}
 
@@ -13,3 +16,12 @@ def test_a_capture_makes_just_one_file_per_event(spark, tables, settings, wareho
     live.live_capture(spark, tables(event_schedule=[event(n) for n in range(3)], live_polls=polls), settings)
     files = [path for path in Path(warehouse.path("captured_rates")).rglob("*") if path.is_file()]
     assert sorted(path.parent.name for path in files) == [f"event_id={n}" for n in range(3)]
+
+
+def test_captured_days_make_one_csv_file_per_event_and_merge_them_whole(spark, tables, settings, warehouse):
+    polls = [poll(n, "rates", n, RATES | {"numerosession": 1, "numeroCourse": n % 3}, n % 3) for n in range(9)]
+    inputs = Inputs(spark, tables(event_schedule=[event(n) for n in range(3)], live_polls=polls))
+    capture.load_days(inputs, warehouse, warehouse, settings, reconcile=False)
+    files = [path for path in Path(warehouse.path("capture_files/rates")).rglob("*") if path.is_file()]
+    assert sorted(path.parent.name for path in files) == [f"file_name=Z1F{n}.csv" for n in range(3)]
+    assert sorted(row.event_id for row in warehouse.read(RATE_TICK).collect()) == sorted(n % 3 for n in range(9))
