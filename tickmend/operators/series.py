@@ -128,12 +128,16 @@ class Series:
 
 @dataclass(frozen=True)
 class Lane:
-    """The part of a job's input that is handled one way: whole keys, or `n_keys` `long_keys` in `slices`."""
+    """The part of a job's input that is handled one way: whole keys, or `n_keys` `long_keys` in `slices`.
+
+    Whole keys are dealt to `tasks` tasks, or to as many as Spark sees fit if that is 0.
+    """
 
     keys: Sequence[str]
     long_keys: DataFrame | None = None
     n_keys: int = 0
     slices: int = 0
+    tasks: int = 0
 
     def series(self, keys: Sequence[str], *order: str) -> Series:
         """Describe series within this lane. `keys` must include the lane's."""
@@ -141,7 +145,13 @@ class Lane:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each short key into one task, so that what follows needs no further shuffle."""
-        return rows if self.slices else rows.repartition(*self.keys)
+        if self.slices:
+            return rows
+        return rows.repartition(self.tasks, *self.keys) if self.tasks else rows.repartition(*self.keys)
+
+    def scatter(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Deal long keys out by `columns`, so that aggregates within those are local and get a slice's worth each."""
+        return rows.repartition(self.slices, *self.keys, *columns) if self.slices else rows
 
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Join a table with one row per key: in place for short keys, and without gathering a long one."""
@@ -179,6 +189,11 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return cores * max(math.ceil(n_rows / (cores * task_rows)), 1)
 
 
+def _short_lane(spark: SparkSession, keys: Sequence[str], n_rows: int) -> Lane:
+    tasks = tasks_for(spark, n_rows)
+    return Lane(keys, tasks=tasks if tasks > spark.sparkContext.defaultParallelism else 0)
+
+
 def by_lane(
     rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Lane], DataFrame], weight: str = "1"
 ) -> DataFrame:
@@ -188,15 +203,16 @@ def by_lane(
     that stands for several counts as the SQL expression `weight` says.
     """
     keys = list(keys)
-    short = Lane(keys)
     sizes = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
     longest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
     limit = _key_row_limit(rows.sparkSession, total)
     if longest <= limit:
+        short = _short_lane(rows.sparkSession, keys, total)
         return job(short.gather(rows), short)
 
     long_sizes = stage(sizes.where(F.col("count") > limit))
     n_keys, n_rows = long_sizes.selectExpr("count(*)", "sum(count)").first()
+    short = _short_lane(rows.sparkSession, keys, total - n_rows)
     long = Lane(keys, long_sizes.select(*keys), n_keys, math.ceil(_SLICES_PER_LIMIT * n_rows / limit))
     logger.info("Slicing %d values of %s with %d rows in all into %d slices", n_keys, keys, n_rows, long.slices)
     short_rows, long_rows = (long.join_long(rows, long.long_keys, how) for how in ("left_anti", "left_semi"))
