@@ -39,6 +39,7 @@ def repaired_amounts(amounts: DataFrame, tolerance: float) -> DataFrame:
     """Each combination's series of amounts after one pass of dip repair, and once it is stable."""
 
     def repair(ticks: DataFrame, lane: Lane) -> DataFrame:
+        ticks = lane.scatter(ticks, "update_time")
         series = ticks.groupBy(*COMBINATION, "update_time").agg(F.expr("max(amount) AS amount"))
         return lift_small_dips(series, lane.series(COMBINATION, "update_time"), "amount", tolerance)
 
@@ -51,7 +52,8 @@ def peeled_snapshots(amounts: DataFrame) -> DataFrame:
 
     def peel(ticks: DataFrame, lane: Lane) -> DataFrame:
         snapshots = (
-            ticks.groupBy(*OPERATION, "update_time", "member")
+            lane.scatter(ticks, "update_time")
+            .groupBy(*OPERATION, "update_time", "member")
             .agg(F.expr("max(amount) AS amount"))
             .groupBy(*OPERATION, "update_time")
             .agg(F.expr("collect_list(struct(member, amount)) AS cells"))
