@@ -49,7 +49,7 @@ def refresh_party_history(spark: SparkSession, data_dir: str, settings: Settings
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, settings.output)
     roster, schedule = spread(inputs["roster_entries"]), inputs["event_schedule"]
     seen = history.appearances(roster, schedule, history.HISTORY_ROLES, settings.stop_words)
-    warehouse.replace_all(history.PARTY_HISTORY, history.with_track_record(seen))
+    warehouse.replace_all_arranged(history.PARTY_HISTORY, history.with_track_record(seen))
     return warehouse.read(history.PARTY_HISTORY).drop("feed_day", "start_time")
 
 
