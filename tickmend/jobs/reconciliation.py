@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmend.plans import panels, progress, quality, reconcile, series_store
 from tickmend.plans.feeds import Feeds
+from tickmend.session import concurrently, stage
 from tickmend.settings import DEFAULTS, Settings
 from tickmend.sinks.warehouse import Warehouse
 from tickmend.sources.tables import Inputs
@@ -73,16 +74,24 @@ def repair_dips_backward(spark: SparkSession, data_dir: str, settings: Settings
 def merge_late_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the events that have received late ticks since the last run, and list the estimates that change.
 
-    A store that does not exist yet is first filled from the ticks that came in time.
+    A store that does not exist yet is first filled from the ticks that came in time. Only the merge needs the store,
+    so the events with late ticks are reconciled meanwhile.
     """
     feeds = Feeds.read(Inputs(spark, data_dir))
     warehouse, table = Warehouse(spark, settings.output), series_store.SERIES["B"]
     late = f"coalesce(collected_at > update_time + INTERVAL {settings.late_after_s} SECONDS, false)"
-    if warehouse.read(table).isEmpty():
-        in_time = replace(feeds, amounts=feeds.amounts.where(f"NOT {late}"), rates=feeds.rates.where(f"NOT {late}"))
-        warehouse.replace_partitions(table, series_store.pool_b_by_day(in_time, settings))
-    late_ticks = progress.checksums("event_id", feeds.amounts.where(late), feeds.rates.where(late))
-    due = progress.pending(MERGED_LATE_TICKS, late_ticks, warehouse)
-    changes = series_store.merge_pool_b(feeds, due.select("event_id"), warehouse, settings)
+
+    def fill_new_store() -> None:
+        if warehouse.read(table).isEmpty():
+            in_time = replace(feeds, amounts=feeds.amounts.where(f"NOT {late}"), rates=feeds.rates.where(f"NOT {late}"))
+            warehouse.replace_partitions(table, series_store.pool_b_by_day(in_time, settings))
+
+    def reconcile_again() -> tuple[DataFrame, DataFrame]:
+        late_ticks = progress.checksums("event_id", feeds.amounts.where(late), feeds.rates.where(late))
+        events = progress.pending(MERGED_LATE_TICKS, late_ticks, warehouse)
+        return events, stage(series_store.pool_b_by_day(feeds.only(events), settings))
+
+    _, (due, fresh) = concurrently(spark, fill_new_store, reconcile_again)
+    changes = series_store.merge_pool_b(fresh, due.select("event_id"), warehouse)
     progress.record(MERGED_LATE_TICKS, due, warehouse)
     return changes

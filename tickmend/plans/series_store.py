@@ -105,14 +105,13 @@ def pool_b_by_day(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     return reconcile.member_series(snapshots, "feed_day")
 
 
-def merge_pool_b(feeds: Feeds, events: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+def merge_pool_b(fresh: DataFrame, events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Bring the stored pool B series of `events` up to date, and return the estimates that changed.
 
-    One new tick can change or remove other snapshots, so `feeds` must hold all ticks of those events.
-    Only the partitions in which some row differs are rewritten.
+    One new tick can change or remove other snapshots, so `fresh` must be the `pool_b_by_day` of all ticks of those
+    events. It is scanned more than once. Only the partitions in which some row differs are rewritten.
     """
-    table, fresh = SERIES["B"], stage(pool_b_by_day(feeds.only(events), settings))
-    values = "struct(estimate, final_share, entity_id, feed_day)"
+    table, values = SERIES["B"], "struct(estimate, final_share, entity_id, feed_day)"
     differences = stage(
         warehouse.read_rows(table, events)
         .selectExpr(*SERIES_KEY, f"{values} AS old")
